@@ -4,23 +4,24 @@ from pyspark.sql import SparkSession
 
 
 class Location:
-    """A path on the file system that its scheme selects: local, HDFS or an object store."""
+    """A folder on the file system that its scheme selects: local, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._to_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._path = self._to_path(path)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
-    def exists(self) -> bool:
-        """Whether anything is stored at the path."""
-        return self._files.exists(self._path)
+    def exists(self, relative_path: str = ".") -> bool:
+        """Whether the folder exists, or the given path inside it."""
+        return self._files.exists(self._to_path(self._path, f"./{relative_path}"))
 
-    def matches(self) -> list[str]:
-        """The full paths that match this path, taken as a glob pattern, in sorted order."""
-        found = self._files.globStatus(self._path) or []
+    def matches(self, pattern: str) -> list[str]:
+        """The full paths inside the folder that match a glob pattern, in sorted order."""
+        found = self._files.globStatus(self._to_path(self._path, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
     def size_bytes(self) -> int:
-        """The size of all files at or below the path."""
+        """The size of all files in the folder and below."""
         return self._files.getContentSummary(self._path).getLength()
 
     def absolute_path(self) -> str:
