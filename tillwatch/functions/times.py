@@ -10,6 +10,7 @@ from tillwatch.functions.numbers import floor_div
 # A payment's step counts hours.
 STEPS_PER_DAY = 24
 DAYS_PER_WEEK = 7
+LAST_PLAUSIBLE_STEP = 1_000_000
 
 # Asia/Kolkata, the zone of all reports: its offset from UTC in seconds and as printed.
 IST_OFFSET_SECONDS = 19_800
@@ -23,6 +24,11 @@ def utc_now() -> datetime:
     return datetime.now(UTC)
 
 
+def has_plausible_step() -> Column:
+    """Whether a payment's step is fit to open a window or a session that is kept for ever."""
+    return F.col("step").between(0, LAST_PLAUSIBLE_STEP)
+
+
 def day_of_step() -> Column:
     """The day of a payment, counted from the day of step 0."""
     return floor_div(F.col("step"), STEPS_PER_DAY)

@@ -43,8 +43,7 @@ class IngestJob:
         self._plan = ChunkPlan(schemas.conform(payments, schemas.PAYMENTS, export), chunk_size)
         self.chunk_count = self._plan.chunk_count
 
-        manifest = store.manifest.read(details=True)
-        own = manifest.filter(F.col("path").startswith(self._files.prefix))
+        own = store.manifest.read(details=True).filter(self._files.owns_chunk_id())
         self.registered, rows, last_run = own.agg(
             F.count("chunk_seq"), F.sum("row_count"), F.max("registered_by_run")
         ).first()

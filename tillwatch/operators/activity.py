@@ -10,6 +10,20 @@ from tillwatch.operators.ordered import group_sum, over_groups, place
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.session import group_row_limit
 
+# The columns of ``chunk_digest``.
+DIGEST = {
+    "chunk_seq": "bigint",
+    "merchant_id": "string",
+    "customer_name": "string",
+    "transaction_count": "bigint",
+    "small_ticket": "boolean",
+    "place": "bigint",
+    "customer_count": "bigint",
+    "chunk_count": "bigint",
+    "male_count": "bigint",
+    "female_count": "bigint",
+}
+
 
 def amount_totals() -> list[Column]:
     """Aggregates for the CHILD test: how many rows have an amount, and the sum of those."""

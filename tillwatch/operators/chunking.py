@@ -20,12 +20,12 @@ class Chunks:
 
     Attributes:
         rows: the payments; ``chunk_seq`` says which chunk holds each, and orders the chunks.
-        count: how many chunks there are.
+        count: how many chunks there are, if that is known.
         max_rows: the most rows that one chunk can hold, if that is known.
     """
 
     rows: DataFrame
-    count: int
+    count: int | None = None
     max_rows: int | None = None
 
 

@@ -90,16 +90,18 @@ def over_groups(
     order: Order,
     measures: Mapping[str, Measure],
     largest_group: int | None = None,
+    rescan: bool = False,
 ) -> DataFrame:
     """Add one column per measure, computed over each group of ``by`` in ``order``.
 
     ``order`` is ascending with nulls first. ``largest_group`` is an upper bound on the rows of a
-    group, if the caller has one. Unless it is within the group row limit, the rows are
-    materialized and their groups measured, and they are sliced if any group is over the limit.
+    group, if the caller has one. Unless it is within the group row limit, the groups are
+    measured, and sliced if any is over the limit. For that the rows are materialized first,
+    unless ``rescan`` says that they are a plain scan which is cheaper to repeat.
     """
     limit = group_row_limit(rows.sparkSession)
     if largest_group is None or largest_group > limit:
-        rows = materialize(rows)
+        rows = rows if rescan else materialize(rows)
         if not rows.groupBy(*by).count().filter(F.col("count") > limit).isEmpty():
             return _over_slices(rows, by, order, measures)
     group = Window.partitionBy(*by).orderBy(*order)

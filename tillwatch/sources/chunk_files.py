@@ -51,8 +51,7 @@ class ChunkFiles:
     ):
         self.spark = spark
         self.export = path_safe(export)
-        self.prefix = f"{PAYMENT_FILES.folder}export={export}/"
-        self._folder = f"{root}/{self.prefix}"
+        self._folder = f"{root}/{PAYMENT_FILES.folder}export={export}/"
         self._id_prefix = f"chunk_{hashlib.sha256(export.encode()).hexdigest()[:16]}_"
         self._lot_size = lot_size
 
@@ -60,6 +59,10 @@ class ChunkFiles:
         """The id of chunk ``chunk_seq``. Within an export, ids sort in chunk order."""
         return F.concat(F.lit(self._id_prefix), F.lpad(F.col("chunk_seq").cast("string"), 12, "0"))
 
+    def owns_chunk_id(self) -> Column:
+        """Whether a ``chunk_id`` belongs to this export."""
+        return F.col("chunk_id").startswith(self._id_prefix)
+
     def lots(self, seqs: range) -> Iterator[range]:
         """Split a range of chunks at the lot borders."""
         start = seqs.start

@@ -38,15 +38,20 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
+def new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new shared folder that lasts until the enclosing ``scratch_scope`` or the process ends."""
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillwatch/scratch/{uuid.uuid4().hex}")
+    if (scoped := _scope.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
 def write_scratch(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
     """Compute ``rows`` now. Return them as read back, and the folder that holds them."""
     spark = rows.sparkSession
-    path = f"{shared_folder(spark)}/tillwatch/scratch/{uuid.uuid4().hex}"
-    folder = ScratchFolder(spark, path)
-    if (scoped := _scope.get()) is not None:
-        scoped.append(folder)
-    rows.write.mode("append").parquet(path)
-    return spark.read.schema(rows.schema).parquet(path), folder
+    folder = new_scratch_folder(spark)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path), folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
