@@ -1,4 +1,10 @@
-"""Exact arithmetic on amounts and whole numbers."""
+"""Exact arithmetic on amounts and whole numbers.
+
+An amount counts to the cent, rounded half up. Null, NaN and amounts too large for ``MONEY`` are
+missing. Sums are exact, so they don't depend on how the rows are partitioned.
+"""
+
+from decimal import Decimal
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -6,13 +12,41 @@ from pyspark.sql import functions as F
 MONEY = "decimal(15,2)"
 MONEY_TOTAL = "decimal(25,2)"
 
+_CENT = Decimal("0.01")
+_LOW_BITS = 20
+
 
 def money(name: str = "amount") -> Column:
-    """An amount to the cent, half up. Null, NaN and amounts too large for the type are null.
+    """An amount as ``MONEY``, null if it is missing."""
+    return F.col(name).try_cast(MONEY)
 
-    Sums of these are exact, so they don't depend on how the rows are partitioned.
+
+def cents(name: str = "amount") -> Column:
+    """``money`` as a whole number of cents, which is far cheaper to shuffle, sort and add.
+
+    Nearly every amount is whole cents already, and skips the detour through decimal digits.
     """
-    return F.col(name).try_cast(MONEY)
+    return F.expr(
+        f"""CASE WHEN rint(`{name}` * 100) / 100 = `{name}` AND abs(`{name}`) < 1E13
+            THEN try_cast(rint(`{name}` * 100) AS bigint)
+            ELSE CAST(try_cast(`{name}` AS {MONEY}) * 100 AS bigint) END"""
+    )
+
+
+def cents_as_money(name: str) -> Column:
+    """A column of ``cents`` as ``MONEY``."""
+    return (F.col(name) * _CENT).cast(MONEY)
+
+
+def sum_cents(name: str = "cents") -> Column:
+    """The sum of a column of ``cents`` as ``MONEY_TOTAL``; null if all of them are missing.
+
+    The high and low bits are added apart. Huge amounts would overflow a single bigint, and adding
+    wide decimals row by row doubles the cost of an aggregation.
+    """
+    high = F.sum(F.shiftright(name, _LOW_BITS))
+    low = F.sum(F.col(name).bitwiseAND(2**_LOW_BITS - 1))
+    return (high * (_CENT * 2**_LOW_BITS) + low * _CENT).cast(MONEY_TOTAL)
 
 
 def total_or_zero(total: Column) -> Column:

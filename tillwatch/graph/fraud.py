@@ -30,7 +30,7 @@ def fraud_rings(importance: DataFrame) -> DataFrame:
         F.count_if(~is_customer()).alias("ring_merchants"),
     )
     return (
-        Lookup(rings, ["leader"])
+        Lookup.of(rings, ["leader"])
         .attach(members, spread_by="node")
         .select(*node_columns(), "ring_id", "ring_customers", "ring_merchants")
     )
@@ -78,7 +78,7 @@ def _components(links: DataFrame) -> DataFrame:
     while not steps or not links.isEmpty():
         near = both_ways(links, _ENDS).withColumn("near", F.explode(F.array("node", "neighbour")))
         leader = F.min_by("near", F.struct(F.xxhash64(F.lit(len(steps)), "near"), "near"))
-        leaders = Lookup(near.groupBy("node").agg(leader.alias("leader")), ["node"])
+        leaders = Lookup.of(near.groupBy("node").agg(leader.alias("leader")), ["node"])
         steps.append(leaders)
         for end, other in (_ENDS, _ENDS[::-1]):
             led = leaders.attach(links.withColumnRenamed(end, "node"), spread_by=other)
@@ -88,7 +88,7 @@ def _components(links: DataFrame) -> DataFrame:
 
     members = steps.pop().table
     for step in reversed(steps):
-        later = Lookup(members.toDF("leader", "final_leader"), ["leader"])
+        later = Lookup.of(members.toDF("leader", "final_leader"), ["leader"])
         members = later.attach(step.table, spread_by="node", how="left").select(
             "node", F.coalesce("final_leader", "leader").alias("leader")
         )

@@ -36,7 +36,7 @@ def local_markets(payments: DataFrame, max_sweeps: int = 20) -> DataFrame:
     local = nodes.filter(~is_customer() & ~F.col("is_chain"))
     chains = nodes.filter("is_chain").select(F.col("node").alias("merchant"))
 
-    with Network(Lookup(chains, ["merchant"]).attach(links, "customer", "left_anti")) as network:
+    with Network(Lookup.of(chains, ["merchant"]).attach(links, "customer", "left_anti")) as network:
         merchants = local.select("node", F.col("node").alias("market"))
         tolerated_moves = SETTLED_SHARE * local.count()
         for sweep in range(1, max_sweeps + 1):
@@ -53,7 +53,7 @@ def local_markets(payments: DataFrame, max_sweeps: int = 20) -> DataFrame:
         F.count_if(is_customer()).alias("community_customers"),
         F.count_if(~is_customer()).alias("community_merchants"),
     )
-    placed = Lookup(markets, ["market"]).attach(members, spread_by="node")
+    placed = Lookup.of(markets, ["market"]).attach(members, spread_by="node")
     return nodes.join(placed, "node", "left").select(
         *node_columns(), *markets.drop("market").columns, "is_chain", "inside_share"
     )

@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.jobs.recorder import Recorder
 from tillwatch.operators import manifest
-from tillwatch.operators.activity import chunk_digest
 from tillwatch.operators.chunking import Chunks
-from tillwatch.operators.ordered import number_all
+from tillwatch.operators.patterns import stored_digest
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.chunk_readers import ChunkReader, FolderReader
 from tillwatch.store import Store, Table
 from tillwatch.store.layout import MANIFEST_DETAILS
-from tillwatch.workspace import materialize, scratch_scope
+from tillwatch.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -27,6 +26,10 @@ MAX_WAVE_SIZE = 50_000
 WAVE_COLUMNS = schemas.MANIFEST | MANIFEST_DETAILS | {"turn": "bigint"}
 
 
+class DamagedChunksError(RuntimeError):
+    """Chunk files hold more or fewer rows than ingest wrote into them."""
+
+
 @dataclass(frozen=True)
 class Wave:
     """Chunks that are judged in one plan: their manifest rows, each with its ``turn``."""
@@ -41,8 +44,8 @@ class JudgedWave:
     """A wave whose detections and totals are stored, but whose chunks are still pending."""
 
     wave: Wave
-    digest: DataFrame
     files: DataFrame
+    rows_without_merchant: int
 
 
 class DetectionJob:
@@ -97,30 +100,42 @@ class DetectionJob:
 
     def claim(self, max_chunks: int | None = None) -> Wave | None:
         """The wave that an earlier run left open, else a new one; None if nothing is pending."""
-        for last in self._claims.parts()[-1:]:
-            if not self._store.manifest.has(last.label):
-                log.info("taking up %s again", last.label)
-                chunks = self._claims.read_part(last.label)
-                return Wave(last.label, chunks, chunks.count())
+        claims = self._claims.parts()
+        if claims and not self._store.manifest.has(claims[-1].label):
+            log.info("taking up %s again", claims[-1].label)
+            return self._claimed(claims[-1].label)
 
         pending = self._store.manifest.read(details=True).filter(manifest.is_pending())
         if pending.isEmpty():
             return None
-        queue, length = number_all(pending, manifest.queue_order(), "turn")
-        size = min(length, self._wave_size, max_chunks or length)
+        size = min(self._wave_size, max_chunks or self._wave_size)
+        # A top-k comes as one sorted partition, so these ids rise in queue order.
+        oldest = pending.orderBy(*manifest.queue_order()).limit(size)
         label = f"wave-{self._claims.next_number()}"
-        self._claims.append(queue.filter(F.col("turn") <= size), label)
-        return Wave(label, self._claims.read_part(label), size)
+        self._claims.append(oldest.withColumn("turn", F.monotonically_increasing_id()), label)
+        return self._claimed(label)
 
     def judge(self, wave: Wave) -> JudgedWave:
-        """Run the detectors on a wave, and store its detections and merchant totals."""
+        """Run the detectors on a wave, and store its detections and merchant totals.
+
+        Raises:
+            DamagedChunksError: before anything is stored, so the wave stays pending.
+        """
         contents = self._reader.read(wave.chunks)
         turns = wave.chunks.select("path", F.col("turn").alias("chunk_seq"))
         rows = contents.rows.join(F.broadcast(turns), "path")
-        digest = materialize(chunk_digest(Chunks(rows, wave.size, contents.max_rows), self._rules))
+        digest = stored_digest(Chunks(rows, wave.size, contents.max_rows), self._rules)
+
+        unassigned = F.when(F.col("merchant_id").isNull(), F.col("chunk_count"))
+        totals = [F.zeroifnull(F.sum(count)) for count in ("chunk_count", unassigned)]
+        row_count, without_merchant = digest.rows.filter(F.col("place") == 1).agg(*totals).first()
+        if contents.expected_rows not in (None, row_count):
+            raise DamagedChunksError(
+                f"the files of {wave.label} hold {row_count} rows, not {contents.expected_rows}"
+            )
         names = wave.chunks.select("turn", "chunk_id", "chunk_seq")
-        self._recorder.record(digest, names, wave.size, wave.label)
-        return JudgedWave(wave, digest, contents.files)
+        self._recorder.record(digest, names, wave.label)
+        return JudgedWave(wave, contents.files, without_merchant)
 
     def close(self, judged: JudgedWave) -> Counter[str]:
         """Mark the wave's chunks processed, and report on it as ``run`` does."""
@@ -128,13 +143,13 @@ class DetectionJob:
         files = judged.files.withColumn("present", F.lit(True))
         self._store.manifest.upsert(manifest.closed(wave.chunks, files), wave.label)
 
-        one = F.lit(1).alias("count")
-        outcomes = self._store.manifest.read_part(wave.label).select("outcome", one)
-        detections = self._store.detections.read_part(wave.label).select("pattern_id", one)
-        unassigned = judged.digest.filter(F.col("merchant_id").isNull() & (F.col("place") == 1))
-        counted = outcomes.union(detections).union(
-            unassigned.select(F.lit("rows_without_merchant"), "chunk_count")
-        )
-        report = Counter(dict(counted.groupBy("outcome").sum().collect()), chunks=wave.size)
+        outcomes = self._store.manifest.read_part(wave.label).select("outcome")
+        detections = self._store.detections.read_part(wave.label).select("pattern_id")
+        report = Counter(dict(outcomes.union(detections).groupBy("outcome").count().collect()))
+        report.update(chunks=wave.size, rows_without_merchant=judged.rows_without_merchant)
         log.info("%s: %s", wave.label, dict(sorted(report.items())))
         return report
+
+    def _claimed(self, label: str) -> Wave:
+        chunks = self._claims.read_part(label)
+        return Wave(label, chunks, chunks.count())

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.functions.numbers import money
-from tillwatch.operators.chunking import CHUNK_SIZE, ChunkPlan
+from tillwatch.functions.numbers import cents, sum_cents
+from tillwatch.operators.chunking import CHUNK_SIZE, ChunkPlan, in_chunks
 from tillwatch.sources.chunk_files import LOT_SIZE, ChunkFiles
 from tillwatch.store import Store
+from tillwatch.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +18,14 @@ log = logging.getLogger(__name__)
 class IngestJob:
     """One run of ingest. It carries on where the manifest says the last run stopped.
 
-    Chunks go lot by lot: ``land`` writes a lot's files, and ``register`` reads them back and adds
-    their manifest rows. Chunk ids and contents depend on the export alone, so a file that was
-    landed but never registered is simply taken over.
+    Chunks go lot by lot: first a lot's files are written, then its manifest rows. Chunk ids and
+    contents depend on the export alone, so a file that was landed but never registered is simply
+    taken over.
+
+    Args:
+        export: names the export; see ``ChunkFiles``.
+        read_back: read each file before registering it, to check its rows and record its
+            ``total_amount``. Otherwise the rows are checked when detection reads them.
 
     Attributes:
         chunk_count: how many chunks the export has.
@@ -37,10 +43,12 @@ class IngestJob:
         export: str = "payments",
         chunk_size: int = CHUNK_SIZE,
         lot_size: int = LOT_SIZE,
+        read_back: bool = False,
     ):
         self._store = store
         self._files = ChunkFiles(store.spark, store.root, export, lot_size)
         self._plan = ChunkPlan(schemas.conform(payments, schemas.PAYMENTS, export), chunk_size)
+        self._read_back = read_back
         self.chunk_count = self._plan.chunk_count
 
         own = store.manifest.read(details=True).filter(self._files.owns_chunk_id())
@@ -55,33 +63,36 @@ class IngestJob:
         """Land and register the remaining chunks, or those below ``stop``. Returns how many."""
         stop = self.chunk_count if stop is None else min(stop, self.chunk_count)
         remaining = range(self.registered, stop)
-        for lot in self._files.lots(remaining):
-            self.land(lot)
-            self.register(lot)
+        if not remaining:
+            return 0
+        with scratch_scope():
+            for lot, rows in self._files.deal_into_lots(self._plan.rows_of(remaining), remaining):
+                self._files.write(rows, lot)
+                self._register(lot)
         return len(remaining)
 
-    def land(self, lot: range) -> None:
-        """Write the files of those chunks of one lot that have none yet."""
-        landed = self._files.landed(lot)
-        if len(landed) < len(lot):
-            rows = self._plan.rows_of(lot).filter(~F.col("chunk_seq").isin(landed))
-            self._files.write(rows, lot)
-
-    def register(self, lot: range) -> None:
-        """Add the manifest rows of the next lot. Fails unless every file has all of its rows."""
-        planned = self._plan.rows_of(lot).groupBy("chunk_seq").agg(
-            F.min("row_no").alias("first_row_no"),
-            F.max("row_no").alias("last_row_no"),
-            F.count("*").alias("planned_rows"),
-        )
-        written = self._files.read(lot).groupBy("chunk_seq", "path").agg(
-            F.count("*").alias("row_count"), F.sum(money()).alias("total_amount")
-        )
-        is_whole = F.col("row_count") == F.col("planned_rows")
-        complaint = F.concat(self._files.chunk_id(), F.lit(" was not landed whole"))
-        entries = planned.join(written, "chunk_seq", "left").withColumns(
+    def land_next(self) -> None:
+        """Write the file of the first unregistered chunk, if there is one, and leave it at that."""
+        if following := range(self.registered, self.chunk_count)[:1]:
+            self._files.write(self._plan.rows_of(following), following)
+
+    def _register(self, lot: range) -> None:
+        """Add the manifest rows of the next lot, all at once. Fails unless every file is whole."""
+        if self._read_back:
+            rows = self._files.read(lot).withColumn("cents", cents())
+            files = rows.groupBy("chunk_seq", "path").agg(
+                F.count("*").alias("rows_read"), sum_cents().alias("total_amount")
+            )
+            is_whole = F.col("rows_read") == F.col("row_count")
+        else:
+            files, is_whole = self._files.listing(lot), F.col("path").isNotNull()
+
+        chunk_id = self._files.chunk_id()
+        complaint = F.raise_error(F.concat(chunk_id, F.lit(" was not landed whole")))
+        planned = self._plan.extents().filter(in_chunks(lot))
+        entries = planned.join(files, "chunk_seq", "left").withColumns(
             {
-                "chunk_id": F.when(is_whole, self._files.chunk_id()).otherwise(F.raise_error(complaint)),
+                "chunk_id": F.when(is_whole, chunk_id).otherwise(complaint),
                 "registered_by_run": F.lit(self._run_no),
             }
         )

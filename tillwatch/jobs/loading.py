@@ -10,6 +10,7 @@ from tillwatch import schemas
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import Lookup
 from tillwatch.operators.quality import refusal_reasons
+from tillwatch.parallel import concurrently
 from tillwatch.schemas import PAYMENT_FILES, FileLayout
 from tillwatch.sources.landed import parse_files
 from tillwatch.store import Table
@@ -41,7 +42,9 @@ class ValidatedPayments:
     quarantine: Table
 
 
-def load_files(lines: DataFrame, layout: FileLayout, folder: str, strict: bool = False) -> LoadedFiles:
+def load_files(
+    lines: DataFrame, layout: FileLayout, folder: str, strict: bool = False
+) -> LoadedFiles:
     """Load the landed files of one layout into three tables in ``folder``.
 
     Raises:
@@ -58,9 +61,12 @@ def load_files(lines: DataFrame, layout: FileLayout, folder: str, strict: bool =
         refused = parsed.files.filter(~F.col("valid"))
         if strict and (first := refused.orderBy("path").first()):
             raise schemas.MissingColumnsError(first.path, first.missing_columns.split(","))
-        loaded.refused_files.replace(refused)
-        loaded.quarantine.replace(parsed.bad_lines)
-        loaded.rows.replace(parsed.rows)
+        concurrently(
+            spark,
+            lambda: loaded.rows.replace(parsed.rows),
+            lambda: loaded.quarantine.replace(parsed.bad_lines),
+            lambda: loaded.refused_files.replace(refused),
+        )
     log.info("loaded %s; refused files are listed in %s", layout.name, loaded.refused_files.path)
     return loaded
 
@@ -78,8 +84,11 @@ def validate_payments(payments: DataFrame, folder: str) -> ValidatedPayments:
         accepted=Table(spark, f"{folder}/accepted", schemas.PAYMENTS),
         quarantine=Table(spark, f"{folder}/quarantine", REFUSED_PAYMENTS),
     )
-    validated.quarantine.replace(judged.filter(F.col("reasons") != ""))
-    validated.accepted.replace(judged.filter(F.col("reasons") == ""))
+    concurrently(
+        spark,
+        lambda: validated.accepted.replace(judged.filter(F.col("reasons") == "")),
+        lambda: validated.quarantine.replace(judged.filter(F.col("reasons") != "")),
+    )
     return validated
 
 
@@ -97,7 +106,7 @@ def archive_processed(manifest: DataFrame, lines: DataFrame, folder: str) -> Tab
         .join(archive.read().select("path").distinct(), "path", "left_anti")
     )
     with scratch_scope():
-        dates = Lookup(due, ["path"])
+        dates = Lookup.of(due, ["path"])
         if not dates.table.isEmpty():
             rows = parse_files(dates.attach(lines, spread_by="line_no"), PAYMENT_FILES).rows
             # Rebalancing merges the rows of small days into few files and splits up large days.

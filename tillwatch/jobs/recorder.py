@@ -3,16 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch import schemas
 from tillwatch.functions.text import stable_key
 from tillwatch.functions.times import utc_now
 from tillwatch.jobs.outbox import publish
+from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.patterns import DETECTION_COLUMNS, judge_digest
 from tillwatch.operators.rollups import raised_merchant_totals
-from tillwatch.operators.upgrade import weight_counts
+from tillwatch.operators.upgrade import Weights
 from tillwatch.rules import Rules
 from tillwatch.store import Store
-from tillwatch.workspace import materialize
 
 
 class Recorder:
@@ -23,30 +22,28 @@ class Recorder:
     """
 
     def __init__(self, store: Store, importance: DataFrame, rules: Rules):
-        importance = schemas.conform(importance, schemas.IMPORTANCE, schemas.IMPORTANCE_FILES.name)
         self._store = store
         self._rules = rules
-        self._weights = materialize(weight_counts(importance))
+        self._weights = Weights.of(importance)
         self._started_at = utc_now()
 
-    def record(self, digest: DataFrame, chunks: DataFrame, chunk_count: int, label: str) -> None:
-        """Store what a ``chunk_digest`` shows. With the same label again, finish what is missing.
+    def record(self, digest: Chunks, chunks: DataFrame, label: str) -> None:
+        """Store what some chunks show. With the same label again, finish what is missing.
 
         The totals are raised last. As long as they aren't, the stored totals are still those
         before these chunks, so a retry judges the chunks exactly as the first attempt did.
 
         Args:
-            digest: the stored digest of the chunks.
+            digest: the ``stored_digest`` of the chunks.
             chunks: their ``chunk_id`` and ``chunk_seq``, and the ``turn`` that the digest knows
                 each by.
-            chunk_count: how many chunks these are.
             label: names these chunks in every table.
         """
         store = self._store
         if store.merchant_stats.has(label):
             return
         opening = store.merchant_stats.read()
-        findings = judge_digest(digest, chunk_count, self._weights, opening, self._rules)
+        findings = judge_digest(digest, self._weights, opening, self._rules)
         now = utc_now()
 
         identity = [F.col(name) for name in ("chunk_id", *DETECTION_COLUMNS, "pick_no")]

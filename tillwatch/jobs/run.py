@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from tillwatch.jobs.detect import DetectionJob
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.operators.chunking import CHUNK_SIZE
+from tillwatch.parallel import concurrently
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.store import Store
 
@@ -24,8 +25,11 @@ def ingest_and_detect(
     Both inputs are checked before the store is touched. Run again, it finishes whatever an
     earlier call left undone and otherwise changes nothing.
     """
-    ingest = IngestJob(store, payments, export, chunk_size)
-    detection = DetectionJob(store, importance, rules=rules)
+    ingest, detection = concurrently(
+        store.spark,
+        lambda: IngestJob(store, payments, export, chunk_size),
+        lambda: DetectionJob(store, importance, rules=rules),
+    )
     store.create()
     ingest.run()
     return detection.run()

@@ -9,7 +9,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import money
+from tillwatch.functions.numbers import cents, sum_cents
 from tillwatch.operators import rollups
 from tillwatch.store import Store
 from tillwatch.workspace import materialize, scratch_scope
@@ -35,9 +35,11 @@ def add_to_merchant_totals(
 
 def add_to_pair_totals(store: Store, payments: DataFrame, delivery: str, run_time: datetime) -> int:
     """Add a delivery to the totals per customer and merchant. Returns the rows that lack either."""
-    sums = payments.groupBy(
-        F.col("customer").alias("customer_name"), F.col("merchant").alias("merchant_id")
-    ).agg(F.count("*").alias("added_count"), F.sum(money()).alias("added_amount"))
+    sums = (
+        payments.withColumn("cents", cents())
+        .groupBy(F.col("customer").alias("customer_name"), F.col("merchant").alias("merchant_id"))
+        .agg(F.count("*").alias("added_count"), sum_cents().alias("added_amount"))
+    )
     table = store.pair_stats
     with scratch_scope():
         added = materialize(sums)

@@ -9,7 +9,7 @@ signals and no assumption about their shape, and it can say why a pair stands ou
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import is_finite
+from tillwatch.functions.numbers import cents, is_finite
 from tillwatch.functions.text import is_named
 from tillwatch.functions.times import day_of_step, hour_of_step
 from tillwatch.models.parameters import load_parameters, save_parameters
@@ -75,7 +75,7 @@ def pair_signals(
         "underrated": (F.col("usual_weight") - F.col("weight")) * F.log(paid),
     }
     return (
-        Lookup(usual, ["merchant"])
+        Lookup.of(usual, ["merchant"])
         .attach(pairs, spread_by="customer")
         .select(
             *_PAIR,
@@ -113,7 +113,7 @@ def _pair_totals(payments: DataFrame) -> DataFrame:
     keys = [*_PAIR, "day_no"]
     days = (
         payments.filter(is_named("customer") & is_named("merchant"))
-        .withColumn("day_no", day_of_step())
+        .withColumns({"day_no": day_of_step(), "cents": cents()})
         .groupBy(*keys)
         .agg(
             F.count("*").alias("transaction_count"),

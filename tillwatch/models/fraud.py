@@ -89,7 +89,7 @@ def _with_features(rows: DataFrame, folder: str, base_rate: float) -> DataFrame:
     spark = rows.sparkSession
     features = [F.col("log_amount").isNull().cast("double")]
     for subject in SUBJECTS:
-        records = Lookup(spark.read.parquet(f"{folder}/{subject}"), [subject])
+        records = Lookup.of(spark.read.parquet(f"{folder}/{subject}"), [subject])
         rows = records.attach(rows, spread_by="row_no", how="left")
         record = F.col(f"{subject}_record")
         frauds = _outside_own_fold(record, "frauds") + PRIOR_PAYMENTS * base_rate

@@ -48,7 +48,7 @@ class Recommender:
     def suggest(self, count: int = SUGGESTIONS) -> DataFrame:
         """Each known customer's best ``count`` merchants among those it hasn't paid."""
         wanted = self._wanted_ranks(count)
-        nearby = Lookup(self.local, ["area", "rank"]).attach(wanted, spread_by="customer")
+        nearby = Lookup.of(self.local, ["area", "rank"]).attach(wanted, spread_by="customer")
         prior_only = PRIOR_CUSTOMERS * F.col("share") / (F.col("area_size") + PRIOR_CUSTOMERS)
         anywhere = self._most_popular(wanted).withColumn("score", prior_only)
         offers = nearby.select(*_PAIR, "score").union(anywhere.select(*_PAIR, "score"))
@@ -65,7 +65,7 @@ class Recommender:
         return self.customers.withColumn("rank", F.explode(ranks))
 
     def _most_popular(self, wanted: DataFrame) -> DataFrame:
-        return Lookup(self.overall, ["rank"]).attach(wanted, spread_by="customer")
+        return Lookup.of(self.overall, ["rank"]).attach(wanted, spread_by="customer")
 
     def _best_unpaid(self, offers: DataFrame, count: int) -> DataFrame:
         best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "merchant")
@@ -88,11 +88,11 @@ def fit_recommender(payments: DataFrame, folder: str) -> None:
         ranked, _ = number_all(shares, [-F.col("share"), "merchant"], "rank")
         overall = _stored(ranked, f"{folder}/overall")
 
-        from_areas = Lookup(customers, ["customer"]).attach(paid, spread_by="merchant")
+        from_areas = Lookup.of(customers, ["customer"]).attach(paid, spread_by="merchant")
         counts = from_areas.groupBy("area", "area_size", "merchant").count()
         expected = F.col("count") + PRIOR_CUSTOMERS * F.col("share")
         score = (expected / (F.col("area_size") + PRIOR_CUSTOMERS)).alias("score")
-        scored = Lookup(overall, ["merchant"]).attach(counts, "area").select("area", "merchant", score)
+        scored = Lookup.of(overall, ["merchant"]).attach(counts, "area").select("area", "merchant", score)
         local = over_groups(scored, ["area"], [-F.col("score"), "merchant"], {"rank": place()})
         _stored(local, f"{folder}/local")
 
@@ -114,7 +114,7 @@ def _customers(payments: DataFrame, paid: DataFrame) -> DataFrame:
         .join(paid.groupBy("customer").agg(F.count("*").alias("paid_count")), "customer")
     )
     sizes = homes.groupBy("area").agg(F.count("*").alias("area_size"))
-    return Lookup(sizes, ["area"]).attach(homes, spread_by="customer")
+    return Lookup.of(sizes, ["area"]).attach(homes, spread_by="customer")
 
 
 def _stored(rows: DataFrame, path: str) -> DataFrame:

@@ -58,7 +58,7 @@ def fit_weight_model(cells: DataFrame, folder: str) -> None:
             unexplained = F.col("mean_weight") - mean - _sum_of(others)
             effect = F.sum(rows * unexplained) / (F.sum(rows) + PRIOR_ROWS)
             fitted = _attach(training, others).groupBy(factor).agg(effect.alias(f"{factor}_effect"))
-            effects[factor] = Lookup(fitted, [factor])
+            effects[factor] = Lookup.of(fitted, [factor])
         for factor, lookup in effects.items():
             lookup.table.write.parquet(f"{folder}/{factor}")
     save_parameters(cells.sparkSession, folder, mean=mean)
@@ -67,7 +67,7 @@ def fit_weight_model(cells: DataFrame, folder: str) -> None:
 def predict_weights(cells: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_weight`` by the model stored in ``folder``. Unseen ids have no effect."""
     spark = cells.sparkSession
-    effects = {name: Lookup(spark.read.parquet(f"{folder}/{name}"), [name]) for name in FACTORS}
+    effects = {name: Lookup.of(spark.read.parquet(f"{folder}/{name}"), [name]) for name in FACTORS}
     estimate = load_parameters(spark, folder)["mean"] + _sum_of(effects)
     bounded = F.greatest(F.lit(0.0), F.least(F.lit(1.0), estimate)).alias("predicted_weight")
     return materialize(_attach(cells, effects).select(*cells.columns, bounded))

@@ -3,9 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import money, one_if
+from tillwatch.functions.numbers import cents, one_if, sum_cents
 from tillwatch.operators.chunking import Chunks
-from tillwatch.operators.ledger import MERCHANT_IN_CHUNK
 from tillwatch.operators.ordered import group_sum, over_groups, place
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.session import group_row_limit
@@ -24,24 +23,29 @@ DIGEST = {
     "female_count": "bigint",
 }
 
+# The merchant leads, because Spark sorts fastest when the first key tells most rows apart.
+_GROUP = ["merchant_id", "chunk_seq"]
 
-def amount_totals() -> list[Column]:
-    """Aggregates for the CHILD test: how many rows have an amount, and the sum of those."""
-    return [F.count(money()).alias("priced_count"), F.sum(money()).alias("total_amount")]
 
+def amount_totals() -> list[Column]:
+    """Aggregates over ``cents`` for the CHILD test: how many rows have an amount, and their sum."""
+    return [F.count("cents").alias("priced_count"), sum_cents().alias("total_amount")]
 
-def gender_marks() -> list[Column]:
-    """Aggregates over one customer's rows: 1 if it counts as male, and 1 if as female.
 
-    A customer seen with both genders counts as both. A missing customer counts as neither.
-    """
+def gender_flags() -> list[Column]:
+    """1 if a payment shows a male customer, and 1 if a female. A missing customer is neither."""
     known = F.col("customer").isNotNull()
     return [
-        F.max(one_if(known & (F.col("gender") == "M"))).alias("is_male"),
-        F.max(one_if(known & (F.col("gender") == "F"))).alias("is_female"),
+        one_if(known & (F.col("gender") == "M")).alias("is_male"),
+        one_if(known & (F.col("gender") == "F")).alias("is_female"),
     ]
 
 
+def gender_marks() -> list[Column]:
+    """Aggregates over one customer's ``gender_flags``. Seen with both, it counts as both."""
+    return [F.max(name).alias(name) for name in ("is_male", "is_female")]
+
+
 def is_small_ticket(rules: Rules) -> Column:
     """The CHILD test on a row that has ``transaction_count`` and the ``amount_totals``."""
     return rules.is_small_ticket(
@@ -54,13 +58,25 @@ def is_top_customer(rules: Rules) -> Column:
     return F.col("place") <= rules.share_of(F.col("customer_count"))
 
 
-def pair_activity(chunk_rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per chunk, merchant and customer: ``transaction_count`` and further aggregates."""
-    return chunk_rows.groupBy(
+def pair_activity(chunks: Chunks, *aggregates: Column) -> DataFrame:
+    """One row per chunk, merchant and customer: ``transaction_count`` and further aggregates.
+
+    If the chunk size rules out a hot group, the rows are shuffled by chunk and merchant, and all
+    later steps per merchant need no shuffle of their own. Few customers pay a merchant twice
+    within a chunk, so combining before that shuffle would gain nothing.
+    """
+    rows = chunks.rows.select(
         "chunk_seq",
         F.col("merchant").alias("merchant_id"),
         F.col("customer").alias("customer_name"),
-    ).agg(F.count("*").alias("transaction_count"), *aggregates)
+        cents().alias("cents"),
+        *gender_flags(),
+    )
+    if chunks.max_rows is not None and chunks.max_rows <= group_row_limit(rows.sparkSession):
+        rows = rows.repartition(*_GROUP)
+    return rows.groupBy("chunk_seq", "merchant_id", "customer_name").agg(
+        F.count("*").alias("transaction_count"), *aggregates
+    )
 
 
 def top_customers(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -69,8 +85,7 @@ def top_customers(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     Every row has its ``place`` (ties go to the lowest id), and the merchant's
     ``customer_count`` and payments (``chunk_count``) in that chunk.
     """
-    activity = pair_activity(_grouped_by_merchant(chunks))
-    return _rank_customers(activity, chunks).filter(is_top_customer(rules))
+    return _rank_customers(pair_activity(chunks), chunks).filter(is_top_customer(rules))
 
 
 def chunk_digest(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -80,7 +95,7 @@ def chunk_digest(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     also has the merchant's ``male_count`` and ``female_count``. The row with ``place`` 1 always
     exists, so it stands for its merchant in that chunk.
     """
-    activity = pair_activity(_grouped_by_merchant(chunks), *amount_totals(), *gender_marks())
+    activity = pair_activity(chunks, *amount_totals(), *gender_marks())
     judged = activity.withColumn("small_ticket", is_small_ticket(rules))
     ranked = _rank_customers(
         judged.drop("priced_count", "total_amount"),
@@ -88,14 +103,7 @@ def chunk_digest(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
         male_count="is_male",
         female_count="is_female",
     )
-    return ranked.filter(is_top_customer(rules) | F.col("small_ticket")).drop("is_male", "is_female")
-
-
-def _grouped_by_merchant(chunks: Chunks) -> DataFrame:
-    """Let counting and ranking share one shuffle, if the chunk size rules out a hot group."""
-    if chunks.max_rows is None or chunks.max_rows > group_row_limit(chunks.rows.sparkSession):
-        return chunks.rows
-    return chunks.rows.repartition("chunk_seq", "merchant")
+    return ranked.filter(is_top_customer(rules) | F.col("small_ticket")).select(*DIGEST)
 
 
 def _rank_customers(activity: DataFrame, chunks: Chunks, **merchant_sums: str) -> DataFrame:
@@ -106,7 +114,7 @@ def _rank_customers(activity: DataFrame, chunks: Chunks, **merchant_sums: str) -
     }
     return over_groups(
         activity,
-        by=MERCHANT_IN_CHUNK,
+        by=_GROUP,
         order=[-F.col("transaction_count"), "customer_name"],
         measures=measures | {name: group_sum(value) for name, value in merchant_sums.items()},
         largest_group=chunks.max_rows,

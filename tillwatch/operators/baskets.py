@@ -36,7 +36,7 @@ def overlapping_pairs(links: DataFrame, min_shared: int, wide_above: int = WIDE_
     is only looked up for the pairs that others propose.
     """
     sizes = links.groupBy("merchant").agg(F.count("*").alias("customers"))
-    large = Lookup(sizes.filter(F.col("customers") >= min_shared), ["merchant"])
+    large = Lookup.of(sizes.filter(F.col("customers") >= min_shared), ["merchant"])
     links = large.attach(links, spread_by="customer", how="left_semi")
 
     aside = materialize(_widest_customers(links, min_shared - 1, wide_above))
@@ -81,7 +81,7 @@ def association_rules(
     sizes = pairs.select("merchant_a", "customers_a").union(pairs.select("merchant_b", "customers_b"))
     lift = F.col("confidence") / (F.col("then_customers") / customer_count)
     return (
-        Lookup(sizes.distinct().toDF("then_merchant", "then_customers"), ["then_merchant"])
+        Lookup.of(sizes.distinct().toDF("then_merchant", "then_customers"), ["then_merchant"])
         .attach(rules, spread_by="merchant_a")
         .select(*rule_columns, "support_count", "confidence", lift.alias("lift"))
     )
@@ -97,7 +97,7 @@ def _widest_customers(links: DataFrame, per_merchant: int, wide_above: int) -> D
     wide = links.groupBy("customer").count().filter(F.col("count") > wide_above)
     widest_first = Window.partitionBy("merchant").orderBy(F.desc("count"), "customer")
     return (
-        Lookup(wide, ["customer"])
+        Lookup.of(wide, ["customer"])
         .attach(links, spread_by="merchant")
         .select("customer", "merchant", F.row_number().over(widest_first).alias("place"))
         .filter(F.col("place") <= per_merchant)
@@ -119,7 +119,7 @@ def _add_set_aside(pairs: DataFrame, aside: DataFrame, links: DataFrame) -> Data
     """Add the customers that either merchant of a pair set aside, if they paid both."""
     lists = aside.groupBy("merchant").agg(F.collect_list("customer").alias("aside"))
     either = F.array_distinct(F.flatten(F.array_compact(F.array("aside_a", "aside_b"))))
-    tried = _attach_to_both(pairs, Lookup(lists, ["merchant"]), "aside").select(
+    tried = _attach_to_both(pairs, Lookup.of(lists, ["merchant"]), "aside").select(
         *MERCHANT_PAIR, F.explode(either).alias("customer")
     )
     for side in MERCHANT_PAIR:
@@ -149,7 +149,7 @@ def _frequent_triples(links: DataFrame, pairs: DataFrame, min_support: int) -> D
     """
     paired = pairs.select(F.explode(F.array(*MERCHANT_PAIR)).alias("merchant")).distinct()
     grown = (
-        Lookup(paired, ["merchant"])
+        Lookup.of(paired, ["merchant"])
         .attach(links, spread_by="customer", how="left_semi")
         .groupBy("customer")
         .agg(F.sort_array(F.collect_list("merchant")).alias("rest"))
@@ -158,7 +158,7 @@ def _frequent_triples(links: DataFrame, pairs: DataFrame, min_support: int) -> D
         .count()
     )
     later = pairs.groupBy(F.col("merchant_a").alias("merchant"))
-    partners = Lookup(later.agg(F.collect_list("merchant_b").alias("partners")), ["merchant"])
+    partners = Lookup.of(later.agg(F.collect_list("merchant_b").alias("partners")), ["merchant"])
     for member in "ab":
         grown = (
             partners.attach(grown.withColumn("merchant", F.explode("rest")), spread_by="rest")

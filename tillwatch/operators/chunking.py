@@ -2,26 +2,32 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import floor_div
 from tillwatch.operators.ordered import accumulate_all
+from tillwatch.workspace import materialize
 
 CHUNK_SIZE = 20_000
 
-# Row numbers are unique, so a block of 2**14 consecutive numbers never holds more rows than that.
-BLOCK_BITS = 14
+# A word is 2**6 consecutive row numbers and a block is 2**14. Row numbers are unique, so neither
+# can hold more rows than that, and joins on them are never skewed.
+_WORD_BITS = 6
+_BLOCK_BITS = 14
+
+_LAST_BIT = 2**_WORD_BITS - 1
+_BIT_IN_WORD = f"CAST(row_no & {_LAST_BIT} AS int)"
 
 
 @dataclass(frozen=True)
 class Chunks:
-    """Payments with a ``chunk_seq`` column, and the bounds that let windows skip size checks.
+    """Rows that belong to chunks, and the bounds that let windows skip size checks.
 
     Attributes:
-        rows: the payments; ``chunk_seq`` says which chunk holds each, and orders the chunks.
+        rows: payments, or totals of them; ``chunk_seq`` names the chunk and orders the chunks.
         count: how many chunks there are, if that is known.
-        max_rows: the most rows that one chunk can hold, if that is known.
+        max_rows: the most payments that one chunk can hold, if that is known.
     """
 
     rows: DataFrame
@@ -29,48 +35,74 @@ class Chunks:
     max_rows: int | None = None
 
 
+class RowIndex:
+    """The position of every payment in ``row_no`` order, found without sorting the payments.
+
+    ``row_no`` has gaps, so it orders the rows without being their position. One scan of that
+    column marks the numbers in use in a bitmap, 64 to a word, and counting bits along the words
+    gives the positions.
+
+    Attributes:
+        words: each ``_word`` with its ``_bits`` and their positions, ``_start`` up to ``_stop``.
+        row_count: how many payments there are.
+    """
+
+    def __init__(self, payments: DataFrame):
+        own_bit = F.expr(f"shiftleft(1L, {_BIT_IN_WORD})")
+        bitmap = payments.groupBy(_word().alias("_word")).agg(F.bit_or(own_bit).alias("_bits"))
+        words, self.row_count = accumulate_all(bitmap, ["_word"], F.bit_count("_bits"), "_stop")
+        self.words = words.withColumn("_start", F.col("_stop") - F.bit_count("_bits"))
+
+    def with_positions(self, some_payments: DataFrame) -> DataFrame:
+        """Add the ``position``, from 0, that each of these payments has in the whole export."""
+        earlier_in_word = F.expr(f"bit_count(_bits & ~shiftleft(-1L, {_BIT_IN_WORD}))")
+        return (
+            some_payments.withColumn("_word", _word())
+            .join(self.words, "_word")
+            .select(*some_payments.columns, (F.col("_start") + earlier_in_word).alias("position"))
+        )
+
+
 class ChunkPlan:
-    """Where each payment falls when the export is cut in ``row_no`` order.
+    """The borders of the chunks, when the export is cut in ``row_no`` order.
+
+    The borders are written as one span of row numbers per chunk and block. Payments look up their
+    span, which Spark broadcasts while the table is small and joins block by block beyond that.
 
-    ``row_no`` has gaps, so it orders the rows without being their position. A row's position is
-    the number of rows in earlier blocks of row numbers plus its rank within its own block. That
-    takes one narrow count and one balanced shuffle, and no global sort of the payments.
+    Attributes:
+        row_count: how many payments there are.
+        chunk_count: how many chunks they fill. Only the last may be shorter.
     """
 
     def __init__(self, payments: DataFrame, chunk_size: int = CHUNK_SIZE):
         if chunk_size < 1:
             raise ValueError(f"chunk_size must be positive, not {chunk_size}")
-        sizes = payments.groupBy(_block().alias("_block")).agg(F.count("*").alias("_size"))
-        blocks, self.row_count = accumulate_all(sizes, ["_block"], F.col("_size"), "_stop")
-        start = (F.col("_stop") - F.col("_size")).alias("_start")
-        self._blocks = blocks.select("_block", start, "_stop")
+        index = RowIndex(payments)
+        self._spans = materialize(_spans(index, chunk_size))
         self._payments = payments
-        self.chunk_size = chunk_size
+        self._chunk_size = chunk_size
+        self.row_count = index.row_count
         self.chunk_count = -(-self.row_count // chunk_size)
 
     def chunks(self) -> Chunks:
-        """All payments, each with its ``position`` and ``chunk_seq``, both from 0."""
-        return Chunks(self._locate(self._payments), self.chunk_count, self.chunk_size)
+        """All payments, each with its ``chunk_seq``, from 0."""
+        return Chunks(_in_spans(self._payments, self._spans), self.chunk_count, self._chunk_size)
 
     def rows_of(self, seqs: range) -> DataFrame:
-        """The payments of some consecutive chunks. Only their blocks are read and shuffled."""
+        """The payments of some consecutive chunks. Their row numbers are pushed down to the scan."""
         if seqs == range(self.chunk_count):
-            return self._locate(self._payments)
-        start, stop = seqs.start * self.chunk_size, seqs.stop * self.chunk_size
-        needed = self._blocks.filter((F.col("_stop") > start) & (F.col("_start") < stop))
-        first, last = needed.agg(F.min("_block"), F.max("_block")).first()
-        in_blocks = F.col("row_no").between(first << BLOCK_BITS, ((last + 1) << BLOCK_BITS) - 1)
-        located = self._locate(self._payments.filter(in_blocks))
-        return located.filter(F.col("position").between(start, stop - 1))
-
-    def _locate(self, payments: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("_block").orderBy("row_no"))
-        return (
-            payments.withColumn("_block", _block())
-            .withColumn("_rank", rank)
-            .join(self._blocks, "_block")
-            .select(*payments.columns, (F.col("_start") + F.col("_rank") - 1).alias("position"))
-            .withColumn("chunk_seq", floor_div(F.col("position"), self.chunk_size))
+            return self.chunks().rows
+        spans = self._spans.filter(in_chunks(seqs))
+        first, last = spans.agg(F.min("_first"), F.max("_last")).first()
+        return _in_spans(self._payments.filter(F.col("row_no").between(first, last)), spans)
+
+    def extents(self) -> DataFrame:
+        """One row per ``chunk_seq``, with ``first_row_no``, ``last_row_no`` and ``row_count``."""
+        rows_left = self.row_count - F.col("chunk_seq") * self._chunk_size
+        return self._spans.groupBy("chunk_seq").agg(
+            F.min("_first").alias("first_row_no"),
+            F.max("_last").alias("last_row_no"),
+            F.least(rows_left, F.lit(self._chunk_size)).alias("row_count"),
         )
 
 
@@ -84,5 +116,37 @@ def as_one_chunk(payments: DataFrame) -> Chunks:
     return Chunks(payments.withColumn("chunk_seq", F.lit(0).cast("bigint")), count=1)
 
 
-def _block() -> Column:
-    return F.shiftright("row_no", BLOCK_BITS)
+def in_chunks(seqs: range) -> Column:
+    """Whether a row's ``chunk_seq`` is one of some consecutive chunks."""
+    return F.col("chunk_seq").between(seqs.start, seqs.stop - 1)
+
+
+def _word() -> Column:
+    return F.shiftright("row_no", _WORD_BITS)
+
+
+def _spans(index: RowIndex, chunk_size: int) -> DataFrame:
+    """The row numbers, ``_first`` to ``_last``, that each chunk takes up in each ``_block``.
+
+    Only a word in which a chunk opens or closes is searched bit by bit.
+    """
+    start, stop = F.col("_start"), F.col("_stop")
+    touched = F.sequence(floor_div(start, chunk_size), floor_div(stop - 1, chunk_size))
+    opens = F.col("chunk_seq") * chunk_size
+    closes = F.least(opens + chunk_size, F.lit(index.row_count)) - 1
+
+    used = F.expr(f"filter(sequence(0, {_LAST_BIT}), bit -> getbit(_bits, bit) = 1)")
+    first = F.when(opens >= start, used[(opens - start).cast("int")]).otherwise(0)
+    last = F.when(closes < stop, used[(closes - start).cast("int")]).otherwise(_LAST_BIT)
+    base = F.shiftleft("_word", _WORD_BITS)
+    return (
+        index.words.withColumn("chunk_seq", F.explode(touched))
+        .groupBy(F.shiftright(base, _BLOCK_BITS).alias("_block"), "chunk_seq")
+        .agg(F.min(base + first).alias("_first"), F.max(base + last).alias("_last"))
+    )
+
+
+def _in_spans(payments: DataFrame, spans: DataFrame) -> DataFrame:
+    in_block = F.shiftright("row_no", _BLOCK_BITS) == F.col("_block")
+    in_span = F.col("row_no").between(F.col("_first"), F.col("_last"))
+    return payments.join(spans, in_block & in_span).drop("_block", "_first", "_last")

@@ -87,7 +87,7 @@ def velocity(payments: DataFrame, min_payments: int = 20) -> DataFrame:
     days = timed.groupBy("customer", day_of_step()).count()
     hurried = days.filter(2 * F.col("count") >= min_payments).select("customer").distinct()
     visits = (
-        Lookup(hurried, ["customer"])
+        Lookup.of(hurried, ["customer"])
         .attach(timed, spread_by="row_no", how="left_semi")
         .groupBy("customer", "merchant", "step")
         .agg(F.count("*").alias("paid"), F.sum(money()).alias("spent"))

@@ -38,7 +38,7 @@ def removed_ids(stored: DataFrame, kept: DataFrame) -> DataFrame:
         *schemas.DETECTION, F.col("detection_id").alias("kept_id")
     )
     return (
-        Lookup(survivors, list(schemas.DETECTION))
+        Lookup.of(survivors, list(schemas.DETECTION))
         .attach(stored, spread_by="detection_id")
         .filter(F.col("detection_id") != F.col("kept_id"))
         .select(F.col("detection_id").alias("removed_id"), "kept_id")
@@ -51,7 +51,7 @@ def open_actions(stored: DataFrame) -> DataFrame:
     done = dated.filter("processed").groupBy(*ACTION).agg(F.max("detection_time").alias("done_at"))
     is_open = F.col("done_at").isNull() | (F.col("detection_time") > F.col("done_at"))
     return (
-        Lookup(done, ACTION)
+        Lookup.of(done, ACTION)
         .attach(dated.filter(~F.col("processed")), spread_by="detection_id", how="left")
         .filter(is_open)
         .groupBy(*ACTION, "detection_time")

@@ -1,21 +1,25 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
+import math
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.session import group_row_limit, shuffle_partitions
-from tillwatch.workspace import materialize, write_scratch
+from tillwatch.filesystem import Location
+from tillwatch.parallel import concurrently
+from tillwatch.session import broadcast_byte_limit, group_row_limit, shuffle_partitions
+from tillwatch.workspace import materialize, new_scratch_path
 
-# Only the largest keys are salted. Any other key holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+# Only the largest keys are split. Any other key holds under a ten-thousandth of the rows.
+MAX_HOT_KEYS = 10_000
 
-# Key sizes are estimated from a sample in which a key at the row limit has about this many rows.
-SAMPLED_ROWS_AT_LIMIT = 200
+# Key sizes are estimated from a sample in which a key at the limit has about this many rows.
+SAMPLED_ROWS_AT_LIMIT = 100
 
-_SALT = "_salt"
-_SALT_COUNT = "_salt_count"
+# Written like this, a Parquet table takes about as many bytes on disk as its rows do in memory.
+_PLAIN_PARQUET = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 
 def join_null_safe(
@@ -28,68 +32,126 @@ def join_null_safe(
 
 
 class HotKeys:
-    """The keys of a table that are too large for one task, and the salt that splits them.
+    """The keys of a table that have more than ``limit`` rows, and the salt that splits them.
 
-    Joining ``spread(rows)`` with ``replicate(other)`` on ``join_keys`` gives the same rows as
-    the plain join. The size estimate only decides how evenly the work is shared.
-    """
+    Joining ``spread(rows)`` with ``replicate(other)`` on the keys and the ``salts`` gives the same
+    rows as the plain join. The sample only decides how evenly the work is shared.
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]):
-        spark = rows.sparkSession
-        limit = group_row_limit(spark)
-        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
-        tasks_needed = F.ceil(F.count("*") / (fraction * limit))
-        hot = materialize(
-            rows.select(*keys)
-            .sample(fraction=fraction, seed=0)
-            .groupBy(*keys)
-            .agg(F.least(tasks_needed, F.lit(4 * shuffle_partitions(spark))).alias(_SALT_COUNT))
-            .filter(F.col(_SALT_COUNT) > 1)
-            .orderBy(F.desc(_SALT_COUNT))
-            .limit(MAX_HOT_KEYS)
-        )
-        self._keys = list(keys)
-        self._hot = None if hot.isEmpty() else F.broadcast(hot)
-        self.join_keys = self._keys if self._hot is None else [*keys, _SALT]
+    Attributes:
+        sizes: the estimated rows of each hot key, by the key's hash.
+        salts: the column that ``spread`` and ``replicate`` add; none if no key is hot.
+    """
 
-    def spread(self, rows: DataFrame, by: str) -> DataFrame:
-        """Give each row of a hot key one of the key's salts, chosen by column ``by``."""
-        if self._hot is None:
-            return rows
-        salt = F.pmod(F.xxhash64(by), F.col(_SALT_COUNT))
-        return self._with_salt_count(rows).withColumn(_SALT, salt).drop(_SALT_COUNT)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], limit: int | None = None, salt: str = "_salt"
+    ):
+        self._limit = limit or group_row_limit(rows.sparkSession)
+        self._most_salts = 4 * shuffle_partitions(rows.sparkSession)
+        # The casts make the other side hash alike, even if its key columns are narrower.
+        types = dict(rows.dtypes)
+        self._hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
+
+        fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / self._limit)
+        sampled = rows.sample(fraction=fraction, seed=0).groupBy(F.expr(self._hash)).count()
+        hot = sampled.filter(F.col("count") > fraction * self._limit)
+        largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
+        self.sizes = {key_hash: count / fraction for key_hash, count in largest}
+        self.salts = [salt] if self.sizes else []
+
+    def is_hot(self) -> Column:
+        """Whether a row has one of the hot keys."""
+        return self._is_among(list(self.sizes))
+
+    def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
+        """Give each row of a hot key one of the key's salts, chosen by the columns ``by``."""
+        for salt in self.salts:
+            rows = rows.withColumn(salt, F.pmod(F.xxhash64(*by), self._salt_count()).cast("int"))
+        return rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for every salt of the key."""
-        if self._hot is None:
-            return rows
-        salts = F.explode(F.sequence(F.lit(0), F.col(_SALT_COUNT) - 1))
-        return self._with_salt_count(rows).withColumn(_SALT, salts).drop(_SALT_COUNT)
-
-    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
-        return join_null_safe(rows, self._hot, self._keys, "left").fillna({_SALT_COUNT: 1})
+        for salt in self.salts:
+            rows = rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+        return rows
+
+    def _salt_count(self) -> Column:
+        """Counts are rounded up to powers of two, so a row is tested against only a few sets."""
+        tiers = defaultdict(list)
+        for key_hash, size in self.sizes.items():
+            needed = 2 ** math.ceil(math.log2(size / self._limit))
+            tiers[min(needed, self._most_salts)].append(key_hash)
+        count = F.lit(1)
+        for salts, hashes in tiers.items():
+            count = F.when(self._is_among(hashes), salts).otherwise(count)
+        return count
+
+    def _is_among(self, hashes: Sequence[int]) -> Column:
+        listed = ", ".join(f"{key_hash}L" for key_hash in hashes)
+        return F.expr(f"{self._hash} IN ({listed})") if hashes else F.lit(False)
+
+
+def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables of distinct rows, with many rows per key on both sides.
+
+    A key's output is the product of its two sides, so large keys are cut into tiles along both.
+    """
+    spark = left.sparkSession
+    side = 2 * math.isqrt(group_row_limit(spark))
+    across, down = concurrently(
+        spark,
+        lambda: HotKeys(left, keys, side, "_across"),
+        lambda: HotKeys(right, keys, side, "_down"),
+    )
+    salts = [*across.salts, *down.salts]
+    tiled_left = down.replicate(across.spread(left, left.columns))
+    tiled_right = across.replicate(down.spread(right, right.columns))
+    return tiled_left.join(tiled_right, [*keys, *salts]).drop(*salts)
 
 
 class Lookup:
-    """A table with few rows per key, prepared for attaching to rows with any number per key.
+    """A stored table with few rows per key, for attaching to rows with any number per key.
 
-    The table is written once and its size is checked. Within the session's broadcast threshold
-    it is broadcast; beyond that the join is shuffled, with hot keys salted.
+    Its size is checked. Within the broadcast limit it is broadcast; beyond that the join is
+    shuffled, with hot keys salted.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str]):
-        self.table, folder = write_scratch(table)
+    def __init__(self, table: DataFrame, keys: Sequence[str], path: str):
+        spark = table.sparkSession
+        self.table = table
         self._keys = list(keys)
-        settings = table.sparkSession._jsparkSession.sessionState().conf()
-        self._is_small = folder.size_bytes() <= settings.autoBroadcastJoinThreshold()
+        self._is_small = Location(spark, path).size_bytes() <= broadcast_byte_limit(spark)
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str], path: str | None = None) -> "Lookup":
+        """Compute ``table`` and store it in a new ``path``, or else in a scratch folder."""
+        path = path or new_scratch_path(table.sparkSession)
+        return cls(materialize(table, path, **_PLAIN_PARQUET), keys, path)
+
+    @classmethod
+    def open(cls, spark: SparkSession, keys: Sequence[str], path: str) -> "Lookup":
+        """The lookup that ``of`` stored in ``path``."""
+        return cls(spark.read.parquet(path), keys, path)
 
     def attach(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
         """Join the table to ``rows``. Null keys match each other.
 
         ``spread_by`` names a column of ``rows`` that takes many values within a hot key.
         """
+        return attach_all(rows, [self], spread_by, how)
+
+    def _join(self, rows: DataFrame, sampled: DataFrame, spread_by: str, how: str) -> DataFrame:
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self.table), self._keys, how)
-        hot = HotKeys(rows, self._keys)
-        salted_rows, salted_table = hot.spread(rows, spread_by), hot.replicate(self.table)
-        return join_null_safe(salted_rows, salted_table, hot.join_keys, how).drop(_SALT)
+        hot = HotKeys(sampled, self._keys)
+        salted, table = hot.spread(rows, [spread_by]), hot.replicate(self.table)
+        return join_null_safe(salted, table, [*self._keys, *hot.salts], how).drop(*hot.salts)
+
+
+def attach_all(
+    rows: DataFrame, lookups: Sequence[Lookup], spread_by: str, how: str = "left"
+) -> DataFrame:
+    """Attach several lookups. Hot keys are sought in ``rows``, so no join is run just for that."""
+    joined = rows
+    for lookup in lookups:
+        joined = lookup._join(joined, rows, spread_by, how)
+    return joined

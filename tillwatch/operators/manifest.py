@@ -93,7 +93,7 @@ def closed(chunks: DataFrame, files: DataFrame) -> DataFrame:
         .when(~F.col("valid"), "bad_header")
         .otherwise("read")
     )
-    known = Lookup(files.select("path", "data_lines", "valid", "present"), ["path"])
+    known = Lookup.of(files.select("path", "data_lines", "valid", "present"), ["path"])
     return (
         known.attach(chunks.drop("data_lines"), spread_by="chunk_id", how="left")
         .fillna({"data_lines": 0, "present": False})

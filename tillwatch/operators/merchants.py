@@ -64,7 +64,7 @@ def importance_coverage(payments: DataFrame, importance: DataFrame) -> DataFrame
     anywhere = ratings.select("customer", F.lit(True).alias("rated_anywhere")).distinct()
     paid, rated, known = F.col("paid"), F.col("rated"), F.col("rated_anywhere").isNotNull()
     return (
-        Lookup(anywhere, ["customer"])
+        Lookup.of(anywhere, ["customer"])
         .attach(pairs, spread_by="merchant", how="left")
         .groupBy(F.col("merchant").alias("merchant_id"))
         .agg(
@@ -98,7 +98,7 @@ def amount_outliers(payments: DataFrame, min_payments: int = 30, spreads: int =
     ]
     fences = histogram.filter(F.col("amount_count") >= min_payments).groupBy("merchant")
     return (
-        Lookup(fences.agg(*quartiles), ["merchant"])
+        Lookup.of(fences.agg(*quartiles), ["merchant"])
         .attach(priced, spread_by="row_no")
         .filter(F.col("amount") > F.col("q3") + spreads * (F.col("q3") - F.col("q1")))
     )

@@ -1,10 +1,11 @@
 """Window functions for ordered groups that may be too large for one task.
 
-A plain window sorts each group in one task. Here a large group is range-partitioned into
-consecutive slices. The window runs inside each slice, and the little that a slice must know
-about the others (their totals, their edge rows) is carried over in one row per slice.
+A plain window sorts each group in one task. Here a large group is cut into consecutive slices.
+The window runs inside each slice, and the little that a slice must know about the others (their
+totals, their edge rows) is carried over in one row per slice.
 """
 
+import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import accumulate
@@ -12,12 +13,15 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.operators.joins import join_null_safe
+from tillwatch.operators.joins import HotKeys, join_null_safe
 from tillwatch.session import group_row_limit, shuffle_partitions
 from tillwatch.workspace import materialize
 
 Order = Sequence[Column | str]
 
+# Borders fall at random, so it takes several slices per task to even out their sizes.
+SLICES_PER_TASK = 16
+
 _SLICE = "_slice"
 _START, _END = Window.unboundedPreceding, Window.unboundedFollowing
 
@@ -94,16 +98,17 @@ def over_groups(
 ) -> DataFrame:
     """Add one column per measure, computed over each group of ``by`` in ``order``.
 
-    ``order`` is ascending with nulls first. ``largest_group`` is an upper bound on the rows of a
-    group, if the caller has one. Unless it is within the group row limit, the groups are
-    measured, and sliced if any is over the limit. For that the rows are materialized first,
-    unless ``rescan`` says that they are a plain scan which is cheaper to repeat.
+    ``order`` is ascending with nulls first, and should tell a group's rows apart, as equal rows
+    share a slice. ``largest_group`` is an upper bound on the rows of a group, if the caller has
+    one. Unless it is within the group row limit, the groups are measured and those over the limit
+    are sliced. For that the rows are materialized first, unless ``rescan`` says that they are a
+    plain scan which is cheaper to repeat.
     """
-    limit = group_row_limit(rows.sparkSession)
-    if largest_group is None or largest_group > limit:
+    if largest_group is None or largest_group > group_row_limit(rows.sparkSession):
         rows = rows if rescan else materialize(rows)
-        if not rows.groupBy(*by).count().filter(F.col("count") > limit).isEmpty():
-            return _over_slices(rows, by, order, measures)
+        large = HotKeys(rows, by)
+        if large.sizes:
+            return _over_slices(_with_slice(rows, by, order, large), by, order, measures, large)
     group = Window.partitionBy(*by).orderBy(*order)
     return rows.withColumns({name: measure.within(group) for name, measure in measures.items()})
 
@@ -116,13 +121,15 @@ def accumulate_all(
     Returns the rows with the new column, and the grand total. Only one total per slice is
     collected, and there are at most as many slices as shuffle partitions.
     """
-    sliced = _cut_slices(rows, order)
+    # Writing the ranges fixes their sampled borders, so a retried task sees the same slices.
+    sliced = materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
     totals = dict(sliced.groupBy(_SLICE).agg(F.sum(value)).collect())
-    sizes = (totals.get(number, 0) for number in range(max(totals, default=0) + 1))
+    sizes = [totals.get(number, 0) for number in range(max(totals, default=0) + 1)]
     offsets = list(accumulate(sizes, initial=0))
     earlier = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col(_SLICE)]
     within = running_sum(value).within(Window.partitionBy(_SLICE).orderBy(*order))
-    return sliced.withColumn(name, earlier + within).drop(_SLICE), offsets[-1]
+    summed = sliced.repartitionById(len(sizes), _SLICE).withColumn(name, earlier + within)
+    return summed.drop(_SLICE), offsets[-1]
 
 
 def number_all(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:
@@ -130,39 +137,69 @@ def number_all(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int
     return accumulate_all(rows, order, F.lit(1), name)
 
 
-def _cut_slices(rows: DataFrame, order: Order) -> DataFrame:
-    """Tag rows with their range partition. Writing them fixes the sampled range borders."""
-    return materialize(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+    """Repeat each row for every whole number from ``first`` to ``last``, which is not below it.
 
+    A long range is dealt out in runs, so that it never forms one array or fills one task.
+    """
+    run = group_row_limit(rows.sparkSession)
+    runs = rows.withColumn("_run", F.explode(F.sequence(first, last, F.lit(run))))
+    numbers = F.sequence("_run", F.least(F.col("_run") + (run - 1), last))
+    return runs.repartition(*runs.columns).withColumn(name, F.explode(numbers)).drop("_run")
 
-def _over_slices(
-    rows: DataFrame, by: Sequence[str], order: Order, measures: Mapping[str, Measure]
-) -> DataFrame:
-    sliced = _cut_slices(rows, [*by, *order])
-    one_slice = Window.partitionBy(_SLICE, *by).orderBy(*order)
-    local = sliced.repartitionById(shuffle_partitions(rows.sparkSession), _SLICE).withColumns(
-        {name: measure.within(one_slice) for name, measure in measures.items()}
+
+def _with_slice(rows: DataFrame, by: Sequence[str], order: Order, large: HotKeys) -> DataFrame:
+    """Number the slices of the large groups, whose borders are sort keys drawn at random.
+
+    The number of borders is bounded by the shuffle partitions, whatever the number of rows. Once
+    they are written, a row's slice depends on its values alone. Other groups are one slice.
+    """
+    spark, sort_key = rows.sparkSession, F.struct(*order)
+    large_rows = sum(large.sizes.values())
+    tasks = min(math.ceil(large_rows / group_row_limit(spark)), shuffle_partitions(spark))
+    most_borders = 2 * SLICES_PER_TASK * tasks
+    borders = materialize(
+        rows.sample(fraction=min(1.0, SLICES_PER_TASK * tasks / large_rows), seed=1)
+        .filter(large.is_hot())
+        .select(*by, sort_key.alias("_border"))
+        .limit(most_borders)
+        .groupBy(*by)
+        .agg(F.sort_array(F.collect_list("_border")).alias("_borders"))
     )
-    # Only groups that cross a slice border carry anything: at most two rows per slice.
-    carried = F.broadcast(_carry_between_slices(sliced, by, order, measures))
-    results = {
-        name: measure.combine(F.col(name), F.col("_carried")[name]).cast(local.schema[name].dataType)
-        for name, measure in measures.items()
-    }
-    joined = join_null_safe(local, carried, [*by, _SLICE], "left")
-    return joined.withColumns(results).drop(_SLICE, "_carried")
+
+    # A binary search for the number of borders up to the row's key, one projection per step.
+    sliced = join_null_safe(rows, F.broadcast(borders), by, "left").withColumn(_SLICE, F.lit(0))
+    for power in reversed(range(most_borders.bit_length())):
+        further = F.col(_SLICE) + 2**power
+        is_passed = F.get("_borders", further - 1) <= sort_key
+        sliced = sliced.withColumn(_SLICE, F.when(is_passed, further).otherwise(F.col(_SLICE)))
+    return sliced.drop("_borders")
 
 
-def _carry_between_slices(
-    sliced: DataFrame, by: Sequence[str], order: Order, measures: Mapping[str, Measure]
+def _over_slices(
+    sliced: DataFrame,
+    by: Sequence[str],
+    order: Order,
+    measures: Mapping[str, Measure],
+    large: HotKeys,
 ) -> DataFrame:
-    summaries = sliced.groupBy(*by, _SLICE).agg(
-        *[measure.summary(F.struct(*order)).alias(name) for name, measure in measures.items()]
-    )
+    one_slice = Window.partitionBy(*by, _SLICE).orderBy(*order)
+    local = sliced.withColumns({name: part.within(one_slice) for name, part in measures.items()})
+
+    # One row per slice of a large group, so this is bounded like the borders.
+    summaries = [part.summary(F.struct(*order)).alias(name) for name, part in measures.items()]
     slices = Window.partitionBy(*by).orderBy(_SLICE)
-    carried = [measure.across(F.col(name), slices).alias(name) for name, measure in measures.items()]
-    return (
-        summaries.withColumn("_slice_count", F.count("*").over(slices.rowsBetween(_START, _END)))
-        .filter(F.col("_slice_count") > 1)
-        .select(*by, _SLICE, F.struct(*carried).alias("_carried"))
+    across = [part.across(F.col(name), slices).alias(name) for name, part in measures.items()]
+    carried = (
+        sliced.filter(large.is_hot())
+        .groupBy(*by, _SLICE)
+        .agg(*summaries)
+        .select(*by, _SLICE, F.struct(*across).alias("_carried"))
     )
+
+    results = {
+        name: part.combine(F.col(name), F.col("_carried")[name]).cast(local.schema[name].dataType)
+        for name, part in measures.items()
+    }
+    joined = join_null_safe(local, F.broadcast(carried), [*by, _SLICE], "left")
+    return joined.withColumns(results).drop(_SLICE, "_carried")

@@ -1,7 +1,7 @@
 """The three detectors: CHILD and DEI-NEEDED on their own, and all three in one pass."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from tillwatch import schemas
 from tillwatch.operators import activity, upgrade
 from tillwatch.operators.chunking import Chunks, as_one_chunk
 from tillwatch.operators.ledger import MERCHANT_IN_CHUNK
+from tillwatch.parallel import concurrently
 from tillwatch.rules import CHILD, DEFAULT_RULES, DEI_NEEDED, Rules
 from tillwatch.workspace import materialize
 
@@ -40,7 +41,7 @@ def detect_small_ticket(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFra
     """CHILD: customers who pay one merchant very often, in small amounts, within a chunk."""
     mean = F.col("total_amount").cast("double") / F.col("priced_count")
     return (
-        activity.pair_activity(chunks.rows, *activity.amount_totals())
+        activity.pair_activity(chunks, *activity.amount_totals())
         .filter(activity.is_small_ticket(rules))
         .select(
             "chunk_seq",
@@ -56,7 +57,7 @@ def detect_small_ticket(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFra
 def detect_gender_gap(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """DEI-NEEDED: merchants with many female customers in a chunk, yet fewer than male ones."""
     return (
-        activity.pair_activity(chunks.rows, *activity.gender_marks())
+        activity.pair_activity(chunks, *activity.gender_marks())
         .groupBy(*MERCHANT_IN_CHUNK)
         .agg(F.sum("is_male").alias("male_count"), F.sum("is_female").alias("female_count"))
         .transform(_with_gender_gap, rules)
@@ -67,27 +68,36 @@ def detect_all(
     chunks: Chunks, importance: DataFrame, opening: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> Findings:
     """Run the three detectors on every chunk, reading the payments once."""
-    digest = materialize(activity.chunk_digest(chunks, rules))
-    return judge_digest(digest, chunks.count, upgrade.weight_counts(importance), opening, rules)
+    digest, weights = concurrently(
+        importance.sparkSession,
+        lambda: stored_digest(chunks, rules),
+        lambda: upgrade.Weights.of(importance),
+    )
+    return judge_digest(digest, weights, opening, rules)
+
+
+def stored_digest(chunks: Chunks, rules: Rules) -> Chunks:
+    """The same chunks, reduced to their written ``chunk_digest``."""
+    return replace(chunks, rows=materialize(activity.chunk_digest(chunks, rules)))
 
 
 def judge_digest(
-    digest: DataFrame, chunk_count: int, weights: DataFrame, opening: DataFrame, rules: Rules
+    digest: Chunks, weights: upgrade.Weights, opening: DataFrame, rules: Rules
 ) -> Findings:
-    """Derive all findings from a stored ``chunk_digest`` and the ``weight_counts``."""
-    merchants = digest.filter(F.col("place") == 1)
-    ledger = upgrade.ledger_of(digest, chunk_count, opening, rules)
+    """Derive all findings from a ``stored_digest``."""
+    merchants = digest.rows.filter(F.col("place") == 1)
+    ledger = upgrade.ledger_of(digest, opening, rules)
     candidates = upgrade.at_busy_merchants(digest, ledger, rules)
 
     columns = ["chunk_seq", *DETECTION_COLUMNS]
     upgrades = upgrade.upgrade_picks(candidates, weights, rules).select(*columns, "pick_no")
-    children = digest.filter("small_ticket").select("*", *CHILD.tags()).select(*columns)
+    children = digest.rows.filter("small_ticket").select("*", *CHILD.tags()).select(*columns)
     gaps = _with_gender_gap(merchants.drop("customer_name"), rules).select(*columns)
     return Findings(
         detections=upgrades.unionByName(children.union(gaps), allowMissingColumns=True),
         merchant_counts=merchants.select(*MERCHANT_IN_CHUNK, "chunk_count"),
         ledger=ledger,
-        chunk_count=chunk_count,
+        chunk_count=digest.count,
     )
 
 
@@ -103,7 +113,6 @@ def detect_together(
     If the payments lack a required column this raises ``MissingColumnsError``, or with
     ``strict=False`` logs the error and finds nothing.
     """
-    importance = schemas.conform(importance, schemas.IMPORTANCE, schemas.IMPORTANCE_FILES.name)
     layout = schemas.PAYMENT_FILES
     try:
         payments = schemas.conform(payments, layout.columns, layout.name)

@@ -28,7 +28,7 @@ def resent_files(lines: DataFrame, listing: DataFrame) -> DataFrame:
     stored_first = F.struct(F.col("modified_at").isNull(), "modified_at", "path")
     originals = files.groupBy(*_CONTENT).agg(F.min_by("path", stored_first).alias("original_path"))
     return (
-        Lookup(originals, _CONTENT)
+        Lookup.of(originals, _CONTENT)
         .attach(files, spread_by="path")
         .filter(F.col("path") != F.col("original_path"))
         .select("path", "original_path", "line_count")
@@ -43,8 +43,8 @@ def _with_possible_twin(lines: DataFrame) -> Lookup:
         .filter(F.col("line_count") > 1)
     )
     shared = files.groupBy(*_CONTENT).count().filter(F.col("count") > 1)
-    twins = Lookup(shared, _CONTENT).attach(files, spread_by="path", how="left_semi")
-    return Lookup(twins.select("path"), ["path"])
+    twins = Lookup.of(shared, _CONTENT).attach(files, spread_by="path", how="left_semi")
+    return Lookup.of(twins.select("path"), ["path"])
 
 
 def _fingerprints(lines: DataFrame) -> DataFrame:

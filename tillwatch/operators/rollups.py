@@ -6,14 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import MONEY, total_or_zero
-from tillwatch.operators.activity import gender_marks
+from tillwatch.operators.activity import gender_flags, gender_marks
 
 
 def merchant_rollup(payments: DataFrame) -> DataFrame:
     """Per merchant: its payments, and its distinct male and female customers."""
     return (
         payments.filter(F.col("merchant").isNotNull())
-        .groupBy(F.col("merchant").alias("merchant_id"), "customer")
+        .select(F.col("merchant").alias("merchant_id"), "customer", *gender_flags())
+        .groupBy("merchant_id", "customer")
         .agg(F.count("*").alias("payment_count"), *gender_marks())
         .groupBy("merchant_id")
         .agg(

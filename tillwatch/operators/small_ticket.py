@@ -9,36 +9,33 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import floor_div, money, one_if, total_or_zero
 from tillwatch.operators.activity import amount_totals, is_small_ticket, pair_activity
-from tillwatch.operators.chunking import CHUNK_SIZE, Chunks, cut_into_chunks
-from tillwatch.operators.joins import join_null_safe
+from tillwatch.operators.chunking import CHUNK_SIZE, Chunks, RowIndex
+from tillwatch.operators.joins import Lookup
+from tillwatch.operators.ordered import over_groups, place, running_sum
+from tillwatch.operators.patterns import detect_small_ticket
+from tillwatch.parallel import concurrently
 from tillwatch.rules import DEFAULT_RULES, Rules
 
 PAIR = ["customer", "merchant"]
 
 
-def evidence(
-    payments: DataFrame, chunk_size: int = CHUNK_SIZE, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
-    """The payments behind each CHILD detection, numbered and with their running amount."""
-    rows = cut_into_chunks(payments, chunk_size).rows
-    in_order = Window.partitionBy("chunk_seq", *PAIR).orderBy("row_no")
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    frequent = rows.withColumn("transaction_count", F.count("*").over(whole)).filter(
-        F.col("transaction_count") >= rules.min_payments
-    )
-    measures = {
-        "priced_count": F.count("amount").over(whole),
-        "total_amount": F.sum("amount").over(whole),
-        "payment_no": F.count("*").over(so_far),
-        "running_amount": total_or_zero(F.sum("amount").over(so_far)),
-    }
-    return (
-        frequent.withColumn("amount", money())
-        .withColumns(measures)
-        .filter(is_small_ticket(rules))
-        .select("row_no", "chunk_seq", *PAIR, "step", "amount", "payment_no", "running_amount")
+def evidence(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """The payments behind each CHILD detection, numbered and with their running amount.
+
+    Detections are rare, so they are found first and only their payments are sorted.
+    """
+    group = [*PAIR, "chunk_seq"]
+    found = detect_small_ticket(chunks, rules).select("customer_name", "merchant_id", "chunk_seq")
+    rows = chunks.rows.select("row_no", "chunk_seq", *PAIR, "step", "amount")
+    behind = Lookup.of(found.toDF(*group), group).attach(rows, "row_no", "left_semi")
+    numbered = over_groups(
+        behind.withColumn("amount", money()),
+        by=group,
+        order=["row_no"],
+        measures={"payment_no": place(), "running_amount": running_sum("amount")},
+        largest_group=chunks.max_rows,
     )
+    return numbered.withColumn("running_amount", total_or_zero(F.col("running_amount")))
 
 
 def threshold_sweep(
@@ -54,7 +51,7 @@ def threshold_sweep(
     }
     met = [F.when(is_small_ticket(rules), setting) for rules, setting in grid.items()]
     counts = (
-        pair_activity(chunks.rows, *amount_totals())
+        pair_activity(chunks, *amount_totals())
         .filter(F.col("transaction_count") >= min(min_counts))
         .select("*", F.inline(F.array_compact(F.array(*met))))
         .groupBy(*settings)
@@ -77,8 +74,13 @@ def sliding_hits(
 
     ``caught_by_chunks`` says whether fixed chunks of the same length find the pair as well.
     """
-    frequent = payments.groupBy(*PAIR).count().filter(F.col("count") >= rules.min_payments)
-    rows = join_null_safe(cut_into_chunks(payments, span).rows, frequent, PAIR, "left_semi")
+    counts = payments.groupBy(*PAIR).count()
+    frequent, index = concurrently(
+        payments.sparkSession,
+        lambda: Lookup.of(counts.filter(F.col("count") >= rules.min_payments), PAIR),
+        lambda: RowIndex(payments),
+    )
+    rows = index.with_positions(frequent.attach(payments, spread_by="row_no", how="left_semi"))
 
     # Whatever is in the span when a chunk begins leaves it during that chunk. So the span's
     # content is what has entered in this chunk plus what has yet to leave in it, and each

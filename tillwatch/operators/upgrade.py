@@ -1,99 +1,112 @@
 """UPGRADE: the most frequent customers of busy merchants who carry the lowest weights.
 
-``ranked`` is always the materialized result of ``top_customers`` or ``chunk_digest``. All
-merchants and all chunks are judged in one plan.
+``ranked`` always holds the stored result of ``top_customers`` or ``chunk_digest``. All merchants
+and all chunks are judged in one plan.
 """
 
+from dataclasses import dataclass, replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import schemas
 from tillwatch.operators.activity import is_top_customer, top_customers
 from tillwatch.operators.chunking import Chunks
+from tillwatch.operators.joins import Lookup, join_in_tiles
 from tillwatch.operators.ledger import MERCHANT_IN_CHUNK, with_running_totals
-from tillwatch.operators.ordered import group_sum, over_groups, running_sum
+from tillwatch.operators.ordered import explode_range, group_sum, over_groups, running_sum
 from tillwatch.rules import DEFAULT_RULES, UPGRADE, Rules
 from tillwatch.workspace import materialize
 
-# Picks of equal importance rows are written out in runs of at most this many per task.
-PICKS_PER_RUN = 10_000
-
 
-def weight_counts(importance: DataFrame, by_merchant: bool = False) -> DataFrame:
-    """How many importance rows (``copies``) each customer has at each weight.
+@dataclass(frozen=True)
+class Weights:
+    """The importance table, reduced to how many rows (``copies``) each key has at each weight.
 
     Weights tie a lot, so a customer with a huge number of rows shrinks to a few before it is
     joined to every chunk and merchant where it is a top customer.
+
+    Attributes:
+        keys: the columns on which the counts meet the top customers.
+        most_per_key: the most distinct weights that any key has.
     """
-    keys = [F.col("source").alias("customer_name")]
-    if by_merchant:
-        keys.append(F.col("target").alias("merchant_id"))
-    rated = importance.filter(F.col("source").isNotNull())
-    return rated.groupBy(*keys, "weight").agg(F.count("*").alias("copies"))
+
+    counts: DataFrame
+    keys: list[str]
+    most_per_key: int
+
+    @classmethod
+    def of(cls, importance: DataFrame, by_merchant: bool = False) -> "Weights":
+        """Count per customer, or with ``by_merchant`` per customer and targeted merchant.
+
+        Raises:
+            MissingColumnsError: if the table lacks a required column.
+        """
+        keys = ["customer_name", "merchant_id"] if by_merchant else ["customer_name"]
+        counts = materialize(
+            schemas.conform(importance, schemas.IMPORTANCE, schemas.IMPORTANCE_FILES.name)
+            .withColumnsRenamed({"source": "customer_name", "target": "merchant_id"})
+            .dropna(subset=keys)
+            .groupBy(*keys, "weight")
+            .agg(F.count("*").alias("copies"))
+        )
+        largest = counts.groupBy(*keys).count().orderBy(F.desc("count")).first()
+        return cls(counts, keys, largest["count"] if largest else 0)
 
 
-def ledger_of(ranked: DataFrame, chunk_count: int, opening: DataFrame, rules: Rules) -> DataFrame:
+def ledger_of(ranked: Chunks, opening: DataFrame, rules: Rules) -> DataFrame:
     """The merchant ledger, read off the ranked customers instead of the payments."""
-    counts = ranked.filter(F.col("place") == 1).select(*MERCHANT_IN_CHUNK, "chunk_count")
-    return with_running_totals(counts, opening, rules, chunk_count=chunk_count)
+    counts = ranked.rows.filter(F.col("place") == 1).select(*MERCHANT_IN_CHUNK, "chunk_count")
+    return with_running_totals(counts, opening, rules, chunk_count=ranked.count)
 
 
-def at_busy_merchants(ranked: DataFrame, ledger: DataFrame, rules: Rules) -> DataFrame:
+def at_busy_merchants(ranked: Chunks, ledger: DataFrame, rules: Rules) -> Chunks:
     """The top customers of the merchants that the ledger shows as eligible in that chunk."""
     eligible = ledger.filter("eligible").select(*MERCHANT_IN_CHUNK)
-    return ranked.filter(is_top_customer(rules)).join(eligible, MERCHANT_IN_CHUNK, "left_semi")
+    top = ranked.rows.filter(is_top_customer(rules)).select(
+        *MERCHANT_IN_CHUNK, "place", "customer_name", "transaction_count", "customer_count"
+    )
+    return replace(ranked, rows=top.join(eligible, MERCHANT_IN_CHUNK, "left_semi"))
 
 
-def upgrade_candidates(
-    chunks: Chunks, opening: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def upgrade_candidates(chunks: Chunks, opening: DataFrame, rules: Rules = DEFAULT_RULES) -> Chunks:
     """The top customers of each merchant in each chunk in which it is eligible."""
-    ranked = materialize(top_customers(chunks, rules))
-    return at_busy_merchants(ranked, ledger_of(ranked, chunks.count, opening, rules), rules)
+    ranked = replace(chunks, rows=materialize(top_customers(chunks, rules)))
+    return at_busy_merchants(ranked, ledger_of(ranked, opening, rules), rules)
 
 
-def upgrade_picks(
-    candidates: DataFrame, weights: DataFrame, rules: Rules = DEFAULT_RULES
-) -> DataFrame:
+def upgrade_picks(candidates: Chunks, weights: Weights, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One detection for each of the lowest-weighted importance rows of the candidates.
 
-    ``weights`` comes from ``weight_counts``. A row counts whatever merchant it targets, so a
-    customer can be picked several times; ``pick_no`` tells the picks apart.
+    A customer can be picked for several of its rows; ``pick_no`` tells the picks apart.
     """
-    rated = candidates.select(*MERCHANT_IN_CHUNK, "customer_name").join(weights, "customer_name")
-    run_starts = F.sequence("first_pick", "last_pick", F.lit(PICKS_PER_RUN))
-    run_end = F.least(F.col("run_start") + (PICKS_PER_RUN - 1), F.col("last_pick"))
-    return (
-        _lowest_weights(rated, rules)
-        .withColumn("run_start", F.explode(run_starts))
-        .repartition(*MERCHANT_IN_CHUNK, "run_start")
-        .withColumn("pick_no", F.explode(F.sequence("run_start", run_end)))
-        .select(*MERCHANT_IN_CHUNK, "pick_no", "customer_name", "weight", *UPGRADE.tags())
-    )
+    lowest = _lowest_weights(candidates, weights, rules).drop("transaction_count")
+    picks = explode_range(lowest, F.col("first_pick"), F.col("last_pick"), "pick_no")
+    return picks.select(*MERCHANT_IN_CHUNK, "pick_no", "customer_name", "weight", *UPGRADE.tags())
 
 
-def own_merchant_picks(
-    candidates: DataFrame, importance: DataFrame, rules: Rules = DEFAULT_RULES
+def picked_customers(
+    candidates: Chunks, weights: Weights, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
-    """A stricter UPGRADE: only weights at the same merchant count, and a customer shows once."""
-    pair = ["merchant_id", "customer_name"]
-    rated = candidates.select("chunk_seq", *pair, "transaction_count").join(
-        weight_counts(importance, by_merchant=True), pair
-    )
+    """The customers of ``upgrade_picks``, each once per chunk and merchant, with its picks."""
+    payment_count = F.col("transaction_count").alias("payment_count")
     return (
-        _lowest_weights(rated, rules)
-        .groupBy("chunk_seq", *pair, F.col("transaction_count").alias("payment_count"))
+        _lowest_weights(candidates, weights, rules)
+        .groupBy(*MERCHANT_IN_CHUNK, "customer_name", payment_count)
         .agg(F.sum(F.col("last_pick") - F.col("first_pick") + 1).alias("rows_taken"))
     )
 
 
 def upgrade_cutoffs(
-    candidates: DataFrame, importance: DataFrame, rules: Rules = DEFAULT_RULES
+    candidates: Chunks, importance: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """Per chunk and eligible merchant: its customers and their weights, and how many are kept."""
-    rows_per_customer = importance.groupBy(F.col("source").alias("customer_name")).count()
+    rated = importance.dropna(subset=["source"]).groupBy(F.col("source").alias("customer_name"))
+    top = candidates.rows.withColumn("group", F.xxhash64(*MERCHANT_IN_CHUNK))
     weight_count = F.zeroifnull(F.sum("count"))
     return (
-        candidates.join(rows_per_customer, "customer_name", "left")
+        Lookup.of(rated.count(), ["customer_name"])
+        .attach(top, spread_by="group", how="left")
         .groupBy(*MERCHANT_IN_CHUNK, "customer_count")
         .agg(
             F.count("*").alias("top_count"),
@@ -103,17 +116,19 @@ def upgrade_cutoffs(
     )
 
 
-def _lowest_weights(rated: DataFrame, rules: Rules) -> DataFrame:
+def _lowest_weights(candidates: Chunks, weights: Weights, rules: Rules) -> DataFrame:
     """Keep the weights in the lowest share, each with the picks that its copies take up."""
+    top = candidates.rows.select(*MERCHANT_IN_CHUNK, "customer_name", "transaction_count")
+    most_top = None if candidates.max_rows is None else candidates.max_rows // rules.one_in + 1
     ranked = over_groups(
-        rated,
-        by=MERCHANT_IN_CHUNK,
+        join_in_tiles(materialize(top), weights.counts, weights.keys),
+        by=["merchant_id", "chunk_seq"],
         order=["weight", "customer_name"],
         measures={"rows_through": running_sum("copies"), "weight_count": group_sum("copies")},
+        largest_group=None if most_top is None else most_top * weights.most_per_key,
+    )
+    first_pick = F.col("rows_through") - F.col("copies") + 1
+    last_pick = F.least(F.col("rows_through"), rules.share_of(F.col("weight_count")))
+    return ranked.filter((first_pick <= last_pick) & (F.col("customer_name") != "")).select(
+        *top.columns, "weight", first_pick.alias("first_pick"), last_pick.alias("last_pick")
     )
-    picks = {
-        "first_pick": F.col("rows_through") - F.col("copies") + 1,
-        "last_pick": F.least(F.col("rows_through"), rules.share_of(F.col("weight_count"))),
-    }
-    is_picked = F.col("first_pick") <= F.col("last_pick")
-    return ranked.withColumns(picks).filter(is_picked & (F.col("customer_name") != ""))

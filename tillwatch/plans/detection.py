@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.operators import activity, findings, ledger, patterns, small_ticket, upgrade
-from tillwatch.operators.chunking import as_one_chunk, cut_into_chunks
+from tillwatch.operators.chunking import Chunks, as_one_chunk, cut_into_chunks
+from tillwatch.parallel import concurrently
 from tillwatch.sources.tables import InputTables
 
 SWEPT_MIN_COUNTS = (10, 25, 50, 100)
@@ -14,9 +15,10 @@ SWEPT_MEAN_LIMITS = (10, 20, 30, 50)
 def detect_upgrade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chunk, the most frequent customers of busy merchants with the lowest weights."""
     tables = InputTables(spark, data_dir)
-    chunks = cut_into_chunks(tables.payments)
-    candidates = upgrade.upgrade_candidates(chunks, tables.prior_merchant_stats)
-    return upgrade.upgrade_picks(candidates, upgrade.weight_counts(tables.importance))
+    candidates, weights = concurrently(
+        spark, lambda: _candidates_per_chunk(tables), lambda: upgrade.Weights.of(tables.importance)
+    )
+    return upgrade.upgrade_picks(candidates, weights)
 
 
 def detect_child(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,16 +41,18 @@ def detect_upgrade_own_merchant(spark: SparkSession, data_dir: str) -> DataFrame
     """UPGRADE over the whole history, judging customers only by their weights at the merchant."""
     tables = InputTables(spark, data_dir)
     history = as_one_chunk(tables.payments)
-    candidates = upgrade.upgrade_candidates(history, tables.prior_merchant_stats)
-    return upgrade.own_merchant_picks(candidates, tables.importance).drop("chunk_seq")
+    candidates, weights = concurrently(
+        spark,
+        lambda: upgrade.upgrade_candidates(history, tables.prior_merchant_stats),
+        lambda: upgrade.Weights.of(tables.importance, by_merchant=True),
+    )
+    return upgrade.picked_customers(candidates, weights).drop("chunk_seq")
 
 
 def upgrade_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chunk and eligible merchant, how many customers and weights UPGRADE saw and kept."""
     tables = InputTables(spark, data_dir)
-    chunks = cut_into_chunks(tables.payments)
-    candidates = upgrade.upgrade_candidates(chunks, tables.prior_merchant_stats)
-    return upgrade.upgrade_cutoffs(candidates, tables.importance)
+    return upgrade.upgrade_cutoffs(_candidates_per_chunk(tables), tables.importance)
 
 
 def merchant_running_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +111,7 @@ def detection_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def child_evidence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments behind each small-ticket detection, in order."""
-    return small_ticket.evidence(InputTables(spark, data_dir).payments)
+    return small_ticket.evidence(cut_into_chunks(InputTables(spark, data_dir).payments))
 
 
 def child_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,6 +125,10 @@ def child_sliding_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return small_ticket.sliding_hits(InputTables(spark, data_dir).payments)
 
 
+def _candidates_per_chunk(tables: InputTables) -> Chunks:
+    return upgrade.upgrade_candidates(cut_into_chunks(tables.payments), tables.prior_merchant_stats)
+
+
 def _detect_per_chunk(tables: InputTables) -> patterns.Findings:
     chunks = cut_into_chunks(tables.payments)
     return patterns.detect_all(chunks, tables.importance, tables.prior_merchant_stats)

@@ -27,7 +27,7 @@ def run_ingest_and_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export as CSV chunks, and return the manifest with what each file holds."""
     store = Store(spark, new_output_folder(spark, "store"))
-    IngestJob(store, InputTables(spark, data_dir).payments).run()
+    IngestJob(store, InputTables(spark, data_dir).payments, read_back=True).run()
     return store.manifest.read(details=True).select(
         "chunk_seq", "chunk_id", "path", "processed", *CHUNK_EXTENT, "total_amount"
     )
@@ -51,12 +51,12 @@ def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     payments = InputTables(spark, data_dir).payments
     root = new_output_folder(spark, "store")
-    first = IngestJob(Store(spark, root), payments)
+    first = IngestJob(Store(spark, root), payments, read_back=True)
     first.run(stop=first.chunk_count // 2)
-    first.land(range(first.registered, first.chunk_count)[:1])
+    first.land_next()
 
     store = Store(spark, root)
-    IngestJob(store, payments).run()
+    IngestJob(store, payments, read_back=True).run()
     return store.manifest.read(details=True).select("chunk_seq", *CHUNK_EXTENT, "registered_by_run")
 
 

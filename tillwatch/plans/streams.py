@@ -1,12 +1,10 @@
-"""The streaming jobs, played over the input tables in several batches to their final state."""
+"""The streaming jobs, run over the input tables to their final state."""
 
 import math
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.jobs.ingest import IngestJob
-from tillwatch.operators.joins import Lookup
-from tillwatch.operators.manifest import is_pending
 from tillwatch.operators.patterns import DETECTION_COLUMNS
 from tillwatch.sources.tables import InputTables
 from tillwatch.store import Store
@@ -36,11 +34,10 @@ def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant ledger in manifest order, built from files in the order they were stored."""
     tables = InputTables(spark, data_dir)
-    pending_paths = tables.manifest.filter(is_pending()).select("path").distinct()
-    files = tables.stored_files.join(pending_paths, "path").select("path", "modified_at")
-    lines = Lookup(files, ["path"]).attach(tables.file_lines, spread_by="line_no")
-    job = LateChunkLedger(spark, _folder(spark), tables.manifest, tables.prior_merchant_stats)
-    replay(job, [(lines, "modified_at")])
+    job = LateChunkLedger(
+        spark, _folder(spark), tables.manifest, tables.file_lines, tables.prior_merchant_stats
+    )
+    replay(job, [(tables.stored_files, "modified_at")])
     return job.table.read()
 
 
@@ -57,56 +54,56 @@ def stream_match_files_to_manifest(spark: SparkSession, data_dir: str) -> DataFr
 def stream_merchant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live merchant totals on top of the stored ones."""
     tables = InputTables(spark, data_dir)
-    job = MerchantTotals(spark, _folder(spark), tables.prior_merchant_stats)
-    return _play(job, tables.payments.select("row_no", "merchant"))
+    return _in_any_order(MerchantTotals(spark, _folder(spark), tables.prior_merchant_stats), tables)
 
 
 def stream_merchant_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's payments, fraud and takings over sliding 24-hour windows."""
-    payments = InputTables(spark, data_dir).payments
-    job = MerchantWindows(spark, _folder(spark))
-    return _play(job, payments.select("row_no", "merchant", "step", "amount", "fraud"))
+    return _in_any_order(MerchantWindows(spark, _folder(spark)), InputTables(spark, data_dir))
+
+
+def stream_enrich_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each payment with its customer's lowest weight, preferring those at the same merchant."""
+    tables = InputTables(spark, data_dir)
+    return _in_any_order(ImportanceEnrichment(spark, _folder(spark), tables.importance), tables)
+
+
+def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's spending sessions, merged wherever a late payment joins two."""
+    return _in_any_order(CustomerSessions(spark, _folder(spark)), InputTables(spark, data_dir))
 
 
 def stream_gender_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each merchant's distinct male and female customers, and when DEI-NEEDED first held."""
     payments = InputTables(spark, data_dir).payments
     job = GenderBalance(spark, _folder(spark))
-    return _play(job, payments.select("row_no", "merchant", "customer", "gender"))
+    return _in_export_order(job, payments.select("row_no", "merchant", "customer", "gender"))
 
 
 def stream_child_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert per pair, at the payment where its history first meets the small-ticket rule."""
     payments = InputTables(spark, data_dir).payments
     job = SmallTicketAlerts(spark, _folder(spark))
-    replay(job, [(payments.select("row_no", "customer", "merchant", "amount"), "row_no")])
-    return job.alerts.read()
+    return _in_export_order(job, payments.select("row_no", "customer", "merchant", "amount"))
 
 
 def stream_dedup_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The payments without those that were sent again, however much later."""
-    return _play(DistinctPayments(spark, _folder(spark)), InputTables(spark, data_dir).payments)
-
-
-def stream_enrich_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each payment with its customer's lowest weight, preferring those at the same merchant."""
-    tables = InputTables(spark, data_dir)
-    job = ImportanceEnrichment(spark, _folder(spark), tables.importance)
-    return _play(job, tables.payments.select("row_no", "customer", "merchant"))
-
-
-def stream_customer_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's spending sessions, merged wherever a late payment joins two."""
     payments = InputTables(spark, data_dir).payments
-    job = CustomerSessions(spark, _folder(spark))
-    return _play(job, payments.select("row_no", "customer", "step", "amount"))
+    return _in_export_order(DistinctPayments(spark, _folder(spark)), payments)
 
 
 def _folder(spark: SparkSession) -> str:
     return new_output_folder(spark, "stream")
 
 
-def _play(job: StreamJob, payments: DataFrame) -> DataFrame:
-    """Stream the payments in export order, and return the job's table."""
+def _in_any_order(job: StreamJob, tables: InputTables) -> DataFrame:
+    """Stream the export's own files through a job to which order is nothing; return its table."""
+    job.start(tables.payment_stream()).awaitTermination()
+    return job.table.read()
+
+
+def _in_export_order(job: StreamJob, payments: DataFrame) -> DataFrame:
+    """Stream the payments through a job by rising ``row_no``; return its table."""
     replay(job, [(payments, "row_no")])
     return job.table.read()

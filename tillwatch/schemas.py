@@ -4,7 +4,6 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 Columns = dict[str, str]
 
@@ -124,6 +123,5 @@ def conform(rows: DataFrame, columns: Columns, source: str) -> DataFrame:
     """
     if missing := missing_columns(rows, columns):
         raise MissingColumnsError(source, missing)
-    return rows.select(
-        [F.expr(f"try_cast(`{name}` AS {kind}) AS `{name}`") for name, kind in columns.items()]
-    )
+    casts = [f"try_cast(`{name}` AS {sql_type}) AS `{name}`" for name, sql_type in columns.items()]
+    return rows.selectExpr(*casts)

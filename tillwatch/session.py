@@ -1,16 +1,24 @@
-"""Session set-up, and the one tuning setting of the library."""
+"""Session set-up, and the tuning settings that the library reads from a session."""
 
 from pyspark.sql import SparkSession
 
 GROUP_ROW_LIMIT = "spark.tillwatch.groupRowLimit"
-DEFAULT_GROUP_ROW_LIMIT = 100_000
+DEFAULT_GROUP_ROW_LIMIT = 200_000
 
+BROADCAST_BYTE_LIMIT = "spark.tillwatch.broadcastByteLimit"
+DEFAULT_BROADCAST_BYTE_LIMIT = 32 * 2**20
+
+# These only affect speed. Every job gives the same result in a session made elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.files.openCostInBytes": "1m",
+    # Waves and micro-batches repeat the same plans, so their compiled code is kept and shared.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -30,6 +38,13 @@ def group_row_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(GROUP_ROW_LIMIT, str(DEFAULT_GROUP_ROW_LIMIT)))
 
 
+def broadcast_byte_limit(spark: SparkSession) -> int:
+    """The largest lookup table, in uncompressed bytes, that is broadcast instead of shuffled."""
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return 0
+    return int(spark.conf.get(BROADCAST_BYTE_LIMIT, str(DEFAULT_BROADCAST_BYTE_LIMIT)))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.filesystem import Location
+from tillwatch.functions.numbers import floor_div
+from tillwatch.operators.chunking import in_chunks
 from tillwatch.schemas import PAYMENT_FILES
 from tillwatch.session import shuffle_partitions
 from tillwatch.store.parts import path_safe
+from tillwatch.workspace import new_scratch_path
 
 LOT_SIZE = 10_000
 
@@ -63,29 +66,35 @@ class ChunkFiles:
         """Whether a ``chunk_id`` belongs to this export."""
         return F.col("chunk_id").startswith(self._id_prefix)
 
-    def lots(self, seqs: range) -> Iterator[range]:
-        """Split a range of chunks at the lot borders."""
-        start = seqs.start
-        while start < seqs.stop:
-            stop = min(seqs.stop, (start // self._lot_size + 1) * self._lot_size)
-            yield range(start, stop)
-            start = stop
+    def deal_into_lots(self, rows: DataFrame, seqs: range) -> Iterator[tuple[range, DataFrame]]:
+        """Each lot of a range of chunks, with its share of their ``rows``.
 
-    def landed(self, lot: range) -> set[int]:
-        """The chunks of a lot that have their file."""
-        paths = Location(self.spark, self._lot_folder(lot)).matches("chunk_id=*/*.csv")
-        seqs = (int(path.split("/")[-2].rpartition("_")[2]) for path in paths)
-        return {seq for seq in seqs if seq in lot}
+        The rows of several lots are first staged lot by lot, so the export is scanned only once.
+        """
+        lots = list(self._lots(seqs))
+        if len(lots) == 1:
+            yield seqs, rows
+            return
+        staged = new_scratch_path(self.spark)
+        by_lot = rows.withColumn("lot", floor_div(F.col("chunk_seq"), self._lot_size))
+        by_lot.hint("rebalance", "lot").write.partitionBy("lot").parquet(staged)
+        for lot in lots:
+            folder = f"{staged}/lot={lot.start // self._lot_size}"
+            yield lot, self.spark.read.schema(rows.schema).parquet(folder)
 
     def write(self, rows: DataFrame, lot: range) -> None:
-        """Write one file per ``chunk_seq``, in ``row_no`` order.
+        """Write the file of each chunk of one lot that has none yet, in ``row_no`` order.
 
         The chunks are dealt out to the tasks in turn, so the files are finished nearly in chunk
         order. Spark's commit protocol keeps a file out of sight until it is complete.
         """
+        landed = self._landed(lot)
+        if len(landed) == len(lot):
+            return
         tasks = min(len(lot), shuffle_partitions(self.spark))
         (
-            rows.repartitionById(tasks, (F.col("chunk_seq") % tasks).cast("int"))
+            rows.filter(~F.col("chunk_seq").isin(landed))
+            .repartitionById(tasks, (F.col("chunk_seq") % tasks).cast("int"))
             .withColumn("chunk_id", self.chunk_id())
             .sortWithinPartitions("chunk_id", "row_no")
             .select("chunk_id", *[F.col(name.lower()).alias(name) for name in PAYMENT_FILES.header])
@@ -97,15 +106,33 @@ class ChunkFiles:
 
     def read(self, lot: range) -> DataFrame:
         """The rows of a lot's files, with their ``path`` and ``chunk_seq``."""
-        rows = _with_chunk_seq(read_chunk_files(self.spark, [self._lot_folder(lot)]))
-        return rows.filter(F.col("chunk_seq").between(lot.start, lot.stop - 1))
+        rows = read_chunk_files(self.spark, [self._lot_folder(lot)])
+        return _with_chunk_seq(rows).filter(in_chunks(lot))
+
+    def listing(self, lot: range) -> DataFrame:
+        """The ``path`` and ``chunk_seq`` of a lot's files, without opening them."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        files = _with_chunk_seq(_with_path(reader.load(self._lot_folder(lot))))
+        return files.filter(in_chunks(lot)).select("path", "chunk_seq")
 
     def stream(self, chunks_per_batch: int) -> DataFrame:
         """The rows of all present and future files as a stream, oldest file first."""
         Location(self.spark, self._folder).make_folder()
         reader = self.spark.readStream.schema(schemas.ddl(PAYMENT_FILES.columns))
-        rows = reader.options(**_READ_OPTIONS, maxFilesPerTrigger=chunks_per_batch).csv(self._folder)
-        return _with_chunk_seq(_with_path(rows))
+        reader = reader.options(**_READ_OPTIONS, maxFilesPerTrigger=chunks_per_batch)
+        return _with_chunk_seq(_with_path(reader.csv(self._folder)))
+
+    def _landed(self, lot: range) -> set[int]:
+        paths = Location(self.spark, self._lot_folder(lot)).matches("chunk_id=*/*.csv")
+        seqs = (int(path.split("/")[-2].rpartition("_")[2]) for path in paths)
+        return {seq for seq in seqs if seq in lot}
+
+    def _lots(self, seqs: range) -> Iterator[range]:
+        start = seqs.start
+        while start < seqs.stop:
+            stop = min(seqs.stop, (start // self._lot_size + 1) * self._lot_size)
+            yield range(start, stop)
+            start = stop
 
     def _lot_folder(self, lot: range) -> str:
         return f"{self._folder}lot={lot.start // self._lot_size:06d}"

@@ -21,12 +21,14 @@ class ChunkContents:
     Attributes:
         rows: ``path`` and the payment columns.
         files: ``path``, ``data_lines`` and ``valid`` of every file that exists.
-        max_rows: the most rows of any one file, if that is known.
+        max_rows: the most rows of any one file.
+        expected_rows: how many rows the chunks must have in all, if that is known.
     """
 
     rows: DataFrame
     files: DataFrame
-    max_rows: int | None = None
+    max_rows: int
+    expected_rows: int | None = None
 
 
 class ChunkReader(Protocol):
@@ -64,7 +66,11 @@ class FolderReader:
         if not foreign:
             return own
         other = self._read_foreign(foreign)
-        return ChunkContents(own.rows.unionByName(other.rows), own.files.unionByName(other.files))
+        return ChunkContents(
+            rows=own.rows.unionByName(other.rows),
+            files=own.files.unionByName(other.files),
+            max_rows=max(own.max_rows, other.max_rows),
+        )
 
     def _read_verified(self, chunks: DataFrame, row_counts: dict[str, int]) -> ChunkContents:
         files = chunks.filter(F.col("row_count").isNotNull()).select(
@@ -76,15 +82,17 @@ class FolderReader:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             present = self._present(list(row_counts))
+            row_counts = {path: row_counts[path] for path in present}
             rows = read_chunk_files(self.spark, [f"{self.root}/{path}" for path in present])
             files = files.join(self._path_table(present), "path", "left_semi")
-        return ChunkContents(rows, files, max(row_counts.values(), default=0))
+        counts = row_counts.values()
+        return ChunkContents(rows, files, max(counts, default=0), sum(counts))
 
     def _read_foreign(self, paths: list[str]) -> ChunkContents:
         present = self._present(paths)
         contents = _parse(read_lines(self.spark, self.root, present))
         files = self._path_table(present).join(contents.files, "path", "left")
-        return ChunkContents(contents.rows, files)
+        return ChunkContents(contents.rows, files, contents.max_rows)
 
     def _present(self, paths: list[str]) -> list[str]:
         root = Location(self.spark, self.root)
@@ -97,4 +105,5 @@ class FolderReader:
 def _parse(lines: DataFrame) -> ChunkContents:
     parsed = parse_files(lines, PAYMENT_FILES)
     files = parsed.files.select("path", "data_lines", "valid")
-    return ChunkContents(parsed.rows.drop("line_no"), files)
+    most_lines = files.agg(F.max("data_lines")).first()[0]
+    return ChunkContents(parsed.rows.drop("line_no"), files, most_lines or 0)

@@ -68,7 +68,7 @@ def parse_files(lines: DataFrame, layout: FileLayout) -> ParsedFiles:
     Each line meets its header through a join, so a huge file is parsed by many tasks.
     """
     lines = _in_folder(lines, layout)
-    headers = Lookup(describe_files(lines, layout), ["path"])
+    headers = Lookup.of(describe_files(lines, layout), ["path"])
     is_record = F.col("valid") & (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
     # As a generator's output, the fields are split once instead of in every filter on them.
     fields = F.explode(F.array(split_record(F.col("line"))))

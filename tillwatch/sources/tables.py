@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
 
+BATCH_BYTES_PER_CORE = 256 * 2**20
+
 
 @dataclass(frozen=True)
 class InputTables:
@@ -63,6 +65,15 @@ class InputTables:
         """Detections that were queued again after a failed write."""
         return self._read("detection_buffer", schemas.DETECTION)
 
+    def payment_stream(self) -> DataFrame:
+        """The files of the payment export as a stream, in batches sized to the cluster."""
+        batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+        stored = self.spark.read.parquet(f"{self.folder}/payments.parquet")
+        reader = self.spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes)
+        # As a glob pattern, the path may name a single file as well as a folder.
+        rows = reader.parquet(f"{self.folder}/{{payments.parquet}}")
+        return schemas.conform(rows, schemas.PAYMENTS, "payments")
+
     def _read(self, name: str, columns: schemas.Columns) -> DataFrame:
         rows = self.spark.read.parquet(f"{self.folder}/{name}.parquet")
         return schemas.conform(rows, columns, name)

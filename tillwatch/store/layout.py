@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
 from tillwatch.functions.numbers import MONEY_TOTAL
+from tillwatch.parallel import concurrently
 from tillwatch.store.parts import PartFolder
 from tillwatch.store.table import Table
 
@@ -78,8 +79,7 @@ class Store:
 
     def create(self) -> None:
         """Create the tables that are missing. Existing tables keep their rows."""
-        for table in self.tables.values():
-            table.create()
+        concurrently(self.spark, *[table.create for table in self.tables.values()])
 
     def select(self, query: str, parameters: Sequence[Any] = ()) -> DataFrame:
         """Run a SELECT over the tables, which become temporary views under their names.

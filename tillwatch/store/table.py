@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.operators.joins import join_null_safe
 from tillwatch.store.parts import Part, PartFolder
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
@@ -26,7 +25,7 @@ class Table(PartFolder):
 
     Args:
         columns: the columns that every reader gets.
-        key: the columns that an upsert matches on.
+        key: the columns that an upsert matches on; never null.
         details: further columns that some writers fill, null elsewhere.
         defaults: SQL expressions for columns that a writer leaves out; others become null.
         partition_by: columns that split each part into folders.
@@ -61,7 +60,7 @@ class Table(PartFolder):
         rows = self._scan([part for part in live if part.kind != UPSERT])
         if upserts:
             changes = self._scan(upserts)
-            unchanged = join_null_safe(rows, changes.select(*self.key), self.key, "left_anti")
+            unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
             latest = changes if len(upserts) == 1 else self._latest_per_key(changes)
             rows = unchanged.unionByName(latest.filter(~F.col(REMOVED).eqNullSafe(True)))
         return rows.select(*self.columns, *(self._details if details else ()))
@@ -115,7 +114,6 @@ class Table(PartFolder):
         optional = self._details | {REMOVED: "boolean"}
         written = self.columns | {name: optional[name] for name in optional if name in given}
         values = {**self._defaults, **given}
-        typed = rows.selectExpr(
-            *[f"CAST({values.get(name, 'NULL')} AS {written[name]}) AS `{name}`" for name in written]
-        )
+        casts = [f"CAST({values.get(name, 'NULL')} AS {written[name]})" for name in written]
+        typed = rows.selectExpr(*casts).toDF(*written)
         self.add(kind, label, typed.write.format("parquet").partitionBy(*self._partition_by))

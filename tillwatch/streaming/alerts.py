@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import MONEY_TOTAL, money, one_if
-from tillwatch.operators.activity import is_small_ticket
+from tillwatch.functions.numbers import cents, money, one_if
+from tillwatch.operators.activity import amount_totals, is_small_ticket
 from tillwatch.operators.joins import Lookup, join_null_safe
 from tillwatch.operators.ordered import over_groups, running_sum
 from tillwatch.rules import DEFAULT_RULES, Rules
@@ -12,74 +12,77 @@ from tillwatch.store import Table
 from tillwatch.streaming.job import StreamJob
 from tillwatch.workspace import materialize
 
-PAIR = {"customer_name": "string", "merchant_id": "string"}
-COUNTERS = {"transaction_count": "bigint", "priced_count": "bigint", "total_amount": MONEY_TOTAL}
-ALERTS = PAIR | {"alert_row_no": "bigint", "transaction_count": "bigint", "avg_amount": "double"}
+ALERTS = {
+    "customer_name": "string",
+    "merchant_id": "string",
+    "alert_row_no": "bigint",
+    "transaction_count": "bigint",
+    "avg_amount": "double",
+}
+
+_PAIR = ["customer_name", "merchant_id"]
 
 
 class SmallTicketAlerts(StreamJob):
     """Alerts once per pair, at the very payment with which it first meets the CHILD rule.
 
-    The stream must come in ``row_no`` order. An alert is never withdrawn or repeated. The state
-    is a table rather than a per-key function, so that one pair's batch can span many tasks.
-
-    Attributes:
-        alerts: the alerts, each appended by the batch that caused it.
-        table: the ``COUNTERS`` of every pair so far.
+    The stream must come in ``row_no`` order. An alert is never withdrawn or repeated. Spark keeps
+    each pair's totals as an aggregate, which unlike a per-key function combines rows before the
+    shuffle, so one pair's batch can span many tasks.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str, rules: Rules = DEFAULT_RULES):
         super().__init__(spark, folder)
         self._rules = rules
-        self.alerts = Table(spark, f"{folder}/alerts", ALERTS)
-        self.table = Table(spark, f"{folder}/pairs", PAIR | COUNTERS, key=list(PAIR))
+        self.table = Table(spark, f"{folder}/alerts", ALERTS)
 
     def transform(self, payments: DataFrame) -> DataFrame:
-        return payments.withColumn("amount", money()).select(
-            F.col("customer").alias("customer_name"),
-            F.col("merchant").alias("merchant_id"),
-            "row_no",
-            F.lit(1).alias("added_transaction_count"),
-            one_if(F.col("amount").isNotNull()).alias("added_priced_count"),
-            F.col("amount").alias("added_total_amount"),
+        """The payments, and without a ``row_no`` the new totals of their frequent pairs."""
+        rows = payments.select("customer", "merchant", "row_no", "amount")
+        rows = rows.toDF(*_PAIR, "row_no", "amount")
+        frequent = (
+            rows.withColumn("cents", cents())
+            .groupBy(*_PAIR)
+            .agg(F.count("*").alias("transaction_count"), *amount_totals())
+            .filter(F.col("transaction_count") >= self._rules.min_payments)
         )
+        return rows.unionByName(frequent, allowMissingColumns=True)
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        added = batch.groupBy(*PAIR).agg(*[F.sum(f"added_{name}").alias(name) for name in COUNTERS])
-        stored = self.table.read().withColumnsRenamed({name: f"prior_{name}" for name in COUNTERS})
-        pairs = materialize(_add_prior(join_null_safe(added, stored, list(PAIR), "left")))
-        self.alerts.append(self._new_alerts(batch, pairs), label)
-        self.table.upsert(pairs, label)
-        self.table.compact()
-
-    def _new_alerts(self, batch: DataFrame, pairs: DataFrame) -> DataFrame:
-        """Walk through the payments of only those pairs that could raise their alert now."""
-        frequent = pairs.filter(F.col("transaction_count") >= self._rules.min_payments)
-        unalerted = join_null_safe(frequent.drop(*COUNTERS), self.alerts.read(), list(PAIR), "anti")
-        steps = over_groups(
-            Lookup(unalerted, list(PAIR)).attach(batch, spread_by="row_no"),
-            by=list(PAIR),
-            order=["row_no"],
-            measures={name: running_sum(f"added_{name}") for name in COUNTERS},
-        )
+        """Append the alerts of those frequent pairs that have none yet."""
+        batch, is_payment = materialize(batch), F.col("row_no").isNotNull()
+        totals = batch.filter(~is_payment).drop("row_no", "amount")
+        unalerted = Lookup.of(join_null_safe(totals, self.table.read(), _PAIR, "anti"), _PAIR)
+        payments = batch.filter(is_payment).select(*_PAIR, "row_no", "amount")
+        steps = _totals_as_of_each(unalerted.attach(payments, spread_by="row_no"))
         mean = F.col("total_amount").cast("double") / F.col("priced_count")
-        return (
-            _add_prior(steps)
-            .filter(is_small_ticket(self._rules))
-            .groupBy(*PAIR)
+        alerts = (
+            steps.filter(is_small_ticket(self._rules))
+            .groupBy(*_PAIR)
             .agg(
                 F.min("row_no").alias("alert_row_no"),
                 F.min("transaction_count").alias("transaction_count"),
                 F.min_by(mean, "row_no").alias("avg_amount"),
             )
         )
+        self.table.append(alerts, label)
 
 
-def _add_prior(counted: DataFrame) -> DataFrame:
-    """Turn counters within the batch into counters over the whole history."""
-    return counted.withColumns(
-        {
-            name: (F.zeroifnull(name) + F.zeroifnull(f"prior_{name}")).cast(sql_type)
-            for name, sql_type in COUNTERS.items()
-        }
+def _totals_as_of_each(payments: DataFrame) -> DataFrame:
+    """Walk back from a pair's totals after the batch, taking off the payments after each one."""
+    shares = {
+        "transaction_count": F.lit(1),
+        "priced_count": one_if(F.col("amount").isNotNull()),
+        "total_amount": F.zeroifnull("amount"),
+    }
+    steps = over_groups(
+        payments.withColumn("amount", money()),
+        by=_PAIR,
+        order=[F.bitwise_not("row_no")],
+        measures={f"{name}_from_here": running_sum(share) for name, share in shares.items()},
+    )
+    return steps.withColumns(
+        {name: F.col(name) - F.col(f"{name}_from_here") + share for name, share in shares.items()}
     )

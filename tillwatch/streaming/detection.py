@@ -66,15 +66,28 @@ class StreamingDetection(StreamJob):
         if stop == start:
             return
 
+        digest = waiting.filter(F.col("chunk_seq") < stop)
         ready = self.spark.range(start, stop).toDF("chunk_seq")
         ready = ready.withColumns({"chunk_id": self._files.chunk_id(), "turn": F.col("chunk_seq")})
-        self._recorder.record(waiting.filter(F.col("chunk_seq") < stop), ready, stop - start, label)
-        entries = ready.join(manifest.drop("chunk_seq"), "chunk_id", "left")
-        done = {"processed": F.lit(True), "outcome": F.lit("read"), "data_lines": F.col("row_count")}
-        self.table.upsert(entries.withColumns(done), label)
+        self._recorder.record(Chunks(digest, stop - start, self._chunk_size), ready, label)
+        self.table.upsert(self._processed(digest, manifest), label)
 
     def _first_gap(self, waiting: DataFrame, start: int) -> int:
         """The lowest chunk from ``start`` on that has not arrived."""
-        here = waiting.select("chunk_seq").distinct()
-        due = here.select(F.col("chunk_seq") + 1).union(self.spark.range(start, start + 1))
-        return due.subtract(here).toDF("chunk_seq").agg(F.min("chunk_seq")).first()[0]
+        here = waiting.select("chunk_seq").union(self.spark.range(start - 1, start))
+        own_and_next = F.posexplode(F.array("chunk_seq", F.col("chunk_seq") + 1))
+        marks = here.select(own_and_next.alias("only_due", "chunk_seq"))
+        chunks = marks.groupBy("chunk_seq").agg(F.min("only_due").alias("only_due"))
+        return chunks.filter(F.col("only_due") == 1).orderBy("chunk_seq").first().chunk_seq
+
+    def _processed(self, digest: DataFrame, manifest: DataFrame) -> DataFrame:
+        """The manifest rows of judged chunks, even of those that ingest has yet to register."""
+        done = {"processed": F.lit(True), "outcome": F.lit("read"), "row_count": F.col("data_lines")}
+        return (
+            digest.filter(F.col("place") == 1)
+            .groupBy("chunk_seq")
+            .agg(F.sum("chunk_count").alias("data_lines"))
+            .withColumn("chunk_id", self._files.chunk_id())
+            .join(manifest.drop("chunk_seq", "data_lines"), "chunk_id", "left")
+            .withColumns(done)
+        )

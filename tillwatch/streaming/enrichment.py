@@ -57,4 +57,4 @@ class ImportanceEnrichment(StreamJob):
 
 def _summary(weights: DataFrame, keys: list[str], name: str) -> Lookup:
     summary = F.struct(F.count("*").alias("rows"), F.min("weight").alias("lowest"))
-    return Lookup(weights.dropna(subset=keys).groupBy(*keys).agg(summary.alias(name)), keys)
+    return Lookup.of(weights.dropna(subset=keys).groupBy(*keys).agg(summary.alias(name)), keys)

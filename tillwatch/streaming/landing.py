@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import floor_div
-from tillwatch.operators.joins import Lookup
+from tillwatch.operators.joins import Lookup, join_in_tiles
 from tillwatch.operators.ledger import with_running_totals
 from tillwatch.operators.manifest import is_pending
 from tillwatch.rules import DEFAULT_RULES, Rules
@@ -42,8 +42,9 @@ SECONDS_AFTER = 60
 class LateChunkLedger(StreamJob):
     """Keeps the merchant ledger in manifest order while chunk files arrive in any order.
 
-    The stream holds file lines, and a file's lines must arrive together. A late chunk takes its
-    true place, and only the rows whose total changes because of it are written again.
+    The stream announces each ``path`` as its file is stored, and the file is then read from
+    ``lines``. A late chunk takes its true place, and only the rows whose total changes because of
+    it are written again.
     """
 
     def __init__(
@@ -51,12 +52,14 @@ class LateChunkLedger(StreamJob):
         spark: SparkSession,
         folder: str,
         manifest: DataFrame,
+        lines: DataFrame,
         opening: DataFrame,
         rules: Rules = DEFAULT_RULES,
     ):
         super().__init__(spark, folder)
-        undated = F.col("created_at").isNull().alias("undated")
-        self._chunks = manifest.filter(is_pending()).select("chunk_id", "path", undated, "created_at")
+        pending = manifest.filter(is_pending()).select("chunk_id", "path", "created_at")
+        self._chunks = pending.withColumn("undated", F.col("created_at").isNull())
+        self._lines = lines
         self._opening = opening
         self._rules = rules
         self.table = Table(
@@ -64,12 +67,14 @@ class LateChunkLedger(StreamJob):
         )
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
+        paths = batch.select("path").intersect(self._chunks.select("path").distinct())
+        lines = Lookup.of(paths, ["path"]).attach(self._lines, "line_no", "left_semi")
         per_file = (
-            parse_files(batch, PAYMENT_FILES)
+            parse_files(lines, PAYMENT_FILES)
             .rows.groupBy("path", F.col("merchant").alias("merchant_id"))
             .agg(F.count("*").alias("chunk_count"))
         )
-        arrived = materialize(Lookup(per_file, ["path"]).attach(self._chunks, "chunk_id"))
+        arrived = join_in_tiles(materialize(per_file), self._chunks, ["path"]).drop("path")
         stored = (
             self.table.read(details=True)
             .join(arrived.select("merchant_id").distinct(), "merchant_id", "left_semi")
@@ -77,7 +82,8 @@ class LateChunkLedger(StreamJob):
         )
         new = arrived.join(stored, self.table.key, "left_anti")
         entries = new.unionByName(stored, allowMissingColumns=True)
-        ledger = with_running_totals(entries, self._opening, self._rules, [*LEDGER_ORDER, "chunk_id"])
+        order = [*LEDGER_ORDER, "chunk_id"]
+        ledger = with_running_totals(entries, self._opening, self._rules, order)
         changed = ledger.filter(~F.col("running_total").eqNullSafe(F.col("stored_total")))
         self.table.upsert(changed, label)
         self.table.compact()

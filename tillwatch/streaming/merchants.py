@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import MONEY_TOTAL, money, one_if
+from tillwatch.functions.numbers import MONEY_TOTAL, cents, one_if, sum_cents
 from tillwatch.functions.times import STEPS_PER_DAY, has_plausible_step
 from tillwatch.operators.ordered import over_groups, running_sum
 from tillwatch.rules import DEFAULT_RULES, Rules
@@ -83,13 +83,13 @@ class MerchantWindows(StreamJob):
         return (
             _by_merchant(payments)
             .filter(has_plausible_step())
-            .withColumn("amount", money())
+            .withColumn("cents", cents())
             .withColumn("start_step", F.explode(F.array(*starts)))
             .groupBy(*self.table.key)
             .agg(
                 F.count("*").alias("payment_count"),
                 F.count_if(F.col("fraud") == 1).alias("fraud_count"),
-                F.sum("amount").alias("total_amount"),
+                sum_cents().alias("total_amount"),
             )
         )
 
@@ -148,4 +148,4 @@ class GenderBalance(StreamJob):
 
 
 def _by_merchant(payments: DataFrame) -> DataFrame:
-    return payments.filter(F.col("merchant").isNotNull()).withColumnRenamed("merchant", "merchant_id")
+    return payments.dropna(subset=["merchant"]).withColumnRenamed("merchant", "merchant_id")

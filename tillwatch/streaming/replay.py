@@ -1,4 +1,4 @@
-"""Playing stored tables through a streaming job, to backfill it or to check it."""
+"""Playing stored tables through a streaming job whose input must come in order."""
 
 from collections.abc import Sequence
 
@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.streaming.job import StreamJob
-from tillwatch.workspace import new_scratch_folder, scratch_scope
+from tillwatch.workspace import new_scratch_path, scratch_scope
 
-DELIVERIES = 3
+DELIVERIES = 2
 
 
 def replay(
@@ -16,13 +16,14 @@ def replay(
 ) -> None:
     """Stream every row of each source to a new job, in the order of the source's named column.
 
-    The rows are delivered unchanged, in consecutive ranges, to a folder that the job reads as a
-    file stream. The job catches up and stops after each delivery, so each is one micro-batch and
-    all but the first resume from the checkpoint.
+    A table's files hold its rows in no particular order. So the rows are delivered unchanged, in
+    consecutive ranges, to a folder that the job reads as a file stream. The job catches up and
+    stops after each delivery, so each is one micro-batch and all but the first resume from the
+    checkpoint.
     """
     cuts = [_cut(rows, column, deliveries) for rows, column in sources]
     with scratch_scope():
-        feeds = [new_scratch_folder(job.spark).path for _ in sources]
+        feeds = [new_scratch_path(job.spark) for _ in sources]
         for delivery in zip(*cuts):
             streams = []
             for rows, feed in zip(delivery, feeds):

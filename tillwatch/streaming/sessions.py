@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import MONEY_TOTAL, money, one_if
+from tillwatch.functions.numbers import MONEY_TOTAL, cents, one_if, sum_cents
 from tillwatch.functions.text import is_named
 from tillwatch.functions.times import has_plausible_step
 from tillwatch.store import Table
@@ -34,16 +34,16 @@ class CustomerSessions(StreamJob):
 
     def transform(self, payments: DataFrame) -> DataFrame:
         usable = payments.filter(is_named("customer") & has_plausible_step())
-        return usable.select("customer", "step", "amount")
+        return usable.select("customer", "step", cents().alias("cents"))
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
         hours = batch.groupBy("customer", F.col("step").alias("first_step")).agg(
             F.max("step").alias("last_step"),
             F.count("*").alias("payment_count"),
-            F.sum(money()).alias("total_amount"),
+            sum_cents().alias("total_amount"),
             F.lit(False).alias("is_stored"),
         )
-        stored = self.table.read().join(batch.select("customer").distinct(), "customer", "left_semi")
+        stored = self.table.read().join(batch.select("customer").distinct(), "customer", "semi")
         pieces = hours.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self.table.upsert(_changes(self._with_session_start(pieces)), label)
         self.table.compact()

@@ -15,18 +15,15 @@ def first_sightings(stream: DataFrame, keys: Sequence[Column | str], *extra: Col
 
     ``dropDuplicates`` would keep an arbitrary row of the batch and send all copies to one task.
     An aggregate combines them before the shuffle. It needs the update output mode, which emits
-    every key of a batch; the new ones are those whose first and last batch are the same.
+    every key of a batch; the new ones are those that were first seen at this batch's time. Spark
+    keeps that time in the checkpoint, so a replayed batch finds the same ones.
     """
-    batch_time = F.current_timestamp()
     return (
-        stream.groupBy(*keys)
-        .agg(
-            F.min("row_no").alias("row_no"),
-            (F.min(batch_time) == F.max(batch_time)).alias("is_new"),
-            *extra,
-        )
-        .filter("is_new")
-        .drop("is_new")
+        stream.withColumn("batch_time", F.current_timestamp())
+        .groupBy(*keys)
+        .agg(F.min("row_no").alias("row_no"), F.min("batch_time").alias("first_seen"), *extra)
+        .filter(F.col("first_seen") == F.current_timestamp())
+        .drop("first_seen")
     )
 
 

@@ -10,6 +10,7 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,8 +28,7 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillwatch-"))
-    return context.getCheckpointDir()
+    return _local_folder()
 
 
 def new_output_folder(spark: SparkSession, purpose: str) -> str:
@@ -38,25 +38,23 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
     return path
 
 
-def new_scratch_folder(spark: SparkSession) -> ScratchFolder:
-    """A new shared folder that lasts until the enclosing ``scratch_scope`` or the process ends."""
+def new_scratch_path(spark: SparkSession) -> str:
+    """An unused shared path, kept until the enclosing ``scratch_scope`` or the process ends."""
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillwatch/scratch/{uuid.uuid4().hex}")
     if (scoped := _scope.get()) is not None:
         scoped.append(folder)
-    return folder
+    return f"{folder.path}/rows"
 
 
-def write_scratch(rows: DataFrame) -> tuple[DataFrame, ScratchFolder]:
-    """Compute ``rows`` now. Return them as read back, and the folder that holds them."""
-    spark = rows.sparkSession
-    folder = new_scratch_folder(spark)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path), folder
-
+def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
+    """Compute ``rows`` once, for plans that read them several times or iterate on them.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once, for plans that read them several times or iterate on them."""
-    return write_scratch(rows)[0]
+    They are written to a new ``path``, or else to a scratch folder, and returned as read back.
+    """
+    spark = rows.sparkSession
+    path = path or new_scratch_path(spark)
+    rows.write.options(**options).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
@@ -70,3 +68,8 @@ def scratch_scope() -> Iterator[None]:
         _scope.reset(token)
         for folder in scoped:
             folder.release()
+
+
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="tillwatch-")
