@@ -13,7 +13,11 @@ def is_named(name: str) -> Column:
 
 def strip_single_quotes(name: str) -> Column:
     """The text without one leading and one trailing single quote, paired or not."""
-    return F.regexp_replace(name, r"\A'|'\z", "")
+    text = F.col(name)
+    opens, closes = text.startswith("'"), text.endswith("'")
+    skipped = opens.cast("int")
+    inner = text.substr(skipped + 1, F.length(text) - skipped - closes.cast("int"))
+    return F.when(opens | closes, inner).otherwise(text)
 
 
 def stable_key(*values: Column) -> Column:

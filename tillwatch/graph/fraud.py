@@ -12,7 +12,7 @@ from tillwatch.graph.network import (
     rated_pairs,
 )
 from tillwatch.operators.joins import Lookup
-from tillwatch.workspace import materialize
+from tillwatch.workspace import IterationState, materialize
 
 _ENDS = ("low", "high")
 
@@ -47,15 +47,15 @@ def fraud_exposure(importance: DataFrame) -> DataFrame:
     links = rated.groupBy("customer", "merchant").agg(F.max("weight").alias("strength"))
     flagged = rated.filter(F.col("fraud") == 1).select(F.col("customer").alias("node")).distinct()
     start = {"flagged": F.lit(True), "exposure": F.lit(1.0), "improved": F.lit(True)}
-    reached = materialize(flagged.withColumns(start))
+    reached = IterationState(flagged.withColumns(start))
 
     known, best_offer = F.max("exposure"), F.max("offer")
     with Network(links) as network:
-        while not (improved := reached.filter("improved")).isEmpty():
+        while not (improved := reached.rows.filter("improved")).isEmpty():
             offer = (F.col("exposure") * F.col("strength")).alias("offer")
             offers = network.send(improved).select("node", offer)
-            reached = materialize(
-                reached.unionByName(offers, allowMissingColumns=True)
+            reached.advance(
+                reached.rows.unionByName(offers, allowMissingColumns=True)
                 .groupBy("node")
                 .agg(
                     (F.count_if("flagged") > 0).alias("flagged"),
@@ -63,7 +63,7 @@ def fraud_exposure(importance: DataFrame) -> DataFrame:
                     (known.isNull() | (best_offer > known)).alias("improved"),
                 )
             )
-    return reached.select(*node_columns(), "flagged", "exposure")
+    return reached.rows.select(*node_columns(), "flagged", "exposure")
 
 
 def _components(links: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.graph.network import Network, node_columns, paid_pairs
-from tillwatch.workspace import materialize
+from tillwatch.workspace import IterationState
 
 
 def loyal_core(payments: DataFrame, min_payments: int = 3, min_links: int = 5) -> DataFrame:
@@ -17,13 +17,13 @@ def loyal_core(payments: DataFrame, min_payments: int = 3, min_links: int = 5) -
     stays = F.col("core_links") >= min_links
     with Network(visits.filter(F.col("count") >= min_payments).drop("count")) as network:
         nodes = network.arcs.groupBy("node").agg(F.count("*").alias("link_count"))
-        members = materialize(nodes.withColumn("core_links", F.col("link_count")))
-        while not (peeled := members.filter(~stays)).isEmpty():
+        members = IterationState(nodes.withColumn("core_links", F.col("link_count")))
+        while not (peeled := members.rows.filter(~stays)).isEmpty():
             losses = network.send(peeled).groupBy("node").agg(F.count("*").alias("lost"))
-            members = materialize(
-                members.filter(stays)
+            members.advance(
+                members.rows.filter(stays)
                 .join(losses, "node", "left")
                 .withColumn("core_links", F.col("core_links") - F.zeroifnull("lost"))
                 .drop("lost")
             )
-    return members.select(*node_columns(), "link_count", "core_links")
+    return members.rows.select(*node_columns(), "link_count", "core_links")

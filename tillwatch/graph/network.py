@@ -69,11 +69,11 @@ class Network:
     def __init__(self, links: DataFrame):
         self.arcs = both_ways(materialize(links))
         self._hubs = HotKeys(self.arcs, ["node"])
-        keys = self._hubs.join_keys
+        self._keys = ["node", *self._hubs.salts]
         self._held = (
-            self._hubs.spread(self.arcs, by="neighbour")
-            .repartition(shuffle_partitions(links.sparkSession), *keys)
-            .sortWithinPartitions(*keys)
+            self._hubs.spread(self.arcs, by=["neighbour"])
+            .repartition(shuffle_partitions(links.sparkSession), *self._keys)
+            .sortWithinPartitions(*self._keys)
         )
 
     def __enter__(self) -> "Network":
@@ -88,6 +88,5 @@ class Network:
 
         In the result ``node`` is the receiver; the other columns are the sender's and the link's.
         """
-        keys = self._hubs.join_keys
-        sent = self._held.join(self._hubs.replicate(values).hint("merge"), keys)
-        return sent.drop(*keys).withColumnRenamed("neighbour", "node")
+        sent = self._held.join(self._hubs.replicate(values).hint("merge"), self._keys)
+        return sent.drop(*self._keys).withColumnRenamed("neighbour", "node")

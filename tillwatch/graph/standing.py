@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
 from tillwatch.graph.network import Network, node_columns, rated_pairs
-from tillwatch.workspace import materialize
+from tillwatch.workspace import IterationState
 
 # The plan grows with each iteration, so the scores are written out after this many.
 ITERATIONS_PER_PLAN = 5
 
 
-def importance_rank(importance: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+def importance_rank(
+    importance: DataFrame, iterations: int = 20, damping: float = 0.85
+) -> DataFrame:
     """Each linked node's ``score``; the scores add up to 1.
 
     A link's strength is the sum of the pair's positive, finite weights. In each iteration a node
@@ -26,12 +28,13 @@ def importance_rank(importance: DataFrame, iterations: int = 20, damping: float
     totals = [F.count("*").alias("link_count"), F.sum("strength").alias("total_strength")]
     received = F.sum(F.col("score") * (F.col("strength") / F.col("total_strength")))
     with Network(links) as network:
-        nodes = materialize(network.arcs.groupBy("node").agg(*totals))
-        even_share = 1 / max(1, nodes.count())
+        nodes = IterationState(network.arcs.groupBy("node").agg(*totals))
+        even_share = 1 / max(1, nodes.rows.count())
         score = ((1 - damping) * even_share + damping * received).alias("score")
-        scores = nodes.withColumn("score", F.lit(even_share))
+        scores = nodes.rows.withColumn("score", F.lit(even_share))
         for done in range(1, iterations + 1):
             scores = network.send(scores).groupBy("node").agg(*totals, score)
             if done % ITERATIONS_PER_PLAN == 0 or done == iterations:
-                scores = materialize(scores)
+                nodes.advance(scores)
+                scores = nodes.rows
     return scores.select(*node_columns(), "link_count", "score")

@@ -61,14 +61,17 @@ def pair_signals(
     pairs = materialize(_pair_totals(payments).join(weights, _PAIR, "left"))
     level, spread = _level_and_spread(F.sum("sized"), F.sum("size_sum"), F.sum("size_squares"))
     usual = pairs.groupBy("merchant").agg(
-        level.alias("usual_level"), spread.alias("usual_spread"), F.avg("weight").alias("usual_weight")
+        level.alias("usual_level"),
+        spread.alias("usual_spread"),
+        F.avg("weight").alias("usual_weight"),
     )
 
     paid, sized = F.col("transaction_count"), F.col("sized")
     level, spread = _level_and_spread(sized, F.col("size_sum"), F.col("size_squares"))
+    deviation = F.abs(level - F.col("usual_level")) / F.col("usual_spread")
     signals = {
         "burst": F.col("busiest_day") ** 2 / paid * F.log(F.col("busiest_day")),
-        "unusual_amounts": F.abs(level - F.col("usual_level")) / F.col("usual_spread") * F.log1p(sized),
+        "unusual_amounts": deviation * F.log1p(sized),
         "uniform_amounts": F.log(F.col("usual_spread") / spread) * F.log(sized),
         "night_payments": F.col("at_night") ** 2 / paid,
         "refunds": F.col("refunded") ** 2 / paid,
@@ -90,20 +93,22 @@ def fit_anomaly_model(signals: DataFrame, folder: str) -> None:
     """Mark off the upper tail of each of the ``pair_signals``; keep it in a new ``folder``."""
     shares = [1 - 2 ** (-BITS_PER_MARK * mark) for mark in range(1, MARKS + 1)]
     marks = [F.percentile_approx(name, shares, TAIL_ACCURACY).alias(name) for name in SIGNALS]
-    tails = signals.agg(*marks).first()
-    save_parameters(signals.sparkSession, folder, **{name: tails[name] or [0.0] for name in SIGNALS})
+    tails = {name: tail or [0.0] for name, tail in signals.agg(*marks).first().asDict().items()}
+    save_parameters(signals.sparkSession, folder, **tails)
 
 
 def score_pairs(signals: DataFrame, folder: str) -> DataFrame:
     """Each pair's ``anomaly_score`` in bits, and the ``main_signal`` behind it, if any."""
     tails = load_parameters(signals.sparkSession, folder)
-    bits = F.array(*[_marks_passed(name, tails[name]) * BITS_PER_MARK for name in SIGNALS])
-    strongest = F.get(F.lit(list(SIGNALS)), F.array_position("bits", F.array_max("bits")) - 1)
-    return signals.withColumn("bits", bits).select(
+    passed = F.array(*[_marks_passed(name, tails[name]) for name in SIGNALS])
+    bits = sum(F.col("passed")[index] for index in range(len(SIGNALS))) * BITS_PER_MARK
+    most = F.array_max("passed")
+    strongest = F.get(F.lit(list(SIGNALS)), F.array_position("passed", most) - 1)
+    return signals.withColumn("passed", passed).select(
         *_PAIR,
         "payment_count",
-        F.aggregate("bits", F.lit(0.0), lambda total, part: total + part).alias("anomaly_score"),
-        F.when(F.array_max("bits") > 0, strongest).alias("main_signal"),
+        bits.alias("anomaly_score"),
+        F.when(most > 0, strongest).alias("main_signal"),
         "small_ticket",
     )
 
@@ -138,4 +143,6 @@ def _level_and_spread(count: Column, total: Column, squares: Column) -> tuple[Co
 
 
 def _marks_passed(signal: str, marks: list[float]) -> Column:
-    return F.size(F.filter(F.lit(marks), lambda mark: F.col(signal) > mark))
+    """How many of the rising marks a signal is above. Most pairs stop at one of the first."""
+    stops = " ".join(f"WHEN {signal} <= {mark!r}D THEN {count}" for count, mark in enumerate(marks))
+    return F.expr(f"CASE {stops} ELSE {len(marks)} END")

@@ -5,9 +5,10 @@ their earlier payments were fraud and at how far the amount is from what is usua
 """
 
 import math
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,10 +16,13 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.times import hour_of_step
 from tillwatch.models.parameters import load_parameters, save_parameters
-from tillwatch.operators.joins import Lookup
+from tillwatch.operators.joins import Lookup, attach_all
+from tillwatch.operators.ordered import accumulate_all
+from tillwatch.parallel import concurrently
 from tillwatch.workspace import materialize, scratch_scope
 
 SUBJECTS = ("merchant", "customer", "category", "hour")
+FEATURES = ["no_amount", *[f"{name}_{kind}" for name in SUBJECTS for kind in ("risk", "excess")]]
 
 # A short track record is pulled toward the overall fraud rate as if by this many more payments.
 PRIOR_PAYMENTS = 100
@@ -35,35 +39,45 @@ def fit_fraud_model(payments: DataFrame, folder: str) -> None:
     labelled = _prepared(payments.filter(F.col("fraud").isin(0, 1))).withColumn("fold", fold)
     total, frauds = labelled.agg(F.count("*"), F.count_if(F.col("fraud") == 1)).first()
     base_rate = (frauds + 1) / (total + 2)
-    for subject in SUBJECTS:
-        _track_records(labelled, subject).write.parquet(f"{folder}/{subject}")
+    records = concurrently(
+        spark, *[partial(_track_records, labelled, subject, folder) for subject in SUBJECTS]
+    )
 
-    weights, intercept = [], math.log(base_rate / (1 - base_rate))
+    weights, intercept = {}, math.log(base_rate / (1 - base_rate))
     if 0 < frauds < total:
         with scratch_scope():
-            features = _with_features(labelled, folder, base_rate).select("fraud", "features")
-            training = materialize(features).withColumn("features", array_to_vector("features"))
+            features = _with_features(labelled, records, base_rate).select("fraud", *FEATURES)
+            vector = array_to_vector(F.array(*FEATURES)).alias("features")
+            training = materialize(features).select("fraud", vector)
             fitted = LogisticRegression(labelCol="fraud", regParam=1e-5, tol=1e-4).fit(training)
-        weights, intercept = fitted.coefficients.toArray().tolist(), fitted.intercept
+        weights, intercept = dict(zip(FEATURES, fitted.coefficients.tolist())), fitted.intercept
     save_parameters(spark, folder, base_rate=base_rate, weights=weights, intercept=intercept)
 
 
 def score_payments(payments: DataFrame, folder: str) -> DataFrame:
     """Add each payment's probability of fraud, ``score``, by the model stored in ``folder``."""
-    model = load_parameters(payments.sparkSession, folder)
+    spark = payments.sparkSession
+    model = load_parameters(spark, folder)
+    records = [Lookup.open(spark, [subject], f"{folder}/{subject}") for subject in SUBJECTS]
     unseen = _prepared(payments).withColumn("fold", F.lit(None).cast("int"))
-    terms = [F.col("features")[index] * weight for index, weight in enumerate(model["weights"])]
+    terms = [F.col(feature) * weight for feature, weight in model["weights"].items()]
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model["intercept"]))))
-    scored = _with_features(unseen, folder, model["base_rate"])
+    scored = _with_features(unseen, records, model["base_rate"])
     return scored.select(*payments.columns, score.alias("score"))
 
 
 def area_under_curve(scored: DataFrame) -> float | None:
-    """The area under the ROC curve over the labelled rows; None unless both labels occur."""
-    labelled = scored.filter(F.col("fraud").isin(0, 1))
-    if labelled.select("fraud").distinct().count() < 2:
-        return None
-    return BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="fraud").evaluate(labelled)
+    """The exact area under the ROC curve over the labelled rows; None unless both labels occur.
+
+    It is the chance that a fraud outscores a sound payment, with ties counting half.
+    """
+    per_score = scored.groupBy("score").agg(
+        F.count_if(F.col("fraud") == 1).alias("frauds"),
+        F.count_if(F.col("fraud") == 0).alias("sound"),
+    )
+    ranked, sound_count = accumulate_all(per_score, ["score"], F.col("sound"), "sound_through")
+    outscored = F.try_divide(F.col("sound_through") - F.col("sound") / 2, F.lit(sound_count))
+    return ranked.agg(F.try_divide(F.sum(F.col("frauds") * outscored), F.sum("frauds"))).first()[0]
 
 
 def _prepared(payments: DataFrame) -> DataFrame:
@@ -71,7 +85,7 @@ def _prepared(payments: DataFrame) -> DataFrame:
     return payments.withColumns({"hour": hour_of_step(), "log_amount": log_amount})
 
 
-def _track_records(labelled: DataFrame, subject: str) -> DataFrame:
+def _track_records(labelled: DataFrame, subject: str, folder: str) -> Lookup:
     in_fold = [F.col("fold") == fold for fold in range(FOLDS)]
     is_fraud = F.col("fraud") == 1
     record = F.struct(
@@ -81,22 +95,21 @@ def _track_records(labelled: DataFrame, subject: str) -> DataFrame:
         F.array(*[F.count_if(fold & is_fraud) for fold in in_fold]).alias("frauds_by_fold"),
         F.avg("log_amount").alias("usual_log_amount"),
     )
-    return labelled.groupBy(subject).agg(record.alias(f"{subject}_record"))
+    records = labelled.groupBy(subject).agg(record.alias(f"{subject}_record"))
+    return Lookup.of(records, [subject], f"{folder}/{subject}")
 
 
-def _with_features(rows: DataFrame, folder: str, base_rate: float) -> DataFrame:
-    """Add the array ``features``. Whatever is unknown about a payment counts as ordinary."""
-    spark = rows.sparkSession
-    features = [F.col("log_amount").isNull().cast("double")]
+def _with_features(rows: DataFrame, records: Sequence[Lookup], base_rate: float) -> DataFrame:
+    """Add the ``FEATURES``. Whatever is unknown about a payment counts as ordinary."""
+    features = {"no_amount": F.col("log_amount").isNull().cast("double")}
     for subject in SUBJECTS:
-        records = Lookup.of(spark.read.parquet(f"{folder}/{subject}"), [subject])
-        rows = records.attach(rows, spread_by="row_no", how="left")
         record = F.col(f"{subject}_record")
         frauds = _outside_own_fold(record, "frauds") + PRIOR_PAYMENTS * base_rate
         rate = frauds / (_outside_own_fold(record, "payments") + PRIOR_PAYMENTS)
         excess = F.col("log_amount") - record["usual_log_amount"]
-        features += [F.log(rate / base_rate), F.coalesce(excess, F.lit(0.0))]
-    return rows.withColumn("features", F.array(*features))
+        features[f"{subject}_risk"] = F.log(rate / base_rate)
+        features[f"{subject}_excess"] = F.coalesce(excess, F.lit(0.0))
+    return attach_all(rows, records, spread_by="row_no").withColumns(features)
 
 
 def _outside_own_fold(record: Column, counter: str) -> Column:

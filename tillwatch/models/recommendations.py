@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.text import is_named, strip_single_quotes
 from tillwatch.operators.joins import Lookup
-from tillwatch.operators.ordered import number_all, over_groups, place
+from tillwatch.operators.ordered import explode_range, number_all, over_groups, place
 from tillwatch.workspace import materialize, scratch_scope
 
 # An area's shares are pulled toward the overall ones as if by this many more customers.
@@ -36,38 +36,39 @@ class Recommender:
 
     paid: DataFrame
     customers: DataFrame
-    overall: DataFrame
-    local: DataFrame
+    overall: Lookup
+    local: Lookup
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "Recommender":
         """The model that ``fit_recommender`` stored in ``folder``."""
-        names = ("paid", "customers", "overall", "local")
-        return cls(**{name: spark.read.parquet(f"{folder}/{name}") for name in names})
+        return cls(
+            paid=spark.read.parquet(f"{folder}/paid"),
+            customers=spark.read.parquet(f"{folder}/customers"),
+            overall=Lookup.open(spark, ["rank"], f"{folder}/overall"),
+            local=Lookup.open(spark, ["area", "rank"], f"{folder}/local"),
+        )
 
     def suggest(self, count: int = SUGGESTIONS) -> DataFrame:
         """Each known customer's best ``count`` merchants among those it hasn't paid."""
         wanted = self._wanted_ranks(count)
-        nearby = Lookup.of(self.local, ["area", "rank"]).attach(wanted, spread_by="customer")
+        nearby = self.local.attach(wanted, spread_by="customer")
         prior_only = PRIOR_CUSTOMERS * F.col("share") / (F.col("area_size") + PRIOR_CUSTOMERS)
-        anywhere = self._most_popular(wanted).withColumn("score", prior_only)
+        anywhere = self.overall.attach(wanted, spread_by="customer").withColumn("score", prior_only)
         offers = nearby.select(*_PAIR, "score").union(anywhere.select(*_PAIR, "score"))
         return self._best_unpaid(offers.groupBy(*_PAIR).agg(F.max("score").alias("score")), count)
 
     def suggest_popular(self, count: int = SUGGESTIONS) -> DataFrame:
         """The baseline: the ``count`` merchants with most customers that each hasn't paid."""
-        offers = self._most_popular(self._wanted_ranks(count)).withColumnRenamed("share", "score")
-        return self._best_unpaid(offers, count)
+        offers = self.overall.attach(self._wanted_ranks(count), spread_by="customer")
+        return self._best_unpaid(offers.withColumnRenamed("share", "score"), count)
 
     def _wanted_ranks(self, count: int) -> DataFrame:
         """A list's best ``count`` unpaid merchants are within its first ``paid_count + count``."""
-        ranks = F.sequence(F.lit(1), F.col("paid_count") + count)
-        return self.customers.withColumn("rank", F.explode(ranks))
-
-    def _most_popular(self, wanted: DataFrame) -> DataFrame:
-        return Lookup.of(self.overall, ["rank"]).attach(wanted, spread_by="customer")
+        return explode_range(self.customers, F.lit(1), F.col("paid_count") + count, "rank")
 
     def _best_unpaid(self, offers: DataFrame, count: int) -> DataFrame:
+        """Spark takes each customer's top-k per task before it shuffles for the window."""
         best_first = Window.partitionBy("customer").orderBy(F.desc("score"), "merchant")
         return (
             offers.join(self.paid, _PAIR, "left_anti")
@@ -80,21 +81,20 @@ def fit_recommender(payments: DataFrame, folder: str) -> None:
     """Learn who pays whom from ``payments``, and store the model in a new ``folder``."""
     named = payments.filter(is_named("customer") & is_named("merchant"))
     with scratch_scope():
-        paid = _stored(named.select(*_PAIR).distinct(), f"{folder}/paid")
-        customers = _stored(_customers(named, paid), f"{folder}/customers")
+        paid = materialize(named.select(*_PAIR).distinct(), f"{folder}/paid")
+        customers = Lookup.of(_customers(named, paid), ["customer"], f"{folder}/customers")
 
-        share = (F.count("*") / customers.count()).alias("share")
+        share = (F.count("*") / customers.table.count()).alias("share")
         shares = paid.groupBy("merchant").agg(share)
         ranked, _ = number_all(shares, [-F.col("share"), "merchant"], "rank")
-        overall = _stored(ranked, f"{folder}/overall")
+        overall = Lookup.of(ranked, ["merchant"], f"{folder}/overall")
 
-        from_areas = Lookup.of(customers, ["customer"]).attach(paid, spread_by="merchant")
-        counts = from_areas.groupBy("area", "area_size", "merchant").count()
+        counts = customers.attach(paid, "merchant").groupBy("area", "area_size", "merchant").count()
         expected = F.col("count") + PRIOR_CUSTOMERS * F.col("share")
         score = (expected / (F.col("area_size") + PRIOR_CUSTOMERS)).alias("score")
-        scored = Lookup.of(overall, ["merchant"]).attach(counts, "area").select("area", "merchant", score)
+        scored = overall.attach(counts, spread_by="area").select("area", "merchant", score)
         local = over_groups(scored, ["area"], [-F.col("score"), "merchant"], {"rank": place()})
-        _stored(local, f"{folder}/local")
+        Lookup.of(local, ["area", "rank"], f"{folder}/local")
 
 
 def count_hits(suggestions: DataFrame, later_payments: DataFrame) -> int:
@@ -115,8 +115,3 @@ def _customers(payments: DataFrame, paid: DataFrame) -> DataFrame:
     )
     sizes = homes.groupBy("area").agg(F.count("*").alias("area_size"))
     return Lookup.of(sizes, ["area"]).attach(homes, spread_by="customer")
-
-
-def _stored(rows: DataFrame, path: str) -> DataFrame:
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -6,12 +6,13 @@ are tables, not a vector in memory, so the number of customers is not limited.
 """
 
 from collections.abc import Mapping
+from itertools import product
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.models.parameters import load_parameters, save_parameters
-from tillwatch.operators.joins import Lookup
+from tillwatch.operators.joins import Lookup, attach_all
 from tillwatch.workspace import materialize, scratch_scope
 
 FACTORS = ("typetrans", "source", "target")
@@ -45,7 +46,7 @@ def weight_cells(importance: DataFrame) -> DataFrame:
 
 
 def fit_weight_model(cells: DataFrame, folder: str) -> None:
-    """Learn from stored ``weight_cells`` that aren't held out; keep the model in a new ``folder``."""
+    """Learn from the stored ``weight_cells`` not held out; keep the model in a new ``folder``."""
     rows = F.col("weight_count")
     training = cells.filter(~F.col("held_out") & (rows > 0))
     overall = F.coalesce(F.sum(rows * F.col("mean_weight")) / F.sum(rows), F.lit(0.5))
@@ -53,21 +54,20 @@ def fit_weight_model(cells: DataFrame, folder: str) -> None:
 
     with scratch_scope():
         effects: dict[str, Lookup] = {}
-        for factor in FACTORS * SWEEPS:
+        for sweep, factor in product(range(1, SWEEPS + 1), FACTORS):
             others = {name: table for name, table in effects.items() if name != factor}
             unexplained = F.col("mean_weight") - mean - _sum_of(others)
             effect = F.sum(rows * unexplained) / (F.sum(rows) + PRIOR_ROWS)
             fitted = _attach(training, others).groupBy(factor).agg(effect.alias(f"{factor}_effect"))
-            effects[factor] = Lookup.of(fitted, [factor])
-        for factor, lookup in effects.items():
-            lookup.table.write.parquet(f"{folder}/{factor}")
+            path = f"{folder}/{factor}" if sweep == SWEEPS else None
+            effects[factor] = Lookup.of(fitted, [factor], path)
     save_parameters(cells.sparkSession, folder, mean=mean)
 
 
 def predict_weights(cells: DataFrame, folder: str) -> DataFrame:
     """Add ``predicted_weight`` by the model stored in ``folder``. Unseen ids have no effect."""
     spark = cells.sparkSession
-    effects = {name: Lookup.of(spark.read.parquet(f"{folder}/{name}"), [name]) for name in FACTORS}
+    effects = {name: Lookup.open(spark, [name], f"{folder}/{name}") for name in FACTORS}
     estimate = load_parameters(spark, folder)["mean"] + _sum_of(effects)
     bounded = F.greatest(F.lit(0.0), F.least(F.lit(1.0), estimate)).alias("predicted_weight")
     return materialize(_attach(cells, effects).select(*cells.columns, bounded))
@@ -82,9 +82,7 @@ def held_out_error(predicted: DataFrame) -> float | None:
 
 
 def _attach(cells: DataFrame, effects: Mapping[str, Lookup]) -> DataFrame:
-    for lookup in effects.values():
-        cells = lookup.attach(cells, spread_by="pair_hash", how="left")
-    return cells
+    return attach_all(cells, list(effects.values()), spread_by="pair_hash")
 
 
 def _sum_of(effects: Mapping[str, Lookup]) -> Column:

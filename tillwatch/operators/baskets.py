@@ -1,6 +1,6 @@
 """Which merchants are paid by the same customers: overlaps and association rules.
 
-``links`` is always a materialized table of distinct ``customer`` and ``merchant`` pairs.
+``links`` is always a table of distinct ``customer`` and ``merchant`` pairs.
 """
 
 import math
@@ -9,12 +9,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import is_named
-from tillwatch.operators.joins import Lookup
+from tillwatch.operators.joins import Lookup, join_in_tiles
 from tillwatch.workspace import materialize
 
 # A customer of more merchants than this is wide: too costly to find merchant pairs through.
 WIDE_ABOVE = 128
 
+LINK = ["customer", "merchant"]
 MERCHANT_PAIR = ["merchant_a", "merchant_b"]
 
 
@@ -39,13 +40,17 @@ def overlapping_pairs(links: DataFrame, min_shared: int, wide_above: int = WIDE_
     large = Lookup.of(sizes.filter(F.col("customers") >= min_shared), ["merchant"])
     links = large.attach(links, spread_by="customer", how="left_semi")
 
-    aside = materialize(_widest_customers(links, min_shared - 1, wide_above))
-    most_aside = aside.agg(F.max("place")).first()[0] or 0
-    prefixes = links.join(aside, ["customer", "merchant"], "left_anti") if most_aside else links
-    proposed = _meet(prefixes).filter(F.col("shared_customers") >= min_shared - most_aside)
-    pairs = materialize(proposed)
-    if most_aside:
-        pairs = _add_set_aside(pairs, aside, links).filter(F.col("shared_customers") >= min_shared)
+    widths = links.groupBy("customer").count().filter(F.col("count") > wide_above)
+    wide = Lookup.of(widths, ["customer"])
+    if wide.table.isEmpty():
+        pairs = _meet(links, min_shared)
+    else:
+        wide_links = Lookup.of(wide.attach(links, spread_by="merchant"), LINK)
+        aside = materialize(_widest_customers(wide_links.table, min_shared - 1))
+        most_aside = aside.agg(F.max("place")).first()[0] or 0
+        proposed = _meet(links.join(aside, LINK, "left_anti"), min_shared - most_aside)
+        pairs = _add_set_aside(materialize(proposed), aside, wide_links)
+    pairs = materialize(pairs.filter(F.col("shared_customers") >= min_shared))
 
     sized = _attach_to_both(pairs, large, "customers")
     return sized.select(*MERCHANT_PAIR, "shared_customers", "customers_a", "customers_b")
@@ -78,10 +83,11 @@ def association_rules(
         .withColumn("confidence", F.col("support_count") / F.col("shared_customers"))
         .filter(F.col("confidence") >= min_confidence)
     )
-    sizes = pairs.select("merchant_a", "customers_a").union(pairs.select("merchant_b", "customers_b"))
+    of_first, of_second = (pairs.select(f"merchant_{side}", f"customers_{side}") for side in "ab")
+    sizes = of_first.union(of_second).distinct().toDF("then_merchant", "then_customers")
     lift = F.col("confidence") / (F.col("then_customers") / customer_count)
     return (
-        Lookup.of(sizes.distinct().toDF("then_merchant", "then_customers"), ["then_merchant"])
+        Lookup.of(sizes, ["then_merchant"])
         .attach(rules, spread_by="merchant_a")
         .select(*rule_columns, "support_count", "confidence", lift.alias("lift"))
     )
@@ -92,38 +98,34 @@ def _links(payments: DataFrame) -> DataFrame:
     return materialize(named.select("customer", "merchant").distinct())
 
 
-def _widest_customers(links: DataFrame, per_merchant: int, wide_above: int) -> DataFrame:
+def _widest_customers(wide_links: DataFrame, per_merchant: int) -> DataFrame:
     """Each merchant's widest customers. Spark takes a top-k per task before it shuffles."""
-    wide = links.groupBy("customer").count().filter(F.col("count") > wide_above)
     widest_first = Window.partitionBy("merchant").orderBy(F.desc("count"), "customer")
-    return (
-        Lookup.of(wide, ["customer"])
-        .attach(links, spread_by="merchant")
-        .select("customer", "merchant", F.row_number().over(widest_first).alias("place"))
-        .filter(F.col("place") <= per_merchant)
-    )
+    placed = wide_links.select(*LINK, F.row_number().over(widest_first).alias("place"))
+    return placed.filter(F.col("place") <= per_merchant)
 
 
-def _meet(links: DataFrame) -> DataFrame:
+def _meet(links: DataFrame, at_least: int) -> DataFrame:
     """Count the customers through which two merchants meet, combining before the shuffle."""
     first, second = (links.withColumnRenamed("merchant", side) for side in MERCHANT_PAIR)
     return (
-        first.join(second.hint("merge"), "customer")
+        join_in_tiles(first, second, ["customer"])
         .filter(F.col("merchant_a") < F.col("merchant_b"))
         .groupBy(*MERCHANT_PAIR)
         .agg(F.count("*").alias("shared_customers"))
+        .filter(F.col("shared_customers") >= at_least)
     )
 
 
-def _add_set_aside(pairs: DataFrame, aside: DataFrame, links: DataFrame) -> DataFrame:
+def _add_set_aside(pairs: DataFrame, aside: DataFrame, wide_links: Lookup) -> DataFrame:
     """Add the customers that either merchant of a pair set aside, if they paid both."""
     lists = aside.groupBy("merchant").agg(F.collect_list("customer").alias("aside"))
     either = F.array_distinct(F.flatten(F.array_compact(F.array("aside_a", "aside_b"))))
     tried = _attach_to_both(pairs, Lookup.of(lists, ["merchant"]), "aside").select(
         *MERCHANT_PAIR, F.explode(either).alias("customer")
     )
-    for side in MERCHANT_PAIR:
-        tried = tried.join(links.withColumnRenamed("merchant", side), ["customer", side], "left_semi")
+    for side, other in (MERCHANT_PAIR, MERCHANT_PAIR[::-1]):
+        tried = wide_links.attach(tried.withColumn("merchant", F.col(side)), other, "left_semi")
     return (
         pairs.union(tried.select(*MERCHANT_PAIR, F.lit(1)))
         .groupBy(*MERCHANT_PAIR)

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import MONEY_TOTAL, is_finite, money, one_if, total_or_zero
+from tillwatch.functions.numbers import (
+    MONEY_TOTAL,
+    cents,
+    is_finite,
+    one_if,
+    sum_cents,
+    total_or_zero,
+)
 from tillwatch.functions.text import is_named
 from tillwatch.functions.times import STEPS_PER_DAY, day_of_step
 from tillwatch.operators.joins import Lookup
@@ -16,30 +23,46 @@ def profiles(payments: DataFrame, importance: DataFrame) -> DataFrame:
     """Per customer: its spending, favourite merchant, latest gender and importance weights."""
     named = payments.filter(is_named("customer"))
     favourite = F.when(F.col("merchant").isNotNull(), F.struct(-F.col("visits"), "merchant"))
-    spending = (
+    habits = (
         named.groupBy("customer", "merchant")
-        .agg(F.count("*").alias("visits"), F.sum(money()).alias("spent"))
+        .agg(F.count("*").alias("visits"))
         .groupBy("customer")
         .agg(
             F.sum("visits").alias("payment_count"),
             F.count("merchant").alias("merchant_count"),
-            F.sum("spent").cast(MONEY_TOTAL).alias("total_amount"),
             F.min_by("merchant", favourite).alias("top_merchant"),
         )
     )
-    genders = (
-        named.filter(F.col("gender").isNotNull())
+    # Grouping by gender first keeps the text out of the aggregate's buffer, which spares a sort.
+    last_seen = F.when(F.col("gender").isNotNull(), F.max("row_no"))
+    spending = (
+        named.withColumn("cents", cents())
         .groupBy("customer", "gender")
-        .agg(F.max("row_no").alias("last_seen"))
+        .agg(sum_cents().alias("spent"), last_seen.alias("last_seen"))
         .groupBy("customer")
-        .agg(F.max_by("gender", "last_seen").alias("last_gender"))
+        .agg(
+            F.sum("spent").cast(MONEY_TOTAL).alias("total_amount"),
+            F.max_by("gender", "last_seen").alias("last_gender"),
+        )
     )
     weights = importance.groupBy(F.col("source").alias("customer")).agg(
         F.count("*").alias("importance_rows"),
         F.avg(F.when(is_finite("weight"), F.col("weight"))).alias("mean_weight"),
     )
-    joined = spending.join(genders, "customer", "left").join(weights, "customer", "left")
-    return joined.fillna({"importance_rows": 0})
+    return (
+        habits.join(spending, "customer")
+        .join(weights, "customer", "left")
+        .select(
+            "customer",
+            "payment_count",
+            "merchant_count",
+            "total_amount",
+            "top_merchant",
+            "last_gender",
+            F.zeroifnull("importance_rows").alias("importance_rows"),
+            "mean_weight",
+        )
+    )
 
 
 def attribute_history(payments: DataFrame) -> DataFrame:
@@ -89,8 +112,9 @@ def velocity(payments: DataFrame, min_payments: int = 20) -> DataFrame:
     visits = (
         Lookup.of(hurried, ["customer"])
         .attach(timed, spread_by="row_no", how="left_semi")
+        .withColumn("cents", cents())
         .groupBy("customer", "merchant", "step")
-        .agg(F.count("*").alias("paid"), F.sum(money()).alias("spent"))
+        .agg(F.count("*").alias("paid"), sum_cents().alias("spent"))
     )
 
     # A merchant comes into the span with a visit after a pause of a day, and goes out of it a

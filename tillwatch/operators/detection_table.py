@@ -73,7 +73,7 @@ def run_report(stored: DataFrame) -> DataFrame:
     distinct = over_groups(
         stored.groupBy(*schemas.DETECTION).count().withColumn("delay", delay),
         by=RUN_AND_PATTERN,
-        order=["delay"],
+        order=["detection_time", *ACTION],
         measures={"delay_rank": running_sum(timed), "delay_count": group_sum(timed)},
     )
     is_median = F.col("delay_rank") == ceil_div(F.col("delay_count"), 2)

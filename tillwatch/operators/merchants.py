@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import ceil_div, money, total_or_zero
+from tillwatch.functions.numbers import ceil_div, cents, cents_as_money, sum_cents, total_or_zero
 from tillwatch.functions.text import is_named
 from tillwatch.functions.times import DAYS_PER_WEEK, day_of_step, week_of_step
 from tillwatch.operators.joins import Lookup
@@ -14,8 +14,9 @@ def daily_trend(payments: DataFrame) -> DataFrame:
     """Each merchant's days, against the calendar day before and the trailing calendar week."""
     days = (
         payments.dropna(subset=["merchant", "step"])
+        .withColumn("cents", cents())
         .groupBy(F.col("merchant").alias("merchant_id"), day_of_step().alias("day_no"))
-        .agg(F.count("*").alias("payment_count"), total_or_zero(F.sum(money())).alias("total_amount"))
+        .agg(F.count("*").alias("payment_count"), total_or_zero(sum_cents()).alias("total_amount"))
     )
     by_day = Window.partitionBy("merchant_id").orderBy("day_no")
     day_before = F.sum("payment_count").over(by_day.rangeBetween(-1, -1))
@@ -83,22 +84,23 @@ def amount_outliers(payments: DataFrame, min_payments: int = 30, spreads: int =
     The quartiles are exact. They are read off each merchant's counts per amount, and only for
     merchants with at least ``min_payments`` amounts.
     """
-    priced = payments.select("row_no", "merchant", money().alias("amount")).dropna()
+    priced = payments.select("row_no", "merchant", cents().alias("cents")).dropna()
     histogram = over_groups(
-        priced.groupBy("merchant", "amount").count(),
+        priced.groupBy("merchant", "cents").count(),
         by=["merchant"],
-        order=["amount"],
+        order=["cents"],
         measures={"through": running_sum("count"), "amount_count": group_sum("count")},
     )
-    quartiles = [
-        F.min(
-            F.when(F.col("through") >= ceil_div(k * F.col("amount_count"), 4), F.col("amount"))
-        ).alias(f"q{k}")
-        for k in (1, 3)
-    ]
-    fences = histogram.filter(F.col("amount_count") >= min_payments).groupBy("merchant")
+    reaches = {k: F.col("through") >= ceil_div(k * F.col("amount_count"), 4) for k in (1, 3)}
+    quartiles = (
+        histogram.filter(F.col("amount_count") >= min_payments)
+        .groupBy("merchant")
+        .agg(*[F.min(F.when(reaches[k], F.col("cents"))).alias(f"q{k}") for k in reaches])
+    )
     return (
-        Lookup.of(fences.agg(*quartiles), ["merchant"])
+        Lookup.of(quartiles, ["merchant"])
         .attach(priced, spread_by="row_no")
-        .filter(F.col("amount") > F.col("q3") + spreads * (F.col("q3") - F.col("q1")))
+        .filter(F.col("cents") > F.col("q3") + spreads * (F.col("q3") - F.col("q1")))
+        .select("row_no", "merchant", *map(cents_as_money, ["cents", "q1", "q3"]))
+        .toDF("row_no", "merchant", "amount", "q1", "q3")
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import money
+from tillwatch.functions.numbers import cents
 from tillwatch.functions.text import is_named, strip_single_quotes
 from tillwatch.schemas import PAYMENT_FILES
 
@@ -21,7 +21,7 @@ def refusal_reasons() -> Column:
         "merchant_too_long": F.length("merchant") > MAX_MERCHANT_LENGTH,
         "customer_missing": ~is_named("customer"),
         "customer_too_long": F.length("customer") > MAX_CUSTOMER_LENGTH,
-        "amount_unusable": money().isNull(),
+        "amount_unusable": cents().isNull(),
         "fraud_invalid": F.col("fraud").isNull() | ~F.col("fraud").isin(0, 1),
     }
     return F.concat_ws(",", *[F.when(failed, reason) for reason, failed in faults.items()])
@@ -49,7 +49,8 @@ def profile(payments: DataFrame) -> DataFrame:
         )
         for number, (name, kind) in enumerate(columns.items())
     ]
-    values = payments.select(F.inline(F.array(*cells))).groupBy("column_no", *slots.values()).count()
+    cell_rows = payments.select(F.inline(F.array(*cells)))
+    values = cell_rows.groupBy("column_no", *slots.values()).count()
 
     rows = F.col("count")
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()

@@ -1,9 +1,10 @@
 """Spending by kind of purchase and kind of customer."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import MONEY_TOTAL, money
+from tillwatch.functions.numbers import MONEY_TOTAL, cents, sum_cents
+from tillwatch.operators.joins import join_null_safe
 
 DIMENSIONS = ["category", "gender_group", "age_band"]
 AGE_BAND_YEARS = 10
@@ -13,28 +14,33 @@ def spend_cube(payments: DataFrame) -> DataFrame:
     """Payments, exact distinct customers, fraud and spend, with subtotals over all dimensions.
 
     ``rolled_up`` has a bit for each dimension that a row sums over: 4 for category, 2 for gender
-    group and 1 for age band. The cube expands per-customer totals, not the payments themselves.
+    group and 1 for age band. The cubes expand totals and distinct customers, never the payments.
     """
     gender_group = F.when(F.col("gender").isin("M", "F"), F.col("gender")).otherwise("other")
     age_band = F.try_subtract("age", F.pmod("age", F.lit(AGE_BAND_YEARS)))
-    per_customer = payments.groupBy(
-        "category", gender_group.alias("gender_group"), age_band.alias("age_band"), "customer"
-    ).agg(
-        F.count("*").alias("paid"),
-        F.count_if(F.col("fraud") == 1).alias("frauds"),
-        F.sum(money()).alias("spent"),
-    )
-    measures = {
-        "payment_count": F.sum("paid"),
-        "customer_count": F.count_distinct("customer"),
-        "fraud_count": F.sum("frauds"),
-        "total_amount": F.sum("spent").cast(MONEY_TOTAL),
-    }
-    return (
-        per_customer.cube(*DIMENSIONS)
+    rows = payments.withColumns({"gender_group": gender_group, "age_band": age_band})
+    cells = (
+        rows.withColumn("cents", cents())
+        .groupBy(*DIMENSIONS)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *[measure.alias(name) for name, measure in measures.items()],
+            F.count("*").alias("paid"),
+            F.count_if(F.col("fraud") == 1).alias("frauds"),
+            sum_cents().alias("spent"),
         )
-        .select("rolled_up", *DIMENSIONS, *measures)
     )
+    totals = _cube(
+        cells,
+        F.sum("paid").alias("payment_count"),
+        F.sum("frauds").alias("fraud_count"),
+        F.sum("spent").cast(MONEY_TOTAL).alias("total_amount"),
+    )
+    shoppers = rows.select(*DIMENSIONS, "customer").distinct()
+    customers = _cube(shoppers, F.count_distinct("customer").alias("customer_count"))
+    keys = ["rolled_up", *DIMENSIONS]
+    return join_null_safe(totals, customers, keys).select(
+        *keys, "payment_count", "customer_count", "fraud_count", "total_amount"
+    )
+
+
+def _cube(rows: DataFrame, *measures: Column) -> DataFrame:
+    return rows.cube(*DIMENSIONS).agg(F.grouping_id().cast("int").alias("rolled_up"), *measures)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import money
+from tillwatch.functions.numbers import cents, sum_cents
 from tillwatch.jobs import loading
 from tillwatch.operators import manifest, quality
 from tillwatch.operators.resent_files import resent_files
@@ -32,11 +32,12 @@ def archive_processed_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = InputTables(spark, data_dir)
     folder = new_output_folder(spark, "archive")
     archived = loading.archive_processed(tables.manifest, tables.file_lines, folder).read()
-    return archived.groupBy("landed_date").agg(
+    days = archived.withColumn("cents", cents()).groupBy("landed_date")
+    return days.agg(
         F.count_distinct("path").alias("file_count"),
         F.count("*").alias("row_count"),
         F.count_distinct("merchant").alias("merchant_count"),
-        F.sum(money()).alias("total_amount"),
+        sum_cents().alias("total_amount"),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.models import anomalies, fraud, recommendations, segments, weights
+from tillwatch.parallel import concurrently
 from tillwatch.sources.tables import InputTables
 from tillwatch.workspace import materialize, new_output_folder
 
@@ -49,11 +50,15 @@ def recommend_merchants(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_output_folder(spark, "recommender")
     recommendations.fit_recommender(earlier, folder)
     model = recommendations.Recommender.load(spark, folder)
-    suggestions = materialize(model.suggest())
+    suggestions, baseline_hits = concurrently(
+        spark,
+        lambda: materialize(model.suggest()),
+        lambda: recommendations.count_hits(model.suggest_popular(), later),
+    )
     log.info(
         "suggestions taken up later: %d, against %d for the most popular merchants",
         recommendations.count_hits(suggestions, later),
-        recommendations.count_hits(model.suggest_popular(), later),
+        baseline_hits,
     )
     return suggestions
 

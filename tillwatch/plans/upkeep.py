@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.jobs import maintenance, outbox, statistics
 from tillwatch.operators import detection_table
+from tillwatch.parallel import concurrently
 from tillwatch.rules import DEFAULT_RULES, UPGRADE
 from tillwatch.sources.tables import InputTables
 from tillwatch.store import Store
@@ -100,9 +101,12 @@ def rebuild_merchant_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 def adhoc_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ask the store, by a SELECT with parameters, for its busy merchants and their upgrades."""
     tables, store = InputTables(spark, data_dir), _new_store(spark)
-    store.detections.replace(tables.prior_detections)
-    store.merchant_stats.replace(tables.prior_merchant_stats)
-    store.pair_stats.replace(tables.prior_pair_stats)
+    concurrently(
+        spark,
+        lambda: store.detections.replace(tables.prior_detections),
+        lambda: store.merchant_stats.replace(tables.prior_merchant_stats),
+        lambda: store.pair_stats.replace(tables.prior_pair_stats),
+    )
     parameters = [DEFAULT_RULES.busy_above, UPGRADE.pattern_id]
     return store.select(BUSY_MERCHANTS_WITH_DETECTIONS, parameters)
 

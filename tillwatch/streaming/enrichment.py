@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import is_finite
-from tillwatch.operators.joins import Lookup
+from tillwatch.operators.joins import Lookup, attach_all
 from tillwatch.store import Table
 from tillwatch.streaming.job import StreamJob
 
@@ -32,15 +32,16 @@ class ImportanceEnrichment(StreamJob):
         weights = importance.filter(is_finite("weight")).withColumnsRenamed(
             {"source": "customer", "target": "merchant"}
         )
-        self._of_pair = _summary(weights, ["customer", "merchant"], "of_pair")
-        self._of_customer = _summary(weights, ["customer"], "of_customer")
+        self._summaries = [
+            _summary(weights, ["customer", "merchant"], "of_pair"),
+            _summary(weights, ["customer"], "of_customer"),
+        ]
 
     def transform(self, payments: DataFrame) -> DataFrame:
         return payments.select("row_no", "customer", "merchant")
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        for weights in (self._of_pair, self._of_customer):
-            batch = weights.attach(batch, spread_by="row_no", how="left")
+        batch = attach_all(batch, self._summaries, spread_by="row_no")
         best = F.coalesce("of_pair", "of_customer")
         matched_on = (
             F.when(F.col("of_pair").isNotNull(), "pair")

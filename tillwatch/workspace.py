@@ -40,10 +40,7 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused shared path, kept until the enclosing ``scratch_scope`` or the process ends."""
-    folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillwatch/scratch/{uuid.uuid4().hex}")
-    if (scoped := _scope.get()) is not None:
-        scoped.append(folder)
-    return f"{folder.path}/rows"
+    return f"{_new_scratch_folder(spark).path}/rows"
 
 
 def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
@@ -57,6 +54,25 @@ def materialize(rows: DataFrame, path: str | None = None, **options: str) -> Dat
     return spark.read.schema(rows.schema).parquet(path)
 
 
+class IterationState:
+    """The table that an iteration rewrites in each step. Only the latest version is kept.
+
+    Attributes:
+        rows: the latest version, materialized.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self._folder: ScratchFolder | None = None
+        self.advance(rows)
+
+    def advance(self, rows: DataFrame) -> None:
+        """Compute the next version, after which plans that read the one before can't be run."""
+        outdated, self._folder = self._folder, _new_scratch_folder(rows.sparkSession)
+        self.rows = materialize(rows, f"{self._folder.path}/rows")
+        if outdated:
+            outdated.release()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Release what is materialized inside the block, so endless jobs use bounded space."""
@@ -70,6 +86,13 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
+def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillwatch/scratch/{uuid.uuid4().hex}")
+    if (scoped := _scope.get()) is not None:
+        scoped.append(folder)
+    return folder
+
+
 @cache
 def _local_folder() -> str:
     return tempfile.mkdtemp(prefix="tillwatch-")
