@@ -5,8 +5,11 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.text import stable_key
 from tillwatch.operators import detection_table, manifest
 from tillwatch.schemas import PAYMENT_FILES
+from tillwatch.sources.chunk_files import OWN_FILES
+from tillwatch.sources.folder import list_files
 from tillwatch.sources.landed import describe_files
 from tillwatch.store import Store, Table
 from tillwatch.workspace import materialize, scratch_scope
@@ -28,6 +31,27 @@ def start_up(store: Store, skip_backlog: bool = False) -> None:
         log.warning("discarded a backlog of %d chunks", count)
 
 
+def register_new_files(store: Store, listing: DataFrame | None = None) -> DataFrame:
+    """Queue the CSV files that landed without a manifest row, and return their new rows.
+
+    A chunk is dated by when its file was stored. Empty files are passed over, and so are ingest's
+    own, which it registers itself. Without a ``listing`` the store's chunk folder is listed.
+    """
+    if listing is None:
+        listing = list_files(store.spark, store.root, [PAYMENT_FILES.folder])
+    path = F.col("path")
+    is_delivery = path.endswith(".csv") & ~path.startswith(OWN_FILES) & (F.col("size_bytes") > 0)
+    files = manifest.unprocessed_files(listing, store.manifest.read())
+    entries = files.filter(is_delivery & ~F.col("registered")).select(
+        F.concat(F.lit("chunk_"), stable_key(path)).alias("chunk_id"),
+        path,
+        F.col("modified_at").alias("created_at"),
+    )
+    label = f"register-{store.manifest.next_number()}"
+    store.manifest.append(entries, label)
+    return store.manifest.read_part(label).select(*store.manifest.columns)
+
+
 def close_pending(store: Store, listing: DataFrame, lines: DataFrame) -> None:
     """Mark every pending chunk processed without detection, recording the state of its file."""
     pending = _pending(store)
@@ -49,10 +73,12 @@ def repair_detections(store: Store) -> DataFrame:
     """Remove the copies that repeated writes stored under fresh ids.
 
     Returns the kept rows with their number of ``copies``. The removed ids are recorded before
-    the table is replaced, so a failure in between loses nothing.
+    the table is replaced, so a failure in between loses nothing. Detections that name their chunk
+    are left alone: their ids rule out copies, and UPGRADE may rightly pick a customer twice.
     """
-    stored = store.detections.read(details=True)
-    kept = materialize(detection_table.without_copies(stored))
+    table, has_chunk = store.detections.read(details=True), F.col("chunk_id").isNotNull()
+    stored, sound = table.filter(~has_chunk), table.filter(has_chunk).withColumn("copies", F.lit(1))
+    kept = materialize(detection_table.without_copies(stored).unionByName(sound))
     if not kept.filter(F.col("copies") > 1).isEmpty():
         removed = removed_detections(store)
         removed.upsert(detection_table.removed_ids(stored, kept), f"repair-{removed.next_number()}")
@@ -60,5 +86,11 @@ def repair_detections(store: Store) -> DataFrame:
     return kept
 
 
+def compact(store: Store) -> None:
+    """Rewrite each table as one part, so that reads have nothing left to merge."""
+    for table in store.tables.values():
+        table.replace(table.read(details=True).hint("rebalance"))
+
+
 def _pending(store: Store) -> DataFrame:
     return store.manifest.read(details=True).filter(manifest.is_pending())

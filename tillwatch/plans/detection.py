@@ -49,6 +49,12 @@ def detect_upgrade_own_merchant(spark: SparkSession, data_dir: str) -> DataFrame
     return upgrade.picked_customers(candidates, weights).drop("chunk_seq")
 
 
+def upgrade_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """UPGRADE's shortlist: the top customers of eligible merchants, before weights are weighed."""
+    shortlist = _candidates_per_chunk(InputTables(spark, data_dir)).rows
+    return shortlist.withColumnRenamed("transaction_count", "payment_count")
+
+
 def upgrade_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per chunk and eligible merchant, how many customers and weights UPGRADE saw and kept."""
     tables = InputTables(spark, data_dir)

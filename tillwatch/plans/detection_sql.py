@@ -23,6 +23,10 @@ taken AS (
 SELECT *, count(*) AS rows_taken FROM taken WHERE customer_name <> '' GROUP BY ALL
 """
 
+UPGRADE_CANDIDATES = f"""{_PER_CHUNK}
+SELECT chunk_seq, merchant_id, place, customer_name, payment_count, customer_count FROM candidates
+"""
+
 UPGRADE_CUTOFFS = f"""{_PER_CHUNK}
 SELECT chunk_seq, merchant_id, customer_count, greatest(1, customer_count // 100) AS top_count,
     count(source) AS weight_count,

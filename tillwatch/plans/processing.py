@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.jobs.detect import DetectionJob
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.jobs.run import ingest_and_detect
+from tillwatch.operators.chunking import ChunkPlan
 from tillwatch.operators.findings import count_by_pattern
 from tillwatch.operators.patterns import DETECTION_COLUMNS
 from tillwatch.sources.chunk_readers import LineTableReader
@@ -33,6 +34,11 @@ def ingest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def chunk_extents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of ingest: where each chunk would begin and end, from the row numbers alone."""
+    return ChunkPlan(InputTables(spark, data_dir).payments).extents()
+
+
 def detect_pending_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the landed files that the manifest shows as pending, and return the detections."""
     tables = InputTables(spark, data_dir)

@@ -11,6 +11,8 @@ SELECT chunk_seq, false AS processed, min(row_no) AS first_row_no, max(row_no) A
 FROM chunked GROUP BY chunk_seq
 """
 
+CHUNK_EXTENTS = f"SELECT chunk_seq, first_row_no, last_row_no, row_count FROM ({CHUNK_CONTENTS})"
+
 DETECT_PENDING_CHUNKS = f"""WITH {queued_chunks()}, {PATTERNS}
 SELECT chunk_id, pattern_id, action_type, customer_name, merchant_id
 FROM detections JOIN queue USING (chunk_seq)

@@ -1,4 +1,4 @@
-"""Upkeep of the store and reports from it. Each job runs on a new store, opened from the inputs."""
+"""Upkeep of the store and reports from it. Each job runs on a new store made from the inputs."""
 
 from datetime import UTC, datetime
 
@@ -41,6 +41,13 @@ def init_store_skip_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.manifest.read(details=True).select(*schemas.MANIFEST, skipped)
 
 
+def register_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the CSV files that landed without a manifest row, so that detection gets to them."""
+    tables, store = InputTables(spark, data_dir), _new_store(spark)
+    store.manifest.replace(tables.manifest)
+    return maintenance.register_new_files(store, tables.stored_files)
+
+
 def mark_chunks_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close every pending chunk, and return the manifest with the state each file was in."""
     tables, store = InputTables(spark, data_dir), _new_store(spark)

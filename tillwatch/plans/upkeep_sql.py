@@ -12,6 +12,13 @@ SELECT chunk_id, path, processed OR NOT processed AS processed, created_at,
 FROM chunk_manifest
 """
 
+# Everything that register_new_files returns but the ids, which are the job's to choose.
+UNREGISTERED_DELIVERIES = """
+SELECT path, false AS processed, modified_at AS created_at
+FROM stored_files ANTI JOIN chunk_manifest USING (path)
+WHERE path LIKE 'input-chunks/%.csv' AND path NOT LIKE 'input-chunks/export=%' AND size_bytes > 0
+"""
+
 MARK_CHUNKS_PROCESSED = f"""WITH {SPLIT_LINES},
 files AS (
     SELECT path, names, count(*) FILTER (line_no > header_no AND line <> '') AS n

@@ -22,6 +22,9 @@ from tillwatch.workspace import new_scratch_path
 
 LOT_SIZE = 10_000
 
+# How the path of every file that ingest writes starts, seen from the store's root.
+OWN_FILES = f"{PAYMENT_FILES.folder}export="
+
 # Standard CSV quoting, with nothing trimmed or normalised, so that values read back unchanged.
 LOSSLESS_CSV = {
     "header": "true",
@@ -54,7 +57,7 @@ class ChunkFiles:
     ):
         self.spark = spark
         self.export = path_safe(export)
-        self._folder = f"{root}/{PAYMENT_FILES.folder}export={export}/"
+        self._folder = f"{root}/{OWN_FILES}{export}/"
         self._id_prefix = f"chunk_{hashlib.sha256(export.encode()).hexdigest()[:16]}_"
         self._lot_size = lot_size
 

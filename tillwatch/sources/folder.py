@@ -24,12 +24,12 @@ def with_reading_order(rows: DataFrame) -> DataFrame:
     )
 
 
-def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
-    """``path``, ``size_bytes`` and ``modified_at`` of the files below ``root/folder``.
+def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+    """``path``, ``size_bytes`` and ``modified_at`` of the given files or folders below ``root``.
 
     Paths start at ``root``. As in any Spark scan, hidden files and files of no bytes are left out.
     """
-    files = spark.read.format("binaryFile").load(f"{root}/{folder}", recursiveFileLookup=True)
+    files = spark.read.format("binaryFile").load(_literally(root, paths), recursiveFileLookup=True)
     return files.select(
         _from_root(spark, root, F.col("_metadata.file_path")).alias("path"),
         F.col("length").alias("size_bytes"),
@@ -39,13 +39,17 @@ def list_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """``path``, ``line_no`` (from 1) and ``line`` of the given files or folders below ``root``."""
-    literal_paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in paths]
-    lines = with_reading_order(spark.read.text(literal_paths, recursiveFileLookup=True))
+    lines = with_reading_order(spark.read.text(_literally(root, paths), recursiveFileLookup=True))
     numbered = over_groups(lines, READING_ORDER[:1], READING_ORDER[1:], {"line_no": place()})
     path = _from_root(spark, root, F.col("_file"))
     return numbered.select(path, "line_no", "value").toDF(*schemas.FILE_LINES)
 
 
+def _literally(root: str, paths: Sequence[str]) -> list[str]:
+    """The full paths, escaped so that Spark doesn't take them for glob patterns."""
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in paths]
+
+
 def _from_root(spark: SparkSession, root: str, uri: Column) -> Column:
     escaped_path = F.regexp_replace(uri, r"\A[^:/]+:(//[^/]*)?", "")
     path = F.url_decode(F.replace(escaped_path, F.lit("+"), F.lit("%2B")))
