@@ -12,8 +12,7 @@ def snapshot(store: Store, data_dir: str) -> None:
     """Write every input table but the two exports. None of them may exist in ``data_dir`` yet."""
     for name, table in _tables(store).items():
         table.read().write.parquet(f"{data_dir}/{name}.parquet")
-    root = Location(store.spark, store.root)
-    folders = [kind.folder for kind in (PAYMENT_FILES, IMPORTANCE_FILES) if root.exists(kind.folder)]
+    folders = [PAYMENT_FILES.folder, IMPORTANCE_FILES.folder]
     list_files(store.spark, store.root, folders).write.parquet(f"{data_dir}/stored_files.parquet")
     with scratch_scope():
         read_lines(store.spark, store.root, folders).write.parquet(f"{data_dir}/file_lines.parquet")

@@ -2,8 +2,9 @@
 
 Each pair gets a few signals that the three patterns don't look at. The model is the upper tail
 of each signal over all pairs. A pair scores one bit for every halving of the share of pairs that
-go as far as it does, and the bits of all signals add up. That needs no common scale for the
-signals and no assumption about their shape, and it can say why a pair stands out.
+go as far as it does. Ranks alone would put a pair that is merely the largest level with one that
+is far out, so within the top percent every doubling of the signal adds another bit. The bits of
+all signals add up, which needs no common scale and can say why a pair stands out.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -30,6 +31,7 @@ SIGNALS = (
 # The tail is marked off in half bits, down to about one pair in 16,000.
 BITS_PER_MARK = 0.5
 MARKS = 28
+TOP_PERCENT_MARK = 13
 TAIL_ACCURACY = 100_000
 
 NIGHT_ENDS_AT_HOUR = 6
@@ -100,14 +102,14 @@ def fit_anomaly_model(signals: DataFrame, folder: str) -> None:
 def score_pairs(signals: DataFrame, folder: str) -> DataFrame:
     """Each pair's ``anomaly_score`` in bits, and the ``main_signal`` behind it, if any."""
     tails = load_parameters(signals.sparkSession, folder)
-    passed = F.array(*[_marks_passed(name, tails[name]) for name in SIGNALS])
-    bits = sum(F.col("passed")[index] for index in range(len(SIGNALS))) * BITS_PER_MARK
-    most = F.array_max("passed")
-    strongest = F.get(F.lit(list(SIGNALS)), F.array_position("passed", most) - 1)
-    return signals.withColumn("passed", passed).select(
+    total = sum(F.col("bits")[index] for index in range(len(SIGNALS)))
+    most = F.array_max("bits")
+    strongest = F.get(F.lit(list(SIGNALS)), F.array_position("bits", most) - 1)
+    bits = F.array(*[_bits(name, tails[name]) for name in SIGNALS])
+    return signals.withColumn("bits", bits).select(
         *_PAIR,
         "payment_count",
-        bits.alias("anomaly_score"),
+        total.alias("anomaly_score"),
         F.when(most > 0, strongest).alias("main_signal"),
         "small_ticket",
     )
@@ -142,7 +144,8 @@ def _level_and_spread(count: Column, total: Column, squares: Column) -> tuple[Co
     return mean, F.sqrt(variance) + SPREAD_FLOOR
 
 
-def _marks_passed(signal: str, marks: list[float]) -> Column:
-    """How many of the rising marks a signal is above. Most pairs stop at one of the first."""
+def _bits(signal: str, marks: list[float]) -> Column:
     stops = " ".join(f"WHEN {signal} <= {mark!r}D THEN {count}" for count, mark in enumerate(marks))
-    return F.expr(f"CASE {stops} ELSE {len(marks)} END")
+    marks_passed = F.expr(f"CASE {stops} ELSE {len(marks)} END")
+    doublings = F.log2(F.try_divide(signal, F.lit(marks[TOP_PERCENT_MARK])))
+    return marks_passed * BITS_PER_MARK + F.greatest(doublings, F.lit(0.0))

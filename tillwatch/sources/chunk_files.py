@@ -112,11 +112,11 @@ class ChunkFiles:
         rows = read_chunk_files(self.spark, [self._lot_folder(lot)])
         return _with_chunk_seq(rows).filter(in_chunks(lot))
 
-    def listing(self, lot: range) -> DataFrame:
-        """The ``path`` and ``chunk_seq`` of a lot's files, without opening them."""
+    def listing(self, seqs: range) -> DataFrame:
+        """The ``path`` and ``chunk_seq`` of the files of some chunks, without opening them."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        files = _with_chunk_seq(_with_path(reader.load(self._lot_folder(lot))))
-        return files.filter(in_chunks(lot)).select("path", "chunk_seq")
+        files = _with_path(reader.load([self._lot_folder(lot) for lot in self._lots(seqs)]))
+        return _with_chunk_seq(files).filter(in_chunks(seqs)).select("path", "chunk_seq")
 
     def stream(self, chunks_per_batch: int) -> DataFrame:
         """The rows of all present and future files as a stream, oldest file first."""

@@ -29,7 +29,8 @@ def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFram
 
     Paths start at ``root``. As in any Spark scan, hidden files and files of no bytes are left out.
     """
-    files = spark.read.format("binaryFile").load(_literally(root, paths), recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
+    files = reader.load(_existing(spark, root, paths))
     return files.select(
         _from_root(spark, root, F.col("_metadata.file_path")).alias("path"),
         F.col("length").alias("size_bytes"),
@@ -39,15 +40,17 @@ def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFram
 
 def read_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """``path``, ``line_no`` (from 1) and ``line`` of the given files or folders below ``root``."""
-    lines = with_reading_order(spark.read.text(_literally(root, paths), recursiveFileLookup=True))
+    text = spark.read.text(_existing(spark, root, paths), recursiveFileLookup=True)
+    lines = with_reading_order(text)
     numbered = over_groups(lines, READING_ORDER[:1], READING_ORDER[1:], {"line_no": place()})
     path = _from_root(spark, root, F.col("_file"))
     return numbered.select(path, "line_no", "value").toDF(*schemas.FILE_LINES)
 
 
-def _literally(root: str, paths: Sequence[str]) -> list[str]:
-    """The full paths, escaped so that Spark doesn't take them for glob patterns."""
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in paths]
+def _existing(spark: SparkSession, root: str, paths: Sequence[str]) -> list[str]:
+    """The paths that exist, in full, and escaped so that Spark doesn't take them for patterns."""
+    present = filter(Location(spark, root).exists, paths)
+    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in present]
 
 
 def _from_root(spark: SparkSession, root: str, uri: Column) -> Column:

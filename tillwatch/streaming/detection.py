@@ -55,7 +55,9 @@ class StreamingDetection(StreamJob):
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
         manifest = self.table.read(details=True).filter(self._files.owns_chunk_id())
-        last_done = manifest.filter("processed").agg(F.max("chunk_seq")).first()[0]
+        last_done, registered = manifest.agg(
+            F.max(F.when(F.col("processed"), F.col("chunk_seq"))), F.count("*")
+        ).first()
         start = 0 if last_done is None else last_done + 1
 
         arrived = chunk_digest(Chunks(batch, max_rows=self._chunk_size), self._rules)
@@ -70,6 +72,8 @@ class StreamingDetection(StreamJob):
         ready = self.spark.range(start, stop).toDF("chunk_seq")
         ready = ready.withColumns({"chunk_id": self._files.chunk_id(), "turn": F.col("chunk_seq")})
         self._recorder.record(Chunks(digest, stop - start, self._chunk_size), ready, label)
+        if unregistered := range(registered, stop):
+            manifest = manifest.unionByName(self._files.listing(unregistered), True)
         self.table.upsert(self._processed(digest, manifest), label)
 
     def _first_gap(self, waiting: DataFrame, start: int) -> int:
@@ -82,12 +86,14 @@ class StreamingDetection(StreamJob):
 
     def _processed(self, digest: DataFrame, manifest: DataFrame) -> DataFrame:
         """The manifest rows of judged chunks, even of those that ingest has yet to register."""
-        done = {"processed": F.lit(True), "outcome": F.lit("read"), "row_count": F.col("data_lines")}
-        return (
-            digest.filter(F.col("place") == 1)
-            .groupBy("chunk_seq")
-            .agg(F.sum("chunk_count").alias("data_lines"))
-            .withColumn("chunk_id", self._files.chunk_id())
-            .join(manifest.drop("chunk_seq", "data_lines"), "chunk_id", "left")
-            .withColumns(done)
+        merchants = digest.filter(F.col("place") == 1)
+        sizes = merchants.groupBy("chunk_seq").agg(F.sum("chunk_count").alias("size"))
+        return manifest.join(sizes, "chunk_seq").withColumns(
+            {
+                "chunk_id": self._files.chunk_id(),
+                "processed": F.lit(True),
+                "outcome": F.lit("read"),
+                "row_count": F.col("size"),
+                "data_lines": F.col("size"),
+            }
         )
