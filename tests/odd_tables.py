@@ -195,4 +195,5 @@ class _OddTables(random.Random):
 
     def stored(self, detection):
         processed = self.choice([False, False, False, True, None])
-        return f"{self.getrandbits(128):032x}", *detection, processed, self.choice([None, at(1), at(2)])
+        created_at = self.choice([None, at(1), at(2)])
+        return f"{self.getrandbits(128):032x}", *detection, processed, created_at

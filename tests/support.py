@@ -103,7 +103,7 @@ def assert_matches_sql(result, data_dir, sql):
             for name in ("result", "expected")
         )
         assert got == wanted
-        # The odd factor keeps short decimals away from the points where rounding could go either way.
+        # The factor keeps short decimals off the points where rounding could go either way.
         shown = ", ".join(
             f"printf('%.8e', {name} * pi() + 0.0)" if kind == "DOUBLE" else f"{name}::varchar"
             for name, kind in got

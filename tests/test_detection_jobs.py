@@ -36,7 +36,7 @@ CHUNK_SIZE = 5
 # Three equal chunks. M passes its limit in the second, and "rich" is then picked twice per chunk.
 ROWS = 3 * (paid(3, "rich", amount=5.0) + paid(1, "rare") + paid(1, merchant=None))
 RATINGS = [("rich", "M", 0.1)] * 4
-DETECTIONS = Counter({(seq, "CHILD"): 1 for seq in range(3)} | {(1, "UPGRADE"): 2, (2, "UPGRADE"): 2})
+DETECTIONS = {(seq, "CHILD"): 1 for seq in range(3)} | {(1, "UPGRADE"): 2, (2, "UPGRADE"): 2}
 
 
 @pytest.fixture(scope="module")
@@ -148,7 +148,7 @@ def test_files_that_others_land_are_read_by_their_own_headers(spark, store):
 
     assert [maintenance.register_new_files(store).count() for _ in range(2)] == [3, 0]
     report = batch_job(store).run()
-    assert report == {"chunks": 5, "read": 1, "empty": 1, "bad_header": 1, "missing": 2, "PatId2": 1}
+    assert report == Counter(chunks=5, read=1, empty=1, bad_header=1, missing=2, PatId2=1)
 
 
 @pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 0, 1)])

@@ -17,7 +17,8 @@ def data_dir(request):
 
 
 def read(data_dir, table, *columns):
-    return zip(*pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns)).to_pydict().values())
+    rows = pq.read_table(f"{data_dir}/{table}.parquet", columns=list(columns))
+    return zip(*rows.to_pydict().values())
 
 
 def finite_by_key(rows):
@@ -79,7 +80,8 @@ def test_amount_quantiles_are_amounts_of_the_right_rank(spark, data_dir):
 
 
 def test_frequent_customers_appear_and_rare_ones_do_not(spark, data_dir):
-    pairs = Counter(row for row in read(data_dir, "payments", "merchant", "customer") if None not in row)
+    visits = read(data_dir, "payments", "merchant", "customer")
+    pairs = Counter(pair for pair in visits if None not in pair)
     totals = Counter(merchant for merchant, _ in pairs.elements())
     rows = bag(estimates.approx_frequent_customers(spark, data_dir))
     assert {row[:2] for row in rows} >= {

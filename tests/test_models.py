@@ -82,7 +82,7 @@ def test_predicted_weights_beat_the_mean(spark, sample_dir, caplog):
     predicted = learning.predict_importance_weight(spark, sample_dir).toArrow().to_pandas()
     rows = pd.read_parquet(f"{sample_dir}/customer_importance.parquet")
     rows = rows.dropna(subset=["source", "target"])
-    held_out = (rows.source + "|" + rows.target).map(lambda pair: zlib.crc32(pair.encode()) % 5 == 0)
+    held_out = (rows.source + "|" + rows.target).str.encode("utf-8").map(zlib.crc32) % 5 == 0
     usable = rows.weight.between(0, 1)
 
     key = ["source", "target", "typetrans", "held_out"]
@@ -155,8 +155,8 @@ def test_suggestions_beat_the_most_popular_merchants(spark, large_dir, caplog):
 
 
 def test_fewer_merchants_are_suggested_only_if_fewer_remain(session, tmp_path):
-    shops = {"all": range(7), "most": range(5), "one": range(1)}
-    rows = [row for name, numbers in shops.items() for n in numbers for row in paid(1, name, str(n))]
+    shops = {"all": "0123456", "most": "01234", "one": "0"}
+    rows = [row for name in shops for shop in shops[name] for row in paid(1, name, shop)]
     recommendations.fit_recommender(payments(session, rows), str(tmp_path))
     found = recommendations.Recommender.load(session, str(tmp_path)).suggest()
     in_order = found.orderBy("customer", "place").collect()

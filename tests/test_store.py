@@ -122,7 +122,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_concurrent_steps_all_end_before_an_error_is_raised(spark):
-    counts = []
+    failing, counts = mock.Mock(side_effect=Crash), []
     with pytest.raises(Crash):
-        concurrently(spark, mock.Mock(side_effect=Crash), lambda: counts.append(spark.range(5).count()))
+        concurrently(spark, failing, lambda: counts.append(spark.range(5).count()))
     assert counts == [5]

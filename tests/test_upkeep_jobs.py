@@ -56,14 +56,15 @@ def published(store):
 
 
 def test_loading_sets_bad_lines_and_files_aside(spark, tmp_path):
-    loaded = loading.load_files(file_lines(spark, IMPORTANCE_LINES), IMPORTANCE_FILES, str(tmp_path))
+    lines = file_lines(spark, IMPORTANCE_LINES)
+    loaded = loading.load_files(lines, IMPORTANCE_FILES, str(tmp_path))
     assert list(bag(loaded.rows.read())) == [("importance/a.csv", 2, 'C,"1"', "M", None, None, 1)]
     assert mapping(loaded.quarantine.read(), "line_no", "reason") == {
         4: "repeated_header",
         5: "wrong_field_count",
         6: "malformed",
     }
-    assert list(bag(loaded.refused_files.read())) == [("importance/b.csv", "Weight,typeTrans,fraud")]
+    assert bag(loaded.refused_files.read()) == {("importance/b.csv", "Weight,typeTrans,fraud"): 1}
 
 
 def test_strict_loading_fails_on_a_refused_file(spark, tmp_path):

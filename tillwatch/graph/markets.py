@@ -37,7 +37,7 @@ def local_markets(payments: DataFrame, max_sweeps: int = 20) -> DataFrame:
     chains = nodes.filter("is_chain").select(F.col("node").alias("merchant"))
 
     with Network(Lookup.of(chains, ["merchant"]).attach(links, "customer", "left_anti")) as network:
-        merchants = local.select("node", F.col("node").alias("market"))
+        merchants = local.selectExpr("node", "node AS market", "1.0D AS inside_share")
         tolerated_moves = SETTLED_SHARE * local.count()
         for sweep in range(1, max_sweeps + 1):
             before = merchants
@@ -72,12 +72,15 @@ def _nodes(links: DataFrame) -> DataFrame:
 def _vote(network: Network, one_side: DataFrame) -> DataFrame:
     """The strongest market of each node on the other side.
 
-    Repeat payments strengthen a tie only logarithmically, so one burst can't outvote a habit.
+    Repeat payments strengthen a tie only logarithmically, so one burst can't outvote a habit. A
+    vote counts by the voter's own ``inside_share``, so a customer who pays everywhere joins no
+    markets together. Votes are whole numbers, which add up alike in any order.
     """
+    vote = F.ceil(F.log2(F.col("count") + 1)) * F.ceil(100 * F.col("inside_share"))
     support = (
-        network.send(one_side.select("node", "market"))
+        network.send(one_side)
         .groupBy("node", "market")
-        .agg(F.sum(F.ceil(F.log2(F.col("count") + 1))).alias("votes"), F.sum("count").alias("paid"))
+        .agg(F.sum(vote).alias("votes"), F.sum("count").alias("paid"))
     )
     strongest = F.struct("votes", F.xxhash64("market"))
     return support.groupBy("node").agg(

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.text import is_named
 from tillwatch.operators.joins import HotKeys
-from tillwatch.session import shuffle_partitions
+from tillwatch.session import tasks_for
 from tillwatch.workspace import materialize
 
 _CUSTOMER, _MERCHANT = "c", "m"
@@ -72,7 +72,7 @@ class Network:
         self._keys = ["node", *self._hubs.salts]
         self._held = (
             self._hubs.spread(self.arcs, by=["neighbour"])
-            .repartition(shuffle_partitions(links.sparkSession), *self._keys)
+            .repartition(tasks_for(links.sparkSession, self.arcs.count()), *self._keys)
             .sortWithinPartitions(*self._keys)
         )
 

@@ -109,8 +109,8 @@ class DetectionJob:
         if pending.isEmpty():
             return None
         size = min(self._wave_size, max_chunks or self._wave_size)
-        # A top-k comes as one sorted partition, so these ids rise in queue order.
-        oldest = pending.orderBy(*manifest.queue_order()).limit(size)
+        order = manifest.queue_order()
+        oldest = pending.orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
         label = f"wave-{self._claims.next_number()}"
         self._claims.append(oldest.withColumn("turn", F.monotonically_increasing_id()), label)
         return self._claimed(label)

@@ -7,6 +7,8 @@ is far out, so within the top percent every doubling of the signal adds another
 all signals add up, which needs no common scale and can say why a pair stands out.
 """
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,11 +30,10 @@ SIGNALS = (
     "underrated",
 )
 
-# The tail is marked off in half bits, down to about one pair in 16,000.
-BITS_PER_MARK = 0.5
-MARKS = 28
-TOP_PERCENT_MARK = 13
-TAIL_ACCURACY = 100_000
+# The tail is marked where it reaches these bits, down to about one pair in 8,000.
+MARK_BITS = (0, 2, 4, 7, 10, 13)
+TOP_PERCENT_BITS = 7
+TAIL_ACCURACY = 20_000
 
 NIGHT_ENDS_AT_HOUR = 6
 
@@ -93,9 +94,10 @@ def pair_signals(
 
 def fit_anomaly_model(signals: DataFrame, folder: str) -> None:
     """Mark off the upper tail of each of the ``pair_signals``; keep it in a new ``folder``."""
-    shares = [1 - 2 ** (-BITS_PER_MARK * mark) for mark in range(1, MARKS + 1)]
+    shares = [1 - 0.5**bits for bits in MARK_BITS]
     marks = [F.percentile_approx(name, shares, TAIL_ACCURACY).alias(name) for name in SIGNALS]
-    tails = {name: tail or [0.0] for name, tail in signals.agg(*marks).first().asDict().items()}
+    found = signals.agg(*marks).first()
+    tails = {name: found[name] or [0.0] * len(MARK_BITS) for name in SIGNALS}
     save_parameters(signals.sparkSession, folder, **tails)
 
 
@@ -117,24 +119,23 @@ def score_pairs(signals: DataFrame, folder: str) -> DataFrame:
 
 def _pair_totals(payments: DataFrame) -> DataFrame:
     size = F.when(is_finite("amount") & (F.col("amount") > 0), F.log("amount"))
-    keys = [*_PAIR, "day_no"]
-    days = (
-        payments.filter(is_named("customer") & is_named("merchant"))
-        .withColumns({"day_no": day_of_step(), "cents": cents()})
-        .groupBy(*keys)
+    named = payments.filter(is_named("customer") & is_named("merchant"))
+    repeat_days = named.dropna(subset=["step"]).groupBy(*_PAIR, day_of_step()).count()
+    busiest = repeat_days.filter(F.col("count") > 1).groupBy(*_PAIR).max("count")
+    return (
+        named.withColumns({"cents": cents(), "size": size})
+        .groupBy(*_PAIR)
         .agg(
             F.count("*").alias("transaction_count"),
             *amount_totals(),
-            F.count(size).alias("sized"),
-            F.sum(size).alias("size_sum"),
-            F.sum(size * size).alias("size_squares"),
+            F.count("size").alias("sized"),
+            F.sum("size").alias("size_sum"),
+            F.sum(F.col("size") * F.col("size")).alias("size_squares"),
             F.count_if(hour_of_step() < NIGHT_ENDS_AT_HOUR).alias("at_night"),
             F.count_if(F.col("amount") < 0).alias("refunded"),
         )
+        .join(busiest.toDF(*_PAIR, "busiest_day"), _PAIR, "left")
     )
-    sums = [F.sum(name).alias(name) for name in days.columns if name not in keys]
-    on_one_day = F.when(F.col("day_no").isNotNull(), F.col("transaction_count"))
-    return days.groupBy(*_PAIR).agg(*sums, F.max(on_one_day).alias("busiest_day"))
 
 
 def _level_and_spread(count: Column, total: Column, squares: Column) -> tuple[Column, Column]:
@@ -145,7 +146,13 @@ def _level_and_spread(count: Column, total: Column, squares: Column) -> tuple[Co
 
 
 def _bits(signal: str, marks: list[float]) -> Column:
-    stops = " ".join(f"WHEN {signal} <= {mark!r}D THEN {count}" for count, mark in enumerate(marks))
-    marks_passed = F.expr(f"CASE {stops} ELSE {len(marks)} END")
-    doublings = F.log2(F.try_divide(signal, F.lit(marks[TOP_PERCENT_MARK])))
-    return marks_passed * BITS_PER_MARK + F.greatest(doublings, F.lit(0.0))
+    """A signal's bits: by its rank, read off between the marks, and by how far out it is."""
+    value, bits_at = F.col(signal), list(zip(marks, MARK_BITS))
+    by_rank = F.when(value <= marks[0], 0.0)
+    for (low, low_bits), (high, high_bits) in pairwise(bits_at):
+        if low < high:
+            between = low_bits + (value - low) * ((high_bits - low_bits) / (high - low))
+            by_rank = by_rank.when(value <= high, between)
+    top_percent = F.lit(marks[MARK_BITS.index(TOP_PERCENT_BITS)])
+    doublings = F.greatest(F.log2(F.try_divide(value, top_percent)), F.lit(0.0))
+    return by_rank.otherwise(MARK_BITS[-1]) + doublings

@@ -7,7 +7,7 @@ from tillwatch.functions.numbers import cents, one_if, sum_cents
 from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.ordered import group_sum, over_groups, place
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.session import group_row_limit
+from tillwatch.session import group_row_limit, tasks_for
 
 # The columns of ``chunk_digest``.
 DIGEST = {
@@ -72,8 +72,10 @@ def pair_activity(chunks: Chunks, *aggregates: Column) -> DataFrame:
         cents().alias("cents"),
         *gender_flags(),
     )
-    if chunks.max_rows is not None and chunks.max_rows <= group_row_limit(rows.sparkSession):
-        rows = rows.repartition(*_GROUP)
+    spark = rows.sparkSession
+    if chunks.max_rows is not None and chunks.max_rows <= group_row_limit(spark):
+        tasks = [] if chunks.count is None else [tasks_for(spark, chunks.count * chunks.max_rows)]
+        rows = rows.repartition(*tasks, *_GROUP)
     return rows.groupBy("chunk_seq", "merchant_id", "customer_name").agg(
         F.count("*").alias("transaction_count"), *aggregates
     )

@@ -89,7 +89,7 @@ class ChunkPlan:
         return Chunks(_in_spans(self._payments, self._spans), self.chunk_count, self._chunk_size)
 
     def rows_of(self, seqs: range) -> DataFrame:
-        """The payments of some consecutive chunks. Their row numbers are pushed down to the scan."""
+        """The payments of some consecutive chunks. The scan is limited to their row numbers."""
         if seqs == range(self.chunk_count):
             return self.chunks().rows
         spans = self._spans.filter(in_chunks(seqs))

@@ -106,11 +106,13 @@ def velocity(payments: DataFrame, min_payments: int = 20) -> DataFrame:
     The windows run over hourly totals, so the calendar bounds them, not the number of payments.
     """
     timed = payments.filter(is_named("customer") & F.col("step").isNotNull())
+    timed = timed.withColumn("day_no", day_of_step())
     # 24 hours touch two days at most, so one of them must hold half of the payments.
-    days = timed.groupBy("customer", day_of_step()).count()
-    hurried = days.filter(2 * F.col("count") >= min_payments).select("customer").distinct()
+    days = timed.groupBy("customer", "day_no").count()
+    full_days = days.filter(2 * F.col("count") >= min_payments)
+    around = F.explode(F.sequence(F.col("day_no") - 1, F.col("day_no") + 1)).alias("day_no")
     visits = (
-        Lookup.of(hurried, ["customer"])
+        Lookup.of(full_days.select("customer", around).distinct(), ["customer", "day_no"])
         .attach(timed, spread_by="row_no", how="left_semi")
         .withColumn("cents", cents())
         .groupBy("customer", "merchant", "step")

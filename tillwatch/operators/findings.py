@@ -17,13 +17,13 @@ FINDING = ["pattern_id", "customer_name", "merchant_id"]
 PATTERN_COUNTS = {"upgrade_count": UPGRADE, "child_count": CHILD, "dei_count": DEI_NEEDED}
 
 
-def count_by_pattern(detections: DataFrame, by: str) -> DataFrame:
-    """One row per value of ``by``, with its number of detections of each pattern."""
+def count_by_pattern(tallies: DataFrame, by: str) -> DataFrame:
+    """One row per value of ``by``, with the ``detection_count`` summed for each pattern."""
     counts = [
-        F.count_if(F.col("pattern_id") == pattern.pattern_id).alias(name)
-        for name, pattern in PATTERN_COUNTS.items()
+        F.sum(F.when(F.col("pattern_id") == pattern.pattern_id, F.col("detection_count")))
+        for pattern in PATTERN_COUNTS.values()
     ]
-    return detections.groupBy(by).agg(*counts)
+    return tallies.groupBy(by).agg(*map(F.zeroifnull, counts)).toDF(by, *PATTERN_COUNTS)
 
 
 def run_log(findings: Findings, opening: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -37,7 +37,7 @@ def run_log(findings: Findings, opening: DataFrame, rules: Rules = DEFAULT_RULES
     crossings = findings.ledger.filter(crosses_the_line(rules)).groupBy("chunk_seq").count()
     per_chunk = (
         sizes.join(crossings, "chunk_seq", "left")
-        .join(count_by_pattern(findings.detections, "chunk_seq"), "chunk_seq", "left")
+        .join(count_by_pattern(findings.tallies, "chunk_seq"), "chunk_seq", "left")
         .fillna(0)
     )
     busy_from_start = opening.filter(rules.is_busy(F.col("total_transactions"))).count()
@@ -46,12 +46,12 @@ def run_log(findings: Findings, opening: DataFrame, rules: Rules = DEFAULT_RULES
     return logged.select(*sizes.columns, eligible_count, *PATTERN_COUNTS)
 
 
-def new_findings(detections: DataFrame, stored: DataFrame) -> DataFrame:
+def new_findings(findings: Findings, stored: DataFrame) -> DataFrame:
     """The findings that no stored detection has, each once, with the chunks that show them."""
-    found = detections.groupBy(*FINDING, "action_type").agg(
+    found = findings.tallies.groupBy(*FINDING, "action_type").agg(
         F.min("chunk_seq").alias("first_chunk_seq"),
         F.max("chunk_seq").alias("last_chunk_seq"),
-        F.count("*").alias("detection_count"),
+        F.sum("detection_count").alias("detection_count"),
     )
     return join_null_safe(found, stored.select(*FINDING).distinct(), FINDING, "left_anti")
 
@@ -59,7 +59,7 @@ def new_findings(detections: DataFrame, stored: DataFrame) -> DataFrame:
 def streaks(findings: Findings) -> DataFrame:
     """One row for each unbroken run of chunks in which a finding was detected."""
     per_chunk = over_groups(
-        findings.detections.groupBy(*FINDING, "chunk_seq").count(),
+        findings.tallies,
         by=FINDING,
         order=["chunk_seq"],
         measures={"appearance": place()},
@@ -71,18 +71,18 @@ def streaks(findings: Findings) -> DataFrame:
         .agg(
             F.min("chunk_seq").alias("first_chunk_seq"),
             F.max("chunk_seq").alias("last_chunk_seq"),
-            F.sum("count").alias("detection_count"),
+            F.sum("detection_count").alias("detection_count"),
             (F.max("chunk_seq") == findings.chunk_count - 1).alias("ongoing"),
         )
         .drop("chunks_missed")
     )
 
 
-def fraud_rates_by_flag(detections: DataFrame, payments: DataFrame) -> DataFrame:
+def fraud_rates_by_flag(findings: Findings, payments: DataFrame) -> DataFrame:
     """The fraud rate of the pairs flagged UPGRADE, CHILD, BOTH or NONE."""
-    only_action = F.when(F.count_distinct("action_type") == 1, F.first("action_type"))
+    only_action = F.when(F.min("action_type") == F.max("action_type"), F.min("action_type"))
     flags = (
-        detections.filter(F.col("action_type").isin(UPGRADE.action_type, CHILD.action_type))
+        findings.tallies.filter(F.col("action_type").isin(UPGRADE.action_type, CHILD.action_type))
         .groupBy(F.col("customer_name").alias("customer"), F.col("merchant_id").alias("merchant"))
         .agg(only_action.otherwise("BOTH").alias("flag"))
     )

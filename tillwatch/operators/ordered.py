@@ -140,12 +140,13 @@ def number_all(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int
 def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``, which is not below it.
 
-    A long range is dealt out in runs, so that it never forms one array or fills one task.
+    A long range is dealt out in runs, so that it never forms one array or fills one task. The
+    number of tasks is fixed, because Spark would size them by the few rows that go in.
     """
-    run = group_row_limit(rows.sparkSession)
+    run, tasks = group_row_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
     runs = rows.withColumn("_run", F.explode(F.sequence(first, last, F.lit(run))))
     numbers = F.sequence("_run", F.least(F.col("_run") + (run - 1), last))
-    return runs.repartition(*runs.columns).withColumn(name, F.explode(numbers)).drop("_run")
+    return runs.repartition(tasks, *runs.columns).withColumn(name, F.explode(numbers)).drop("_run")
 
 
 def _with_slice(rows: DataFrame, by: Sequence[str], order: Order, large: HotKeys) -> DataFrame:

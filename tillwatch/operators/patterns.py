@@ -10,8 +10,9 @@ from tillwatch import schemas
 from tillwatch.operators import activity, upgrade
 from tillwatch.operators.chunking import Chunks, as_one_chunk
 from tillwatch.operators.ledger import MERCHANT_IN_CHUNK
+from tillwatch.operators.ordered import explode_range
 from tillwatch.parallel import concurrently
-from tillwatch.rules import CHILD, DEFAULT_RULES, DEI_NEEDED, Rules
+from tillwatch.rules import CHILD, DEFAULT_RULES, DEI_NEEDED, UPGRADE, Rules
 from tillwatch.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -24,18 +25,24 @@ class Findings:
     """What the three detectors make of some chunks.
 
     Attributes:
-        detections: ``chunk_seq``, the ``DETECTION_COLUMNS`` and ``pick_no``, which tells apart
-            UPGRADE detections that are otherwise equal.
+        tallies: one row per ``chunk_seq`` and distinct ``DETECTION_COLUMNS``, with its
+            ``detection_count``. Only UPGRADE can detect the same twice in a chunk.
         merchant_counts: the payments (``chunk_count``) per chunk and merchant, null included.
         ledger: the running total and eligibility per chunk and non-null merchant.
         chunk_count: how many chunks were judged.
     """
 
-    detections: DataFrame
+    tallies: DataFrame
     merchant_counts: DataFrame
     ledger: DataFrame
     chunk_count: int
 
+    @property
+    def detections(self) -> DataFrame:
+        """One row per detection. ``pick_no`` tells apart those that are otherwise equal."""
+        repeated = explode_range(self.tallies, F.lit(1), F.col("detection_count"), "pick_no")
+        return repeated.drop("detection_count")
+
 
 def detect_small_ticket(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """CHILD: customers who pay one merchant very often, in small amounts, within a chunk."""
@@ -90,11 +97,13 @@ def judge_digest(
     candidates = upgrade.at_busy_merchants(digest, ledger, rules)
 
     columns = ["chunk_seq", *DETECTION_COLUMNS]
-    upgrades = upgrade.upgrade_picks(candidates, weights, rules).select(*columns, "pick_no")
-    children = digest.rows.filter("small_ticket").select("*", *CHILD.tags()).select(*columns)
-    gaps = _with_gender_gap(merchants.drop("customer_name"), rules).select(*columns)
+    upgrades = upgrade.picked_customers(candidates, weights, rules).select("*", *UPGRADE.tags())
+    children = digest.rows.filter("small_ticket").select("*", *CHILD.tags())
+    gaps = _with_gender_gap(merchants.drop("customer_name"), rules)
     return Findings(
-        detections=upgrades.unionByName(children.union(gaps), allowMissingColumns=True),
+        tallies=upgrades.select(*columns, F.col("rows_taken").alias("detection_count"))
+        .union(children.select(*columns, F.lit(1)))
+        .union(gaps.select(*columns, F.lit(1))),
         merchant_counts=merchants.select(*MERCHANT_IN_CHUNK, "chunk_count"),
         ledger=ledger,
         chunk_count=digest.count,

@@ -51,10 +51,8 @@ def _fingerprints(lines: DataFrame) -> DataFrame:
     """Hash each line with its place in the file; ``line_no`` itself may have gaps."""
     placed = over_groups(lines, ["path"], ["line_no"], {"place": place()})
     digest = F.sha2(F.concat_ws(":", "place", "line"), 256)
-    pieces = [
-        F.conv(F.substring("digest", 1 + piece * HEX_DIGITS_PER_PIECE, HEX_DIGITS_PER_PIECE), 16, 10)
-        for piece in range(DIGEST_PIECES)
-    ]
+    starts = range(1, DIGEST_PIECES * HEX_DIGITS_PER_PIECE, HEX_DIGITS_PER_PIECE)
+    pieces = [F.conv(F.substring("digest", at, HEX_DIGITS_PER_PIECE), 16, 10) for at in starts]
     fingerprint = F.concat_ws(":", *[F.bit_xor(piece.cast("bigint")) for piece in pieces])
     return (
         placed.select("path", digest.alias("digest"))

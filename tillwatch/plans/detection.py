@@ -101,7 +101,7 @@ def detection_counts_per_chunk(spark: SparkSession, data_dir: str) -> DataFrame:
 def new_detections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings of this run that no earlier run has stored, each once."""
     tables = InputTables(spark, data_dir)
-    return findings.new_findings(_detect_per_chunk(tables).detections, tables.prior_detections)
+    return findings.new_findings(_detect_per_chunk(tables), tables.prior_detections)
 
 
 def detection_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -112,7 +112,7 @@ def detection_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def detection_fraud_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fraud rate of flagged and unflagged customers, to weigh before acting on flags."""
     tables = InputTables(spark, data_dir)
-    return findings.fraud_rates_by_flag(_detect_per_chunk(tables).detections, tables.payments)
+    return findings.fraud_rates_by_flag(_detect_per_chunk(tables), tables.payments)
 
 
 def child_evidence(spark: SparkSession, data_dir: str) -> DataFrame:

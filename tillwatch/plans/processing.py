@@ -1,6 +1,7 @@
 """Ingest, detection and their restarts, each run on a new store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch.jobs.detect import DetectionJob
 from tillwatch.jobs.ingest import IngestJob
@@ -84,6 +85,7 @@ def resume_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
     store = Store(spark, store.root)
     DetectionJob(store, tables.importance).run()
-    counts = count_by_pattern(store.detections.read(), "merchant_id")
+    detections = store.detections.read().withColumn("detection_count", F.lit(1))
+    counts = count_by_pattern(detections, "merchant_id")
     totals = store.merchant_stats.read().select("merchant_id", "total_transactions")
     return totals.join(counts, "merchant_id", "left").fillna(0)

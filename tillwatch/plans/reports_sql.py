@@ -3,7 +3,9 @@
 from tillwatch.plans.shared_sql import PRICED
 
 _LINKS = """
-links AS (SELECT DISTINCT customer, merchant FROM payments WHERE customer <> '' AND merchant <> '')"""
+links AS (
+    SELECT DISTINCT customer, merchant FROM payments WHERE customer <> '' AND merchant <> ''
+)"""
 
 _PAIRS = f"""{_LINKS},
 sizes AS (SELECT merchant, count(*) AS n FROM links GROUP BY merchant),

@@ -3,7 +3,7 @@
 from pyspark.sql import SparkSession
 
 GROUP_ROW_LIMIT = "spark.tillwatch.groupRowLimit"
-DEFAULT_GROUP_ROW_LIMIT = 200_000
+DEFAULT_GROUP_ROW_LIMIT = 100_000
 
 BROADCAST_BYTE_LIMIT = "spark.tillwatch.broadcastByteLimit"
 DEFAULT_BROADCAST_BYTE_LIMIT = 32 * 2**20
@@ -11,6 +11,7 @@ DEFAULT_BROADCAST_BYTE_LIMIT = 32 * 2**20
 # These only affect speed. Every job gives the same result in a session made elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
@@ -48,3 +49,8 @@ def broadcast_byte_limit(spark: SparkSession) -> int:
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def tasks_for(spark: SparkSession, row_count: int) -> int:
+    """How many tasks to spread this many rows over: ``shuffle_partitions``, unless they are few."""
+    return min(shuffle_partitions(spark), 1 + 4 * row_count // group_row_limit(spark))

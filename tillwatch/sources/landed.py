@@ -79,10 +79,8 @@ def parse_files(lines: DataFrame, layout: FileLayout) -> ParsedFiles:
         .when(F.col("fields").isNull(), "malformed")
         .when(F.size("fields") != F.size("names"), "wrong_field_count")
     )
-    texts = [
-        unquote(F.get("fields", F.array_position("names", name).cast("int") - 1)).alias(name.lower())
-        for name in layout.header
-    ]
+    places = {name.lower(): F.array_position("names", name).cast("int") for name in layout.header}
+    texts = [unquote(F.get("fields", place - 1)).alias(name) for name, place in places.items()]
     values = [parse_value(F.col(name), kind).alias(name) for name, kind in layout.columns.items()]
     origin = [name for name in lines.columns if name != "line"]
     sound = records.filter(reason.isNull()).select(*origin, *texts)

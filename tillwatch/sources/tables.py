@@ -68,8 +68,8 @@ class InputTables:
     def payment_stream(self) -> DataFrame:
         """The files of the payment export as a stream, in batches sized to the cluster."""
         batch_bytes = BATCH_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-        stored = self.spark.read.parquet(f"{self.folder}/payments.parquet")
-        reader = self.spark.readStream.schema(stored.schema).option("maxBytesPerTrigger", batch_bytes)
+        schema = self.spark.read.parquet(f"{self.folder}/payments.parquet").schema
+        reader = self.spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
         # As a glob pattern, the path may name a single file as well as a folder.
         rows = reader.parquet(f"{self.folder}/{{payments.parquet}}")
         return schemas.conform(rows, schemas.PAYMENTS, "payments")
