@@ -34,6 +34,11 @@ def build_session(
     return builder.config(map=SESSION_SETTINGS | (settings or {})).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def group_row_limit(spark: SparkSession) -> int:
     """How many rows of one key a task may get before windows and joins split that key."""
     return int(spark.conf.get(GROUP_ROW_LIMIT, str(DEFAULT_GROUP_ROW_LIMIT)))

@@ -3,10 +3,12 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillwatch.session import is_local, shuffle_partitions
 from tillwatch.store import Table
 from tillwatch.workspace import scratch_scope
 
@@ -21,6 +23,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_starting = Lock()
+
 
 class StreamJob(ABC):
     """A streaming query that keeps its checkpoint and its tables in ``folder``.
@@ -52,7 +56,7 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, keep_polling: bool = False) -> StreamingQuery:
         """Start or resume. The query ends once it has caught up, unless it should keep polling."""
         trigger = {"processingTime": POLL_INTERVAL} if keep_polling else {"availableNow": True}
-        with _defaults(self.spark, STATE_SETTINGS):
+        with _stream_settings(self.spark):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -73,13 +77,25 @@ class StreamJob(ABC):
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in unset settings for the block. A query copies the settings when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
+def _stream_settings(spark: SparkSession) -> Iterator[None]:
+    """Adjust the session for the block. A query copies the settings when it starts."""
+    with _starting:
+        changes = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+        if is_local(spark):
+            # Each partition has state stores of its own, and one machine gains nothing from more.
+            cores = spark.sparkContext.defaultParallelism
+            changes["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
+        before = {key: spark.conf.get(key, None) for key in changes}
+        _apply(spark, changes)
+        try:
+            yield
+        finally:
+            _apply(spark, before)
+
+
+def _apply(spark: SparkSession, settings: Mapping[str, str | None]) -> None:
+    for key, value in settings.items():
+        if value is None:
             spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)

@@ -15,6 +15,7 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.filesystem import ScratchFolder
+from tillwatch.session import is_local
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if folder := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_local(spark):
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
     return _local_folder()
 
