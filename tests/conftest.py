@@ -8,6 +8,16 @@ from tests.odd_tables import write_odd_tables
 from tillwatch.session import GROUP_ROW_LIMIT, build_session
 from tillwatch.store import Store
 
+# The tests are thousands of short jobs, most of which generate classes of their own.
+JVM_OPTIONS = (
+    "-Xms4g",
+    "-XX:+UseParallelGC",
+    "-XX:MetaspaceSize=1g",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:+UseTransparentHugePages",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -20,10 +30,7 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "4",
             "spark.default.parallelism": "4",
             "spark.driver.memory": "6g",
-            # The tests are many short jobs, which the JVM's quick compiler serves best.
-            "spark.driver.extraJavaOptions": (
-                "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-            ),
+            "spark.driver.extraJavaOptions": " ".join(JVM_OPTIONS),
             "spark.ui.showConsoleProgress": "false",
             "spark.log.level": "FATAL",
         },

@@ -79,9 +79,8 @@ def mapping(rows, key, value):
     return dict(bag(rows, key, value).keys())
 
 
-def physical_plan(rows, capsys):
-    rows.explain()
-    return capsys.readouterr().out
+def physical_plan(rows):
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def duck(data_dir, **results):

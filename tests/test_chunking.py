@@ -49,8 +49,8 @@ def test_chunks_need_a_size(spark):
         ChunkPlan(export(spark), 0)
 
 
-def test_payments_are_neither_shuffled_nor_read_whole(spark, sample_dir, capsys):
+def test_payments_are_neither_shuffled_nor_read_whole(spark, sample_dir):
     rows = cut_into_chunks(InputTables(spark, sample_dir).payments).rows
-    plan = physical_plan(rows.select("chunk_seq", "merchant"), capsys)
+    plan = physical_plan(rows.select("chunk_seq", "merchant"))
     assert "partitioning" not in plan
     assert "ReadSchema: struct<row_no:bigint,merchant:string>" in plan

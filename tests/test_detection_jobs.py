@@ -23,10 +23,12 @@ from tests.support import (
 )
 from tillwatch import schemas
 from tillwatch.jobs import maintenance
-from tillwatch.jobs.detect import DamagedChunksError, DetectionJob
+from tillwatch.jobs.detect import DetectionJob
+from tillwatch.jobs.digests import DamagedChunkError
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.jobs.run import ingest_and_detect
 from tillwatch.rules import Rules
+from tillwatch.sources.chunk_readers import FolderReader
 from tillwatch.store import Store
 from tillwatch.streaming.detection import StreamingDetection
 
@@ -58,9 +60,9 @@ def batch_job(store, **options):
     return DetectionJob(store, importance(store.spark, RATINGS), rules=RULES, **options)
 
 
-def stream_job(store):
+def stream_job(store, **options):
     ratings = importance(store.spark, RATINGS)
-    return StreamingDetection(store, ratings, chunk_size=CHUNK_SIZE, rules=RULES)
+    return StreamingDetection(store, ratings, chunk_size=CHUNK_SIZE, rules=RULES, **options)
 
 
 def chunk_files(store):
@@ -103,6 +105,12 @@ def test_the_wave_size_changes_nothing(pending):
     assert_finished(pending)
 
 
+def test_files_read_in_several_scans_are_judged_in_one_wave(spark, pending):
+    batch_job(pending, reader=FolderReader(spark, pending.root, files_per_scan=2)).run()
+    assert [part.label for part in pending.detections.parts()] == ["wave-1"]
+    assert_finished(pending)
+
+
 @pytest.mark.parametrize("writes", range(1, 6))
 def test_a_crash_after_any_write_loses_and_doubles_nothing(pending, writes):
     with crash_after_writes(writes), pytest.raises(Crash):
@@ -115,7 +123,7 @@ def test_a_cut_file_keeps_its_wave_pending_until_it_is_mended(pending):
     file = chunk_files(pending)[1]
     whole = file.read_text()
     file.write_text("".join(whole.splitlines(keepends=True)[:-1]))
-    with pytest.raises(DamagedChunksError, match="14 rows, not 15"):
+    with pytest.raises(DamagedChunkError, match=f"{file.name} holds 4 rows, not 5"):
         batch_job(pending).run()
     assert bag(pending.manifest.read(), "processed") == {(False,): 3}
 
@@ -156,7 +164,7 @@ def test_the_stream_equals_the_batch_job_in_any_order_of_arrival(pending, arriva
     files = chunk_files(pending)
     for turn, seq in enumerate(arrival):
         os.utime(files[seq], (0, files[seq].stat().st_mtime + 60 * turn))
-    query = stream_job(pending).watch(chunks_per_batch=1)
+    query = stream_job(pending, chunks_per_batch=1).watch()
     query.awaitTermination()
     assert query.lastProgress.batchId == 2
     assert_finished(pending)
@@ -165,7 +173,7 @@ def test_the_stream_equals_the_batch_job_in_any_order_of_arrival(pending, arriva
 @pytest.mark.parametrize("writes", range(1, 6))
 def test_a_failed_batch_is_retried_and_doubles_nothing(pending, writes):
     with crash_after_writes(writes), pytest.raises(StreamingQueryException, match="Crash"):
-        stream_job(pending).watch(chunks_per_batch=3).awaitTermination()
+        stream_job(pending).watch().awaitTermination()
     stream_job(pending).watch().awaitTermination()
     assert_finished(pending)
 

@@ -96,7 +96,7 @@ def test_missing_columns_stop_ingest_before_it_writes(spark, store):
 def test_a_csv_export_is_bound_by_name_and_numbered_in_file_order(spark, tmp_path):
     header = ",".join(["note", *reversed(PAYMENT_FILES.header)])
     for name, steps in {"b.csv": range(300, 500), "a.csv": range(300)}.items():
-        lines = [f"x,0,1.5,\"a,\"\"b\",'1',M,'2',F,n/a,C,{step}" for step in steps]
+        lines = [f"x,0,1.5,\"a,\"\"b\",'1',M,'2',F,n/a,C,{step}.0" for step in steps]
         (tmp_path / name).write_text("\n".join([header, *lines]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")

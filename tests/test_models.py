@@ -6,6 +6,7 @@ import os
 import random
 import sys
 import zlib
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -15,6 +16,7 @@ from pyspark.sql import functions as F
 from tests.odd_tables import write_odd_tables
 from tests.support import frame, importance, mapping, paid, payments
 from tillwatch.models import anomalies, fraud, recommendations, weights
+from tillwatch.parallel import concurrently
 from tillwatch.plans import learning
 
 # The column in which each model answers, and the range of that answer.
@@ -186,10 +188,11 @@ def test_planted_oddities_get_the_highest_anomaly_scores(spark, tmp_path):
     assert top[1].main_signal == "refunds"
 
 
-@pytest.mark.parametrize("plan", ANSWERS, ids=lambda plan: plan.__name__)
 @pytest.mark.parametrize("payment_count", [0, 8, 3_000])
-def test_models_answer_on_odd_and_scant_tables(cramped, tmp_path, plan, payment_count):
-    column, lowest, highest = ANSWERS[plan]
-    answers = plan(cramped, write_odd_tables(tmp_path, payment_count)).toArrow()[column].to_pylist()
-    assert all(lowest <= answer <= highest for answer in answers)
-    assert answers or payment_count < 100
+def test_models_answer_on_odd_and_scant_tables(cramped, tmp_path, payment_count):
+    data_dir = write_odd_tables(tmp_path, payment_count)
+    results = concurrently(cramped, *[partial(plan, cramped, data_dir) for plan in ANSWERS])
+    for result, (column, lowest, highest) in zip(results, ANSWERS.values()):
+        answers = result.toArrow()[column].to_pylist()
+        assert all(lowest <= answer <= highest for answer in answers), result.columns
+        assert answers or payment_count < 100, result.columns

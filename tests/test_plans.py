@@ -1,12 +1,13 @@
-"""Every plan, on the sample tables, on odd tables in a cramped session, and on empty tables."""
+"""Every exact plan, on the sample tables, on odd tables in a cramped session, and on empty tables."""
 
 import importlib
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.odd_tables import write_odd_tables
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, physical_plan
 from tillwatch.plans import processing_sql, upkeep_sql
 from tillwatch.plans.catalog import PLANS
 
@@ -34,7 +35,8 @@ def results(request, inputs):
     selected = [item.callspec.params for item in request.session.items if item.path == request.path]
 
     def run(tables, name):
-        return PLANS[name](*inputs[tables]).toArrow()
+        result = PLANS[name](*inputs[tables])
+        return result.toArrow(), physical_plan(result)
 
     pool = ThreadPoolExecutor(5)
     yield {(case["tables"], case["name"]): pool.submit(run, **case) for case in selected}
@@ -44,7 +46,9 @@ def results(request, inputs):
 @pytest.mark.parametrize("name", EXACT_PLANS)
 @pytest.mark.parametrize("tables", ["sample", "odd", "empty"])
 def test_plan_matches_its_sql(inputs, results, tables, name):
-    result = results[tables, name].result()
+    result, steps = results[tables, name].result()
+    assert not re.search("CartesianProduct|NestedLoop|Python|SinglePartition", steps)
+
     statements = importlib.import_module(f"{PLANS[name].__module__}_sql")
     sql, own_ids = WITH_OWN_IDS.get(name) or (getattr(statements, name.upper()), [])
     for column in own_ids:

@@ -64,10 +64,15 @@ def test_running_sum_over_a_whole_table(session):
     assert total == sum(falling)
 
 
+def test_the_first_rows_are_numbered_without_gaps(session):
+    first = ordered.number_first(session.range(500).repartition(3), [-F.col("id")], 200, "n")
+    assert mapping(first, "n", "id") == {n: 500 - n for n in range(1, 201)}
+
+
 def test_a_long_range_is_dealt_out(cramped):
     spans = [("long", 3, 2_003), ("one", 7, 7)]
     rows = frame(cramped, {"key": "string", "first": "bigint", "last": "bigint"}, spans)
-    numbers = ordered.explode_range(rows, F.col("first"), F.col("last"), "n")
+    numbers = ordered.explode_range(rows, F.col("first"), F.col("last"), "n", tasks=4)
     assert bag(numbers, "key", "n") == Counter(
         (key, n) for key, first, last in spans for n in range(first, last + 1)
     )
@@ -94,14 +99,14 @@ def test_a_shuffled_lookup_spreads_the_hot_key(cramped):
     assert largest_share(joined, "hot") < 0.5
 
 
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, capsys):
+def test_a_lookup_is_broadcast_only_within_the_limit(spark):
     session = spark.newSession()
     session.conf.set(BROADCAST_BYTE_LIMIT, "100000")
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1")
     for size, is_broadcast in ((100, True), (2_000, False)):
         table = session.range(size).withColumn("compressible", F.lit("x" * 100))
         joined = Lookup.of(table, ["id"]).attach(session.range(10), "id")
-        assert ("BroadcastHashJoin" in physical_plan(joined, capsys)) == is_broadcast
+        assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
 
 
 def test_hot_keys_match_across_integer_widths(cramped):

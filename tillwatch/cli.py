@@ -62,8 +62,10 @@ def _watch(spark: SparkSession, args: Arguments) -> None:
     """Detect on an export's chunk files as a stream, while ingest lands them."""
     importance = read_importance(spark, args.importance, args.format)
     store = Store(spark, args.store)
-    job = StreamingDetection(store, importance, args.export, args.chunk_size, _rules(args))
-    job.watch(args.chunks_per_batch, args.keep_polling).awaitTermination()
+    job = StreamingDetection(
+        store, importance, args.export, args.chunk_size, _rules(args), args.chunks_per_batch
+    )
+    job.watch(args.keep_polling).awaitTermination()
 
 
 def _start_up(spark: SparkSession, args: Arguments) -> None:

@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.jobs.digests import DigestedFiles, digest_files
 from tillwatch.jobs.recorder import Recorder
 from tillwatch.operators import manifest
-from tillwatch.operators.chunking import Chunks
-from tillwatch.operators.patterns import stored_digest
+from tillwatch.operators.activity import per_merchant
+from tillwatch.operators.ordered import number_first
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.chunk_readers import ChunkReader, FolderReader
 from tillwatch.store import Store, Table
@@ -20,34 +21,18 @@ from tillwatch.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
-# A wave's manifest rows are broadcast and its paths are listed, so its size is bounded.
-MAX_WAVE_SIZE = 50_000
-
 WAVE_COLUMNS = schemas.MANIFEST | MANIFEST_DETAILS | {"turn": "bigint"}
 
 
-class DamagedChunksError(RuntimeError):
-    """Chunk files hold more or fewer rows than ingest wrote into them."""
-
-
 @dataclass(frozen=True)
 class Wave:
-    """Chunks that are judged in one plan: their manifest rows, each with its ``turn``."""
+    """Chunks that are judged in one plan: their manifest rows, each with its ``turn`` from 1."""
 
     label: str
     chunks: DataFrame
     size: int
 
 
-@dataclass(frozen=True)
-class JudgedWave:
-    """A wave whose detections and totals are stored, but whose chunks are still pending."""
-
-    wave: Wave
-    files: DataFrame
-    rows_without_merchant: int
-
-
 class DetectionJob:
     """One run of detection.
 
@@ -63,7 +48,11 @@ class DetectionJob:
 
     Args:
         reader: where chunk contents come from; by default the files below the store's root.
-        wave_size: the most chunks in a wave.
+        wave_size: the most chunks in a wave. By default a wave takes all that are pending, so the
+            importance weights and merchant totals are joined once, however long the backlog is.
+
+    Raises:
+        MissingColumnsError: if the importance table lacks a required column.
     """
 
     def __init__(
@@ -72,10 +61,8 @@ class DetectionJob:
         importance: DataFrame,
         reader: ChunkReader | None = None,
         rules: Rules = DEFAULT_RULES,
-        wave_size: int = MAX_WAVE_SIZE,
+        wave_size: int | None = None,
     ):
-        if not 0 < wave_size <= MAX_WAVE_SIZE:
-            raise ValueError(f"wave_size must be from 1 to {MAX_WAVE_SIZE}, not {wave_size}")
         self._store = store
         self._recorder = Recorder(store, importance, rules)
         self._reader = reader or FolderReader(store.spark, store.root)
@@ -95,7 +82,7 @@ class DetectionJob:
                 wave = self.claim(None if max_chunks is None else max_chunks - report["chunks"])
                 if wave is None:
                     break
-                report += self.close(self.judge(wave))
+                report += self.close(wave, self.judge(wave))
         return report
 
     def claim(self, max_chunks: int | None = None) -> Wave | None:
@@ -103,53 +90,39 @@ class DetectionJob:
         claims = self._claims.parts()
         if claims and not self._store.manifest.has(claims[-1].label):
             log.info("taking up %s again", claims[-1].label)
-            return self._claimed(claims[-1].label)
+            chunks = self._claims.read_part(claims[-1].label)
+            return Wave(claims[-1].label, chunks, chunks.count())
 
         pending = self._store.manifest.read(details=True).filter(manifest.is_pending())
-        if pending.isEmpty():
+        size = min([pending.count(), *filter(None, [self._wave_size, max_chunks])])
+        if size == 0:
             return None
-        size = min(self._wave_size, max_chunks or self._wave_size)
-        order = manifest.queue_order()
-        oldest = pending.orderBy(*order).limit(size).coalesce(1).sortWithinPartitions(*order)
         label = f"wave-{self._claims.next_number()}"
-        self._claims.append(oldest.withColumn("turn", F.monotonically_increasing_id()), label)
-        return self._claimed(label)
+        self._claims.append(number_first(pending, manifest.queue_order(), size, "turn"), label)
+        return Wave(label, self._claims.read_part(label), size)
 
-    def judge(self, wave: Wave) -> JudgedWave:
+    def judge(self, wave: Wave) -> DigestedFiles:
         """Run the detectors on a wave, and store its detections and merchant totals.
 
         Raises:
-            DamagedChunksError: before anything is stored, so the wave stays pending.
+            DamagedChunkError: before anything is stored, so the wave stays pending.
         """
-        contents = self._reader.read(wave.chunks)
-        turns = wave.chunks.select("path", F.col("turn").alias("chunk_seq"))
-        rows = contents.rows.join(F.broadcast(turns), "path")
-        digest = stored_digest(Chunks(rows, wave.size, contents.max_rows), self._rules)
-
-        unassigned = F.when(F.col("merchant_id").isNull(), F.col("chunk_count"))
-        totals = [F.zeroifnull(F.sum(count)) for count in ("chunk_count", unassigned)]
-        row_count, without_merchant = digest.rows.filter(F.col("place") == 1).agg(*totals).first()
-        if contents.expected_rows not in (None, row_count):
-            raise DamagedChunksError(
-                f"the files of {wave.label} hold {row_count} rows, not {contents.expected_rows}"
-            )
+        contents = digest_files(wave.chunks, wave.size, self._reader, self._rules)
         names = wave.chunks.select("turn", "chunk_id", "chunk_seq")
-        self._recorder.record(digest, names, wave.label)
-        return JudgedWave(wave, contents.files, without_merchant)
+        self._recorder.record(contents.digest, names, wave.label)
+        return contents
 
-    def close(self, judged: JudgedWave) -> Counter[str]:
-        """Mark the wave's chunks processed, and report on it as ``run`` does."""
-        wave = judged.wave
-        files = judged.files.withColumn("present", F.lit(True))
+    def close(self, wave: Wave, contents: DigestedFiles) -> Counter[str]:
+        """Mark a judged wave's chunks processed, and report on it as ``run`` does."""
+        files = contents.files.withColumn("present", F.lit(True))
         self._store.manifest.upsert(manifest.closed(wave.chunks, files), wave.label)
 
-        outcomes = self._store.manifest.read_part(wave.label).select("outcome")
-        detections = self._store.detections.read_part(wave.label).select("pattern_id")
-        report = Counter(dict(outcomes.union(detections).groupBy("outcome").count().collect()))
-        report.update(chunks=wave.size, rows_without_merchant=judged.rows_without_merchant)
+        outcomes = self._store.manifest.read_part(wave.label).select("outcome", F.lit(1))
+        detections = self._store.detections.read_part(wave.label).select("pattern_id", F.lit(1))
+        unassigned = per_merchant(contents.digest.rows).filter(F.col("merchant_id").isNull())
+        counted = outcomes.union(detections).union(
+            unassigned.select(F.lit("rows_without_merchant"), "chunk_count")
+        )
+        report = Counter(dict(counted.groupBy("outcome").sum().collect()), chunks=wave.size)
         log.info("%s: %s", wave.label, dict(sorted(report.items())))
         return report
-
-    def _claimed(self, label: str) -> Wave:
-        chunks = self._claims.read_part(label)
-        return Wave(label, chunks, chunks.count())

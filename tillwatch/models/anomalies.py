@@ -153,6 +153,7 @@ def _bits(signal: str, marks: list[float]) -> Column:
         if low < high:
             between = low_bits + (value - low) * ((high_bits - low_bits) / (high - low))
             by_rank = by_rank.when(value <= high, between)
-    top_percent = F.lit(marks[MARK_BITS.index(TOP_PERCENT_BITS)])
-    doublings = F.greatest(F.log2(F.try_divide(value, top_percent)), F.lit(0.0))
+    # Where hardly any pair shows a signal at all, a single event is the yardstick.
+    top_percent = marks[MARK_BITS.index(TOP_PERCENT_BITS)] or 1.0
+    doublings = F.greatest(F.log2(value / top_percent), F.lit(0.0))
     return by_rank.otherwise(MARK_BITS[-1]) + doublings

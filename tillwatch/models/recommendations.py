@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.text import is_named, strip_single_quotes
 from tillwatch.operators.joins import Lookup
 from tillwatch.operators.ordered import explode_range, number_all, over_groups, place
+from tillwatch.session import shuffle_partitions
 from tillwatch.workspace import materialize, scratch_scope
 
 # An area's shares are pulled toward the overall ones as if by this many more customers.
@@ -65,7 +66,8 @@ class Recommender:
 
     def _wanted_ranks(self, count: int) -> DataFrame:
         """A list's best ``count`` unpaid merchants are within its first ``paid_count + count``."""
-        return explode_range(self.customers, F.lit(1), F.col("paid_count") + count, "rank")
+        tasks = shuffle_partitions(self.customers.sparkSession)
+        return explode_range(self.customers, F.lit(1), F.col("paid_count") + count, "rank", tasks)
 
     def _best_unpaid(self, offers: DataFrame, count: int) -> DataFrame:
         """Spark takes each customer's top-k per task before it shuffles for the window."""

@@ -7,7 +7,7 @@ from tillwatch.functions.numbers import cents, one_if, sum_cents
 from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.ordered import group_sum, over_groups, place
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.session import group_row_limit, tasks_for
+from tillwatch.session import group_row_limit
 
 # The columns of ``chunk_digest``.
 DIGEST = {
@@ -72,10 +72,9 @@ def pair_activity(chunks: Chunks, *aggregates: Column) -> DataFrame:
         cents().alias("cents"),
         *gender_flags(),
     )
-    spark = rows.sparkSession
-    if chunks.max_rows is not None and chunks.max_rows <= group_row_limit(spark):
-        tasks = [] if chunks.count is None else [tasks_for(spark, chunks.count * chunks.max_rows)]
-        rows = rows.repartition(*tasks, *_GROUP)
+    if chunks.max_rows is not None and chunks.max_rows <= group_row_limit(rows.sparkSession):
+        sizing = [] if chunks.count is None else [chunks.tasks]
+        rows = rows.repartition(*sizing, *_GROUP)
     return rows.groupBy("chunk_seq", "merchant_id", "customer_name").agg(
         F.count("*").alias("transaction_count"), *aggregates
     )
@@ -94,8 +93,7 @@ def chunk_digest(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """Everything the three patterns need from the payments, gathered in one pass.
 
     These are the ``top_customers`` plus the customers marked ``small_ticket``, and every row
-    also has the merchant's ``male_count`` and ``female_count``. The row with ``place`` 1 always
-    exists, so it stands for its merchant in that chunk.
+    also has the merchant's ``male_count`` and ``female_count``.
     """
     activity = pair_activity(chunks, *amount_totals(), *gender_marks())
     judged = activity.withColumn("small_ticket", is_small_ticket(rules))
@@ -108,6 +106,11 @@ def chunk_digest(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     return ranked.filter(is_top_customer(rules) | F.col("small_ticket")).select(*DIGEST)
 
 
+def per_merchant(ranked: DataFrame) -> DataFrame:
+    """One row per chunk and merchant of ranked customers, by way of its first place."""
+    return ranked.filter(F.col("place") == 1).drop("customer_name")
+
+
 def _rank_customers(activity: DataFrame, chunks: Chunks, **merchant_sums: str) -> DataFrame:
     measures = {
         "place": place(),

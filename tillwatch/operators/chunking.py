@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.numbers import floor_div
 from tillwatch.operators.ordered import accumulate_all
+from tillwatch.session import shuffle_partitions, tasks_for
 from tillwatch.workspace import materialize
 
 CHUNK_SIZE = 20_000
@@ -34,6 +35,13 @@ class Chunks:
     count: int | None = None
     max_rows: int | None = None
 
+    @property
+    def tasks(self) -> int:
+        """How many tasks suit the work on these chunks."""
+        if self.count is None or self.max_rows is None:
+            return shuffle_partitions(self.rows.sparkSession)
+        return tasks_for(self.rows.sparkSession, self.count * self.max_rows)
+
 
 class RowIndex:
     """The position of every payment in ``row_no`` order, found without sorting the payments.

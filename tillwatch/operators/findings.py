@@ -63,7 +63,7 @@ def streaks(findings: Findings) -> DataFrame:
         by=FINDING,
         order=["chunk_seq"],
         measures={"appearance": place()},
-        largest_group=findings.chunk_count,
+        largest_group=findings.digest.count,
     )
     chunks_missed = (F.col("chunk_seq") - F.col("appearance")).alias("chunks_missed")
     return (
@@ -72,7 +72,7 @@ def streaks(findings: Findings) -> DataFrame:
             F.min("chunk_seq").alias("first_chunk_seq"),
             F.max("chunk_seq").alias("last_chunk_seq"),
             F.sum("detection_count").alias("detection_count"),
-            (F.max("chunk_seq") == findings.chunk_count - 1).alias("ongoing"),
+            (F.max("chunk_seq") == findings.digest.count - 1).alias("ongoing"),
         )
         .drop("chunks_missed")
     )

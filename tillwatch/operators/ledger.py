@@ -74,28 +74,26 @@ def eligible_merchants(
 
     The crossing columns are null for a merchant that was eligible from the start.
     """
-    paid = chunks.rows.select(F.col("merchant").alias("merchant_id"), F.lit(1).alias("added"))
+    ledger = merchant_ledger(chunks, opening, rules)
     prior_total = F.zeroifnull(F.sum("total_transactions"))
     totals = (
         opening.select("merchant_id", "total_transactions")
-        .unionByName(paid.dropna(), allowMissingColumns=True)
+        .unionByName(ledger.select("merchant_id", "chunk_count"), allowMissingColumns=True)
         .groupBy("merchant_id")
         .agg(
             prior_total.alias("prior_total"),
-            (prior_total + F.count("added")).alias("final_total"),
+            (prior_total + F.zeroifnull(F.sum("chunk_count"))).alias("final_total"),
         )
         .filter(rules.is_busy(F.col("final_total")))
     )
-    return totals.join(_crossing_payments(chunks, opening, rules), "merchant_id", "left")
+    return totals.join(_crossing_payments(chunks, ledger, rules), "merchant_id", "left")
 
 
-def _crossing_payments(chunks: Chunks, opening: DataFrame, rules: Rules) -> DataFrame:
+def _crossing_payments(chunks: Chunks, ledger: DataFrame, rules: Rules) -> DataFrame:
     """The ledger names the chunk, so only a merchant's rows in that one chunk are ranked."""
     total_before = F.col("running_total") - F.col("chunk_count")
-    crossings = (
-        merchant_ledger(chunks, opening, rules)
-        .filter(crosses_the_line(rules))
-        .select(*MERCHANT_IN_CHUNK, (rules.busy_above + 1 - total_before).alias("needed"))
+    crossings = ledger.filter(crosses_the_line(rules)).select(
+        *MERCHANT_IN_CHUNK, (rules.busy_above + 1 - total_before).alias("needed")
     )
     in_order = Window.partitionBy(*MERCHANT_IN_CHUNK).orderBy("row_no")
     return (

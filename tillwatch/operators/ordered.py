@@ -137,13 +137,21 @@ def number_all(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int
     return accumulate_all(rows, order, F.lit(1), name)
 
 
-def explode_range(rows: DataFrame, first: Column, last: Column, name: str) -> DataFrame:
+def number_first(rows: DataFrame, order: Order, count: int, name: str) -> DataFrame:
+    """The first ``count`` rows in ``order``, numbered from 1. Few enough are a plain top-k."""
+    if count > group_row_limit(rows.sparkSession):
+        return number_all(rows, order, name)[0].filter(F.col(name) <= count)
+    first = rows.orderBy(*order).limit(count).coalesce(1).sortWithinPartitions(*order)
+    return first.withColumn(name, F.monotonically_increasing_id() + 1)
+
+
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str, tasks: int) -> DataFrame:
     """Repeat each row for every whole number from ``first`` to ``last``, which is not below it.
 
     A long range is dealt out in runs, so that it never forms one array or fills one task. The
-    number of tasks is fixed, because Spark would size them by the few rows that go in.
+    number of ``tasks`` is given, because Spark would size them by the few rows that go in.
     """
-    run, tasks = group_row_limit(rows.sparkSession), shuffle_partitions(rows.sparkSession)
+    run = group_row_limit(rows.sparkSession)
     runs = rows.withColumn("_run", F.explode(F.sequence(first, last, F.lit(run))))
     numbers = F.sequence("_run", F.least(F.col("_run") + (run - 1), last))
     return runs.repartition(tasks, *runs.columns).withColumn(name, F.explode(numbers)).drop("_run")

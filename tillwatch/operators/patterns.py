@@ -25,24 +25,28 @@ class Findings:
     """What the three detectors make of some chunks.
 
     Attributes:
+        digest: the chunks that were judged, as their ``stored_digest``.
+        ledger: the running total and eligibility per chunk and non-null merchant.
         tallies: one row per ``chunk_seq`` and distinct ``DETECTION_COLUMNS``, with its
             ``detection_count``. Only UPGRADE can detect the same twice in a chunk.
-        merchant_counts: the payments (``chunk_count``) per chunk and merchant, null included.
-        ledger: the running total and eligibility per chunk and non-null merchant.
-        chunk_count: how many chunks were judged.
     """
 
-    tallies: DataFrame
-    merchant_counts: DataFrame
+    digest: Chunks
     ledger: DataFrame
-    chunk_count: int
+    tallies: DataFrame
 
     @property
     def detections(self) -> DataFrame:
         """One row per detection. ``pick_no`` tells apart those that are otherwise equal."""
-        repeated = explode_range(self.tallies, F.lit(1), F.col("detection_count"), "pick_no")
+        count = F.col("detection_count")
+        repeated = explode_range(self.tallies, F.lit(1), count, "pick_no", self.digest.tasks)
         return repeated.drop("detection_count")
 
+    @property
+    def merchant_counts(self) -> DataFrame:
+        """The payments (``chunk_count``) per chunk and merchant, the null merchant included."""
+        return activity.per_merchant(self.digest.rows).select(*MERCHANT_IN_CHUNK, "chunk_count")
+
 
 def detect_small_ticket(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """CHILD: customers who pay one merchant very often, in small amounts, within a chunk."""
@@ -92,22 +96,19 @@ def judge_digest(
     digest: Chunks, weights: upgrade.Weights, opening: DataFrame, rules: Rules
 ) -> Findings:
     """Derive all findings from a ``stored_digest``."""
-    merchants = digest.rows.filter(F.col("place") == 1)
     ledger = upgrade.ledger_of(digest, opening, rules)
     candidates = upgrade.at_busy_merchants(digest, ledger, rules)
-
-    columns = ["chunk_seq", *DETECTION_COLUMNS]
     upgrades = upgrade.picked_customers(candidates, weights, rules).select("*", *UPGRADE.tags())
     children = digest.rows.filter("small_ticket").select("*", *CHILD.tags())
-    gaps = _with_gender_gap(merchants.drop("customer_name"), rules)
-    return Findings(
-        tallies=upgrades.select(*columns, F.col("rows_taken").alias("detection_count"))
+    gaps = _with_gender_gap(activity.per_merchant(digest.rows), rules)
+
+    columns = ["chunk_seq", *DETECTION_COLUMNS]
+    tallies = (
+        upgrades.select(*columns, F.col("rows_taken").alias("detection_count"))
         .union(children.select(*columns, F.lit(1)))
-        .union(gaps.select(*columns, F.lit(1))),
-        merchant_counts=merchants.select(*MERCHANT_IN_CHUNK, "chunk_count"),
-        ledger=ledger,
-        chunk_count=digest.count,
+        .union(gaps.select(*columns, F.lit(1)))
     )
+    return Findings(digest, ledger, tallies)
 
 
 def detect_together(

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.operators.activity import is_top_customer, top_customers
+from tillwatch.operators.activity import is_top_customer, per_merchant, top_customers
 from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.joins import Lookup, join_in_tiles
 from tillwatch.operators.ledger import MERCHANT_IN_CHUNK, with_running_totals
@@ -56,7 +56,7 @@ class Weights:
 
 def ledger_of(ranked: Chunks, opening: DataFrame, rules: Rules) -> DataFrame:
     """The merchant ledger, read off the ranked customers instead of the payments."""
-    counts = ranked.rows.filter(F.col("place") == 1).select(*MERCHANT_IN_CHUNK, "chunk_count")
+    counts = per_merchant(ranked.rows).select(*MERCHANT_IN_CHUNK, "chunk_count")
     return with_running_totals(counts, opening, rules, chunk_count=ranked.count)
 
 
@@ -81,7 +81,8 @@ def upgrade_picks(candidates: Chunks, weights: Weights, rules: Rules = DEFAULT_R
     A customer can be picked for several of its rows; ``pick_no`` tells the picks apart.
     """
     lowest = _lowest_weights(candidates, weights, rules).drop("transaction_count")
-    picks = explode_range(lowest, F.col("first_pick"), F.col("last_pick"), "pick_no")
+    first, last = F.col("first_pick"), F.col("last_pick")
+    picks = explode_range(lowest, first, last, "pick_no", candidates.tasks)
     return picks.select(*MERCHANT_IN_CHUNK, "pick_no", "customer_name", "weight", *UPGRADE.tags())
 
 

@@ -27,7 +27,8 @@ def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     store.merchant_stats.replace(tables.prior_merchant_stats)
     chunk_count = IngestJob(store, tables.payments).run()
     chunks_per_batch = min(CHUNKS_PER_BATCH, math.ceil(max(1, chunk_count) / DELIVERIES))
-    StreamingDetection(store, tables.importance).watch(chunks_per_batch).awaitTermination()
+    job = StreamingDetection(store, tables.importance, chunks_per_batch=chunks_per_batch)
+    job.watch().awaitTermination()
     return store.detections.read(details=True).select("chunk_seq", *DETECTION_COLUMNS)
 
 

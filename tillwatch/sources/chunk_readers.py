@@ -1,5 +1,10 @@
-"""Where the detection job gets the rows of the chunks that the manifest names."""
+"""Where the detection job gets the rows of the chunk files that the manifest names.
 
+``wanted`` is always a stored table with one row per ``path``. Its ``chunk_seq`` is a distinct
+number from 1 to ``count``, and its ``row_count`` is set if ingest wrote the file.
+"""
+
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -8,34 +13,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.filesystem import Location
+from tillwatch.operators.chunking import Chunks, in_chunks
+from tillwatch.operators.joins import Lookup
 from tillwatch.schemas import PAYMENT_FILES
 from tillwatch.sources.chunk_files import read_chunk_files
 from tillwatch.sources.folder import read_lines
 from tillwatch.sources.landed import parse_files
 
+# Spark plans a scan from a list of its files, so a scan may name only so many.
+FILES_PER_SCAN = 50_000
+
 
 @dataclass(frozen=True)
-class ChunkContents:
+class FileContents:
     """The content of some chunk files.
 
     Attributes:
-        rows: ``path`` and the payment columns.
-        files: ``path``, ``data_lines`` and ``valid`` of every file that exists.
-        max_rows: the most rows of any one file.
-        expected_rows: how many rows the chunks must have in all, if that is known.
+        chunks: their payments, each with the ``chunk_seq`` of its file.
+        files: ``path``, ``data_lines`` and ``valid`` of those that exist.
     """
 
-    rows: DataFrame
+    chunks: Chunks
     files: DataFrame
-    max_rows: int
-    expected_rows: int | None = None
 
 
 class ChunkReader(Protocol):
     """A source of chunk contents."""
 
-    def read(self, chunks: DataFrame) -> ChunkContents:
-        """Read the files of a bounded number of manifest rows, details included."""
+    def read(self, wanted: Lookup, count: int) -> Iterator[FileContents]:
+        """Read each wanted file once, in one portion or several."""
 
 
 @dataclass(frozen=True)
@@ -44,10 +50,9 @@ class LineTableReader:
 
     lines: DataFrame
 
-    def read(self, chunks: DataFrame) -> ChunkContents:
+    def read(self, wanted: Lookup, count: int) -> Iterator[FileContents]:
         """Parse each file by its own header. A file without lines counts as missing."""
-        wanted = self.lines.join(F.broadcast(chunks.select("path")), "path", "left_semi")
-        return _parse(wanted)
+        yield _parse(self.lines, wanted)
 
 
 @dataclass(frozen=True)
@@ -56,43 +61,38 @@ class FolderReader:
 
     spark: SparkSession
     root: str
-
-    def read(self, chunks: DataFrame) -> ChunkContents:
-        """Read the files that ingest wrote and verified directly, and others by their headers."""
-        named = chunks.filter(F.col("path").isNotNull()).select("path", "row_count").collect()
-        verified = {path: row_count for path, row_count in named if row_count is not None}
-        foreign = sorted({path for path, _ in named} - verified.keys())
-        own = self._read_verified(chunks, verified)
-        if not foreign:
-            return own
-        other = self._read_foreign(foreign)
-        return ChunkContents(
-            rows=own.rows.unionByName(other.rows),
-            files=own.files.unionByName(other.files),
-            max_rows=max(own.max_rows, other.max_rows),
-        )
-
-    def _read_verified(self, chunks: DataFrame, row_counts: dict[str, int]) -> ChunkContents:
-        files = chunks.filter(F.col("row_count").isNotNull()).select(
-            "path", F.col("row_count").alias("data_lines"), F.lit(True).alias("valid")
-        )
+    files_per_scan: int = FILES_PER_SCAN
+
+    def read(self, wanted: Lookup, count: int) -> Iterator[FileContents]:
+        """Read the files that ingest wrote under the fixed schema, and others by their headers."""
+        for first in range(1, count + 1, self.files_per_scan):
+            portion = wanted.table.filter(in_chunks(range(first, first + self.files_per_scan)))
+            named = portion.select("path", "row_count").collect()
+            own = {path: row_count for path, row_count in named if row_count is not None}
+            yield self._read_own(portion.dropna(subset=["row_count"]), own)
+            if foreign := [path for path, _ in named if path not in own]:
+                yield self._read_foreign(wanted, foreign)
+
+    def _read_own(self, portion: DataFrame, row_counts: dict[str, int]) -> FileContents:
         try:
             rows = read_chunk_files(self.spark, [f"{self.root}/{path}" for path in row_counts])
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
             present = self._present(list(row_counts))
-            row_counts = {path: row_counts[path] for path in present}
             rows = read_chunk_files(self.spark, [f"{self.root}/{path}" for path in present])
-            files = files.join(self._path_table(present), "path", "left_semi")
-        counts = row_counts.values()
-        return ChunkContents(rows, files, max(counts, default=0), sum(counts))
+            portion = portion.join(self._path_table(present), "path", "left_semi")
+        rows = rows.join(F.broadcast(portion.select("path", "chunk_seq")), "path")
+        return FileContents(
+            chunks=Chunks(rows, len(row_counts), max(row_counts.values(), default=0)),
+            files=portion.selectExpr("path", "row_count AS data_lines", "true AS valid"),
+        )
 
-    def _read_foreign(self, paths: list[str]) -> ChunkContents:
+    def _read_foreign(self, wanted: Lookup, paths: list[str]) -> FileContents:
         present = self._present(paths)
-        contents = _parse(read_lines(self.spark, self.root, present))
+        contents = _parse(read_lines(self.spark, self.root, present), wanted)
         files = self._path_table(present).join(contents.files, "path", "left")
-        return ChunkContents(contents.rows, files, contents.max_rows)
+        return FileContents(contents.chunks, files)
 
     def _present(self, paths: list[str]) -> list[str]:
         root = Location(self.spark, self.root)
@@ -102,8 +102,8 @@ class FolderReader:
         return self.spark.createDataFrame([(path,) for path in paths], "path string")
 
 
-def _parse(lines: DataFrame) -> ChunkContents:
-    parsed = parse_files(lines, PAYMENT_FILES)
+def _parse(lines: DataFrame, wanted: Lookup) -> FileContents:
+    parsed = parse_files(wanted.attach(lines, spread_by="line_no"), PAYMENT_FILES)
     files = parsed.files.select("path", "data_lines", "valid")
-    most_lines = files.agg(F.max("data_lines")).first()[0]
-    return ChunkContents(parsed.rows.drop("line_no"), files, most_lines or 0)
+    longest = files.orderBy(F.desc("data_lines")).first()
+    return FileContents(Chunks(parsed.rows, max_rows=longest.data_lines if longest else 0), files)

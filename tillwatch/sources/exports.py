@@ -1,12 +1,12 @@
 """The two source exports, payments and customer importance, as Parquet or as CSV with a header."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.operators.ordered import number_all
-from tillwatch.schemas import IMPORTANCE_FILES, PAYMENT_FILES
+from tillwatch.schemas import IMPORTANCE_FILES, PAYMENT_FILES, FileLayout
 from tillwatch.sources.chunk_files import LOSSLESS_CSV
-from tillwatch.sources.folder import READING_ORDER, with_reading_order
+from tillwatch.sources.folder import number_in_file_order
 
 FORMATS = ("parquet", "csv", "multiline-csv")
 
@@ -20,30 +20,31 @@ def read_payments(spark: SparkSession, path: str, file_format: str = "parquet")
     Raises:
         MissingColumnsError: naming the required columns that the export lacks.
     """
-    rows = _read(spark, path, file_format)
-    if missing := schemas.missing_columns(rows, PAYMENT_FILES.header):
-        raise schemas.MissingColumnsError(path, missing)
+    rows = _read(spark, path, file_format, PAYMENT_FILES)
     if schemas.missing_columns(rows, ["row_no"]):
-        rows, _ = number_all(with_reading_order(rows), READING_ORDER, "row_no")
+        rows = number_in_file_order(schemas.conform(rows, PAYMENT_FILES.header, path), "row_no")
     return schemas.conform(rows, schemas.PAYMENTS, path)
 
 
 def read_importance(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
     """The importance export under its fixed schema, checked and bound like ``read_payments``."""
-    rows = schemas.conform(_read(spark, path, file_format), IMPORTANCE_FILES.header, path)
-    return rows.toDF(*schemas.IMPORTANCE)
+    rows = _read(spark, path, file_format, IMPORTANCE_FILES)
+    return schemas.conform(rows, IMPORTANCE_FILES.header, path).toDF(*schemas.IMPORTANCE)
 
 
-def _read(spark: SparkSession, path: str, file_format: str) -> DataFrame:
+def _read(spark: SparkSession, path: str, file_format: str, layout: FileLayout) -> DataFrame:
     if file_format not in FORMATS:
         raise ValueError(f"unknown format {file_format!r}; expected one of {', '.join(FORMATS)}")
     if file_format == "parquet":
         return spark.read.parquet(path)
     # Without enforceSchema=False, a file whose header differs from the first would be misread.
-    return spark.read.csv(
+    texts = spark.read.csv(
         path,
         header=True,
         escape=LOSSLESS_CSV["escape"],
         enforceSchema=False,
         multiLine=file_format == "multiline-csv",
     )
+    # Data frame tools write a column of whole numbers as 34.0 once one of them is missing.
+    whole = [name for name in texts.columns if layout.columns.get(name.lower()) == "bigint"]
+    return texts.withColumns({name: F.regexp_replace(name, r"\.0+\z", "") for name in whole})

@@ -8,20 +8,34 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.filesystem import Location
-from tillwatch.operators.ordered import over_groups, place
+from tillwatch.operators.joins import Lookup
+from tillwatch.operators.ordered import accumulate_all, over_groups, running_sum
+from tillwatch.workspace import materialize
 
-READING_ORDER = ["_file", "_split_start", "_read_as"]
+_SPLIT = ["_file", "_split_start"]
 
 
-def with_reading_order(rows: DataFrame) -> DataFrame:
-    """Add the ``READING_ORDER`` columns to a file scan. They sort its rows as the files do."""
-    return rows.withColumns(
-        {
-            "_file": F.col("_metadata.file_path"),
-            "_split_start": F.col("_metadata.file_block_start"),
-            "_read_as": F.monotonically_increasing_id(),
-        }
+def number_in_file_order(scan: DataFrame, name: str, per_file: bool = False) -> DataFrame:
+    """Number the rows of a file scan from 1: by path, then by place in the ``_file``.
+
+    A task reads each split of a file in order, so nothing but the splits' sizes has to be sorted.
+    """
+    origin = {
+        "_file": F.col("_metadata.file_path"),
+        "_split_start": F.col("_metadata.file_block_start"),
+        "_read_as": F.monotonically_increasing_id(),
+    }
+    rows = materialize(scan.withColumns(origin))
+    splits = rows.groupBy(*_SPLIT).agg(
+        F.count("*").alias("_size"), F.max("_read_as").alias("_last")
     )
+    if per_file:
+        splits = over_groups(splits, _SPLIT[:1], _SPLIT[1:], {"_through": running_sum("_size")})
+    else:
+        splits, _ = accumulate_all(splits, _SPLIT, F.col("_size"), "_through")
+    number = (F.col("_through") - (F.col("_last") - F.col("_read_as"))).alias(name)
+    numbered = Lookup.of(splits, _SPLIT).attach(rows, spread_by="_read_as")
+    return numbered.select(*scan.columns, "_file", number)
 
 
 def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
@@ -41,8 +55,7 @@ def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFram
 def read_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """``path``, ``line_no`` (from 1) and ``line`` of the given files or folders below ``root``."""
     text = spark.read.text(_existing(spark, root, paths), recursiveFileLookup=True)
-    lines = with_reading_order(text)
-    numbered = over_groups(lines, READING_ORDER[:1], READING_ORDER[1:], {"line_no": place()})
+    numbered = number_in_file_order(text, "line_no", per_file=True)
     path = _from_root(spark, root, F.col("_file"))
     return numbered.select(path, "line_no", "value").toDF(*schemas.FILE_LINES)
 

@@ -68,7 +68,11 @@ def parse_files(lines: DataFrame, layout: FileLayout) -> ParsedFiles:
     Each line meets its header through a join, so a huge file is parsed by many tasks.
     """
     lines = _in_folder(lines, layout)
-    headers = Lookup.of(describe_files(lines, layout), ["path"])
+    places = {name.lower(): F.array_position("names", name).cast("int") for name in layout.header}
+    files = describe_files(lines, layout).withColumns(
+        {"field_count": F.size("names"), "places": F.struct(*[places[n].alias(n) for n in places])}
+    )
+    headers = Lookup.of(files.drop("names"), ["path"])
     is_record = F.col("valid") & (F.col("line_no") > F.col("header_no")) & (F.col("line") != "")
     # As a generator's output, the fields are split once instead of in every filter on them.
     fields = F.explode(F.array(split_record(F.col("line"))))
@@ -77,10 +81,9 @@ def parse_files(lines: DataFrame, layout: FileLayout) -> ParsedFiles:
     reason = (
         F.when(F.col("line") == F.col("header"), "repeated_header")
         .when(F.col("fields").isNull(), "malformed")
-        .when(F.size("fields") != F.size("names"), "wrong_field_count")
+        .when(F.size("fields") != F.col("field_count"), "wrong_field_count")
     )
-    places = {name.lower(): F.array_position("names", name).cast("int") for name in layout.header}
-    texts = [unquote(F.get("fields", place - 1)).alias(name) for name, place in places.items()]
+    texts = [unquote(F.get("fields", F.col("places")[name] - 1)).alias(name) for name in places]
     values = [parse_value(F.col(name), kind).alias(name) for name, kind in layout.columns.items()]
     origin = [name for name in lines.columns if name != "line"]
     sound = records.filter(reason.isNull()).select(*origin, *texts)

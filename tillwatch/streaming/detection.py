@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillwatch.jobs.recorder import Recorder
-from tillwatch.operators.activity import DIGEST, chunk_digest
+from tillwatch.operators.activity import DIGEST, chunk_digest, per_merchant
 from tillwatch.operators.chunking import CHUNK_SIZE, Chunks
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.chunk_files import ChunkFiles
@@ -26,6 +26,7 @@ class StreamingDetection(StreamJob):
 
     Args:
         chunk_size: the most rows that a chunk of the export has.
+        chunks_per_batch: the most files that a batch reads. It changes nothing but speed.
     """
 
     def __init__(
@@ -35,6 +36,7 @@ class StreamingDetection(StreamJob):
         export: str = "payments",
         chunk_size: int = CHUNK_SIZE,
         rules: Rules = DEFAULT_RULES,
+        chunks_per_batch: int = CHUNKS_PER_BATCH,
     ):
         super().__init__(store.spark, f"{store.root}/streams/{export}", f"stream-{export}")
         self.table = store.manifest
@@ -43,12 +45,11 @@ class StreamingDetection(StreamJob):
         self._waiting = Table(store.spark, f"{self.folder}/waiting", DIGEST)
         self._chunk_size = chunk_size
         self._rules = rules
+        self._chunks_per_batch = chunks_per_batch
 
-    def watch(
-        self, chunks_per_batch: int = CHUNKS_PER_BATCH, keep_polling: bool = False
-    ) -> StreamingQuery:
+    def watch(self, keep_polling: bool = False) -> StreamingQuery:
         """Start or resume on the export's folder, oldest file first."""
-        return self.start(self._files.stream(chunks_per_batch), keep_polling=keep_polling)
+        return self.start(self._files.stream(self._chunks_per_batch), keep_polling=keep_polling)
 
     def transform(self, rows: DataFrame) -> DataFrame:
         return rows.select("chunk_seq", "customer", "merchant", "gender", "amount")
@@ -86,8 +87,7 @@ class StreamingDetection(StreamJob):
 
     def _processed(self, digest: DataFrame, manifest: DataFrame) -> DataFrame:
         """The manifest rows of judged chunks, even of those that ingest has yet to register."""
-        merchants = digest.filter(F.col("place") == 1)
-        sizes = merchants.groupBy("chunk_seq").agg(F.sum("chunk_count").alias("size"))
+        sizes = per_merchant(digest).groupBy("chunk_seq").agg(F.sum("chunk_count").alias("size"))
         return manifest.join(sizes, "chunk_seq").withColumns(
             {
                 "chunk_id": self._files.chunk_id(),
