@@ -3,6 +3,7 @@
 from collections import Counter
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from functools import partial
 from pathlib import Path
 from unittest import mock
 
@@ -10,6 +11,7 @@ import duckdb
 import pyarrow as pa
 
 from tillwatch import schemas
+from tillwatch.parallel import concurrently
 from tillwatch.store.parts import PartFolder
 
 ARROW_TYPES = {
@@ -113,16 +115,23 @@ def assert_matches_sql(result, data_dir, sql):
             assert not surplus, f"only in the {one} table: {surplus}"
 
 
-@contextmanager
-def crash_after_writes(count):
-    """Fail once the given number of parts is committed, before the job hears of the last."""
-    add, done = PartFolder.add, []
+def side_by_side(spark, check, cases):
+    """Check several cases at once, since one small job leaves most cores idle."""
+    concurrently(spark, *[partial(check, case) for case in cases])
+
 
-    def add_then_crash(*arguments):
-        done.append(add(*arguments))
-        if len(done) == count:
+@contextmanager
+def crash_after_writes(counts):
+    """Fail each store once its number of parts is committed, before the job hears of the last."""
+    add, done = PartFolder.add, Counter()
+
+    def add_then_crash(folder, *arguments):
+        part = add(folder, *arguments)
+        (store,) = (store for store in counts if Path(folder.path).is_relative_to(store.root))
+        done[store] += 1
+        if done[store] == counts[store]:
             raise Crash
-        return done[-1]
+        return part
 
     with mock.patch.object(PartFolder, "add", add_then_crash):
         yield

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from tests.support import bag, frame, mapping, physical_plan
+from tests.support import bag, frame, mapping, physical_plan, side_by_side
 from tillwatch.operators.chunking import ChunkPlan, RowIndex, cut_into_chunks
 from tillwatch.sources.tables import InputTables
 
@@ -18,18 +18,20 @@ def export(spark, row_nos=ROW_NOS):
     return frame(spark, {"row_no": "bigint"}, [(row_no,) for row_no in shuffled])
 
 
-@pytest.mark.parametrize("size", [1, 7, 64, 100, len(ROW_NOS), 20_000])
-def test_chunks_follow_row_order_whatever_the_gaps(session, size):
-    plan = ChunkPlan(export(session), size)
-    expected = [ROW_NOS[start : start + size] for start in range(0, len(ROW_NOS), size)]
+def test_chunks_follow_row_order_whatever_the_gaps(session):
+    def check(size):
+        plan = ChunkPlan(export(session), size)
+        expected = [ROW_NOS[start : start + size] for start in range(0, len(ROW_NOS), size)]
 
-    assert (plan.row_count, plan.chunk_count) == (len(ROW_NOS), len(expected))
-    assert sorted(bag(plan.chunks().rows).elements()) == [
-        (row_no, seq) for seq, chunk in enumerate(expected) for row_no in chunk
-    ]
-    assert sorted(bag(plan.extents()).elements()) == [
-        (seq, chunk[0], chunk[-1], len(chunk)) for seq, chunk in enumerate(expected)
-    ]
+        assert (plan.row_count, plan.chunk_count) == (len(ROW_NOS), len(expected))
+        assert sorted(bag(plan.chunks().rows).elements()) == [
+            (row_no, seq) for seq, chunk in enumerate(expected) for row_no in chunk
+        ]
+        assert sorted(bag(plan.extents()).elements()) == [
+            (seq, chunk[0], chunk[-1], len(chunk)) for seq, chunk in enumerate(expected)
+        ]
+
+    side_by_side(session, check, [1, 7, 64, 100, len(ROW_NOS), 20_000])
 
 
 def test_some_chunks_can_be_read_alone(spark):

@@ -20,6 +20,7 @@ from tests.support import (
     opening,
     paid,
     payments,
+    side_by_side,
 )
 from tillwatch import schemas
 from tillwatch.jobs import maintenance
@@ -50,10 +51,25 @@ def ingested(spark, tmp_path_factory):
 
 
 @pytest.fixture
-def pending(ingested, store):
-    """A store in which the three chunks wait."""
-    shutil.copytree(ingested, store.root, ignore=shutil.ignore_patterns("*.crc"))
-    return store
+def copy_pending(spark, ingested, tmp_path):
+    """Makes a store of the given name in which the three chunks wait."""
+
+    def copy(name):
+        root = shutil.copytree(ingested, tmp_path / name, ignore=shutil.ignore_patterns("*.crc"))
+        return Store(spark, str(root))
+
+    return copy
+
+
+@pytest.fixture
+def pending(copy_pending):
+    return copy_pending("store")
+
+
+@pytest.fixture
+def doomed(copy_pending):
+    """One pending store for each of the five writes of a wave or batch, with that number."""
+    return {copy_pending(f"crashes-after-{writes}"): writes for writes in range(1, 6)}
 
 
 def batch_job(store, **options):
@@ -111,12 +127,15 @@ def test_files_read_in_several_scans_are_judged_in_one_wave(spark, pending):
     assert_finished(pending)
 
 
-@pytest.mark.parametrize("writes", range(1, 6))
-def test_a_crash_after_any_write_loses_and_doubles_nothing(pending, writes):
-    with crash_after_writes(writes), pytest.raises(Crash):
-        batch_job(pending, wave_size=2).run()
-    batch_job(pending).run()
-    assert_finished(pending)
+def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, doomed):
+    def check(store):
+        with pytest.raises(Crash):
+            batch_job(store, wave_size=2).run()
+        batch_job(store).run()
+        assert_finished(store)
+
+    with crash_after_writes(doomed):
+        side_by_side(spark, check, doomed)
 
 
 def test_a_cut_file_keeps_its_wave_pending_until_it_is_mended(pending):
@@ -170,12 +189,15 @@ def test_the_stream_equals_the_batch_job_in_any_order_of_arrival(pending, arriva
     assert_finished(pending)
 
 
-@pytest.mark.parametrize("writes", range(1, 6))
-def test_a_failed_batch_is_retried_and_doubles_nothing(pending, writes):
-    with crash_after_writes(writes), pytest.raises(StreamingQueryException, match="Crash"):
-        stream_job(pending).watch().awaitTermination()
-    stream_job(pending).watch().awaitTermination()
-    assert_finished(pending)
+def test_a_failed_batch_is_retried_and_doubles_nothing(spark, doomed):
+    def check(store):
+        with pytest.raises(StreamingQueryException, match="Crash"):
+            stream_job(store).watch().awaitTermination()
+        stream_job(store).watch().awaitTermination()
+        assert_finished(store)
+
+    with crash_after_writes(doomed):
+        side_by_side(spark, check, doomed)
 
 
 def test_a_polling_stream_keeps_up_with_ingest(spark, store):

@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import bag, importance, mapping, paid, payments
+from tests.support import bag, importance, mapping, paid, payments, side_by_side
 from tillwatch.graph import fraud, loyalty, markets, standing
 from tillwatch.operators import baskets
 
@@ -143,14 +143,17 @@ def basket_payments(spark):
     return payments(spark, [row for pair in pairs for row in paid(1, *pair)])
 
 
-@pytest.mark.parametrize(("min_shared", "wide_above"), [(20, 100), (20, 10), (20, 3), (1, 3)])
-def test_overlap_is_exact_whichever_customers_count_as_wide(session, min_shared, wide_above):
-    found = baskets.merchant_overlap(basket_payments(session), min_shared, wide_above)
-    assert bag(found) == Counter(
-        (a, b, len(of_a & of_b), len(of_a), len(of_b), len(of_a & of_b) / len(of_a | of_b))
-        for (a, of_a), (b, of_b) in combinations(customers_by_merchant().items(), 2)
-        if len(of_a & of_b) >= min_shared
-    )
+def test_overlap_is_exact_whichever_customers_count_as_wide(session):
+    def check(case):
+        min_shared, wide_above = case
+        found = baskets.merchant_overlap(basket_payments(session), min_shared, wide_above)
+        assert bag(found) == Counter(
+            (a, b, len(of_a & of_b), len(of_a), len(of_b), len(of_a & of_b) / len(of_a | of_b))
+            for (a, of_a), (b, of_b) in combinations(customers_by_merchant().items(), 2)
+            if len(of_a & of_b) >= min_shared
+        ), case
+
+    side_by_side(session, check, [(20, 100), (20, 10), (20, 3), (1, 3)])
 
 
 def test_all_association_rules_appear(session):

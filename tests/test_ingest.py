@@ -73,7 +73,7 @@ def test_a_restart_takes_over_a_landed_file_and_touches_none(spark, store):
 
 def test_a_crash_between_lots_loses_nothing(spark, store):
     export = numbered(spark, 45)
-    with crash_after_writes(1), pytest.raises(Crash):
+    with crash_after_writes({store: 1}), pytest.raises(Crash):
         IngestJob(store, export, chunk_size=10, lot_size=2).run()
     assert IngestJob(store, export, chunk_size=10, lot_size=2).run() == 3
     assert sum(steps_per_file(store), []) == list(range(45))

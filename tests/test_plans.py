@@ -1,4 +1,4 @@
-"""Every exact plan, on the sample tables, on odd tables in a cramped session, and on empty tables."""
+"""Every exact plan: on the sample tables, on odd ones in a cramped session, and on empty ones."""
 
 import importlib
 import re

@@ -103,7 +103,7 @@ def test_a_file_is_archived_once(spark, tmp_path):
 def test_a_buffer_can_be_flushed_again_after_a_failure(spark, store, writes):
     store.detections.replace(frame(spark, schemas.STORED_DETECTION, [("id", *detection(None))]))
     buffer = frame(spark, schemas.DETECTION, map(detection, [None, "", "new", "new"]))
-    with crash_after_writes(writes), pytest.raises(Crash):
+    with crash_after_writes({store: writes}), pytest.raises(Crash):
         outbox.flush(store, buffer, at(5))
     assert outbox.flush(store, buffer, at(6)).isEmpty()
     assert bag(store.detections.read(), "customer_name") == Counter([(None,), ("",), ("new",)])

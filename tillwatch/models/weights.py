@@ -82,7 +82,7 @@ def held_out_error(predicted: DataFrame) -> float | None:
 
 
 def _attach(cells: DataFrame, effects: Mapping[str, Lookup]) -> DataFrame:
-    return attach_all(cells, list(effects.values()), spread_by="pair_hash")
+    return attach_all(cells, effects.values(), spread_by="pair_hash")
 
 
 def _sum_of(effects: Mapping[str, Lookup]) -> Column:

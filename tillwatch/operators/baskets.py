@@ -38,7 +38,7 @@ def overlapping_pairs(links: DataFrame, min_shared: int, wide_above: int = WIDE_
     """
     sizes = links.groupBy("merchant").agg(F.count("*").alias("customers"))
     large = Lookup.of(sizes.filter(F.col("customers") >= min_shared), ["merchant"])
-    links = large.attach(links, spread_by="customer", how="left_semi")
+    links = materialize(large.attach(links, spread_by="customer", how="left_semi"))
 
     widths = links.groupBy("customer").count().filter(F.col("count") > wide_above)
     wide = Lookup.of(widths, ["customer"])
@@ -135,12 +135,13 @@ def _add_set_aside(pairs: DataFrame, aside: DataFrame, wide_links: Lookup) -> Da
 
 def _attach_to_both(pairs: DataFrame, merchants: Lookup, value: str) -> DataFrame:
     """Look up ``value`` for both merchants of each pair, as ``<value>_a`` and ``<value>_b``."""
+    joined = pairs
     for side, other in ("ab", "ba"):
-        keyed = pairs.withColumnRenamed(f"merchant_{side}", "merchant")
-        pairs = merchants.attach(keyed, f"merchant_{other}", "left").withColumnsRenamed(
-            {"merchant": f"merchant_{side}", value: f"{value}_{side}"}
-        )
-    return pairs
+        key = {"merchant": F.col(f"merchant_{side}")}
+        joined = merchants.attach(
+            joined.withColumns(key), f"merchant_{other}", "left", like=pairs.withColumns(key)
+        ).withColumnRenamed(value, f"{value}_{side}")
+    return joined.drop("merchant")
 
 
 def _frequent_triples(links: DataFrame, pairs: DataFrame, min_support: int) -> DataFrame:

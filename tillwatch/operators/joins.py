@@ -2,7 +2,7 @@
 
 import math
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -135,26 +135,25 @@ class Lookup:
         """The lookup that ``of`` stored in ``path``."""
         return cls(spark.read.parquet(path), keys, path)
 
-    def attach(self, rows: DataFrame, spread_by: str, how: str = "inner") -> DataFrame:
+    def attach(
+        self, rows: DataFrame, spread_by: str, how: str = "inner", like: DataFrame | None = None
+    ) -> DataFrame:
         """Join the table to ``rows``. Null keys match each other.
 
-        ``spread_by`` names a column of ``rows`` that takes many values within a hot key.
+        Args:
+            spread_by: a column of ``rows`` that takes many values within a hot key.
+            like: where to look for the hot keys, if ``rows`` is too costly to compute twice.
         """
-        return attach_all(rows, [self], spread_by, how)
-
-    def _join(self, rows: DataFrame, sampled: DataFrame, spread_by: str, how: str) -> DataFrame:
         if self._is_small:
             return join_null_safe(rows, F.broadcast(self.table), self._keys, how)
-        hot = HotKeys(sampled, self._keys)
+        hot = HotKeys(rows if like is None else like, self._keys)
         salted, table = hot.spread(rows, [spread_by]), hot.replicate(self.table)
         return join_null_safe(salted, table, [*self._keys, *hot.salts], how).drop(*hot.salts)
 
 
-def attach_all(
-    rows: DataFrame, lookups: Sequence[Lookup], spread_by: str, how: str = "left"
-) -> DataFrame:
-    """Attach several lookups. Hot keys are sought in ``rows``, so no join is run just for that."""
+def attach_all(rows: DataFrame, lookups: Iterable[Lookup], spread_by: str) -> DataFrame:
+    """Left-join several lookups to ``rows``."""
     joined = rows
     for lookup in lookups:
-        joined = lookup._join(joined, rows, spread_by, how)
+        joined = lookup.attach(joined, spread_by, "left", like=rows)
     return joined

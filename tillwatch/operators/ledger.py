@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.ordered import over_groups, running_sum
 from tillwatch.rules import DEFAULT_RULES, Rules
+from tillwatch.workspace import materialize
 
 MERCHANT_IN_CHUNK = ["chunk_seq", "merchant_id"]
 
@@ -59,7 +60,7 @@ def eligible_payments(
     chunks: Chunks, opening: DataFrame, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The payments whose merchant is eligible at the end of the payment's chunk."""
-    eligible = (
+    eligible = materialize(
         merchant_ledger(chunks, opening, rules)
         .filter("eligible")
         .select("chunk_seq", F.col("merchant_id").alias("merchant"))
@@ -74,7 +75,7 @@ def eligible_merchants(
 
     The crossing columns are null for a merchant that was eligible from the start.
     """
-    ledger = merchant_ledger(chunks, opening, rules)
+    ledger = materialize(merchant_ledger(chunks, opening, rules))
     prior_total = F.zeroifnull(F.sum("total_transactions"))
     totals = (
         opening.select("merchant_id", "total_transactions")

@@ -66,7 +66,7 @@ def importance_coverage(payments: DataFrame, importance: DataFrame) -> DataFrame
     paid, rated, known = F.col("paid"), F.col("rated"), F.col("rated_anywhere").isNotNull()
     return (
         Lookup.of(anywhere, ["customer"])
-        .attach(pairs, spread_by="merchant", how="left")
+        .attach(pairs, spread_by="merchant", how="left", like=visits.union(ratings))
         .groupBy(F.col("merchant").alias("merchant_id"))
         .agg(
             F.count_if(paid).alias("paying_customers"),

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import HotKeys, join_null_safe
-from tillwatch.session import group_row_limit, shuffle_partitions
+from tillwatch.session import MIN_TASKS, group_row_limit, shuffle_partitions
 from tillwatch.workspace import materialize
 
 Order = Sequence[Column | str]
@@ -128,8 +128,8 @@ def accumulate_all(
     offsets = list(accumulate(sizes, initial=0))
     earlier = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col(_SLICE)]
     within = running_sum(value).within(Window.partitionBy(_SLICE).orderBy(*order))
-    summed = sliced.repartitionById(len(sizes), _SLICE).withColumn(name, earlier + within)
-    return summed.drop(_SLICE), offsets[-1]
+    by_slice = sliced.repartitionById(max(MIN_TASKS, len(sizes)), _SLICE)
+    return by_slice.withColumn(name, earlier + within).drop(_SLICE), offsets[-1]
 
 
 def number_all(rows: DataFrame, order: Order, name: str) -> tuple[DataFrame, int]:

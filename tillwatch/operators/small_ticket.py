@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import floor_div, money, one_if, total_or_zero
 from tillwatch.operators.activity import amount_totals, is_small_ticket, pair_activity
 from tillwatch.operators.chunking import CHUNK_SIZE, Chunks, RowIndex
-from tillwatch.operators.joins import Lookup
+from tillwatch.operators.joins import Lookup, join_null_safe
 from tillwatch.operators.ordered import over_groups, place, running_sum
 from tillwatch.operators.patterns import detect_small_ticket
 from tillwatch.parallel import concurrently
 from tillwatch.rules import DEFAULT_RULES, Rules
+from tillwatch.workspace import materialize
 
 PAIR = ["customer", "merchant"]
 
@@ -27,7 +28,7 @@ def evidence(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     group = [*PAIR, "chunk_seq"]
     found = detect_small_ticket(chunks, rules).select("customer_name", "merchant_id", "chunk_seq")
     rows = chunks.rows.select("row_no", "chunk_seq", *PAIR, "step", "amount")
-    behind = Lookup.of(found.toDF(*group), group).attach(rows, "row_no", "left_semi")
+    behind = join_null_safe(rows, materialize(found.toDF(*group)), group, "left_semi")
     numbered = over_groups(
         behind.withColumn("amount", money()),
         by=group,

@@ -8,6 +8,10 @@ DEFAULT_GROUP_ROW_LIMIT = 100_000
 BROADCAST_BYTE_LIMIT = "spark.tillwatch.broadcastByteLimit"
 DEFAULT_BROADCAST_BYTE_LIMIT = 32 * 2**20
 
+# Spark plans differently around a single partition. With two, small inputs run the same plan as
+# large ones, so a trial on a sample shows what the cluster will do.
+MIN_TASKS = 2
+
 # These only affect speed. Every job gives the same result in a session made elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -58,4 +62,4 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 def tasks_for(spark: SparkSession, row_count: int) -> int:
     """How many tasks to spread this many rows over: ``shuffle_partitions``, unless they are few."""
-    return min(shuffle_partitions(spark), 1 + 4 * row_count // group_row_limit(spark))
+    return min(shuffle_partitions(spark), max(MIN_TASKS, 4 * row_count // group_row_limit(spark)))
