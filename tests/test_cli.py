@@ -32,12 +32,19 @@ def test_a_run_can_be_queried_reported_on_and_carried_over(spark, tillwatch, exp
     for upkeep in ("register", "repair", "export", "compact"):
         tillwatch(upkeep, store)
 
+    tillwatch("archive", store, tmp_path / "archive")
+    assert spark.read.parquet(str(tmp_path / "archive")).count() == 2_500
+    tillwatch("merge-pairs", store, *exports[0][:2])
+    merged = tillwatch("sql", store, "SELECT sum(transaction_count) n FROM customer_merchant_stats")
+    assert "|2500|" in merged
+
     tillwatch("snapshot", store, tmp_path)
     for plan, row_count in {"reconcile_manifest": 0, "load_chunk_files": 2_500}.items():
         tillwatch("plan", plan, tmp_path, "--output", tmp_path / plan)
         assert spark.read.parquet(str(tmp_path / plan)).count() == row_count
 
     tillwatch("restore", successor, tmp_path)
+    tillwatch("flush", successor, tmp_path / "prior_detections.parquet")
     query = "SELECT count(*) + ? AS n FROM pattern_detections WHERE pattern_id = ?"
     assert f"|{report['PatId2'] + 1_000}|" in tillwatch("sql", successor, query, 1_000, "PatId2")
 

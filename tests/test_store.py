@@ -35,9 +35,12 @@ def test_the_latest_upsert_wins_and_can_remove(spark, table):
     table.upsert(values(spark, a=3, b=3).withColumn(REMOVED, F.col("key") == "b"), "third")
     assert sorted(bag(table.read()).elements()) == [("a", 3), ("c", 1), ("d", 2)]
 
-    table.compact(at_upserts=2)
-    assert content(table) == {"a": 3, "c": 1, "d": 2}
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == 1
+    with mock.patch("tillwatch.store.table.MAX_OPEN_UPSERTS", 3):
+        table.upsert(values(spark, e=4), "fourth")
+        table.upsert(values(spark, d=5), "fifth")
+    assert sorted(bag(table.read()).elements()) == [("a", 3), ("c", 1), ("d", 5), ("e", 4)]
+    read = {Path(file).parent.name.split("-", 2)[2] for file in table.read().inputFiles()}
+    assert read == {"first", "up-to-fourth", "fifth"}
     assert mapping(before, "key", "value") == {"a": 2, "b": 1, "c": 1, "d": 2}
 
 

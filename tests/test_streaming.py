@@ -113,6 +113,18 @@ def test_a_late_payment_joins_two_sessions(spark, tmp_path):
     ]
 
 
+def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tables, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "200")
+    before = session.conf.getAll
+    stream = InputTables(session, tables.folder).payment_stream()
+    query = MerchantWindows(session, str(tmp_path)).start(stream)
+    query.awaitTermination()
+    assert session.conf.getAll == before
+    (state,) = query.lastProgress.stateOperators
+    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+
+
 def test_a_growing_export_folder_is_picked_up_where_it_was_left(spark, tmp_path):
     tables = InputTables(spark, str(tmp_path))
     for _ in range(2):

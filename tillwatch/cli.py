@@ -9,7 +9,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.jobs import maintenance, outbox
+from tillwatch.functions.times import utc_now
+from tillwatch.jobs import loading, maintenance, outbox, statistics
 from tillwatch.jobs.detect import DetectionJob
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.jobs.run import ingest_and_detect
@@ -17,8 +18,10 @@ from tillwatch.jobs.snapshot import restore, snapshot
 from tillwatch.operators.chunking import CHUNK_SIZE
 from tillwatch.plans.catalog import PLANS
 from tillwatch.rules import Rules
+from tillwatch.schemas import PAYMENT_FILES
 from tillwatch.session import build_session
 from tillwatch.sources.exports import FORMATS, read_importance, read_payments
+from tillwatch.sources.folder import read_lines
 from tillwatch.sources.sample import Sample
 from tillwatch.store import Store
 from tillwatch.streaming.detection import CHUNKS_PER_BATCH, StreamingDetection
@@ -78,6 +81,24 @@ def _register(spark: SparkSession, args: Arguments) -> None:
     maintenance.register_new_files(Store(spark, args.store))
 
 
+def _flush(spark: SparkSession, args: Arguments) -> None:
+    """Store queued detections, except those that are stored already."""
+    outbox.flush(Store(spark, args.store), spark.read.parquet(args.buffer), utc_now())
+
+
+def _merge_pairs(spark: SparkSession, args: Arguments) -> None:
+    """Add an export to the totals per customer and merchant, once."""
+    payments = read_payments(spark, args.payments, args.format)
+    statistics.add_to_pair_totals(Store(spark, args.store), payments, args.export, utc_now())
+
+
+def _archive(spark: SparkSession, args: Arguments) -> None:
+    """Add the processed chunk files to a Parquet archive, split by day."""
+    store = Store(spark, args.store)
+    lines = read_lines(spark, store.root, [PAYMENT_FILES.folder])
+    loading.archive_processed(store.manifest.read(), lines, args.archive)
+
+
 def _export(spark: SparkSession, args: Arguments) -> None:
     """Write the whole detection table as CSV, a folder per run."""
     store = Store(spark, args.store)
@@ -137,24 +158,27 @@ def _parser() -> Parser:
     output = _shared("--output", help="a new folder for the whole result; else some rows are shown")
     payments = _shared("--payments", required=True, help="the payment export")
     source = _shared("--format", choices=FORMATS, default=FORMATS[0], help="the exports' format")
-    chunking = _shared("--export", default="payments", help="names the export within the store")
-    chunking.add_argument("--chunk-size", type=int, default=CHUNK_SIZE, metavar="ROWS")
+    export = _shared("--export", default="payments", help="names the export within the store")
+    chunking = _shared("--chunk-size", type=int, default=CHUNK_SIZE, metavar="ROWS")
     judging = _shared("--importance", required=True, help="the customer importance export")
     for rule in fields(Rules):
         option = f"--{rule.name.replace('_', '-')}"
         judging.add_argument(option, type=int, default=rule.default, help="default: %(default)s")
 
-    add(_run, store, payments, source, chunking, judging)
-    ingest = add(_ingest, store, payments, source, chunking)
+    add(_run, store, payments, source, export, chunking, judging)
+    ingest = add(_ingest, store, payments, source, export, chunking)
     ingest.add_argument("--read-back", action="store_true", help="check each file once written")
     add(_detect, store, source, judging)
-    watch = add(_watch, store, source, chunking, judging)
+    watch = add(_watch, store, source, export, chunking, judging)
     watch.add_argument("--chunks-per-batch", type=int, default=CHUNKS_PER_BATCH, metavar="COUNT")
     watch.add_argument("--keep-polling", action="store_true", help="go on once caught up")
     start_up = add(_start_up, store)
     start_up.add_argument("--skip-backlog", action="store_true", help="discard pending chunks")
     for upkeep in (_register, _export, _repair, _compact):
         add(upkeep, store)
+    add(_flush, store).add_argument("buffer", help="a Parquet table of queued detections")
+    add(_merge_pairs, store, payments, source, export)
+    add(_archive, store).add_argument("archive", help="the archive's folder")
     add(_snapshot, store, data_dir)
     add(_restore, store, data_dir)
     sql = add(_sql, store, output)

@@ -67,12 +67,14 @@ class Network:
     """
 
     def __init__(self, links: DataFrame):
+        spark = links.sparkSession
         self.arcs = both_ways(materialize(links))
+        tasks = tasks_for(spark, self.arcs.count(), at_least=spark.sparkContext.defaultParallelism)
         self._hubs = HotKeys(self.arcs, ["node"])
         self._keys = ["node", *self._hubs.salts]
         self._held = (
             self._hubs.spread(self.arcs, by=["neighbour"])
-            .repartition(tasks_for(links.sparkSession, self.arcs.count()), *self._keys)
+            .repartition(tasks, *self._keys)
             .sortWithinPartitions(*self._keys)
         )
 

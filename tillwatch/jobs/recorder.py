@@ -60,4 +60,3 @@ class Recorder:
             F.sum("chunk_count").alias("added_count")
         )
         store.merchant_stats.upsert(raised_merchant_totals(opening, added, now), label)
-        store.merchant_stats.compact()

@@ -29,7 +29,6 @@ def add_to_merchant_totals(
         added = materialize(counts)
         changed = rollups.raised_merchant_totals(table.read(), added, run_time)
         table.upsert(changed, f"delivery-{delivery}")
-        table.compact()
         return _report_left_out(added, F.col("merchant_id").isNull(), delivery)
 
 
@@ -45,7 +44,6 @@ def add_to_pair_totals(store: Store, payments: DataFrame, delivery: str, run_tim
         added = materialize(sums)
         changed = rollups.raised_pair_totals(table.read(), added, run_time)
         table.upsert(changed, f"delivery-{delivery}")
-        table.compact()
         lacks_id = F.col("customer_name").isNull() | F.col("merchant_id").isNull()
         return _report_left_out(added, lacks_id, delivery)
 

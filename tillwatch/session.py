@@ -23,6 +23,7 @@ SESSION_SETTINGS = {
     "spark.sql.files.openCostInBytes": "1m",
     # Waves and micro-batches repeat the same plans, so their compiled code is kept and shared.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -60,6 +61,6 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def tasks_for(spark: SparkSession, row_count: int) -> int:
+def tasks_for(spark: SparkSession, row_count: int, at_least: int = MIN_TASKS) -> int:
     """How many tasks to spread this many rows over: ``shuffle_partitions``, unless they are few."""
-    return min(shuffle_partitions(spark), max(MIN_TASKS, 4 * row_count // group_row_limit(spark)))
+    return min(shuffle_partitions(spark), max(at_least, 4 * row_count // group_row_limit(spark)))

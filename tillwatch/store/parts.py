@@ -8,7 +8,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from tillwatch.filesystem import Location
 
 _PATH_SAFE = r"[A-Za-z0-9_.-]+"
-_PART = re.compile(rf"(.*/part=([0-9]+)-([a-z]+)-({_PATH_SAFE}))(?:/_SUCCESS)?")
+_PART_NAME = re.compile(rf"part=([0-9]+)-([a-z]+)-({_PATH_SAFE})")
 
 
 def path_safe(name: str) -> str:
@@ -20,13 +20,23 @@ def path_safe(name: str) -> str:
 
 @dataclass(frozen=True)
 class Part:
-    """One Spark write: its folder, its place in the order of writes, its kind and its label."""
+    """One Spark write: where it went, its place in the order of writes, its kind and its label."""
 
-    path: str
+    folder: str
     number: int
     kind: str
     label: str
 
+    @property
+    def name(self) -> str:
+        """The name of its subfolder."""
+        return f"part={self.number:09d}-{self.kind}-{self.label}"
+
+    @property
+    def path(self) -> str:
+        """The path of its subfolder."""
+        return f"{self.folder}/{self.name}"
+
 
 class PartFolder:
     """A folder with one subfolder, ``part=<number>-<kind>-<label>``, per write.
@@ -39,27 +49,34 @@ class PartFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._committed: set[Part] = set()
 
-    def parts(self) -> list[Part]:
-        """The committed parts, oldest first."""
-        return self._list("part=*/_SUCCESS")
+    def parts(self, label: str | None = None) -> list[Part]:
+        """The committed parts, oldest first: all of them, or those with one label."""
+        folder = Location(self.spark, self.path)
+        begun = _parts_in(folder, label)
+        unsure = (part for part in begun if part not in self._committed)
+        self._committed |= {part for part in unsure if folder.exists(f"{part.name}/_SUCCESS")}
+        return [part for part in begun if part in self._committed]
 
     def has(self, label: str) -> bool:
         """Whether a write with this label has been committed."""
-        pattern = f"part=*-{path_safe(label)}/_SUCCESS"
-        return any(part.label == label for part in self._list(pattern))
+        return bool(self.parts(label))
 
     def next_number(self) -> int:
         """The number of the next part. Numbers of failed writes are not used again."""
-        return 1 + max((part.number for part in self._list("part=*")), default=0)
+        begun = _parts_in(Location(self.spark, self.path))
+        return 1 + max((part.number for part in begun), default=0)
 
     def add(self, kind: str, label: str, writer: DataFrameWriter) -> Part:
         """Run ``writer`` into a new part."""
-        number = self.next_number()
-        path = f"{self.path}/part={number:09d}-{kind}-{path_safe(label)}"
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(path)
-        return Part(path, number, kind, label)
-
-    def _list(self, pattern: str) -> list[Part]:
-        found = map(_PART.fullmatch, Location(self.spark, self.path).matches(pattern))
-        return [Part(match[1], int(match[2]), match[3], match[4]) for match in found if match]
+        part = Part(self.path, self.next_number(), kind, path_safe(label))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(part.path)
+        return part
+
+
+def _parts_in(folder: Location, label: str | None = None) -> list[Part]:
+    paths = folder.matches(f"part=*-{path_safe(label)}" if label else "part=*")
+    names = filter(None, (_PART_NAME.fullmatch(path.rpartition("/")[2]) for path in paths))
+    parts = (Part(folder.path, int(name[1]), name[2], name[3]) for name in names)
+    return [part for part in parts if label in (None, part.label)]

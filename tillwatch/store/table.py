@@ -10,10 +10,13 @@ from tillwatch.store.parts import Part, PartFolder
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
+# An upsert that stands for all the upserts before it.
+MERGED = "merged"
+
 # A row of an upsert that is true in this column takes its key out of the table.
 REMOVED = "_removed"
 
-# Reads merge the upserts since the last replacement, so busy tables are folded at this many.
+# Every read has to merge the open upserts, so a writer merges them for good at this many.
 MAX_OPEN_UPSERTS = 16
 
 
@@ -55,9 +58,8 @@ class Table(PartFolder):
 
     def read(self, details: bool = False) -> DataFrame:
         """The rows as of now. Later writes don't change the returned DataFrame."""
-        live = self._live_parts()
-        upserts = [part for part in live if part.kind == UPSERT]
-        rows = self._scan([part for part in live if part.kind != UPSERT])
+        base, upserts = self._live_parts()
+        rows = self._scan(base)
         if upserts:
             changes = self._scan(upserts)
             unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
@@ -67,30 +69,37 @@ class Table(PartFolder):
 
     def read_part(self, label: str) -> DataFrame:
         """The rows of one write, with their details."""
-        parts = [part for part in self.parts() if part.label == label]
-        return self._scan(parts).select(*self.columns, *self._details)
+        return self._scan(self.parts(label)).select(*self.columns, *self._details)
 
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows whose keys the table doesn't hold yet."""
         self._write(APPEND, rows, label)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
-        """Insert or overwrite one row per key. Only these rows are written."""
+        """Insert or overwrite one row per key, without rewriting the rest of the table.
+
+        One job at a time may upsert. Another may append meanwhile.
+        """
         self._write(UPSERT, rows, label)
+        _, upserts = self._live_parts()
+        if len(upserts) >= MAX_OPEN_UPSERTS:
+            self._write(MERGED, self._latest_per_key(self._scan(upserts)), f"up-to-{label}")
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content. Earlier parts stay on disk for running readers."""
         self._write(REPLACE, rows, label or f"version-{self.next_number()}")
 
-    def compact(self, at_upserts: int = MAX_OPEN_UPSERTS) -> None:
-        """Fold the table into one part if enough upserts are open. Needs the only writer."""
-        if sum(part.kind == UPSERT for part in self._live_parts()) >= at_upserts:
-            self.replace(self.read(details=True))
-
-    def _live_parts(self) -> list[Part]:
-        parts = self.parts()
-        since = max((part.number for part in parts if part.kind == REPLACE), default=0)
-        return [part for part in parts if part.number >= since]
+    def _live_parts(self) -> tuple[list[Part], list[Part]]:
+        """The parts that nothing has superseded: those that hold rows, and the open upserts."""
+        base, upserts = [], []
+        for part in self.parts():
+            if part.kind == REPLACE:
+                base, upserts = [part], []
+            elif part.kind == MERGED:
+                upserts = [part]
+            else:
+                (upserts if part.kind == UPSERT else base).append(part)
+        return base, upserts
 
     def _latest_per_key(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("part"))

@@ -74,16 +74,15 @@ class StreamingDetection(StreamJob):
         ready = ready.withColumns({"chunk_id": self._files.chunk_id(), "turn": F.col("chunk_seq")})
         self._recorder.record(Chunks(digest, stop - start, self._chunk_size), ready, label)
         if unregistered := range(registered, stop):
-            manifest = manifest.unionByName(self._files.listing(unregistered), True)
+            landed = self._files.listing(unregistered)
+            manifest = manifest.unionByName(landed, allowMissingColumns=True)
         self.table.upsert(self._processed(digest, manifest), label)
 
     def _first_gap(self, waiting: DataFrame, start: int) -> int:
         """The lowest chunk from ``start`` on that has not arrived."""
-        here = waiting.select("chunk_seq").union(self.spark.range(start - 1, start))
-        own_and_next = F.posexplode(F.array("chunk_seq", F.col("chunk_seq") + 1))
-        marks = here.select(own_and_next.alias("only_due", "chunk_seq"))
-        chunks = marks.groupBy("chunk_seq").agg(F.min("only_due").alias("only_due"))
-        return chunks.filter(F.col("only_due") == 1).orderBy("chunk_seq").first().chunk_seq
+        here = per_merchant(waiting).select("chunk_seq").distinct()
+        due = self.spark.range(start, start + 1).union(here.select(F.col("chunk_seq") + 1))
+        return due.exceptAll(here).orderBy("id").first().id
 
     def _processed(self, digest: DataFrame, manifest: DataFrame) -> DataFrame:
         """The manifest rows of judged chunks, even of those that ingest has yet to register."""

@@ -86,7 +86,6 @@ class LateChunkLedger(StreamJob):
         ledger = with_running_totals(entries, self._opening, self._rules, order)
         changed = ledger.filter(~F.col("running_total").eqNullSafe(F.col("stored_total")))
         self.table.upsert(changed, label)
-        self.table.compact()
 
 
 class ChunkConfirmations(StreamJob):

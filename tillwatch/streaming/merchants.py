@@ -65,7 +65,6 @@ class MerchantTotals(StreamJob):
         total = F.zeroifnull("total_transactions") + F.col("streamed_count")
         changed = batch.join(opening, "merchant_id", "left").withColumn("total_transactions", total)
         self.table.upsert(changed.withColumn("eligible", self._eligible), label)
-        self.table.compact()
 
 
 class MerchantWindows(StreamJob):
@@ -95,7 +94,6 @@ class MerchantWindows(StreamJob):
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
         self.table.upsert(batch, label)
-        self.table.compact()
 
 
 class GenderBalance(StreamJob):
@@ -144,7 +142,6 @@ class GenderBalance(StreamJob):
             F.min(flagged_at).alias("first_flag_row_no"),
         )
         self.table.upsert(changed.withColumn("dei_needed", self._needs_dei), label)
-        self.table.compact()
 
 
 def _by_merchant(payments: DataFrame) -> DataFrame:

@@ -46,7 +46,6 @@ class CustomerSessions(StreamJob):
         stored = self.table.read().join(batch.select("customer").distinct(), "customer", "semi")
         pieces = hours.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self.table.upsert(_changes(self._with_session_start(pieces)), label)
-        self.table.compact()
 
     def _with_session_start(self, pieces: DataFrame) -> DataFrame:
         in_order = Window.partitionBy("customer").orderBy("first_step", "is_stored")
