@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import bag, frame, mapping, physical_plan
 from tillwatch.operators import ordered
 from tillwatch.operators.joins import HotKeys, Lookup, join_in_tiles
-from tillwatch.session import BROADCAST_BYTE_LIMIT
+from tillwatch.session import BROADCAST_BYTE_LIMIT, GROUP_ROW_LIMIT
 
 COLUMNS = {"key": "string", "rank": "double", "id": "bigint", "value": "bigint"}
 
@@ -116,12 +116,14 @@ def test_hot_keys_match_across_integer_widths(cramped):
     assert Lookup.of(table, ["key"]).attach(rows, "id").count() == 600
 
 
-def test_tiles_pair_every_row_once(cramped):
+def test_tiles_pair_every_row_once_even_where_a_side_could_be_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(GROUP_ROW_LIMIT, "50")
     left = [("hot", n) for n in range(120)] + [("cold", 0), ("left only", 0), (None, 0)]
     right = [("hot", n) for n in range(90)] + [("cold", 1), ("cold", 2), (None, 0)]
     joined = join_in_tiles(
-        frame(cramped, {"key": "string", "a": "int"}, left),
-        frame(cramped, {"key": "string", "b": "int"}, right),
+        frame(session, {"key": "string", "a": "int"}, left),
+        frame(session, {"key": "string", "b": "int"}, right),
         ["key"],
     )
     assert bag(joined) == Counter(

@@ -105,8 +105,8 @@ def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     salts = [*across.salts, *down.salts]
     tiled_left = down.replicate(across.spread(left, left.columns))
     if salts:
-        # Spark would size the tasks by the few rows that go into the tiles.
-        tiled_left = tiled_left.repartition(shuffle_partitions(spark), *keys, *salts)
+        # Going by the few rows that enter, Spark would broadcast them or merge the tiles again.
+        tiled_left = tiled_left.repartition(shuffle_partitions(spark), *keys, *salts).hint("merge")
     tiled_right = across.replicate(down.spread(right, right.columns))
     return tiled_left.join(tiled_right, [*keys, *salts]).drop(*salts)
 

@@ -14,7 +14,7 @@ from tillwatch.streaming.enrichment import ImportanceEnrichment
 from tillwatch.streaming.job import StreamJob
 from tillwatch.streaming.landing import ChunkConfirmations, LateChunkLedger
 from tillwatch.streaming.merchants import GenderBalance, MerchantTotals, MerchantWindows
-from tillwatch.streaming.replay import DELIVERIES, replay
+from tillwatch.streaming.replay import MIN_DELIVERIES, replay
 from tillwatch.streaming.sessions import CustomerSessions
 from tillwatch.streaming.sightings import DistinctPayments
 from tillwatch.workspace import new_output_folder
@@ -26,7 +26,7 @@ def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store(spark, new_output_folder(spark, "store"))
     store.merchant_stats.replace(tables.prior_merchant_stats)
     chunk_count = IngestJob(store, tables.payments).run()
-    chunks_per_batch = min(CHUNKS_PER_BATCH, math.ceil(max(1, chunk_count) / DELIVERIES))
+    chunks_per_batch = min(CHUNKS_PER_BATCH, math.ceil(max(1, chunk_count) / MIN_DELIVERIES))
     job = StreamingDetection(store, tables.importance, chunks_per_batch=chunks_per_batch)
     job.watch().awaitTermination()
     return store.detections.read(details=True).select("chunk_seq", *DETECTION_COLUMNS)

@@ -12,7 +12,7 @@ DEFAULT_BROADCAST_BYTE_LIMIT = 32 * 2**20
 # large ones, so a trial on a sample shows what the cluster will do.
 MIN_TASKS = 2
 
-# These only affect speed. Every job gives the same result in a session made elsewhere.
+# No job depends on these: each gives the same result in a session that was made elsewhere.
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.ui.explainMode": "simple",

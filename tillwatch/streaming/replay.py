@@ -1,5 +1,6 @@
 """Playing stored tables through a streaming job whose input must come in order."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,19 +9,24 @@ from pyspark.sql import functions as F
 from tillwatch.streaming.job import StreamJob
 from tillwatch.workspace import new_scratch_path, scratch_scope
 
-DELIVERIES = 2
+MIN_DELIVERIES = 2
+DELIVERED_ROWS_PER_CORE = 5_000_000
 
 
 def replay(
-    job: StreamJob, sources: Sequence[tuple[DataFrame, str]], deliveries: int = DELIVERIES
+    job: StreamJob, sources: Sequence[tuple[DataFrame, str]], deliveries: int | None = None
 ) -> None:
     """Stream every row of each source to a new job, in the order of the source's named column.
 
     A table's files hold its rows in no particular order. So the rows are delivered unchanged, in
     consecutive ranges, to a folder that the job reads as a file stream. The job catches up and
     stops after each delivery, so each is one micro-batch and all but the first resume from the
-    checkpoint.
+    checkpoint. Unless their number is given, the deliveries are sized to the cluster.
     """
+    if deliveries is None:
+        batch_rows = DELIVERED_ROWS_PER_CORE * job.spark.sparkContext.defaultParallelism
+        row_count = sum(rows.count() for rows, _ in sources)
+        deliveries = max(MIN_DELIVERIES, math.ceil(row_count / batch_rows))
     cuts = [_cut(rows, column, deliveries) for rows, column in sources]
     with scratch_scope():
         feeds = [new_scratch_path(job.spark) for _ in sources]
@@ -36,9 +42,8 @@ def _cut(rows: DataFrame, column: str, deliveries: int) -> list[DataFrame]:
     """Split rows into ranges of a non-null whole number or time, of about equal size."""
     key = F.col(column).cast("bigint")
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    borders = rows.agg(F.percentile_approx(key, shares, 100)).first()[0] or [0] * deliveries
-    pieces = []
-    for border in borders[:-1]:
-        pieces.append(rows.filter(key <= border))
-        rows = rows.filter(key > border)
-    return [*pieces, rows]
+    found = rows.agg(F.percentile_approx(key, shares, 50 * deliveries)).first()[0]
+    borders = (found or [0] * deliveries)[:-1]
+    above = [F.lit(True), *[key > border for border in borders]]
+    up_to = [*[key <= border for border in borders], F.lit(True)]
+    return [rows.filter(low & high) for low, high in zip(above, up_to)]
