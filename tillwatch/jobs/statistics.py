@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import cents, sum_cents
 from tillwatch.operators import rollups
 from tillwatch.store import Store
-from tillwatch.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -21,31 +20,24 @@ def add_to_merchant_totals(
     store: Store, payments: DataFrame, delivery: str, run_time: datetime
 ) -> int:
     """Add a delivery to the merchant totals. Returns how many of its rows had no merchant."""
-    counts = payments.groupBy(F.col("merchant").alias("merchant_id")).agg(
+    added = payments.groupBy(F.col("merchant").alias("merchant_id")).agg(
         F.count("*").alias("added_count")
     )
-    table = store.merchant_stats
-    with scratch_scope():
-        added = materialize(counts)
-        changed = rollups.raised_merchant_totals(table.read(), added, run_time)
-        table.upsert(changed, f"delivery-{delivery}")
-        return _report_left_out(added, F.col("merchant_id").isNull(), delivery)
+    changed = rollups.raised_merchant_totals(store.merchant_stats.read(), added, run_time)
+    store.merchant_stats.upsert(changed, f"delivery-{delivery}")
+    return _report_left_out(payments, F.isnull("merchant"), delivery)
 
 
 def add_to_pair_totals(store: Store, payments: DataFrame, delivery: str, run_time: datetime) -> int:
     """Add a delivery to the totals per customer and merchant. Returns the rows that lack either."""
-    sums = (
+    added = (
         payments.withColumn("cents", cents())
         .groupBy(F.col("customer").alias("customer_name"), F.col("merchant").alias("merchant_id"))
         .agg(F.count("*").alias("added_count"), sum_cents().alias("added_amount"))
     )
-    table = store.pair_stats
-    with scratch_scope():
-        added = materialize(sums)
-        changed = rollups.raised_pair_totals(table.read(), added, run_time)
-        table.upsert(changed, f"delivery-{delivery}")
-        lacks_id = F.col("customer_name").isNull() | F.col("merchant_id").isNull()
-        return _report_left_out(added, lacks_id, delivery)
+    changed = rollups.raised_pair_totals(store.pair_stats.read(), added, run_time)
+    store.pair_stats.upsert(changed, f"delivery-{delivery}")
+    return _report_left_out(payments, F.isnull("customer") | F.isnull("merchant"), delivery)
 
 
 def rebuild_merchant_stats(store: Store, payments: DataFrame) -> None:
@@ -53,7 +45,7 @@ def rebuild_merchant_stats(store: Store, payments: DataFrame) -> None:
     store.merchant_stats.replace(rollups.merchant_rollup(payments))
 
 
-def _report_left_out(added: DataFrame, lacks_id: Column, delivery: str) -> int:
-    left_out = added.filter(lacks_id).agg(F.sum("added_count")).first()[0] or 0
+def _report_left_out(payments: DataFrame, lacks_id: Column, delivery: str) -> int:
+    left_out = payments.filter(lacks_id).count()
     log.info("delivery %s: %d rows left out for lack of an id", delivery, left_out)
     return left_out
