@@ -1,5 +1,7 @@
 """File metadata through Hadoop, so that any path Spark can read works here too."""
 
+from urllib.parse import quote
+
 from pyspark.sql import SparkSession
 
 
@@ -29,6 +31,11 @@ class Location:
         """The path from the file system's root, without scheme or host."""
         return self._files.makeQualified(self._path).toUri().getPath()
 
+    def uri(self) -> str:
+        """The escaped URI with scheme and host, for readers and writers other than Hadoop's."""
+        uri = self._files.makeQualified(self._path).toUri()
+        return f"{uri.getScheme()}://{uri.getRawAuthority() or ''}{quote(uri.getPath())}"
+
     def make_folder(self) -> None:
         """Create the folder and its parents, if missing."""
         self._files.mkdirs(self._path)
