@@ -5,8 +5,8 @@ kept with its position. Two texts that share a run of ``window + k - 1`` tokens
 a fingerprint inside it, and a run of fewer than ``k`` tokens never makes one.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,8 +30,8 @@ class Winnowing:
     by_character: bool = False
 
     def __post_init__(self) -> None:
-        if not 1 <= self.k < 64 or self.window < 1:
-            raise ValueError("k must be from 1 to 63, and the window at least 1")
+        if not 1 <= self.k <= 32 or self.window < 1:
+            raise ValueError("k must be from 1 to 32, and the window at least 1")
 
     @property
     def guarantee(self) -> int:
@@ -54,44 +54,43 @@ class Winnowing:
     def gram_hashes(self, token_hashes: Column) -> Column:
         """The rolling hash of each k-gram; of all tokens, if there are some but fewer than k.
 
-        The hash is a cyclic polynomial: rolling on by a token rotates it one bit, cancels the
-        oldest token and adds the newest. SQL has no linear scan that keeps its steps, so each value
-        is taken from that recurrence's closed form, the XOR of the rotated token hashes.
+        The hash is a polynomial over GF(2): rolling on by a token shifts it one bit, cancels the
+        oldest token and adds the newest. SQL has no linear scan that keeps its steps, so the same
+        values are built by joining the hashes of neighbouring runs.
         """
 
-        def hash_all(tokens: Column) -> Column:
-            def ending_at(last: Column) -> Column:
-                terms = [_rotate(tokens[last - age], age) for age in range(self.k)]
-                return reduce(lambda left, right: left.bitwiseXOR(right), terms)
+        def join(left: Column, right: Column, right_length: int) -> Column:
+            return F.shiftleft(left, right_length).bitwiseXOR(right)
 
-            count, zero = F.size(tokens), F.lit(0).cast("long")
-            grams = F.transform(F.sequence(F.lit(self.k - 1), count - 1), ending_at)
-            whole = F.aggregate(tokens, zero, lambda old, new: _rotate(old, 1).bitwiseXOR(new))
-            return F.when(count >= self.k, grams).when(count > 0, F.array(whole)).otherwise(tokens)
+        def hash_all(tokens: Column) -> Column:
+            count = F.size(tokens)
+            whole = F.aggregate(tokens, F.lit(0).cast("long"), lambda old, new: join(old, new, 1))
+            grams = _over_runs(tokens, self.k, join)
+            return F.when(count.between(1, self.k - 1), F.array(whole)).otherwise(grams)
 
         return let(token_hashes, hash_all)
 
     def select(self, hashes: Column) -> Column:
         """The minimum of each window, the rightmost of equal ones. Too few hashes are one window."""
 
-        def from_reversed(backwards: Column) -> Column:
-            count = F.size(backwards)
+        def from_minima(values: Column, minima: Column) -> Column:
+            def new_choice(lowest: Column, start: Column) -> Column:
+                def holds_it(step: int) -> Column:
+                    return F.get(values, start + step) == lowest
 
-            def lowest_from(start: Column) -> Column:
-                window = F.slice(backwards, start, self.window)
-                first_lowest = let(window, lambda some: F.array_position(some, F.array_min(some)))
-                return start + first_lowest.cast("int") - 1
+                # Otherwise the window before has already chosen the same position.
+                is_new = holds_it(self.window - 1) | ~lowest.eqNullSafe(F.get(minima, start - 1))
+                steps = [F.when(holds_it(step), step) for step in reversed(range(self.window))]
+                position = start + F.coalesce(*steps)
+                return F.when(is_new, F.struct(position.alias("position"), lowest.alias("hash")))
 
-            def describe(place: Column) -> Column:
-                return F.struct(
-                    (count - place).alias("position"), F.element_at(backwards, place).alias("hash")
-                )
+            return F.array_compact(F.transform(minima, new_choice))
 
-            starts = F.sequence(F.greatest(count - (self.window - 1), F.lit(1)), F.lit(1))
-            chosen = F.transform(F.array_distinct(F.transform(starts, lowest_from)), describe)
-            return F.when(count > 0, chosen).otherwise(F.array())
+        def from_values(values: Column) -> Column:
+            minima = _over_runs(values, self.window, lambda left, right, _: F.least(left, right))
+            return let(minima, lambda bound: from_minima(values, bound))
 
-        return let(F.reverse(hashes), from_reversed)
+        return let(hashes, from_values)
 
 
 def fingerprint_documents(documents: DataFrame, method: Winnowing = Winnowing()) -> DataFrame:
@@ -118,7 +117,21 @@ def shared_positions(left: Column, right: Column) -> Column:
     return let(F.array_intersect(left["hash"], right["hash"]), among)
 
 
-def _rotate(value: Column, bits: int) -> Column:
-    if bits == 0:
-        return value
-    return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
+def _over_runs(values: Column, length: int, join: Callable[[Column, Column, int], Column]) -> Column:
+    """Fold every run of ``length`` values, or all of too few, in a logarithmic number of passes.
+
+    ``join`` makes one result of those of two adjacent runs, given the length of the second.
+    """
+
+    def extend(left: Column, left_length: int, right: Column, right_length: int) -> Column:
+        following = F.slice(right, left_length + 1, F.size(right))
+        return F.zip_with(left, following, lambda one, other: join(one, other, right_length))
+
+    def runs_of(size: int) -> Column:
+        if size == 1:
+            return values
+        if size % 2:
+            return extend(runs_of(size - 1), size - 1, values, 1)
+        return let(runs_of(size // 2), lambda halves: extend(halves, size // 2, halves, size // 2))
+
+    return F.slice(runs_of(length), 1, F.greatest(F.size(values) - (length - 1), F.lit(1)))
