@@ -4,12 +4,16 @@
 (item_id, text), ``labels`` (doc_id, toxic) and ``pages`` (page_id, url, html).
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.llm import packing, warc
 from tillwatch.llm.decontamination import find_contamination
+from tillwatch.llm.jaccard import near_duplicate_groups
+from tillwatch.llm.language_id import LanguageIdentifier
 from tillwatch.llm.licenses import scan_licenses
+from tillwatch.llm.lm_scoring import LanguageScorer
+from tillwatch.llm.toxicity import ToxicityModel, with_labels
 from tillwatch.workspace import new_scratch_path
 
 
@@ -58,3 +62,37 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return warc.read_archives(manifest, with_html=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"
     )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on four fifths of the documents, and score all with the model and its baseline."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(1, 5)
+    scores = LanguageScorer.train(documents.filter(~held_out)).score(documents)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def jaccard_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its group of near duplicates: four-word shingles, similarity 0.85 or more."""
+    documents = read_table(spark, data_dir, "documents")
+    return near_duplicate_groups(documents, shingle_words=4, threshold=0.85)
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from two thirds of the documents, and identify those of all."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(1, 3)
+    identifier = LanguageIdentifier.train(documents.filter(~held_out))
+    texts = documents.select("doc_id", held_out.alias("held_out"), "text")
+    return identifier.identify(texts).drop("text")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn toxicity from four fifths of the labels, and score all documents."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _is_in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    model = ToxicityModel.train(with_labels(documents, labels))
+    return model.score(documents.select("doc_id", held_out.alias("held_out"), "text")).drop("text")
+
+
+def _is_in_fold(fold: int, folds: int) -> Column:
+    """Whether a row is in one of some folds by the checksum of its id. A null id is in none."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
