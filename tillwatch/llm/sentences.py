@@ -15,12 +15,13 @@ MAX_WORDS = 12
 _ENDS_SENTENCE = byte_set(b".!?")
 _TRAILS_WORD = byte_set(b".,")
 _NOT_ALPHANUMERIC = re.compile(r"[\W_]+")
-_STRETCHED = re.compile(r"(.)\1{2,}")
+_STRETCHED = re.compile(r"(.)\1\1+")
 
 
 def plain(word: str) -> str:
     """A word in lower case, without punctuation in it, and with stretched letters shortened."""
-    return _STRETCHED.sub(r"\1", _NOT_ALPHANUMERIC.sub("", word.lower()))
+    bare = word.lower() if word.isalnum() else _NOT_ALPHANUMERIC.sub("", word.lower())
+    return _STRETCHED.sub(r"\1", bare) if _STRETCHED.search(bare) else bare
 
 
 @dataclass(frozen=True)

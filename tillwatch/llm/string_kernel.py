@@ -1,15 +1,15 @@
 """A gap-weighted subsequence kernel (Lodhi et al., 2002), and an SVM on its Nyström features."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import combinations
 
 import numpy as np
 
-from tillwatch.llm.arrays import find, ranges, row_numbers, run_bounds, sequence_hashes
+from tillwatch.llm.arrays import find, ranges, row_numbers, row_sums, run_bounds, sequence_hashes
 
-_WORDS_PER_BLOCK = 512
+_WORDS_PER_BLOCK = 1024
 _NUMBER_BITS = 16
 _MIN_EIGENVALUE = 1e-6
 
@@ -22,16 +22,16 @@ class SubsequenceKernel:
         length: characters per subsequence. A word's two ends count as characters.
         decay: the factor by which each skipped character lowers an occurrence's weight.
         max_gap: the most characters that an occurrence may skip, which makes the cost linear.
-        degree: the power of the normalised kernel. It makes faint likenesses vanish.
     """
 
-    length: int = 3
+    length: int = 4
     decay: float = 0.7
     max_gap: int = 2
-    degree: int = 3
 
     def features(self, words: Sequence[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The words' unit vectors as (subsequence, word number, weight), sorted by subsequence."""
+        if len(words) > 2**_NUMBER_BITS:
+            raise ValueError(f"at most {2**_NUMBER_BITS} words can be compared at once")
         codes = np.frombuffer("".join(f" {word} " for word in words).encode("utf-32-le"), "<u4")
         owner = row_numbers(np.array([len(word) + 2 for word in words], np.int64))
         keys, weights = [np.zeros(0, np.uint64)], [np.zeros(0)]
@@ -57,11 +57,27 @@ class Landmarks:
     words: tuple[str, ...]
     kernel: SubsequenceKernel = SubsequenceKernel()
 
-    def similarities(self, words: Sequence[str], weights: np.ndarray | None = None) -> np.ndarray:
-        """The kernel between each word and each landmark, or its product with ``weights``."""
-        starts = range(0, max(len(words), 1), _WORDS_PER_BLOCK)
-        blocks = (self._kernel_block(words[start : start + _WORDS_PER_BLOCK]) for start in starts)
-        return np.concatenate([block if weights is None else block @ weights for block in blocks])
+    def similarities(self, words: Sequence[str]) -> np.ndarray:
+        """The kernel between each word and each landmark."""
+        known, bounds, landmarks, landmark_weights = self._index
+        kernel = np.zeros((len(words), len(self.words)), np.float32)
+        for first, (subsequences, numbers, weights) in self._features_in_blocks(words):
+            lists = find(known, subsequences)
+            lengths = bounds[lists + 1] - bounds[lists]
+            entries = ranges(bounds[lists], lengths)
+            cells = np.repeat((first + numbers) * len(self.words), lengths) + landmarks[entries]
+            products = np.repeat(weights, lengths) * landmark_weights[entries]
+            np.add.at(kernel.ravel(), cells, products.astype(np.float32))
+        return kernel
+
+    def weighted_sums(self, words: Sequence[str], factors: np.ndarray) -> np.ndarray:
+        """``similarities(words) @ factors``, at a cost that doesn't depend on the landmarks."""
+        known, bounds, landmarks, landmark_weights = self._index
+        worth = row_sums(factors[landmarks] * landmark_weights, bounds)
+        sums = np.zeros(len(words))
+        for first, (subsequences, numbers, weights) in self._features_in_blocks(words):
+            np.add.at(sums, first + numbers, weights * worth[find(known, subsequences)])
+        return sums
 
     def whitening(self) -> np.ndarray:
         """The matrix that turns similarities into features whose products approximate the kernel."""
@@ -75,20 +91,9 @@ class Landmarks:
         bounds = run_bounds(subsequences)
         return subsequences[bounds[:-1]], np.append(bounds, bounds[-1]), landmarks, weights
 
-    def _kernel_block(self, words: Sequence[str]) -> np.ndarray:
-        known, bounds, landmarks, landmark_weights = self._index
-        subsequences, numbers, weights = self.kernel.features(words)
-        lists = find(known, subsequences)
-        lengths = bounds[lists + 1] - bounds[lists]
-        entries, shape = ranges(bounds[lists], lengths), (len(words), len(self.words))
-        cells = np.repeat(numbers * shape[1], lengths) + landmarks.take(entries)
-        products = np.repeat(weights, lengths) * landmark_weights.take(entries)
-        cosines = np.zeros(shape, np.float32)
-        np.add.at(cosines.ravel(), cells, products.astype(np.float32))
-        powers = cosines.copy()
-        for _ in range(self.kernel.degree - 1):
-            powers *= cosines
-        return powers
+    def _features_in_blocks(self, words: Sequence[str]) -> Iterator[tuple[int, tuple]]:
+        for first in range(0, len(words), _WORDS_PER_BLOCK):
+            yield first, self.kernel.features(words[first : first + _WORDS_PER_BLOCK])
 
 
 def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
@@ -110,9 +115,9 @@ def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple
         supports = np.flatnonzero(margins(best) < 1)
         curvature, pull = np.eye(len(best)) / (2 * cost), np.zeros(len(best))
         for rows in np.array_split(supports, len(supports) // 4096 + 1):
-            block = np.column_stack([features[rows], np.ones(len(rows))])
+            block = np.column_stack([features[rows], np.ones(len(rows), features.dtype)])
             curvature += block.T @ block
-            pull += signs[rows] @ block
+            pull += signs[rows].astype(block.dtype) @ block
         direction, before = np.linalg.solve(curvature, pull) - best, loss(best)
         steps = (best + direction / 2**halvings for halvings in range(12))
         better = next((step for step in steps if loss(step) < before * (1 - 1e-4)), None)

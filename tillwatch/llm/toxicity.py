@@ -2,7 +2,7 @@
 
 The kernel of two sentences is the sum of the kernels of their words, approximated through landmark
 words. A sentence's margin is therefore the bias plus one number per word, which workers remember.
-A document is as toxic as its worst sentence.
+A logistic fit turns the margins of a document's sentences into its score.
 """
 
 import random
@@ -27,40 +27,95 @@ from tillwatch.llm.words import WordMemo
 from tillwatch.operators.joins import Lookup
 from tillwatch.workspace import materialize, scratch_scope
 
-# A margin of 1, the edge of the SVM's corridor, gives a score of 0.95.
-_SCORE_SLOPE = 3.0
-
 _MAX_LANDMARK_CHARACTERS = 40
 _DISGUISES_PER_WORD = 4
+_SENTENCES_PER_TEXT = 4
 _SENTENCES_PER_BLOCK = 1024
-_SAMPLE_BYTES_PER_TASK = 2 * 2**20
+
+# A sentence with a margin above this is in doubt: it is trained on, and adds to its text's score.
+_DOUBTFUL = -0.5
+
+# The weights of ``SentenceSvm.evidence`` that calibration starts from: the worst margin decides.
+_UNCALIBRATED = np.array([0.0, 3.0, 0.0, 0.0])
 
 # A sentence as plain words, the most toxic first.
 Sentence = tuple[str, ...]
 
 
 @dataclass(frozen=True)
-class ToxicityModel:
+class SentenceSvm:
     """A sentence's margin is ``bias`` plus its words' kernels with the landmarks, weighted."""
 
     landmarks: Landmarks
     weights: np.ndarray
     bias: float
 
+    @classmethod
+    def fit(
+        cls, toxic: Sequence[Sentence], clean: Sequence[Sentence], landmarks: Landmarks, cost: float
+    ) -> "SentenceSvm":
+        """Fit on the Nyström features of labelled sentences. One without words counts as clean."""
+        sentences, whitening = [*toxic, *clean, ()], landmarks.whitening().astype(np.float32)
+        features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
+        for start in range(0, len(sentences), _SENTENCES_PER_BLOCK):
+            some = sentences[start : start + _SENTENCES_PER_BLOCK]
+            words = pa.array(chain.from_iterable(some), pa.string()).dictionary_encode()
+            by_word = landmarks.similarities(words.dictionary.to_pylist())
+            numbers = np.split(words.indices.to_numpy(), bounds_of([*map(len, some)])[1:-1])
+            summed = np.array([by_word[own].sum(axis=0) for own in numbers])
+            features[start : start + len(some)] = summed @ whitening
+        weights, bias = fit_svm(features, np.arange(len(sentences)) < len(toxic), cost)
+        return cls(landmarks, (whitening @ weights).astype(np.float32), bias)
+
+    def evidence(self, texts: pa.Array) -> np.ndarray:
+        """Per text: 1, its worst margin, and the logs of its summed doubt and of its sentences."""
+        sentences = Sentences.of(texts)
+        margins = row_sums(self.word_values(sentences), sentences.word_bounds) + self.bias
+        bounds, counts = sentences.text_bounds, np.diff(sentences.text_bounds)
+        worst = np.full(len(texts), -np.inf)
+        worst[counts > 0] = np.maximum.reduceat(margins, bounds[:-1][counts > 0])
+        doubt = row_sums((margins - _DOUBTFUL).clip(0), bounds)
+        ones = np.ones(len(texts))
+        return np.column_stack([ones, worst.clip(-1, 1), np.log1p(doubt), np.log1p(counts)])
+
+    def word_values(self, sentences: Sentences) -> np.ndarray:
+        """What each word adds to its sentence's margin. Saying it again right away adds nothing."""
+
+        def compute(words: list[str]) -> np.ndarray:
+            return self.landmarks.weighted_sums([*map(plain, words)], self.weights)
+
+        values = self._memo.look_up(sentences.words, compute)
+        is_echo = np.zeros(len(values) + 1, bool)
+        is_echo[1:-1] = values[1:] == values[:-1]
+        is_echo[sentences.word_bounds] = False
+        return np.where(is_echo[:-1], 0, values)
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(np.float32, slot_bits=22)
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """The SVM, and the weights that turn its evidence on a text into a probability."""
+
+    svm: SentenceSvm
+    calibration: np.ndarray
+
     @classmethod
     def train(
         cls,
         labelled: DataFrame,
         landmark_count: int = 640,
-        cost: float = 3.0,
-        passes: int = 3,
+        cost: float = 1.0,
+        passes: int = 2,
         class_bytes: int = 6 * 2**20,
         kernel: SubsequenceKernel = SubsequenceKernel(),
     ) -> "ToxicityModel":
         """Learn from ``text`` and ``toxic`` (0 or 1). A text may be a sentence or a whole document.
 
-        Every sentence of a clean text is clean, and a toxic text has a toxic one. So each pass
-        finds the worst sentence of every text, gives it the text's label, and fits the SVM again
+        Every sentence of a clean text is clean, and a toxic text has toxic ones. So each pass
+        finds the worst sentences of every text, gives them the text's label, and fits the SVM again
         (Andrews et al., 2002). Half of the landmarks are the words that are most typical of toxic
         texts, and the rest the clean words that were mistaken for them.
 
@@ -71,46 +126,38 @@ class ToxicityModel:
             cost: the weight of training errors against the width of the margin.
             class_bytes: the most text that is sampled for each label.
         """
-        spark = labelled.sparkSession
+        context = labelled.sparkSession.sparkContext
         rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text")
         drawn = bounded_sample(rows.filter("toxic IN (0, 1)"), "toxic", class_bytes, 2 * class_bytes)
         with scratch_scope():
-            sample = materialize(drawn).repartition(1 + 2 * class_bytes // _SAMPLE_BYTES_PER_TASK)
+            sample = materialize(drawn)
             suspects = _typical_words(sample, landmark_count // 2)
-            model = cls(Landmarks(tuple(suspects), kernel), np.array([*suspects.values()]), -1.0)
+            leanings = np.array([*suspects.values()], np.float32)
+            svm = SentenceSvm(Landmarks(tuple(suspects), kernel), leanings, -1.0)
+            if not suspects:
+                return cls(svm, _UNCALIBRATED)
+
             clean: set[Sentence] = set()
-            for _ in range(passes if suspects else 0):
-                find = partial(_worst_sentences, spark.sparkContext.broadcast(model))
+            for _ in range(passes):
+                find = partial(_worst_sentences, context.broadcast(svm))
                 worst = map_slices(sample, find, "toxic int, words array<string>").collect()
                 toxic = sorted({tuple(words) for label, words in worst if label})
                 clean |= {tuple(words) for label, words in worst if not label}
                 mistaken = Counter(words[0] for words in sorted(clean)).most_common()
                 chosen = dict.fromkeys([*suspects, *(word for word, _ in mistaken)])
                 landmarks = Landmarks(tuple(chosen)[:landmark_count], kernel)
-                model = cls.fit([*toxic, *_disguised(toxic)], sorted(clean), landmarks, cost)
-        return model
+                svm = SentenceSvm.fit([*toxic, *_disguised(toxic)], sorted(clean), landmarks, cost)
 
-    @classmethod
-    def fit(
-        cls, toxic: Sequence[Sentence], clean: Sequence[Sentence], landmarks: Landmarks, cost: float
-    ) -> "ToxicityModel":
-        """Fit the SVM on the Nyström features of labelled sentences."""
-        sentences, whitening = [*toxic, *clean, ()], landmarks.whitening()
-        features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
-        for start in range(0, len(sentences), _SENTENCES_PER_BLOCK):
-            some = sentences[start : start + _SENTENCES_PER_BLOCK]
-            by_word = landmarks.similarities(list(chain.from_iterable(some)))
-            summed = row_sums(by_word, bounds_of(np.array([*map(len, some)])), np.float32)
-            features[start : start + len(some)] = summed @ whitening
-        weights, bias = fit_svm(features, np.arange(len(sentences)) < len(toxic), cost)
-        return cls(landmarks, (whitening @ weights).astype(np.float32), bias)
+            weigh = partial(_evidence, context.broadcast(svm))
+            judged = annotate(sample, weigh, "evidence array<double>").select("evidence", "toxic")
+            return cls(svm, _calibrate(*map(np.array, zip(*sorted(judged.collect())))))
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Judge every sentence of each text, by the text alone and without a shuffle.
 
         Returns:
             The documents with a ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5.
-            A null or blank text scores like a sentence without words, which is clean.
+            A null or blank text scores 0.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
         scored = annotate(documents, lambda texts: shared.value.predict(texts), "score double")
@@ -118,27 +165,8 @@ class ToxicityModel:
 
     def predict(self, texts: pa.Array) -> Columns:
         """The ``score`` of each text."""
-        sentences = Sentences.of(texts)
-        sums = row_sums(self.word_values(sentences), sentences.word_bounds)
-        worst, has_words = np.zeros(len(texts)), np.diff(sentences.text_bounds) > 0
-        worst[has_words] = np.maximum.reduceat(sums, sentences.text_bounds[:-1][has_words])
-        return {"score": (1 + np.tanh(_SCORE_SLOPE / 2 * (worst + self.bias))) / 2}
-
-    def word_values(self, sentences: Sentences) -> np.ndarray:
-        """What each word adds to its sentence's margin. Saying it again right away adds nothing."""
-
-        def compute(words: list[str]) -> np.ndarray:
-            return self.landmarks.similarities([*map(plain, words)], self.weights)
-
-        values = self._memo.look_up(sentences.words, compute)
-        is_echo = np.zeros(len(values) + 1, bool)
-        is_echo[1:-1] = values[1:] == values[:-1]
-        is_echo[sentences.word_bounds] = False
-        return np.where(is_echo[:-1], 0, values)
-
-    @cached_property
-    def _memo(self) -> WordMemo:
-        return WordMemo(np.float32, slot_bits=22)
+        evidence = self.svm.evidence(texts)
+        return {"score": _logistic(evidence @ self.calibration) * (evidence[:, -1] > 0)}
 
 
 def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -180,15 +208,16 @@ def _tally_words(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
-def _worst_sentences(model: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+def _worst_sentences(svm: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Each text's worst sentence, and the next few if they are in doubt."""
     for rows in slices:
         sentences = Sentences.of(rows["text"])
-        values, bounds = model.value.word_values(sentences), sentences.word_bounds
-        sums, found = row_sums(values, bounds), {"toxic": [], "words": []}
+        values, bounds = svm.value.word_values(sentences), sentences.word_bounds
+        margins, found = row_sums(values, bounds) + svm.value.bias, {"toxic": [], "words": []}
         for label, (start, end) in zip(rows["toxic"].to_pylist(), pairwise(sentences.text_bounds)):
-            if start < end:
-                worst = start + sums[start:end].argmax()
-                order = bounds[worst] + np.argsort(-values[bounds[worst] : bounds[worst + 1]])
+            worst = start + np.argsort(-margins[start:end])[:_SENTENCES_PER_TEXT]
+            for number in worst[: max(1, np.count_nonzero(margins[worst] > _DOUBTFUL))]:
+                order = bounds[number] + np.argsort(-values[bounds[number] : bounds[number + 1]])
                 found["toxic"].append(label)
                 found["words"].append([*dict.fromkeys(map(plain, sentences.words.spell(order)))])
         yield found
@@ -201,3 +230,23 @@ def _disguised(toxic: Iterable[Sentence]) -> Iterator[Sentence]:
         for _ in range(min(count - 1, _DISGUISES_PER_WORD) if len(word) > 3 else 0):
             place = draw.randrange(1, len(word))
             yield (word[:place] + draw.choice([word[place], *"0123456789"]) + word[place:],)
+
+
+def _evidence(svm: Broadcast, texts: pa.Array) -> Columns:
+    return {"evidence": svm.value.evidence(texts).tolist()}
+
+
+def _calibrate(evidence: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    """Logistic regression with a standard normal prior around the uncalibrated weights."""
+    weights = _UNCALIBRATED.copy()
+    # No curvature exceeds this one, so its steps never overshoot, even where the labels separate.
+    step = np.linalg.inv(evidence.T @ evidence / 4 + np.eye(len(weights)))
+    while True:
+        slope = evidence.T @ (labels - _logistic(evidence @ weights)) + _UNCALIBRATED - weights
+        if np.abs(slope).max() < 1e-3:
+            return weights
+        weights += step @ slope
+
+
+def _logistic(values: np.ndarray) -> np.ndarray:
+    return (1 + np.tanh(values / 2)) / 2
