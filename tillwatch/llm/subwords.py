@@ -2,13 +2,16 @@
 
 import json
 import os
+import re
 import string
 from array import array
 from functools import cached_property
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from tillwatch.llm.arrays import bounds_of, ranges
@@ -19,8 +22,15 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker forgets the ids of the words it has seen once it holds this many.
 MAX_REMEMBERED_IDS = 2**23
 
-# The tokenizer is fastest on runs of about this many words.
-_WORDS_PER_CALL = 256
+# How byte-level tokenizers split a text, and the characters in which their files spell bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+_SHOWN = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
+_BYTE_OF = {chr(byte): byte for byte in _SHOWN} | {
+    chr(code): byte for code, byte in enumerate(sorted(set(range(256)) - set(_SHOWN)), 256)
+}
+
+# Words that hold no special token, and only characters that every Unicode version classes alike.
+_IS_ORDINARY = re.compile(r"[ -;=-~\xa1-\u036f\u0400-\u04ff]{1,100}").fullmatch
 
 _LETTER = byte_set(string.ascii_letters.encode())
 _VISIBLE = bytes(range(0x21, 0x7F))
@@ -66,9 +76,9 @@ class SubwordEncoder:
         """The ids of texts that aren't null, one text after another, and each text's bounds."""
         if self._can_cut:
             return self.encode_words(_cut_between_tokens(texts))
-        rows = [self._tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts]
-        ids = np.array([token for row in rows for token in row.ids], np.uint32)
-        return ids, bounds_of(np.array([len(row) for row in rows], np.int64))
+        rows = [*map(self._ids_of, texts.to_pylist())]
+        ids = np.fromiter(chain.from_iterable(rows), np.uint32)
+        return ids, bounds_of(np.array([*map(len, rows)], np.int64))
 
     def encode_words(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
         """Like ``encode``, with every word tokenized by itself."""
@@ -81,15 +91,34 @@ class SubwordEncoder:
 
     def _remember(self, words: list[str]) -> np.ndarray:
         """Store the words' ids. Returns where each word's are (high half) and how many (low)."""
-        first, counts = len(self._remembered), np.zeros(len(words), np.int64)
-        for start in range(0, len(words), _WORDS_PER_CALL):
-            some = words[start : start + _WORDS_PER_CALL]
-            encoded = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            self._remembered.extend(encoded.ids)
-            owners = np.array(encoded.word_ids, np.int64)
-            counts[start : start + len(some)] = np.bincount(owners, minlength=len(some))
+        quick = self._ranked_merges
+        rows = [
+            quick.encode_ordinary(word) if quick and _IS_ORDINARY(word) else self._ids_of(word)
+            for word in words
+        ]
+        first, counts = len(self._remembered), np.array([*map(len, rows)], np.int64)
+        self._remembered.extend(chain.from_iterable(rows))
         return (first + bounds_of(counts)[:-1]) << 32 | counts
 
+    def _ids_of(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    @cached_property
+    def _ranked_merges(self) -> tiktoken.Encoding | None:
+        """The vocabulary in ``tiktoken``, which merges by id, if that is the order of the merges."""
+        model = json.loads(self._definition)["model"]
+        options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
+        if not self._can_cut or "merges" not in model or any(map(model.get, options)):
+            return None
+        pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
+        merged = ["".join(pair) for pair in pairs]
+        ids = [model["vocab"][token] for token in merged]
+        if ids != sorted(set(ids)) or not _BYTE_OF.keys() <= model["vocab"].keys():
+            return None
+        tokens = [*_BYTE_OF, *merged]
+        ranks = {bytes(map(_BYTE_OF.get, token)): model["vocab"][token] for token in tokens}
+        return tiktoken.Encoding("own", pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
+
     @cached_property
     def _can_cut(self) -> bool:
         """Whether the tokenizer splits as ``_cut_between_tokens`` assumes."""
