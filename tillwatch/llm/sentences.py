@@ -13,7 +13,7 @@ from tillwatch.llm.words import Words, byte_set, join_texts
 MAX_WORDS = 12
 
 _ENDS_SENTENCE = byte_set(b".!?")
-_TRAILS_WORD = byte_set(b".,")
+_TRAILS_WORD = byte_set(b".,!?")
 _NOT_ALPHANUMERIC = re.compile(r"[\W_]+")
 _STRETCHED = re.compile(r"(.)\1\1+")
 
@@ -41,10 +41,11 @@ class Sentences:
     @classmethod
     def of(cls, texts: pa.Array) -> "Sentences":
         """Split texts that aren't null."""
-        words = _join_spaced_letters(Words.split(texts))
-        codes = np.frombuffer(join_texts(texts, b" ")[0], np.uint8)
-        last_bytes = codes[words.ends - 1]
-        is_first = np.append(True, _ENDS_SENTENCE[last_bytes])
+        words, codes = Words.split(texts), np.frombuffer(join_texts(texts, b" ")[0], np.uint8)
+        is_trailed = _TRAILS_WORD[codes[words.ends - 1]] & (words.ends - words.starts > 1)
+        words = _join_spaced_letters(replace(words, ends=words.ends - is_trailed))
+        is_last = _ENDS_SENTENCE[codes[words.ends - 1]] | _ENDS_SENTENCE[codes[words.ends]]
+        is_first = np.append(True, is_last)
         is_first[np.searchsorted(words.starts, np.flatnonzero(codes == ord("\n")))] = True
         is_first[words.bounds] = True
 
@@ -52,9 +53,7 @@ class Sentences:
         stretches = -(-np.diff(bounds) // MAX_WORDS)
         starts = np.repeat(bounds[:-1], stretches) + ranges(0, stretches) * MAX_WORDS
         word_bounds = np.append(starts, bounds[-1])
-        is_trailed = _TRAILS_WORD[last_bytes] & (words.ends - words.starts > 1)
-        trimmed = replace(words, ends=words.ends - is_trailed)
-        return cls(trimmed, word_bounds, np.searchsorted(word_bounds, words.bounds))
+        return cls(words, word_bounds, np.searchsorted(word_bounds, words.bounds))
 
 
 def _join_spaced_letters(words: Words) -> Words:
