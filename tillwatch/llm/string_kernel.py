@@ -96,31 +96,31 @@ class Landmarks:
             yield first, self.kernel.features(words[first : first + _WORDS_PER_BLOCK])
 
 
-def fit_svm(features: np.ndarray, is_positive: np.ndarray, cost: float) -> tuple[np.ndarray, float]:
-    """The weights and bias of a linear SVM with squared hinge loss, by Newton's method.
+def fit_svm(features: np.ndarray, is_positive: np.ndarray, bias: float, cost: float) -> np.ndarray:
+    """The weights of a linear SVM with a given bias and squared hinge loss, by Newton's method.
 
     The loss is quadratic while the support vectors stay the same, so each step solves for them and
     moves towards that solution as far as the loss falls (Keerthi and DeCoste, 2005).
     """
     signs = np.where(is_positive, 1.0, -1.0)
 
-    def margins(solution: np.ndarray) -> np.ndarray:
-        return signs * (features @ solution[:-1].astype(features.dtype) + solution[-1])
+    def margins(weights: np.ndarray) -> np.ndarray:
+        return signs * (features @ weights.astype(features.dtype) + bias)
 
-    def loss(solution: np.ndarray) -> float:
-        return solution @ solution / 2 + cost * np.square((1 - margins(solution)).clip(0)).sum()
+    def loss(weights: np.ndarray) -> float:
+        return weights @ weights / 2 + cost * np.square((1 - margins(weights)).clip(0)).sum()
 
-    best = np.zeros(features.shape[1] + 1)
+    best = np.zeros(features.shape[1])
     while True:
-        supports = np.flatnonzero(margins(best) < 1)
+        supports = np.flatnonzero(margins(best) <= 1)
         curvature, pull = np.eye(len(best)) / (2 * cost), np.zeros(len(best))
         for rows in np.array_split(supports, len(supports) // 4096 + 1):
-            block = np.column_stack([features[rows], np.ones(len(rows), features.dtype)])
+            block = features[rows]
             curvature += block.T @ block
-            pull += signs[rows].astype(block.dtype) @ block
+            pull += (signs[rows] - bias).astype(block.dtype) @ block
         direction, before = np.linalg.solve(curvature, pull) - best, loss(best)
         steps = (best + direction / 2**halvings for halvings in range(12))
         better = next((step for step in steps if loss(step) < before * (1 - 1e-4)), None)
         if better is None:
-            return best[:-1], float(best[-1])
+            return best
         best = better

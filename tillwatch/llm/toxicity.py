@@ -28,10 +28,16 @@ from tillwatch.operators.joins import Lookup
 from tillwatch.workspace import materialize, scratch_scope
 
 _MAX_LANDMARK_CHARACTERS = 40
-_DISGUISES_PER_WORD = 4
+_DISGUISES_PER_WORD = 24
 _SENTENCES_PER_TEXT = 4
 _SENTENCES_PER_BLOCK = 1024
 
+# A word's leaning is no chance from this log-likelihood ratio on, even among a million words.
+_CONVINCING_SURPRISE = 15
+
+# The bias isn't learned: a sentence that resembles no landmark lies on the clean margin.
+_BIAS = -1.0
+
 # A sentence with a margin above this is in doubt: it is trained on, and adds to its text's score.
 _DOUBTFUL = -0.5
 
@@ -44,18 +50,24 @@ Sentence = tuple[str, ...]
 
 @dataclass(frozen=True)
 class SentenceSvm:
-    """A sentence's margin is ``bias`` plus its words' kernels with the landmarks, weighted."""
+    """A sentence's margin is the bias plus its words' kernels with the landmarks, weighted."""
 
     landmarks: Landmarks
     weights: np.ndarray
-    bias: float
+
+    @classmethod
+    def guess(cls, suspects: dict[str, float], kernel: SubsequenceKernel) -> "SentenceSvm":
+        """A starting point, in which a word counts by how suspect the words like it are."""
+        landmarks = Landmarks(tuple(suspects), kernel)
+        crowding = landmarks.similarities(landmarks.words).sum(axis=1).clip(1)
+        return cls(landmarks, np.array([*suspects.values()], np.float32) / np.sqrt(crowding))
 
     @classmethod
     def fit(
         cls, toxic: Sequence[Sentence], clean: Sequence[Sentence], landmarks: Landmarks, cost: float
     ) -> "SentenceSvm":
-        """Fit on the Nyström features of labelled sentences. One without words counts as clean."""
-        sentences, whitening = [*toxic, *clean, ()], landmarks.whitening().astype(np.float32)
+        """Fit on the Nyström features of labelled sentences."""
+        sentences, whitening = [*toxic, *clean], landmarks.whitening().astype(np.float32)
         features = np.zeros((len(sentences), whitening.shape[1]), np.float32)
         for start in range(0, len(sentences), _SENTENCES_PER_BLOCK):
             some = sentences[start : start + _SENTENCES_PER_BLOCK]
@@ -64,13 +76,13 @@ class SentenceSvm:
             numbers = np.split(words.indices.to_numpy(), bounds_of([*map(len, some)])[1:-1])
             summed = np.array([by_word[own].sum(axis=0) for own in numbers])
             features[start : start + len(some)] = summed @ whitening
-        weights, bias = fit_svm(features, np.arange(len(sentences)) < len(toxic), cost)
-        return cls(landmarks, (whitening @ weights).astype(np.float32), bias)
+        weights = fit_svm(features, np.arange(len(sentences)) < len(toxic), _BIAS, cost)
+        return cls(landmarks, (whitening @ weights).astype(np.float32))
 
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: 1, its worst margin, and the logs of its summed doubt and of its sentences."""
         sentences = Sentences.of(texts)
-        margins = row_sums(self.word_values(sentences), sentences.word_bounds) + self.bias
+        margins = row_sums(self.word_values(sentences), sentences.word_bounds) + _BIAS
         bounds, counts = sentences.text_bounds, np.diff(sentences.text_bounds)
         worst = np.full(len(texts), -np.inf)
         worst[counts > 0] = np.maximum.reduceat(margins, bounds[:-1][counts > 0])
@@ -116,8 +128,8 @@ class ToxicityModel:
 
         Every sentence of a clean text is clean, and a toxic text has toxic ones. So each pass
         finds the worst sentences of every text, gives them the text's label, and fits the SVM again
-        (Andrews et al., 2002). Half of the landmarks are the words that are most typical of toxic
-        texts, and the rest the clean words that were mistaken for them.
+        (Andrews et al., 2002). The first pass looks for the words that are most typical of toxic
+        texts. The landmarks are the words that made sentences the worst, toxic or clean.
 
         Rows with a null are left out, and repeated ones count once. Unless both labels occur with
         words, the model calls everything clean.
@@ -132,20 +144,15 @@ class ToxicityModel:
         with scratch_scope():
             sample = materialize(drawn)
             suspects = _typical_words(sample, landmark_count // 2)
-            leanings = np.array([*suspects.values()], np.float32)
-            svm = SentenceSvm(Landmarks(tuple(suspects), kernel), leanings, -1.0)
+            svm, clean = SentenceSvm.guess(suspects, kernel), set()
             if not suspects:
                 return cls(svm, _UNCALIBRATED)
-
-            clean: set[Sentence] = set()
-            for _ in range(passes):
-                find = partial(_worst_sentences, context.broadcast(svm))
+            for done in range(passes):
+                find = partial(_worst_sentences, context.broadcast(svm), done == 0)
                 worst = map_slices(sample, find, "toxic int, words array<string>").collect()
                 toxic = sorted({tuple(words) for label, words in worst if label})
                 clean |= {tuple(words) for label, words in worst if not label}
-                mistaken = Counter(words[0] for words in sorted(clean)).most_common()
-                chosen = dict.fromkeys([*suspects, *(word for word, _ in mistaken)])
-                landmarks = Landmarks(tuple(chosen)[:landmark_count], kernel)
+                landmarks = Landmarks(_leading_words(toxic, sorted(clean), landmark_count), kernel)
                 svm = SentenceSvm.fit([*toxic, *_disguised(toxic)], sorted(clean), landmarks, cost)
 
             weigh = partial(_evidence, context.broadcast(svm))
@@ -177,16 +184,21 @@ def with_labels(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def _typical_words(sample: DataFrame, count: int) -> dict[str, float]:
-    """The words that lean most surely towards toxic texts, and by how much they do."""
+    """The most suspect words: how far each leans towards toxic texts, times how sure that is."""
     texts = dict(sample.groupBy("toxic").count().collect())
     if len(texts) < 2:
         return {}
     tallies = map_slices(sample, _tally_words, "word string, toxic long, texts long")
     words = tallies.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("toxic", "texts")))
     usual = texts[1] / (texts[0] + texts[1])
-    lean = (F.col("toxic") - usual * F.col("texts")) / (F.col("texts") + 2 / usual) / (1 - usual)
-    leaning = words.select("word", lean.alias("lean")).filter(F.col("lean") > 0)
-    return dict(leaning.orderBy(F.desc("lean"), F.xxhash64("word")).limit(count).collect())
+    share = F.col("toxic") / F.col("texts")
+    surprise = F.col("toxic") * F.log(share / usual) + F.zeroifnull(
+        (F.col("texts") - F.col("toxic")) * F.log((1 - share) / (1 - usual))
+    )
+    certainty = F.least(F.lit(1), surprise / _CONVINCING_SURPRISE) ** 2
+    suspicion = certainty * (share - usual) / (1 - usual)
+    ranked = words.filter(share > usual).orderBy(suspicion.desc(), F.desc("toxic"), F.hash("word"))
+    return dict(ranked.limit(count).select("word", suspicion).collect())
 
 
 def _tally_words(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -208,12 +220,19 @@ def _tally_words(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         }
 
 
-def _worst_sentences(svm: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Each text's worst sentence, and the next few if they are in doubt."""
+def _worst_sentences(
+    svm: Broadcast, by_worst_word: bool, slices: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
+    """Each text's worst sentence, and the next few if they are in doubt.
+
+    Until an SVM has seen clean sentences, harmless words add up, so only the worst may count.
+    """
+    pool = np.maximum if by_worst_word else np.add
     for rows in slices:
         sentences = Sentences.of(rows["text"])
         values, bounds = svm.value.word_values(sentences), sentences.word_bounds
-        margins, found = row_sums(values, bounds) + svm.value.bias, {"toxic": [], "words": []}
+        margins = pool.reduceat(values, bounds[:-1]) + _BIAS
+        found = {"toxic": [], "words": []}
         for label, (start, end) in zip(rows["toxic"].to_pylist(), pairwise(sentences.text_bounds)):
             worst = start + np.argsort(-margins[start:end])[:_SENTENCES_PER_TEXT]
             for number in worst[: max(1, np.count_nonzero(margins[worst] > _DOUBTFUL))]:
@@ -223,13 +242,23 @@ def _worst_sentences(svm: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterat
         yield found
 
 
+def _leading_words(toxic: Sequence[Sentence], clean: Sequence[Sentence], count: int) -> Sentence:
+    """The words that most often head a sentence: up to half from toxic ones, the rest from clean."""
+    chosen: dict[str, int] = {}
+    for sentences, most in ((toxic, count // 2), (clean, count)):
+        heads = Counter(words[0][:_MAX_LANDMARK_CHARACTERS] for words in sentences)
+        chosen |= heads.most_common(most - len(chosen))
+    return tuple(chosen)
+
+
 def _disguised(toxic: Iterable[Sentence]) -> Iterator[Sentence]:
-    """The words that made several sentences toxic, each with a character inserted somewhere."""
-    draw = random.Random(0)
-    for word, count in Counter(words[0] for words in toxic).items():
-        for _ in range(min(count - 1, _DISGUISES_PER_WORD) if len(word) > 3 else 0):
+    """Copies of the sentences whose worst word recurs, with a character inserted into it."""
+    draw, seen = random.Random(0), Counter()
+    for word, *others in toxic:
+        if 0 < seen[word] <= _DISGUISES_PER_WORD and len(word) > 3:
             place = draw.randrange(1, len(word))
-            yield (word[:place] + draw.choice([word[place], *"0123456789"]) + word[place:],)
+            yield (word[:place] + draw.choice("0123456789") + word[place:], *others)
+        seen[word] += 1
 
 
 def _evidence(svm: Broadcast, texts: pa.Array) -> Columns:
