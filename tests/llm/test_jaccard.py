@@ -69,7 +69,8 @@ def test_groups_and_links_are_exact(spark):
 def test_tiles_buckets_and_salts_change_nothing(cramped, monkeypatch):
     monkeypatch.setattr(shingles, "SHINGLES_PER_TASK", 8_000)
     rows = related_rows()
-    found = near_duplicate_groups(documents(cramped, rows).repartition(3), 2, 0.6, block_tokens=3_000)
+    table = documents(cramped, rows).repartition(3)
+    found = near_duplicate_groups(table, 2, 0.6, block_tokens=3_000)
     assert bag(found) == Counter(brute_force(rows, 2, Fraction(6, 10)))
 
 
@@ -96,15 +97,16 @@ def test_tables_without_words_or_rows(spark, nothing):
 @pytest.mark.parametrize("threshold", [Fraction(1, 2), Fraction(17, 20), Fraction(1)])
 def test_joins_that_divide_the_tokens_find_each_pair_once(threshold):
     draw = random.Random(2)
-    sets = [token_set(draw.sample(range(9), draw.randint(4, 9)), draw.randint(0, 1)) for _ in range(80)]
+    drawn = [draw.sample(range(9), draw.randint(4, 9)) for _ in range(80)]
+    sets = [token_set(tokens, draw.randint(0, 1)) for tokens in drawn]
     expected = Counter()
     for (one, left), (other, right) in combinations(enumerate(sets), 2):
         shared = int(left.weights[np.isin(left.tokens, right.tokens)].sum())
         expected[one, other] += shared >= threshold * (left.size + right.size - shared)
     found = Counter(
         (other, probe)
-        for cell in (0, 1)
-        for probe, similar in similar_sets(sets, sets, threshold, [s.tokens % 2 == cell for s in sets])
+        for is_own in ([one.tokens % 2 == cell for one in sets] for cell in (0, 1))
+        for probe, similar in similar_sets(sets, sets, threshold, is_own)
         for other in similar
     )
     assert found == +expected and found

@@ -38,7 +38,8 @@ def written_in(languages, count, seed):
 @pytest.fixture(scope="module")
 def identifier(spark):
     unusable = [(0, None, "east"), (0, "123", "east"), (0, "ko shi", None)]
-    return LanguageIdentifier.train(documents(spark, written_in(["north", "south"], 400, 1) + unusable))
+    rows = written_in(["north", "south"], 400, 1) + unusable
+    return LanguageIdentifier.train(documents(spark, rows))
 
 
 @pytest.mark.parametrize("order", [1, 2, 4, 5])
@@ -46,7 +47,7 @@ def test_cross_entropies_equal_the_textbook_recursion(order):
     training = ["The cat, the hat!", "", "a", "that théatre at 9 then", "he ate the tea"]
     texts = ["the heat", "a", "", "42", "Zebra é", "cat  hat"]
     counts = Counter(gram for text in training for gram in grams_of(text, order))
-    bits = [[-math.log2(textbook(counts, gram)) for gram in grams_of(text, order)] for text in texts]
+    bits = [[-math.log2(textbook(counts, gram)) for gram in grams_of(one, order)] for one in texts]
     found = CharacterModel.fit(Grams.of(training, order)).cross_entropies(Grams.of(texts, order))
     assert found == pytest.approx([sum(some) / max(len(some), 1) for some in bits], rel=1e-5)
 
@@ -65,7 +66,8 @@ def test_texts_without_letters_are_undetermined(identifier, odd):
     found = [(row.lang_pred, row.score, row.cross_entropy, row.rejected) for row in rows]
     assert found[:4] == [("und", 0, None, True)] * 4
     assert found[4] == found[5] == found[7]
-    assert [found[at][::3] for at in (4, 6, 9)] == [("north", False), ("south", False), ("north", False)]
+    assert [rows[at].lang_pred for at in (4, 6, 9)] == ["north", "south", "north"]
+    assert not any(rows[at].rejected for at in (4, 6, 9))
     assert found[10][0] in ("north", "south") and found[10][3]
 
 
@@ -77,4 +79,6 @@ def test_equal_languages_go_to_the_first_name(spark):
 
 def test_empty_tables(identifier, odd, nothing):
     assert identifier.identify(nothing).collect() == []
-    assert {row.lang_pred for row in LanguageIdentifier.train(nothing).identify(odd).collect()} == {"und"}
+    rows = LanguageIdentifier.train(nothing).identify(odd).collect()
+    assert {row.lang_pred for row in rows} == {"und"}
+    assert [row.rejected for row in rows] == [True] * 4 + [False] * 7

@@ -33,17 +33,17 @@ CASES = {
     MIT: ("MIT", "permissive"),
     "\n".join(reversed(MIT.splitlines())): ("", "unknown"),
     GPL: ("GPL-2.0-or-later", "copyleft"),
-    "This work is licensed under the GNU General Public License, version 3.": ("GPL-3.0", "copyleft"),
+    "Licensed under the GNU General Public License, version 3.": ("GPL-3.0", "copyleft"),
     "Distributed under the GPLv3": ("GPL-3.0", "copyleft"),
     "Distributed under the GPL.": ("GPL", "copyleft"),
     "SPDX-License-Identifier: LGPL-2.1-or-later": ("LGPL-2.1-or-later", "weak-copyleft"),
-    "It is subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "weak-copyleft"),
-    "no stop here\nLicensed under the Apache License, Version 2.0.\nmore": ("Apache-2.0", "permissive"),
+    "Subject to the terms of the Mozilla Public License, v. 2.0.": ("MPL-2.0", "weak-copyleft"),
+    "no stop\nLicensed under the Apache License, Version 2.0.\nmore": ("Apache-2.0", "permissive"),
     "RELEASED UNDER THE MIT LICENCE": ("MIT", "permissive"),
     "Licensed under CC BY-NC 4.0.": ("CC-BY-NC-4.0", "non-commercial"),
     "Shared under a Creative Commons Attribution-ShareAlike license.": ("CC-BY-SA", "copyleft"),
     "Released under the MIT License. Released under the MIT License.": ("MIT", "permissive"),
-    "Released under the MIT License. All rights reserved.": ("All-Rights-Reserved,MIT", "proprietary"),
+    "Under the MIT License. All rights reserved.": ("All-Rights-Reserved,MIT", "proprietary"),
     "It was released into the public domain.": ("Public-Domain", "public-domain"),
     "This is not licensed under the MIT License.": ("", "unknown"),
     "They studied under the MIT faculty and lost a driving license.": ("", "unknown"),
@@ -65,7 +65,7 @@ def test_rules_use_known_sentences_and_no_cue_hides_one():
 
 def test_odd_and_empty_tables_need_neither_python_nor_a_shuffle(odd, nothing):
     scanned = scan_licenses(odd)
-    found = [(row.licenses, row.license_sentences, row.license_category) for row in scanned.collect()]
+    found = scanned.select("licenses", "license_sentences", "license_category").collect()
     assert found == [([], [], "unknown")] * odd.count()
     assert not any(step in physical_plan(scanned) for step in ("Python", "Exchange"))
     assert scan_licenses(nothing).collect() == []

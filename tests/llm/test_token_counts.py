@@ -13,7 +13,7 @@ from tillwatch.llm.subwords import tokenizer_file
 from tillwatch.llm.token_counts import TokenLedger, count_tokens, deletes, inserts, revisions
 from tillwatch.store.parts import PartFolder
 
-COUNTED = {"source": "string", "lang": "string", "tokenizer_version": "string", "n_tokens": "bigint"}
+COUNTED = dict.fromkeys(["source", "lang", "tokenizer_version"], "string") | {"n_tokens": "bigint"}
 
 
 @pytest.fixture
@@ -43,7 +43,8 @@ def test_counts_are_the_tokenizers_and_name_its_version(odd, nothing, tokenizer)
 def test_totals_equal_a_recount_in_any_order_and_with_replays(spark, ledger, order):
     draw = random.Random(1)
     values = (["hot", "hot", "", None], ["en", None], ["v1", "v2"], [None, 0, 7, 2**40])
-    kept, removed, revised = ([tuple(map(draw.choice, values)) for _ in range(60)] for _ in range(3))
+    rows = [tuple(map(draw.choice, values)) for _ in range(180)]
+    kept, removed, revised = rows[:60], rows[60:120], rows[120:]
     removed.append(("gone", "en", "v1", 5))
     batches = {
         "a": inserts(frame(spark, COUNTED, kept + removed + revised)),

@@ -79,8 +79,8 @@ def test_the_svm_reaches_the_minimum_of_its_loss():
 
 
 def test_sentences_end_at_stops_and_lines_and_spaced_letters_join():
-    texts = ["One, two. N i t w i t!\nthree\nF.O-U*R", "", "a b", "c d nooooo", "w0 " * (MAX_WORDS + 1)]
-    sentences = Sentences.of(strings(texts))
+    texts = ["One, two. N i t w i t!\nthree\nF.O-U*R", "", "a b", "c d nooooo"]
+    sentences = Sentences.of(strings([*texts, "w0 " * (MAX_WORDS + 1)]))
     words, bounds = [*map(plain, sentences.words.spell())], sentences.word_bounds
     found = [" ".join(words[start:end]) for start, end in zip(bounds, bounds[1:])]
     assert found[:6] == ["one two", "nitwit", "three", "four", "a b", "c d no"]

@@ -75,7 +75,8 @@ def test_the_dictionary_leads_the_file_and_each_record_is_its_own_frame(archive)
     assert next(warc_format.read_records(io.BytesIO(archive), offsets[77]))[1] == records[77]
 
     first, last = records[1].fields, records[-1].fields
-    assert (records[0].fields["WARC-Type"], first["WARC-Date"]) == ("warcinfo", "2025-03-01T00:00:00Z")
+    assert records[0].fields["WARC-Type"] == "warcinfo"
+    assert first["WARC-Date"] == "2025-03-01T00:00:00Z"
     assert (last["WARC-Type"], last["WARC-Refers-To"]) == ("revisit", first["WARC-Record-ID"])
 
 

@@ -168,7 +168,7 @@ class AttentionModel:
 
         If a ``gradient`` of zeros is given, it is filled with that of their sum.
         """
-        weights, (width, stride) = self.split(self.parameters), (self.shape.width, self.shape.stride)
+        weights, width, stride = self.split(self.parameters), self.shape.width, self.shape.stride
         inputs, batch = windows.symbols[:, :-1], len(windows.symbols)
         seen = weights.embedding.take(inputs, axis=0)
         current = weights.embedding.take(inputs[:, -stride:].ravel(), axis=0)
@@ -310,7 +310,7 @@ def _last_axis_sums(values: np.ndarray) -> np.ndarray:
 
 
 def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at(table, rows, values)``, many times quicker on flat pairs read as complex numbers."""
+    """``np.add.at(table, rows, values)``, far quicker on flat pairs read as complex numbers."""
     pair = np.result_type(table.dtype, np.complex64)
     cells = np.arange(table.size // 2).reshape(len(table), -1).take(rows, axis=0)
     np.add.at(table.ravel().view(pair), cells.ravel(), values.ravel().view(pair))

@@ -93,7 +93,7 @@ def slots_of(plan: Sequence[Bins]) -> Iterator[Slots]:
 
 
 def _dominant_set(counts: np.ndarray, length: int) -> list[int] | None:
-    """The lengths of a set that dominates all sets with an item of ``length``, if one is evident."""
+    """The lengths of a set that dominates all with an item of ``length``, if one is evident."""
     room = len(counts) - 1 - length
     sizes = np.arange(room + 1)
     fitting = np.repeat(sizes, np.minimum(counts[: room + 1] - (sizes == length), 3))

@@ -70,7 +70,7 @@ class Grams:
 
     @cached_property
     def keys(self) -> list[tuple[Keys, Keys]]:
-        """For each order from 1: the keys of the n-grams' endings of that order, and of contexts."""
+        """For each order from 1: the keys of the n-grams' endings and of their contexts."""
         endings = [self.distinct[:, -order:] for order in range(1, self.distinct.shape[1] + 1)]
         return [(Keys.of(ending), Keys.of(ending[:, :-1])) for ending in endings]
 

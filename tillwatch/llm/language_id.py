@@ -100,8 +100,8 @@ class LanguageIdentifier:
             The documents with ``lang_pred``, the language of the lowest ``cross_entropy`` in bits
             per character (of equals, the first by name); its posterior probability as ``score``;
             and ``rejected``, if the text is too unlike even that language. A null text or one
-            without a letter is ``und`` and rejected, with score 0 and no cross-entropy. So is every
-            text if no language was learned.
+            without a letter is ``und`` and rejected, with score 0 and no cross-entropy. If no
+            language was learned, other texts are ``und`` too, but not rejected.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
         return annotate(documents, lambda texts: shared.value.predict(texts.to_pylist()), _FOUND)
@@ -111,8 +111,9 @@ class LanguageIdentifier:
         grams = Grams.of(texts, self.order)
         lengths = np.diff(grams.bounds)
         if not self.languages:
-            nothing = {"lang_pred": UNDETERMINED, "score": 0, "cross_entropy": None, "rejected": True}
-            return {name: [value] * len(texts) for name, value in nothing.items()}
+            nothing = {"lang_pred": UNDETERMINED, "score": 0, "cross_entropy": None}
+            columns = {name: [value] * len(texts) for name, value in nothing.items()}
+            return columns | {"rejected": lengths == 0}
 
         bits = np.array([language.model.cross_entropies(grams) for language in self.languages])
         limits = np.array([language.limit(lengths) for language in self.languages])

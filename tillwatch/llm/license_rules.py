@@ -4,7 +4,7 @@ from typing import NamedTuple
 
 
 class Sentence(NamedTuple):
-    """A known sentence: its identifier, a word that it always has, and its regular expression.
+    """A known sentence: its identifier, some text that it always has, and its regular expression.
 
     Both apply to normalised text: lower-case ASCII words and numbers with single spaces between.
     """
@@ -39,7 +39,9 @@ CATEGORIES = (
 # Spellings that normalisation replaces.
 SPELLINGS = {"licenc": "licens", "non commercial": "noncommercial", "share alike": "sharealike"}
 
-_UNDER = r"(?:under|subject to|governed by|license(?: identifier)?) (?:the terms of )?(?:the |an? )?"
+_UNDER = (
+    r"(?:under|subject to|governed by|license(?: identifier)?) (?:the terms of )?(?:the |an? )?"
+)
 _VERSION = r"(?:version |v ?)?"
 _PUBLISHED = r"(?:as published by the free software foundation )?(?:either )?"
 
@@ -103,12 +105,12 @@ _CLAUSES = (
     Sentence("AsIs", "provided", r"software is provided (?:by (?:\w+ ){1,12})?as is"),
 )
 
-# A text is worth splitting only if it has one of these. Every known sentence that can start or
-# decide a rule holds one, and none has a space, so line breaks can't hide them.
-CUES = (
-    *("licen", "copyright", "reserved", "permission", "redistribution", "advertising", "endorse"),
-    *("software", "domain", "under", "subject", "governed", "later"),
-)
+# A text is worth splitting only if it has one of these. Every known sentence holds one, and none
+# has a space, so line breaks can't hide them.
+CUES = """
+    licen copyright reserved permission redistribution advertising endorse software domain under
+    subject governed later
+""".split()
 
 _BSD = ("BsdGrant", "BsdSource", "BsdBinary")
 

@@ -34,6 +34,7 @@ _WORDS_PER_TALLY = 2**22
 _MODELS_PER_TASK = 64
 
 _SUMS = "weight long, total binary"
+_SCORED = "score double, n_subwords long, words long, known long, gain double, rare array<long>"
 
 
 @dataclass(frozen=True)
@@ -112,8 +113,7 @@ class LanguageScorer:
         frequent = context.broadcast(_FrequentWords(counts.table.filter(is_frequent).toArrow()))
 
         compute = partial(_score, context.broadcast(self.model), self.encoder, frequent)
-        schema = "score double, n_subwords long, words long, known long, gain double, rare array<long>"
-        scored = annotate(documents.select("doc_id", "text"), compute, schema).drop("text")
+        scored = annotate(documents.select("doc_id", "text"), compute, _SCORED).drop("text")
         scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()))
         rare = _rare_word_totals(scored, counts.table.filter(~is_frequent))
 
@@ -264,5 +264,5 @@ def _rare_word_totals(scored: DataFrame, rare_counts: DataFrame) -> DataFrame:
     uses = scored.select("row", F.explode("rare").alias("word"))
     hot = HotKeys(uses, ["word"])
     known = hot.spread(uses, ["row"]).join(hot.replicate(rare_counts), ["word", *hot.salts])
-    gain = F.log10(F.col("count") / SMOOTHING + 1)
-    return known.groupBy("row").agg(F.count("*").alias("rare_known"), F.sum(gain).alias("rare_gain"))
+    gain = F.sum(F.log10(F.col("count") / SMOOTHING + 1))
+    return known.groupBy("row").agg(F.count("*").alias("rare_known"), gain.alias("rare_gain"))

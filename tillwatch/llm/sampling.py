@@ -15,7 +15,7 @@ _LEVELS_PER_HALVING = 8
 
 
 def bounded_sample(rows: DataFrame, label: str, class_bytes: int, total_bytes: int) -> DataFrame:
-    """Distinct whole texts with their label: at most ``class_bytes`` a label, ``total_bytes`` in all.
+    """Distinct labelled texts, whole: at most ``class_bytes`` a label, ``total_bytes`` in all.
 
     A text's hash puts it on one of some hundred levels, each a little rarer than the last. Only
     the levels' sizes are collected, and each label takes levels from the rarest on as long as they

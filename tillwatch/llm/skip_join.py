@@ -56,12 +56,13 @@ class SkipIndex:
         order = np.lexsort((positions, sizes, tokens))
         bounds = run_bounds(tokens[order], sizes[order])
         self._block_starts = bounds[:-1]
-        self._block_tokens, self._block_sizes = tokens[order][bounds[:-1]], sizes[order][bounds[:-1]]
+        self._block_tokens = tokens[order[self._block_starts]]
+        self._block_sizes = sizes[order[self._block_starts]]
         self._block_and_position = row_numbers(np.diff(bounds)) << 32 | positions[order]
         self._sets = row_numbers(lengths)[order]
 
     def candidates(self, probe: TokenSet) -> tuple[np.ndarray, np.ndarray]:
-        """The sets that may be similar to ``probe``, and at which of its tokens each first met it."""
+        """The sets that may be similar to ``probe``, and the token at which each first met it."""
         prefix = probe.tokens[: probe.prefix_length(self._threshold)]
         first = np.searchsorted(self._block_tokens, prefix)
         counts = np.searchsorted(self._block_tokens, prefix, "right") - first
@@ -70,9 +71,9 @@ class SkipIndex:
         sizes = self._block_sizes[blocks]
         needed = overlap_needed(probe.size, sizes, self._threshold)
         in_reach = (probe.size - probe.positions[met_at] >= needed) & (sizes >= needed)
-        blocks, met_at, last_position = blocks[in_reach], met_at[in_reach], (sizes - needed)[in_reach]
+        blocks, met_at = blocks[in_reach], met_at[in_reach]
 
-        starts = self._block_starts[blocks]
+        starts, last_position = self._block_starts[blocks], (sizes - needed)[in_reach]
         skip_from = np.searchsorted(self._block_and_position, blocks << 32 | last_position, "right")
         met = self._sets[ranges(starts, skip_from - starts)]
         sets, first_meeting = np.unique(met, return_index=True)

@@ -80,7 +80,7 @@ class Landmarks:
         return sums
 
     def whitening(self) -> np.ndarray:
-        """The matrix that turns similarities into features whose products approximate the kernel."""
+        """The matrix from similarities to features, whose products approximate the kernel."""
         values, vectors = np.linalg.eigh(self.similarities(self.words).astype(np.float64))
         return vectors[:, values > _MIN_EIGENVALUE] / np.sqrt(values[values > _MIN_EIGENVALUE])
 

@@ -105,7 +105,7 @@ class SubwordEncoder:
 
     @cached_property
     def _ranked_merges(self) -> tiktoken.Encoding | None:
-        """The vocabulary in ``tiktoken``, which merges by id, if that is the order of the merges."""
+        """The vocabulary in ``tiktoken``, which merges by id, if that is the merges' order."""
         model = json.loads(self._definition)["model"]
         options = ("dropout", "continuing_subword_prefix", "end_of_word_suffix")
         if not self._can_cut or "merges" not in model or any(map(model.get, options)):

@@ -140,9 +140,9 @@ class ToxicityModel:
         """
         context = labelled.sparkSession.sparkContext
         rows = labelled.select(F.col("toxic").cast("int").alias("toxic"), "text")
-        drawn = bounded_sample(rows.filter("toxic IN (0, 1)"), "toxic", class_bytes, 2 * class_bytes)
+        usable = rows.filter("toxic IN (0, 1)")
         with scratch_scope():
-            sample = materialize(drawn)
+            sample = materialize(bounded_sample(usable, "toxic", class_bytes, 2 * class_bytes))
             suspects = _typical_words(sample, landmark_count // 2)
             svm, clean = SentenceSvm.guess(suspects, kernel), set()
             if not suspects:
@@ -243,7 +243,7 @@ def _worst_sentences(
 
 
 def _leading_words(toxic: Sequence[Sentence], clean: Sequence[Sentence], count: int) -> Sentence:
-    """The words that most often head a sentence: up to half from toxic ones, the rest from clean."""
+    """The words that most often head a sentence: up to half toxic ones, and then clean ones."""
     chosen: dict[str, int] = {}
     for sentences, most in ((toxic, count // 2), (clean, count)):
         heads = Counter(words[0][:_MAX_LANDMARK_CHARACTERS] for words in sentences)

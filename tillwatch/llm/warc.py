@@ -217,7 +217,8 @@ def _record_of(
 def _page_of(record: Record, with_html: bool) -> tuple:
     """The columns of ``_RECORDS`` up to ``html``."""
     fields, (head, _, payload) = record.fields, record.block.partition(b"\r\n\r\n")
-    stated_digest = _optional(lambda text: text.partition(":")[2], fields.get("WARC-Payload-Digest"))
+    algorithm, _, stated_digest = fields.get("WARC-Payload-Digest", "").partition(":")
+    stated_digest = stated_digest if algorithm == "sha1" else None
     if fields["WARC-Type"] == "revisit":
         stated_length = _optional(lambda found: int(found[1]), _HTTP_LENGTH.search(head))
         content = (stated_length, stated_digest, None)
@@ -226,7 +227,8 @@ def _page_of(record: Record, with_html: bool) -> tuple:
         if stated_digest not in (None, digest):
             raise ValueError(f"the payload of {fields['WARC-Record-ID']} has another digest")
         content = (len(payload), digest, payload.decode(errors="replace") if with_html else None)
-    page_id, refers_to = (_optional(int, fields.get(key)) for key in ("Page-ID", "Refers-To-Page-ID"))
+    page_id = _optional(int, fields.get("Page-ID"))
+    refers_to = _optional(int, fields.get("Refers-To-Page-ID"))
     return (page_id, fields.get("WARC-Target-URI"), fields["WARC-Type"], refers_to, *content)
 
 

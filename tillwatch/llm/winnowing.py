@@ -71,7 +71,7 @@ class Winnowing:
         return let(token_hashes, hash_all)
 
     def select(self, hashes: Column) -> Column:
-        """The minimum of each window, the rightmost of equal ones. Too few hashes are one window."""
+        """The minimum of each window, the rightmost of equals. Too few hashes are one window."""
 
         def from_minima(values: Column, minima: Column) -> Column:
             def new_choice(lowest: Column, start: Column) -> Column:
@@ -117,7 +117,9 @@ def shared_positions(left: Column, right: Column) -> Column:
     return let(F.array_intersect(left["hash"], right["hash"]), among)
 
 
-def _over_runs(values: Column, length: int, join: Callable[[Column, Column, int], Column]) -> Column:
+def _over_runs(
+    values: Column, length: int, join: Callable[[Column, Column, int], Column]
+) -> Column:
     """Fold every run of ``length`` values, or all of too few, in a logarithmic number of passes.
 
     ``join`` makes one result of those of two adjacent runs, given the length of the second.
