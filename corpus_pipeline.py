@@ -19,7 +19,7 @@ from tillwatch.workspace import IterationState
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are unlike every language that ``lang`` names."""
+    """Drop texts that are null, have no letter, or are unlike every language in ``lang``."""
     return _keep(docs, LanguageIdentifier.train(docs).identify, "NOT rejected")
 
 
