@@ -74,6 +74,15 @@ def test_tiles_buckets_and_salts_change_nothing(cramped, monkeypatch):
     assert bag(found) == Counter(brute_force(rows, 2, Fraction(6, 10)))
 
 
+def test_a_shingle_of_most_documents_is_spread_over_all_tasks(cramped, monkeypatch):
+    monkeypatch.setattr(shingles, "SHINGLES_PER_TASK", 200)
+    table = numbered(cramped, [f"common w{number}" for number in range(400)])
+    tokens = shingles.shared_tokens(table, 1, 400, 800)
+    per_task = bag(tokens.selectExpr("token", "spark_partition_id()"))
+    assert per_task.total() == 400 and max(per_task.values()) < 150
+    assert len({token for token, _ in per_task}) == 1
+
+
 def test_one_row_of_each_group_stays_and_the_threshold_is_inclusive(spark):
     words = [f"w{number}" for number in range(105)]
     borderline = [(20, words[:104]), (21, words[:84]), (22, words[21:])]

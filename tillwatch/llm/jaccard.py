@@ -105,7 +105,8 @@ def _grouped_members(
         .groupBy("set_id", F.col("n_shingles").alias("size"))
         .agg(F.count("*").alias("copies"), F.min(_precedence()).alias("first"))
     )
-    tokens = shared_tokens(documents, width, sets.agg(F.sum("size")).first()[0] or 0)
+    set_count, shingle_count = sets.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tokens = shared_tokens(documents, width, set_count, shingle_count)
     forests = _join_sets(sets, tokens, Fraction(threshold).limit_denominator(10**6), block_tokens)
     groups = Lookup.of(_groups(sets, materialize(forests)), ["set_id"])
     return groups.attach(members, spread_by="doc_id", how="left").withColumns(

@@ -12,16 +12,25 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import bounds_of, mix, ranges, row_sums, run_bounds, sequence_hashes
+from tillwatch.llm.arrays import bounds_of, find, mix, ranges, row_sums, run_bounds, sequence_hashes
 from tillwatch.llm.batches import Columns, map_slices, packed_rows, text_or_empty
 from tillwatch.llm.words import Words
-from tillwatch.session import MIN_TASKS
+from tillwatch.operators.joins import SAMPLED_ROWS_AT_LIMIT
+from tillwatch.session import MIN_TASKS, group_row_limit
 
 # How many shingles a task holds at once, when it deals them out and when it counts them.
 SHINGLES_PER_TASK = 3_000_000
 
+# At most so many hot shingles are spread. Any other is under a two-millionth of all shingles.
+BROADCAST_SHINGLES = 2**21
+
+# A token starts with the log2 of its number of sets, or with this if it is hot.
+_HOT_RARITY = 63
+
 _BUNDLES = "bucket int, shingles binary, set_ids binary, run_lengths binary"
 _SHARED = "set_id long, token long, weight int, cell int"
 
@@ -54,27 +63,56 @@ class ShingleSets(NamedTuple):
         return cls(distinct, sizes, mix(row_sums(distinct, bounds_of(sizes), np.uint64)))
 
 
-def shared_tokens(documents: DataFrame, width: int, shingle_count: int) -> DataFrame:
+def shared_tokens(
+    documents: DataFrame, width: int, set_count: int, shingle_count: int
+) -> DataFrame:
     """For each distinct set, its shingles that are in another set too, as weighted tokens.
 
     Shingles that occur in exactly the same sets are one token. A passage or a pair of near copies
     thus shrinks to a few rows, and intersections stay exact. The shingles are shuffled once, in
-    packed bundles.
+    packed bundles. Hot ones need no counting: they are spread over all tasks, and are a token each.
 
     Args:
-        shingle_count: about how many shingles the distinct sets have, which sizes the tasks.
+        set_count: how many distinct sets there are.
+        shingle_count: how many shingles they have together, which sizes the tasks.
 
     Returns:
         ``set_id``, ``token`` (rarer ones are smaller), ``weight`` and ``cell``. A token's weight is
         the sum over its rows for one set. Tokens whose lowest set is the same have the same cell.
     """
+    spark, texts = documents.sparkSession, documents.select(text_or_empty())
     buckets = max(MIN_TASKS, math.ceil(shingle_count / SHINGLES_PER_TASK))
-    deal = partial(_deal_out, width, buckets)
-    bundles = map_slices(documents.select(text_or_empty()), deal, _BUNDLES)
-    return map_slices(bundles.repartitionById(buckets, "bucket"), _count, _SHARED, "shingles")
+    hot = spark.sparkContext.broadcast(_hot_shingles(texts, width, set_count))
+    bundles = map_slices(texts, partial(_deal_out, width, buckets, hot), _BUNDLES)
+    count = partial(_count, hot)
+    return map_slices(bundles.repartitionById(buckets, "bucket"), count, _SHARED, "shingles")
+
 
+def _hot_shingles(texts: DataFrame, width: int, set_count: int) -> np.ndarray:
+    """The shingles that a sample shows in more sets than one key may have in a task, ascending.
 
-def _deal_out(width: int, buckets: int, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    The sample only decides how evenly the work is shared.
+    """
+    limit = group_row_limit(texts.sparkSession)
+    if set_count <= limit:
+        return np.zeros(0, np.uint64)
+
+    def postings(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for rows in slices:
+            sets = ShingleSets.of(rows["text"], width)
+            holders = np.repeat(sets.set_ids, sets.sizes)
+            yield {"shingle": sets.shingles.view(np.int64), "set_id": holders.view(np.int64)}
+
+    fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / limit)
+    drawn = map_slices(texts.sample(fraction, seed=0), postings, "shingle long, set_id long")
+    counted = drawn.distinct().groupBy("shingle").count().filter(F.col("count") > fraction * limit)
+    hottest = counted.orderBy(F.desc("count")).limit(BROADCAST_SHINGLES).toArrow()
+    return np.sort(hottest["shingle"].to_numpy().view(np.uint64))
+
+
+def _deal_out(
+    width: int, buckets: int, hot: Broadcast, slices: Iterator[pa.RecordBatch]
+) -> Iterator[Columns]:
     """Bundle a partition's shingles by bucket. Its copies of a set are sent only once."""
     sent: set[int] = set()
     held: list[ShingleSets] = []
@@ -87,17 +125,19 @@ def _deal_out(width: int, buckets: int, slices: Iterator[pa.RecordBatch]) -> Ite
         shingles = sets.shingles[np.repeat(is_first, sets.sizes)]
         held.append(ShingleSets(shingles, sets.sizes[is_first], sets.set_ids[is_first]))
         if sum(len(some.shingles) for some in held) >= SHINGLES_PER_TASK // 2:
-            yield _bundles(held, buckets)
+            yield _bundles(held, buckets, hot.value)
             held = []
     if held:
-        yield _bundles(held, buckets)
+        yield _bundles(held, buckets, hot.value)
 
 
-def _bundles(held: list[ShingleSets], buckets: int) -> Columns:
+def _bundles(held: list[ShingleSets], buckets: int, hot: np.ndarray) -> Columns:
     shingles, sizes, set_ids = map(np.concatenate, zip(*held))
-    bucket = (shingles % buckets).astype(np.min_scalar_type(buckets))
+    holders = np.repeat(set_ids, sizes)
+    dealt_by = np.where(find(hot, shingles) < len(hot), holders, shingles)
+    bucket = (dealt_by % buckets).astype(np.min_scalar_type(buckets))
     order = np.argsort(bucket, kind="stable")
-    bucket, holders = bucket[order], np.repeat(set_ids, sizes)[order]
+    bucket, holders = bucket[order], holders[order]
     bundle_bounds, runs = run_bounds(bucket), run_bounds(bucket, holders)
     runs_of_bundle = np.searchsorted(runs, bundle_bounds)
     return {
@@ -108,27 +148,30 @@ def _bundles(held: list[ShingleSets], buckets: int) -> Columns:
     }
 
 
-def _count(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-    """Turn the shingles of one bucket into tokens."""
-    shingles, holders = _repeated_postings(list(slices))
+def _count(hot: Broadcast, slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+    """Turn the shingles of one bucket into tokens. All hot ones share a cell."""
+    shingles, holders = _repeated_postings(list(slices), hot.value)
     lists = run_bounds(shingles)
-    lengths = np.diff(lists)
-    rarity = np.log2(lengths).astype(np.uint64) << 57
-    tokens = rarity | mix(row_sums(holders, lists, np.uint64)) >> 7
-
-    shared = np.flatnonzero(lengths > 1)
-    tokens, first, weights = np.unique(tokens[shared], return_index=True, return_counts=True)
-    starts, lengths = lists[shared[first]], lengths[shared[first]]
+    starts, lengths = lists[:-1], np.diff(lists)
+    is_hot = find(hot.value, shingles[starts]) < len(hot.value)
+    rarity = np.where(is_hot, _HOT_RARITY, np.log2(lengths)).astype(np.uint64)
+    signatures = np.where(is_hot, shingles[starts], mix(row_sums(holders, lists, np.uint64)))
+    tokens = (rarity << 57 | signatures >> 7).view(np.int64)
+    cells = np.where(is_hot, 0, holders[starts]).astype(np.int32)
+
+    shared = np.flatnonzero((lengths > 1) | is_hot)
+    _, first, weights = np.unique(tokens[shared], return_index=True, return_counts=True)
+    chosen = shared[first]
     yield {
-        "set_id": holders[ranges(starts, lengths)].view(np.int64),
-        "token": np.repeat(tokens, lengths).view(np.int64),
-        "weight": np.repeat(weights, lengths),
-        "cell": np.repeat(holders[starts].astype(np.int32), lengths),
+        "set_id": holders[ranges(starts[chosen], lengths[chosen])].view(np.int64),
+        "token": np.repeat(tokens[chosen], lengths[chosen]),
+        "weight": np.repeat(weights, lengths[chosen]),
+        "cell": np.repeat(cells[chosen], lengths[chosen]),
     }
 
 
-def _repeated_postings(bundles: list[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of shingle and set, sorted, for the shingles that came more than once."""
+def _repeated_postings(bundles: list[pa.RecordBatch], hot: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The distinct pairs of shingle and set, sorted, for shingles that are hot or came twice."""
 
     def unpack(column: str, dtype: type) -> np.ndarray:
         parts = (value.as_buffer() for rows in bundles for value in rows[column])
@@ -136,9 +179,10 @@ def _repeated_postings(bundles: list[pa.RecordBatch]) -> tuple[np.ndarray, np.nd
 
     shingles = unpack("shingles", np.uint64)
     order = np.argsort(shingles)
-    equals_next = np.diff(shingles[order]) == 0
-    is_repeated = np.zeros(len(order), bool)
-    is_repeated[1:] = equals_next
+    ascending = shingles[order]
+    equals_next = ascending[1:] == ascending[:-1]
+    is_repeated = find(hot, ascending) < len(hot)
+    is_repeated[1:] |= equals_next
     is_repeated[:-1] |= equals_next
     chosen = order[is_repeated]
 
