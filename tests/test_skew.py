@@ -116,6 +116,18 @@ def test_hot_keys_match_across_integer_widths(cramped):
     assert Lookup.of(table, ["key"]).attach(rows, "id").count() == 600
 
 
+def test_hot_keys_beyond_those_listed_in_the_plan_are_split_too(cramped, monkeypatch):
+    monkeypatch.setattr("tillwatch.operators.joins.LISTED_HOT_KEYS", 2)
+    rows = cramped.range(2_020).selectExpr("if(id < 2000, id % 5, id) AS key", "id")
+    hot = HotKeys(rows, ["key"])
+    salts = Counter(key for key, _ in bag(hot.spread(rows, ["id"]), "key", *hot.salts))
+    assert [salts[key] for key in (*range(5), 2_000)] == [8] * 5 + [1]
+    assert hot.only_hot(rows).count() == hot.row_count == 2_000
+    assert bag(Lookup.of(rows.select("key").distinct(), ["key"]).attach(rows, "id")) == bag(rows)
+    placed = ordered.over_groups(rows, ["key"], ["id"], {"place": ordered.place()})
+    assert placed.filter("place = if(id < 2000, id DIV 5 + 1, 1)").count() == 2_020
+
+
 def test_tiles_pair_every_row_once_even_where_a_side_could_be_broadcast(spark):
     session = spark.newSession()
     session.conf.set(GROUP_ROW_LIMIT, "50")

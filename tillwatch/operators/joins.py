@@ -12,8 +12,8 @@ from tillwatch.parallel import concurrently
 from tillwatch.session import broadcast_byte_limit, group_row_limit, shuffle_partitions
 from tillwatch.workspace import materialize, new_scratch_path
 
-# Only the largest keys are split. Any other key holds under a ten-thousandth of the rows.
-MAX_HOT_KEYS = 10_000
+# So many of the largest hot keys are written into the plan. Any others are joined from a table.
+LISTED_HOT_KEYS = 10_000
 
 # Key sizes are estimated from a sample in which a key at the limit has about this many rows.
 SAMPLED_ROWS_AT_LIMIT = 100
@@ -38,7 +38,8 @@ class HotKeys:
     rows as the plain join. The sample only decides how evenly the work is shared.
 
     Attributes:
-        sizes: the estimated rows of each hot key, by the key's hash.
+        sizes: the estimated rows of each of the largest hot keys, by the key's hash.
+        row_count: the estimated rows of all hot keys together.
         salts: the column that ``spread`` and ``replicate`` add; none if no key is hot.
     """
 
@@ -52,42 +53,60 @@ class HotKeys:
         self._hash = f"xxhash64({', '.join(f'try_cast(`{key}` AS {types[key]})' for key in keys)})"
 
         fraction = min(1.0, SAMPLED_ROWS_AT_LIMIT / self._limit)
-        sampled = rows.sample(fraction=fraction, seed=0).groupBy(F.expr(self._hash)).count()
-        hot = sampled.filter(F.col("count") > fraction * self._limit)
-        largest = hot.orderBy(F.desc("count")).limit(MAX_HOT_KEYS).collect()
-        self.sizes = {key_hash: count / fraction for key_hash, count in largest}
+        sample = rows.sample(fraction=fraction, seed=0).select(F.expr(self._hash).alias("_hash"))
+        sized = sample.groupBy("_hash").agg((F.count("*") / fraction).alias("_size"))
+        hot = sized.filter(F.col("_size") > self._limit)
+        self.sizes = dict(hot.orderBy(F.desc("_size")).limit(LISTED_HOT_KEYS).collect())
+        self.row_count = sum(self.sizes.values())
         self.salts = [salt] if self.sizes else []
+        self._unlisted = None
+        if len(self.sizes) == LISTED_HOT_KEYS:
+            self._unlisted = materialize(hot.filter(~_is_among("_hash", self.sizes)))
+            self.row_count += self._unlisted.agg(F.sum("_size")).first()[0] or 0
 
-    def is_hot(self) -> Column:
-        """Whether a row has one of the hot keys."""
-        return self._is_among(list(self.sizes))
+    def only_hot(self, rows: DataFrame) -> DataFrame:
+        """The rows that have one of the hot keys."""
+        if self._unlisted is None:
+            return rows.filter(_is_among(self._hash, self.sizes))
+        return self._with_salt_count(rows).filter(F.col("_salts") > 1).drop("_salts")
 
     def spread(self, rows: DataFrame, by: Sequence[str]) -> DataFrame:
         """Give each row of a hot key one of the key's salts, chosen by the columns ``by``."""
         for salt in self.salts:
-            rows = rows.withColumn(salt, F.pmod(F.xxhash64(*by), self._salt_count()).cast("int"))
+            chosen = F.pmod(F.xxhash64(*by), "_salts").cast("int")
+            rows = self._with_salt_count(rows).withColumn(salt, chosen).drop("_salts")
         return rows
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row of a hot key once for every salt of the key."""
         for salt in self.salts:
-            rows = rows.withColumn(salt, F.explode(F.sequence(F.lit(0), self._salt_count() - 1)))
+            every = F.explode(F.sequence(F.lit(0), F.col("_salts") - 1))
+            rows = self._with_salt_count(rows).withColumn(salt, every).drop("_salts")
         return rows
 
-    def _salt_count(self) -> Column:
+    def _with_salt_count(self, rows: DataFrame) -> DataFrame:
         """Counts are rounded up to powers of two, so a row is tested against only a few sets."""
+        count = F.lit(1)
+        if self._unlisted is not None:
+            # Rows of the largest keys need no match, and would make this join itself uneven.
+            is_listed, scattered = _is_among(self._hash, self.sizes), F.xxhash64(*rows.columns)
+            key = F.when(is_listed, scattered).otherwise(F.expr(self._hash))
+            rows = rows.join(self._unlisted.toDF("_hot", "_hot_size"), key == F.col("_hot"), "left")
+            needed = F.coalesce(F.ceil(F.col("_hot_size") / self._limit), count)
+            count = F.least(needed, F.lit(self._most_salts)).cast("int")
+
         tiers = defaultdict(list)
         for key_hash, size in self.sizes.items():
             needed = 2 ** math.ceil(math.log2(size / self._limit))
             tiers[min(needed, self._most_salts)].append(key_hash)
-        count = F.lit(1)
         for salts, hashes in tiers.items():
-            count = F.when(self._is_among(hashes), salts).otherwise(count)
-        return count
+            count = F.when(_is_among(self._hash, hashes), salts).otherwise(count)
+        return rows.withColumn("_salts", count).drop("_hot", "_hot_size")
+
 
-    def _is_among(self, hashes: Sequence[int]) -> Column:
-        listed = ", ".join(f"{key_hash}L" for key_hash in hashes)
-        return F.expr(f"{self._hash} IN ({listed})") if hashes else F.lit(False)
+def _is_among(key_hash: str, hashes: Iterable[int]) -> Column:
+    listed = ", ".join(f"{value}L" for value in hashes)
+    return F.expr(f"{key_hash} IN ({listed})") if listed else F.lit(False)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

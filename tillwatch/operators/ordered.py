@@ -164,12 +164,12 @@ def _with_slice(rows: DataFrame, by: Sequence[str], order: Order, large: HotKeys
     they are written, a row's slice depends on its values alone. Other groups are one slice.
     """
     spark, sort_key = rows.sparkSession, F.struct(*order)
-    large_rows = sum(large.sizes.values())
+    large_rows = large.row_count
     tasks = min(math.ceil(large_rows / group_row_limit(spark)), shuffle_partitions(spark))
     most_borders = 2 * SLICES_PER_TASK * tasks
+    drawn = rows.sample(fraction=min(1.0, SLICES_PER_TASK * tasks / large_rows), seed=1)
     borders = materialize(
-        rows.sample(fraction=min(1.0, SLICES_PER_TASK * tasks / large_rows), seed=1)
-        .filter(large.is_hot())
+        large.only_hot(drawn)
         .select(*by, sort_key.alias("_border"))
         .limit(most_borders)
         .groupBy(*by)
@@ -200,7 +200,7 @@ def _over_slices(
     slices = Window.partitionBy(*by).orderBy(_SLICE)
     across = [part.across(F.col(name), slices).alias(name) for name, part in measures.items()]
     carried = (
-        sliced.filter(large.is_hot())
+        large.only_hot(sliced)
         .groupBy(*by, _SLICE)
         .agg(*summaries)
         .select(*by, _SLICE, F.struct(*across).alias("_carried"))
