@@ -43,12 +43,14 @@ def overlapping_pairs(links: DataFrame, min_shared: int, wide_above: int = WIDE_
     widths = links.groupBy("customer").count().filter(F.col("count") > wide_above)
     wide = Lookup.of(widths, ["customer"])
     if wide.table.isEmpty():
-        pairs = _meet(links, min_shared)
+        pairs = _meet(links.withColumn("aside", F.lit(0)), min_shared)
     else:
         wide_links = Lookup.of(wide.attach(links, spread_by="merchant"), LINK)
         aside = materialize(_widest_customers(wide_links.table, min_shared - 1))
-        most_aside = aside.agg(F.max("place")).first()[0] or 0
-        proposed = _meet(links.join(aside, LINK, "left_anti"), min_shared - most_aside)
+        counts = aside.groupBy("merchant").agg(F.max("place").alias("aside"))
+        counted = Lookup.of(counts, ["merchant"]).attach(links, spread_by="customer", how="left")
+        kept = counted.join(aside, LINK, "left_anti").fillna({"aside": 0})
+        proposed = _meet(materialize(kept), min_shared)
         pairs = _add_set_aside(materialize(proposed), aside, wide_links)
     pairs = materialize(pairs.filter(F.col("shared_customers") >= min_shared))
 
@@ -105,15 +107,24 @@ def _widest_customers(wide_links: DataFrame, per_merchant: int) -> DataFrame:
     return placed.filter(F.col("place") <= per_merchant)
 
 
-def _meet(links: DataFrame, at_least: int) -> DataFrame:
-    """Count the customers through which two merchants meet, combining before the shuffle."""
-    first, second = (links.withColumnRenamed("merchant", side) for side in MERCHANT_PAIR)
+def _meet(links: DataFrame, min_shared: int) -> DataFrame:
+    """Count the customers through which two merchants meet, combining before the shuffle.
+
+    A pair stays if those that were set ``aside`` could bring it to ``min_shared``. They are at most
+    the fewer of the two: a merchant that set aside fewer than it may has no other wide customers.
+    """
+    first, second = (
+        links.withColumnsRenamed({"merchant": f"merchant_{side}", "aside": f"aside_{side}"})
+        for side in "ab"
+    )
+    most_added = F.max(F.least("aside_a", "aside_b")).alias("most_added")
     return (
         join_in_tiles(first, second, ["customer"])
         .filter(F.col("merchant_a") < F.col("merchant_b"))
         .groupBy(*MERCHANT_PAIR)
-        .agg(F.count("*").alias("shared_customers"))
-        .filter(F.col("shared_customers") >= at_least)
+        .agg(F.count("*").alias("shared_customers"), most_added)
+        .filter(F.col("shared_customers") + F.col("most_added") >= min_shared)
+        .drop("most_added")
     )
 
 
