@@ -121,11 +121,21 @@ def test_planted_markets_are_found_despite_a_chain(session):
                 rows += paid(1, f"{town} {number}", merchant)
     found = markets.local_markets(payments(session, rows))
     communities = mapping(found, "node_id", "community_id")
-    assert communities == {
-        name: None if name.startswith("chain") else f"{name[0]} shop 0" for name in communities
-    }
     assert len(communities) == 4 * (60 + 12) + 2
-    assert list(bag(found.filter("is_chain"), "node_id")) == [("chain",)]
+    assert communities.pop("chain only") == communities.pop("chain") is not None
+    assert communities == {name: f"{name[0]} shop 0" for name in communities}
+    assert mapping(found, "node_id", "inside_share")["chain"] < 0.3
+
+
+def test_markets_run_until_nobody_would_move(spark):
+    # Each shop's strongest tie leads one step along the street, so a label travels for 23 sweeps.
+    rows = [
+        row
+        for place in range(23)
+        for row in paid(2 * place + 1, f"C{place}", f"M{place:02}")
+        + paid(2 * place + 2, f"C{place}", f"M{place + 1:02}")
+    ]
+    assert set(bag(markets.local_markets(payments(spark, rows)), "community_id")) == {("M00",)}
 
 
 def customers_by_merchant():

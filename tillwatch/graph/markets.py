@@ -1,89 +1,114 @@
 """Local markets: groups of customers and merchants that mostly trade among themselves."""
 
-import logging
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.graph.components import connected_components
 from tillwatch.graph.network import Network, both_ways, id_of, is_customer, node_columns, paid_pairs
 from tillwatch.operators.joins import Lookup
-from tillwatch.workspace import materialize
-
-log = logging.getLogger(__name__)
-
-# A chain has this many times the customers of the median merchant, and this share of them all.
-CHAIN_SIZE_RATIO = 8
-CHAIN_MIN_SHARE = 0.02
+from tillwatch.workspace import IterationState, materialize
 
-# The markets count as settled when a sweep moves no more than this share of the merchants.
-SETTLED_SHARE = 0.001
+# Ties are whole numbers, which add up alike in any order. This is an undiscounted single payment.
+_FULL_TIE = 10**6
 
 
-def local_markets(payments: DataFrame, max_sweeps: int = 20) -> DataFrame:
+def local_markets(payments: DataFrame) -> DataFrame:
     """Every customer and merchant with its market, found by label propagation.
 
-    Chains link everyone to everyone and would melt all markets into one, so they are marked
-    ``is_chain`` and get no vote. Each other merchant starts as a market of its own. Customers
-    then join the market they are tied to most strongly, merchants do the same, and so on until
-    the merchants stay put. Moving one side at a time keeps the labels from swinging.
+    Each merchant starts as a market of its own. Customers then join the market they are tied to
+    most strongly, merchants do the same, and so on until nobody moves. A market that is tied more
+    strongly to another than to itself then merges with it, and the moves resume. This always comes
+    to rest: each step either raises the sum of the ties within markets, or settles a draw in a
+    fixed order.
 
-    ``community_id`` is the lowest merchant id of the market, and null for chains and for the
-    customers who pay only chains. ``inside_share`` is the share of a node's payments, apart from
-    those to chains, that stay within its market.
+    Chains link everyone to everyone and would melt all markets into one. So a tie counts for less
+    as far as either end has more links than is usual for its kind.
+
+    ``community_id`` is the market's lowest merchant id, of those that mostly trade within it if
+    there are any. ``inside_share`` is the share of a node's payments that stay within its market;
+    a chain has a low one, and a high ``link_count``.
     """
     links = materialize(paid_pairs(payments).groupBy("customer", "merchant").count())
-    nodes = _nodes(links)
-    local = nodes.filter(~is_customer() & ~F.col("is_chain"))
-    chains = nodes.filter("is_chain").select(F.col("node").alias("merchant"))
-
-    with Network(Lookup.of(chains, ["merchant"]).attach(links, "customer", "left_anti")) as network:
-        merchants = local.selectExpr("node", "node AS market", "1.0D AS inside_share")
-        tolerated_moves = SETTLED_SHARE * local.count()
-        for sweep in range(1, max_sweeps + 1):
-            before = merchants
-            merchants = materialize(_vote(network, _vote(network, before)))
-            moves = merchants.join(before, ["node", "market"], "left_anti").count()
-            log.info("sweep %d moved %d merchants", sweep, moves)
-            if moves <= tolerated_moves:
+    sizes = both_ways(links).groupBy("node").agg(F.count("*").alias("link_count"))
+    nodes = Lookup.of(sizes, ["node"])
+    start = nodes.table.filter(~is_customer()).selectExpr("node", "node AS market")
+
+    with Network(_with_ties(links, nodes)) as network:
+        merchants = IterationState(start)
+        while True:
+            customers = _settle(network, merchants)
+            if (leanings := _leaning_markets(network, customers, merchants.rows)).isEmpty():
                 break
-        members = merchants.union(materialize(_vote(network, merchants)))
+            merged = Lookup.of(connected_components(leanings).toDF("market", "leader"), ["market"])
+            moved = merged.attach(merchants.rows, spread_by="node", how="left")
+            merchants.advance(moved.select("node", F.coalesce("leader", "market").alias("market")))
 
+    members = merchants.rows.union(customers)
+    namesake = F.struct(is_customer(), F.col("inside_share") < 0.5, "node")
     markets = members.groupBy("market").agg(
-        id_of(F.min(F.when(~is_customer(), F.col("node")))).alias("community_id"),
+        id_of(F.min_by("node", namesake)).alias("community_id"),
         F.count_if(is_customer()).alias("community_customers"),
         F.count_if(~is_customer()).alias("community_merchants"),
     )
     placed = Lookup.of(markets, ["market"]).attach(members, spread_by="node")
-    return nodes.join(placed, "node", "left").select(
-        *node_columns(), *markets.drop("market").columns, "is_chain", "inside_share"
+    return nodes.table.join(placed, "node").select(
+        *node_columns(), *markets.drop("market").columns, "link_count", "inside_share"
     )
 
 
-def _nodes(links: DataFrame) -> DataFrame:
-    nodes = materialize(both_ways(links).groupBy("node").agg(F.count("*").alias("link_count")))
-    merchant_size = F.when(~is_customer(), F.col("link_count"))
-    customers, median_size = nodes.agg(
-        F.count_if(is_customer()), F.percentile_approx(merchant_size, 0.5)
-    ).first()
-    chain_size = max(CHAIN_SIZE_RATIO * (median_size or 0), CHAIN_MIN_SHARE * customers)
-    return nodes.withColumn("is_chain", ~is_customer() & (F.col("link_count") >= chain_size))
+def _with_ties(links: DataFrame, nodes: Lookup) -> DataFrame:
+    """Repeat payments strengthen a ``tie`` only logarithmically, so habits outvote bursts."""
+    medians = nodes.table.groupBy(is_customer()).agg(F.median("link_count"))
+    usual = dict(medians.collect())
+    tied = links.withColumn("tie", _FULL_TIE * F.log2(F.col("count") + 1))
+    for end, other in (("customer", "merchant"), ("merchant", "customer")):
+        node = {"node": F.col(end)}
+        discount = F.least(F.lit(1), usual.get(end == "customer", 1) / F.col("link_count"))
+        sized = nodes.attach(tied.withColumns(node), other, like=links.withColumns(node))
+        tied = sized.withColumn("tie", F.col("tie") * discount).drop("node", "link_count")
+    return tied.withColumn("tie", F.ceil("tie"))
+
+
+def _settle(network: Network, merchants: IterationState) -> DataFrame:
+    """Let both sides move in turn until the merchants stay put. Returns the customers."""
+    before = None
+    while (now := _fingerprint(merchants.rows)) != before:
+        before = now
+        merchants.advance(_vote(network, _vote(network, merchants.rows)))
+    return materialize(_vote(network, merchants.rows))
+
+
+def _leaning_markets(network: Network, customers: DataFrame, merchants: DataFrame) -> DataFrame:
+    """The markets whose ties to another outweigh those within, each with that other market."""
+    sent = network.send(customers.select("node", F.col("market").alias("other")))
+    ties = sent.groupBy("node", "other").agg(F.sum("tie").alias("tie")).join(merchants, "node")
+    is_own = F.col("node") == F.col("neighbour")
+    # A tie within a market appears twice, so the others count double.
+    strength = F.struct(F.when(is_own, 1).otherwise(2) * F.col("tie"), is_own, "neighbour")
+    return materialize(
+        both_ways(ties.select("market", "other", "tie"), ("market", "other"))
+        .groupBy("node", "neighbour")
+        .agg(F.sum("tie").alias("tie"))
+        .groupBy("node")
+        .agg(F.max_by("neighbour", strength).alias("neighbour"))
+        .filter(~is_own)
+    )
 
 
 def _vote(network: Network, one_side: DataFrame) -> DataFrame:
-    """The strongest market of each node on the other side.
-
-    Repeat payments strengthen a tie only logarithmically, so one burst can't outvote a habit. A
-    vote counts by the voter's own ``inside_share``, so a customer who pays everywhere joins no
-    markets together. Votes are whole numbers, which add up alike in any order.
-    """
-    vote = F.ceil(F.log2(F.col("count") + 1)) * F.ceil(100 * F.col("inside_share"))
+    """The strongest market of each node on the other side."""
     support = (
-        network.send(one_side)
+        network.send(one_side.select("node", "market"))
         .groupBy("node", "market")
-        .agg(F.sum(vote).alias("votes"), F.sum("count").alias("paid"))
+        .agg(F.sum("tie").alias("votes"), F.sum("count").alias("paid"))
     )
     strongest = F.struct("votes", F.xxhash64("market"))
     return support.groupBy("node").agg(
         F.max_by("market", strongest).alias("market"),
         (F.max_by("paid", strongest) / F.sum("paid")).alias("inside_share"),
     )
+
+
+def _fingerprint(merchants: DataFrame) -> int | None:
+    """A hash of which merchant is in which market."""
+    return merchants.agg(F.bit_xor(F.xxhash64("node", "market"))).first()[0]
