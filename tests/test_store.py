@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import Crash, bag, frame, mapping, opening
 from tillwatch import workspace
+from tillwatch.filesystem import Location
 from tillwatch.parallel import concurrently
 from tillwatch.store import Table
 from tillwatch.store.table import REMOVED
@@ -52,6 +53,55 @@ def test_a_label_is_written_once_even_after_a_replacement(spark, table):
     assert content(table) == {"a": 1, "c": 1}
 
 
+def test_a_long_history_costs_a_write_no_more_than_a_short_one(spark, table, monkeypatch):
+    monkeypatch.setattr("tillwatch.store.parts.PAGE_PARTS", 3)
+    monkeypatch.setattr("tillwatch.store.table.MAX_SMALL_APPENDS", 4)
+    monkeypatch.setattr("tillwatch.store.table.MAX_OPEN_UPSERTS", 4)
+    names, listed = Location.names, []
+
+    def counted_names(folder, subfolder):
+        listed.append(names(folder, subfolder))
+        return listed[-1]
+
+    def write_all(writer):
+        for number in range(12):
+            writer.append(values(spark, **{f"k{number}": number}).coalesce(1), f"batch-{number}")
+            writer.upsert(values(spark, last=number).coalesce(1), f"total-{number}")
+
+    write_all(table)
+    written = table.next_number()
+    monkeypatch.setattr(Location, "names", counted_names)
+    write_all(restarted := Table(spark, table.path, COLUMNS, key=["key"]))
+    assert len({name for some in listed for name in some}) <= 8 and len(restarted.parts()) <= 14
+    assert restarted.next_number() == written
+    assert bag(restarted.read()) == {(f"k{n}", n): 1 for n in range(12)} | {("last", 11): 1}
+    assert not restarted.has("batch-12")
+
+    retired, needed = restarted.retired_paths(), table.read().inputFiles()
+    assert len(retired) > 15
+    assert not any(Path(path).name in file for path in retired for file in needed)
+
+
+def test_a_write_that_is_committed_late_still_counts(spark, table, monkeypatch):
+    monkeypatch.setattr("tillwatch.store.parts.PAGE_PARTS", 1)
+    table.append(values(spark, slow=1), "slow")
+    (marker,) = Path(table.path).glob("*/_SUCCESS")
+    marker.unlink()
+    other = Table(spark, table.path, COLUMNS, key=["key"])
+    for number in range(4):
+        other.upsert(values(spark, quick=number), f"quick-{number}")
+    assert content(other) == {"quick": 3}
+    marker.touch()
+    assert content(other) == {"slow": 1, "quick": 3}
+
+
+def test_pair_counts_are_created_narrow_and_widen_with_their_first_rows(spark, store):
+    store.create()
+    assert dict(store.pair_stats.read().dtypes)["transaction_count"] == "int"
+    store.pair_stats.upsert(frame(spark, store.pair_stats.columns, [("C", "M", 2**40)]), "large")
+    assert store.pair_stats.read().first().transaction_count == 2**40
+
+
 def test_a_failed_write_stays_invisible_and_can_be_repeated(spark, table):
     value = F.when(F.col("id") < 3, F.col("id")).otherwise(F.raise_error("task lost"))
     failing = spark.range(4, numPartitions=4).select(F.col("id").alias("key"), value.alias("value"))

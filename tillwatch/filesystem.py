@@ -1,5 +1,7 @@
 """File metadata through Hadoop, so that any path Spark can read works here too."""
 
+from contextlib import closing
+from typing import Any
 from urllib.parse import quote
 
 from pyspark.sql import SparkSession
@@ -16,7 +18,27 @@ class Location:
 
     def exists(self, relative_path: str = ".") -> bool:
         """Whether the folder exists, or the given path inside it."""
-        return self._files.exists(self._to_path(self._path, f"./{relative_path}"))
+        return self._files.exists(self._inside(relative_path))
+
+    def names(self, subfolder: str) -> list[str]:
+        """What a subfolder holds, in sorted order; nothing if it doesn't exist."""
+        return [path.rpartition("/")[2] for path in self.matches(f"{subfolder}/*")]
+
+    def modified_ms(self, relative_path: str) -> int:
+        """When a file was last written, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._inside(relative_path)).getModificationTime()
+
+    def read_text(self, relative_path: str) -> str | None:
+        """The content of a small file, or None if it doesn't exist."""
+        if not self.exists(relative_path):
+            return None
+        with closing(self._files.open(self._inside(relative_path))) as stream:
+            return stream.readAllBytes().decode()
+
+    def write_text(self, relative_path: str, text: str = "") -> None:
+        """Write a small new file, and any folders on the way to it."""
+        with closing(self._files.create(self._inside(relative_path), False)) as stream:
+            stream.write(text.encode())
 
     def matches(self, pattern: str) -> list[str]:
         """The full paths inside the folder that match a glob pattern, in sorted order."""
@@ -40,6 +62,9 @@ class Location:
         """Create the folder and its parents, if missing."""
         self._files.mkdirs(self._path)
 
+    def _inside(self, relative_path: str) -> Any:
+        return self._to_path(self._path, f"./{relative_path}")
+
 
 class ScratchFolder(Location):
     """A folder that this process creates, and that goes at the latest when the process ends."""
@@ -51,6 +76,12 @@ class ScratchFolder(Location):
         self.make_folder()
         self._files.deleteOnExit(self._path)
 
+    def move(self, source: str, target: str) -> None:
+        """Move something inside the folder to a new place inside it."""
+        self._files.mkdirs(self._inside(target).getParent())
+        if not self._files.rename(self._inside(source), self._inside(target)):
+            raise OSError(f"could not move {source} to {target} in {self.path}")
+
     def release(self) -> None:
         """Remove the folder now."""
         self._files.cancelDeleteOnExit(self._path)

@@ -28,10 +28,9 @@ def publish(store: Store) -> None:
     The files carry the label of their append, so a failure between the two writes is made good
     by the next call, and nothing is published twice.
     """
-    published = {part.label for part in store.detection_files.parts()}
-    for part in store.detections.parts():
-        if part.kind == APPEND and part.label not in published:
-            _write_csv(store, store.detections.read_part(part.label), APPEND, part.label)
+    appended = [part.label for part in store.detections.parts() if part.kind == APPEND]
+    for label in store.detection_files.lacking(appended):
+        _write_csv(store, store.detections.read_part(label), APPEND, label)
 
 
 def flush(store: Store, buffer: DataFrame, flush_time: datetime) -> DataFrame:
@@ -64,7 +63,7 @@ def export(store: Store, detections: DataFrame) -> DataFrame:
     part = _write_csv(store, spread, "export", f"table-{store.detection_files.next_number()}")
     columns = dict.fromkeys(["run_stamp", *schemas.DETECTION], "string")
     reader = store.spark.read.schema(schemas.ddl(columns)).options(**LOSSLESS_CSV)
-    return reader.csv(part.path).select(*columns)
+    return reader.csv(store.detection_files.path_of(part)).select(*columns)
 
 
 def _write_csv(store: Store, detections: DataFrame, kind: str, label: str) -> Part:

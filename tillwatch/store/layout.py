@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch import schemas
 from tillwatch.functions.numbers import MONEY_TOTAL
+from tillwatch.operators.activity import DIGEST
 from tillwatch.parallel import concurrently
 from tillwatch.store.parts import PartFolder
 from tillwatch.store.table import Table
@@ -21,7 +22,10 @@ MANIFEST_DETAILS = {
     "last_row_no": "bigint",
     "row_count": "bigint",
     "total_amount": MONEY_TOTAL,
+    "checksum": "bigint",
     "registered_by_run": "int",
+    "wave": "bigint",
+    "turn": "bigint",
     "outcome": "string",
     "data_lines": "bigint",
 }
@@ -29,6 +33,9 @@ MANIFEST_DETAILS = {
 # The chunk in which a detection was made.
 DETECTION_DETAILS = {"chunk_id": "string", "chunk_seq": "bigint"}
 
+# Beside each file's digest lies one row that has these columns and no place.
+DIGESTED_FILE = {"path": "string", "data_lines": "bigint", "valid": "boolean"}
+
 _NOW = "current_timestamp()"
 
 
@@ -43,6 +50,8 @@ class Store:
         merchant_stats: the totals per merchant.
         pair_stats: the totals per customer and merchant.
         detection_files: the detections as CSV, for people and other systems.
+        waves: the chunks that detection claimed last.
+        digests: what detection kept of each file that it read, by wave.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -74,7 +83,12 @@ class Store:
             columns=schemas.PAIR_STATS,
             key=["customer_name", "merchant_id"],
             defaults=_zeros("transaction_count", "total_amount", "avg_amount"),
+            created_as={"transaction_count": "int"},
         )
+        claimed = schemas.MANIFEST | MANIFEST_DETAILS | {"skip_damaged": "boolean"}
+        self.waves = Table(spark, f"{self.root}/detection_waves", claimed)
+        digested = {"wave": "bigint"} | DIGEST | DIGESTED_FILE
+        self.digests = Table(spark, f"{self.root}/chunk_digests", digested)
         self.detection_files = PartFolder(spark, f"{self.root}/{DETECTION_FOLDER}")
 
     def create(self) -> None:

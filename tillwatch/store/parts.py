@@ -1,14 +1,21 @@
 """Output folders that grow by whole, labelled writes."""
 
+import json
 import re
-from dataclasses import dataclass
+from collections.abc import Iterable, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from tillwatch.filesystem import Location
 
+# The log names the parts in pages of this many. Only the last two pages are ever listed.
+PAGE_PARTS = 32
+
 _PATH_SAFE = r"[A-Za-z0-9_.-]+"
 _PART_NAME = re.compile(rf"part=([0-9]+)-([a-z]+)-({_PATH_SAFE})")
+_NUMBERED = re.compile(r"(.*-)(0|[1-9][0-9]*)")
+_SUMMARY = "summary-"
 
 
 def path_safe(name: str) -> str:
@@ -18,24 +25,59 @@ def path_safe(name: str) -> str:
     return name
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, order=True)
 class Part:
-    """One Spark write: where it went, its place in the order of writes, its kind and its label."""
+    """One Spark write: its place in the order of writes, its kind and its label.
+
+    Attributes:
+        covers: the names of the parts whose rows it holds in their place.
+    """
 
-    folder: str
     number: int
     kind: str
     label: str
+    covers: Sequence[str] = field(default=(), compare=False)
 
     @property
     def name(self) -> str:
         """The name of its subfolder."""
         return f"part={self.number:09d}-{self.kind}-{self.label}"
 
-    @property
-    def path(self) -> str:
-        """The path of its subfolder."""
-        return f"{self.folder}/{self.name}"
+
+@dataclass(frozen=True)
+class _Summary:
+    """What still matters about the log's pages before ``first_page``.
+
+    Attributes:
+        live: their parts that nothing had superseded.
+        unfinished: their parts that were begun but not committed.
+        labels: their labels, as runs of consecutive numbers behind each stem.
+    """
+
+    first_page: int = 0
+    live: Sequence[Part] = ()
+    unfinished: Sequence[Part] = ()
+    labels: dict[str, list[list[int]]] = field(default_factory=dict)
+
+    @classmethod
+    def parse(cls, text: str) -> "_Summary":
+        fields = json.loads(text)
+        parts = {name: [Part(**part) for part in fields[name]] for name in ("live", "unfinished")}
+        return cls(**fields | parts)
+
+    def has(self, label: str) -> bool:
+        stem, number = _stem_and_number(label)
+        return any(first <= number <= last for first, last in self.labels.get(stem, ()))
+
+    def labels_with(self, more: Iterable[str]) -> dict[str, list[list[int]]]:
+        labels = {stem: [list(run) for run in runs] for stem, runs in self.labels.items()}
+        for stem, number in map(_stem_and_number, more):
+            runs = labels.setdefault(stem, [])
+            if runs and runs[-1][1] == number - 1:
+                runs[-1][1] = number
+            else:
+                runs.append([number, number])
+        return labels
 
 
 class PartFolder:
@@ -44,39 +86,101 @@ class PartFolder:
     A part counts once Spark has committed it and left its ``_SUCCESS`` marker. A failed write is
     therefore invisible, and a job that asks for a label knows whether that step has happened.
     Nothing is renamed, overwritten or removed, so this holds on object stores too.
+
+    Parts are found through ``_log``, whose old pages are folded into one summary. So the cost of a
+    write doesn't grow with the number of writes before it.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
-        self._committed: set[Part] = set()
+        self._folder = Location(spark, path)
+        self._summary = _Summary()
+        self._last_page = 0
+        self._committed: dict[Part, Part] = {}
 
     def parts(self, label: str | None = None) -> list[Part]:
-        """The committed parts, oldest first: all of them, or those with one label."""
-        folder = Location(self.spark, self.path)
-        begun = _parts_in(folder, label)
-        unsure = (part for part in begun if part not in self._committed)
-        self._committed |= {part for part in unsure if folder.exists(f"{part.name}/_SUCCESS")}
-        return [part for part in begun if part in self._committed]
+        """The committed parts that are recent or still live, oldest first; or of one label."""
+        return [part for part in self._known()[1] if label in (None, part.label)]
 
     def has(self, label: str) -> bool:
-        """Whether a write with this label has been committed."""
-        return bool(self.parts(label))
+        """Whether a write with this label has ever been committed."""
+        return not self.lacking([label])
+
+    def lacking(self, labels: Iterable[str]) -> list[str]:
+        """Those of the labels with which no write has been committed."""
+        summary, parts, _ = self._known()
+        listed = {part.label for part in parts}
+        return [label for label in labels if label not in listed and not summary.has(label)]
 
     def next_number(self) -> int:
         """The number of the next part. Numbers of failed writes are not used again."""
-        begun = _parts_in(Location(self.spark, self.path))
-        return 1 + max((part.number for part in begun), default=0)
+        _, parts, unfinished = self._known()
+        return 1 + max((part.number for part in (*parts, *unfinished)), default=0)
 
-    def add(self, kind: str, label: str, writer: DataFrameWriter) -> Part:
+    def path_of(self, part: Part) -> str:
+        """The path of a part's subfolder."""
+        return f"{self.path}/{part.name}"
+
+    def add(
+        self, kind: str, label: str, writer: DataFrameWriter, covers: Sequence[Part] = ()
+    ) -> Part:
         """Run ``writer`` into a new part."""
-        part = Part(self.path, self.next_number(), kind, path_safe(label))
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").save(part.path)
+        part = Part(self.next_number(), kind, path_safe(label))
+        page, place = divmod(part.number, PAGE_PARTS)
+        self._folder.write_text(f"_log/{page}/{part.name}")
+        if place == 0 and page > 1:
+            self._summarise(page, f"{_SUMMARY}{part.name}")
+        if covers:
+            self._folder.write_text(f"{part.name}/_covers", " ".join(old.name for old in covers))
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.save(self.path_of(part), mode="append")
         return part
 
-
-def _parts_in(folder: Location, label: str | None = None) -> list[Part]:
-    paths = folder.matches(f"part=*-{path_safe(label)}" if label else "part=*")
-    names = filter(None, (_PART_NAME.fullmatch(path.rpartition("/")[2]) for path in paths))
-    parts = (Part(folder.path, int(name[1]), name[2], name[3]) for name in names)
-    return [part for part in parts if label in (None, part.label)]
+    def live(self, parts: Sequence[Part]) -> list[Part]:
+        """Those of the parts that readers need to be told of. For a mere output folder, none."""
+        return []
+
+    def _known(self) -> tuple[_Summary, list[Part], list[Part]]:
+        """The latest summary, the committed parts that it or later pages name, and the others."""
+        summary, recent = self._read_log()
+        begun = [*summary.unfinished, *recent]
+        for part in begun:
+            if part not in self._committed and self._folder.exists(f"{part.name}/_SUCCESS"):
+                covers = self._folder.read_text(f"{part.name}/_covers") or ""
+                self._committed[part] = replace(part, covers=covers.split())
+        committed = [self._committed[part] for part in begun if part in self._committed]
+        unfinished = [part for part in begun if part not in committed]
+        return summary, sorted([*summary.live, *committed]), unfinished
+
+    def _read_log(self) -> tuple[_Summary, list[Part]]:
+        summary, page, step = self._summary, self._last_page, 1
+        while step:
+            is_there = self._folder.exists(f"_log/{page + step}")
+            page, step = (page + step, 2 * step) if is_there else (page, step // 2)
+        self._last_page, recent = page, []
+        while page >= summary.first_page:
+            for name in self._folder.names(f"_log/{page}"):
+                if found := _PART_NAME.fullmatch(name):
+                    recent.append(Part(int(found[1]), found[2], found[3]))
+                elif name.startswith(_SUMMARY) and page - 1 > summary.first_page:
+                    summary = self._summary = _Summary.parse(self._folder.read_text(f"_log/{name}"))
+            page -= 1
+        return summary, recent
+
+    def _summarise(self, page: int, name: str) -> None:
+        """Fold all pages but this one and the last, on which another writer may still begin."""
+        summary, *known = self._known()
+        end = (page - 1) * PAGE_PARTS
+        old, unfinished = ([part for part in parts if part.number < end] for parts in known)
+        asked_for = [part for part in old if not part.covers and part not in summary.live]
+        labels = summary.labels_with(part.label for part in asked_for)
+        folded = _Summary(page - 1, self.live(old), unfinished, labels)
+        self._folder.write_text(f"_log/{name}", json.dumps(asdict(folded)))
+        # Readers go by this empty file, so they never meet a half-written summary.
+        self._folder.write_text(f"_log/{page}/{name}")
+
+
+def _stem_and_number(label: str) -> tuple[str, int]:
+    found = _NUMBERED.fullmatch(label)
+    return (found[1], int(found[2])) if found else (label, -1)

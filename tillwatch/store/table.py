@@ -6,19 +6,26 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
+from tillwatch.filesystem import Location
 from tillwatch.store.parts import Part, PartFolder
 
 APPEND, UPSERT, REPLACE = "append", "upsert", "replace"
 
-# An upsert that stands for all the upserts before it.
-MERGED = "merged"
+# An upsert that stands for all the upserts before it, and an append that stands for small ones.
+MERGED, BUNDLED = "merged", "bundled"
 
 # A row of an upsert that is true in this column takes its key out of the table.
 REMOVED = "_removed"
 
+_CREATED = "created"
+
 # Every read has to merge the open upserts, so a writer merges them for good at this many.
 MAX_OPEN_UPSERTS = 16
 
+# Likewise, this many appends under this size are rewritten as one.
+MAX_SMALL_APPENDS = 16
+SMALL_APPEND_BYTES = 64 * 2**20
+
 
 class Table(PartFolder):
     """A table whose content is its last replacement plus the appends and upserts since.
@@ -32,6 +39,7 @@ class Table(PartFolder):
         details: further columns that some writers fill, null elsewhere.
         defaults: SQL expressions for columns that a writer leaves out; others become null.
         partition_by: columns that split each part into folders.
+        created_as: narrower types that columns have until the first rows are written.
     """
 
     def __init__(
@@ -43,6 +51,7 @@ class Table(PartFolder):
         details: schemas.Columns | None = None,
         defaults: Mapping[str, str] | None = None,
         partition_by: Sequence[str] = (),
+        created_as: schemas.Columns | None = None,
     ):
         super().__init__(spark, path)
         self.columns = columns
@@ -50,16 +59,22 @@ class Table(PartFolder):
         self._details = details or {}
         self._defaults = defaults or {}
         self._partition_by = list(partition_by)
+        self._created_as = created_as or {}
+        self._sizes: dict[Part, int] = {}
 
     def create(self) -> None:
         """Create the table, empty, unless it exists."""
         if not self.parts():
-            self.replace(self._scan([]).select(*self.columns), "created")
+            nothing = schemas.conform(self._scan([]), self.columns | self._created_as, self.path)
+            self.add(REPLACE, _CREATED, nothing.write.format("parquet"))
 
     def read(self, details: bool = False) -> DataFrame:
         """The rows as of now. Later writes don't change the returned DataFrame."""
         base, upserts = self._live_parts()
         rows = self._scan(base)
+        if [part.label for part in base + upserts] == [_CREATED]:
+            narrowed = {name: F.col(name).cast(kind) for name, kind in self._created_as.items()}
+            rows = rows.withColumns(narrowed)
         if upserts:
             changes = self._scan(upserts)
             unchanged = rows.join(changes.select(*self.key), self.key, "left_anti")
@@ -68,12 +83,24 @@ class Table(PartFolder):
         return rows.select(*self.columns, *(self._details if details else ()))
 
     def read_part(self, label: str) -> DataFrame:
-        """The rows of one write, with their details."""
+        """The rows of one recent or live write, with their details."""
         return self._scan(self.parts(label)).select(*self.columns, *self._details)
 
+    def read_latest(self, label_ending: str) -> DataFrame:
+        """The rows of the latest appends, whose labels end alike, and any bundled with them."""
+        base, _ = self._live_parts()
+        latest = [part for part in base if part.label.endswith(label_ending)]
+        return self._scan(latest).select(*self.columns)
+
     def append(self, rows: DataFrame, label: str) -> None:
         """Add rows whose keys the table doesn't hold yet."""
         self._write(APPEND, rows, label)
+        appends = [part for part in self._live_parts()[0] if part.kind != REPLACE]
+        if len(appends) >= MAX_SMALL_APPENDS:
+            small = [part for part in appends if self._size_of(part) < SMALL_APPEND_BYTES]
+            if len(small) >= MAX_SMALL_APPENDS:
+                together = self._scan(small).hint("rebalance", *self._partition_by)
+                self._write(BUNDLED, together, f"up-to-{label}", small)
 
     def upsert(self, rows: DataFrame, label: str) -> None:
         """Insert or overwrite one row per key, without rewriting the rest of the table.
@@ -83,23 +110,43 @@ class Table(PartFolder):
         self._write(UPSERT, rows, label)
         _, upserts = self._live_parts()
         if len(upserts) >= MAX_OPEN_UPSERTS:
-            self._write(MERGED, self._latest_per_key(self._scan(upserts)), f"up-to-{label}")
+            latest = self._latest_per_key(self._scan(upserts))
+            self._write(MERGED, latest, f"up-to-{label}", upserts)
 
     def replace(self, rows: DataFrame, label: str | None = None) -> None:
         """Make ``rows`` the whole content. Earlier parts stay on disk for running readers."""
         self._write(REPLACE, rows, label or f"version-{self.next_number()}")
 
-    def _live_parts(self) -> tuple[list[Part], list[Part]]:
-        """The parts that nothing has superseded: those that hold rows, and the open upserts."""
-        base, upserts = [], []
-        for part in self.parts():
+    def live(self, parts: Sequence[Part]) -> list[Part]:
+        """The parts that nothing has superseded. Of two that cover the same, the first wins."""
+        live: dict[str, Part] = {}
+        for part in parts:
             if part.kind == REPLACE:
-                base, upserts = [part], []
-            elif part.kind == MERGED:
-                upserts = [part]
-            else:
-                (upserts if part.kind == UPSERT else base).append(part)
-        return base, upserts
+                live.clear()
+            if live.keys() >= set(part.covers):
+                for name in part.covers:
+                    del live[name]
+                live[part.name] = Part(part.number, part.kind, part.label)
+        return list(live.values())
+
+    def retired_paths(self) -> list[str]:
+        """The folders of superseded and long forgotten parts, which the owner may delete."""
+        _, known, unfinished = self._known()
+        needed = {part.name for part in (*known, *unfinished)}
+        names = (name for name in self._folder.names(".") if name.startswith("part="))
+        newest = max(needed, default="")
+        return [f"{self.path}/{name}" for name in names if name not in needed and name < newest]
+
+    def _live_parts(self) -> tuple[list[Part], list[Part]]:
+        """The live parts that hold rows, and the open upserts."""
+        live = self.live(self.parts())
+        upserts = [part for part in live if part.kind in (UPSERT, MERGED)]
+        return [part for part in live if part not in upserts], upserts
+
+    def _size_of(self, part: Part) -> int:
+        if part not in self._sizes:
+            self._sizes[part] = Location(self.spark, self.path_of(part)).size_bytes()
+        return self._sizes[part]
 
     def _latest_per_key(self, changes: DataFrame) -> DataFrame:
         newest_first = Window.partitionBy(*self.key).orderBy(F.desc("part"))
@@ -112,9 +159,9 @@ class Table(PartFolder):
             nulls = [f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in stored.items()]
             return self.spark.range(0).limit(0).selectExpr(*nulls)
         reader = self.spark.read.schema(schemas.ddl(stored)).option("basePath", self.path)
-        return reader.parquet(*[part.path for part in parts])
+        return reader.parquet(*map(self.path_of, parts))
 
-    def _write(self, kind: str, rows: DataFrame, label: str) -> None:
+    def _write(self, kind: str, rows: DataFrame, label: str, covers: Sequence[Part] = ()) -> None:
         if self.has(label):
             return
         if missing := schemas.missing_columns(rows, self.key):
@@ -125,4 +172,5 @@ class Table(PartFolder):
         values = {**self._defaults, **given}
         casts = [f"CAST({values.get(name, 'NULL')} AS {written[name]})" for name in written]
         typed = rows.selectExpr(*casts).toDF(*written)
-        self.add(kind, label, typed.write.format("parquet").partitionBy(*self._partition_by))
+        writer = typed.write.format("parquet").partitionBy(*self._partition_by)
+        self.add(kind, label, writer, covers)

@@ -4,7 +4,9 @@ An intermediate result is a written Parquet table, not cached blocks. It outlive
 cuts the lineage, and tells the planner its true size.
 """
 
+import atexit
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
@@ -41,7 +43,7 @@ def new_output_folder(spark: SparkSession, purpose: str) -> str:
 
 def new_scratch_path(spark: SparkSession) -> str:
     """An unused shared path, kept until the enclosing ``scratch_scope`` or the process ends."""
-    return f"{_new_scratch_folder(spark).path}/rows"
+    return f"{new_scratch_folder(spark).path}/rows"
 
 
 def materialize(rows: DataFrame, path: str | None = None, **options: str) -> DataFrame:
@@ -68,7 +70,7 @@ class IterationState:
 
     def advance(self, rows: DataFrame) -> None:
         """Compute the next version, after which plans that read the one before can't be run."""
-        outdated, self._folder = self._folder, _new_scratch_folder(rows.sparkSession)
+        outdated, self._folder = self._folder, new_scratch_folder(rows.sparkSession)
         self.rows = materialize(rows, f"{self._folder.path}/rows")
         if outdated:
             outdated.release()
@@ -87,7 +89,8 @@ def scratch_scope() -> Iterator[None]:
             folder.release()
 
 
-def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+def new_scratch_folder(spark: SparkSession) -> ScratchFolder:
+    """A new, empty shared folder, kept like a ``new_scratch_path``."""
     folder = ScratchFolder(spark, f"{shared_folder(spark)}/tillwatch/scratch/{uuid.uuid4().hex}")
     if (scoped := _scope.get()) is not None:
         scoped.append(folder)
@@ -96,4 +99,7 @@ def _new_scratch_folder(spark: SparkSession) -> ScratchFolder:
 
 @cache
 def _local_folder() -> str:
-    return tempfile.mkdtemp(prefix="tillwatch-")
+    """The shared folder of a local session that names none. It goes when the process ends."""
+    folder = tempfile.mkdtemp(prefix="tillwatch-")
+    atexit.register(shutil.rmtree, folder, ignore_errors=True)
+    return folder
