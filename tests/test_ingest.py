@@ -9,10 +9,12 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_AMOUNTS, ODD_IDS
 from tests.support import PAYMENT_HEADER, Crash, bag, crash_after_writes, mapping, payments
+from tillwatch.jobs import loading
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.schemas import PAYMENT_FILES, MissingColumnsError
 from tillwatch.sources.chunk_files import read_chunk_files
 from tillwatch.sources.exports import read_importance, read_payments
+from tillwatch.sources.folder import read_lines
 from tillwatch.sources.sample import Sample
 
 
@@ -87,6 +89,46 @@ def test_a_changed_export_needs_a_new_name(spark, store):
     assert store.manifest.read().select("chunk_id").distinct().count() == 5
 
 
+def test_other_payments_under_a_used_name_are_never_skipped(spark, store):
+    export = numbered(spark, 30)
+    job = IngestJob(store, export, chunk_size=10)
+    job.run(stop=2)
+    job.land_next()
+
+    def altered(step):
+        return export.withColumn("customer", F.when(F.col("step") == step, "someone else"))
+
+    for other, size in ((altered(3), 10), (altered(25), 10), (export.limit(0), 10), (export, 5)):
+        with pytest.raises(ValueError, match="new name"):
+            IngestJob(store, other, chunk_size=size).run()
+    assert IngestJob(store, export, chunk_size=10).run() == 1
+
+
+def test_very_large_and_small_amounts_survive_ingest_and_archive(spark, store, tmp_path):
+    amounts = [12345678.9, 1e7, -1.5e300, 1.2345678901234567e19, 1e-3, -9.87e-4, 5e-324, 0.0, None]
+    export = payments(spark, [{"step": 1, "amount": amount} for amount in amounts])
+    IngestJob(store, export).run()
+    manifest = store.manifest.read().withColumn("processed", F.lit(True))
+    lines = read_lines(spark, store.root, [PAYMENT_FILES.folder])
+    archive = loading.archive_processed(manifest, lines, str(tmp_path / "archive"))
+    assert bag(archive.read(), "amount") == bag(export, "amount")
+
+
+@pytest.mark.parametrize("bad_line", ["2,C,30,F,z,M,z,fo,od,5,0,x", "2,C,30,F,z,M,z,food,5,0"])
+def test_a_malformed_export_line_is_refused_or_set_aside(spark, tmp_path, bad_line):
+    sound = "{},C,30,F,z,M,z,food,5,0,x"
+    lines = [f"{PAYMENT_HEADER},note", sound.format(1), bad_line, sound.format(3)]
+    (tmp_path / "export.csv").write_text("\n".join(lines))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        read_payments(spark, str(tmp_path / "export.csv"), "csv").collect()
+
+    raw = read_lines(spark, str(tmp_path), ["export.csv"])
+    loaded = loading.load_export(raw, f"{tmp_path}/load")
+    assert mapping(loaded, "row_no", "step") == {1: 1, 2: 3}
+    quarantine = spark.read.parquet(f"{tmp_path}/load/quarantine")
+    assert list(bag(quarantine, "path", "line")) == [("export.csv", bad_line)]
+
+
 def test_missing_columns_stop_ingest_before_it_writes(spark, store):
     with pytest.raises(MissingColumnsError, match="zipmerchant, fraud"):
         IngestJob(store, numbered(spark, 1).drop("fraud", "zipmerchant"))

@@ -40,3 +40,16 @@ def parse_value(text: Column, sql_type: str) -> Column:
     if sql_type == "double":
         return F.when(text.rlike(_NUMBER), text.try_cast(sql_type))
     return F.when(text.rlike(_WHOLE_NUMBER), F.substring_index(text, ".", 1).try_cast(sql_type))
+
+
+def plain_number(value: Column) -> Column:
+    """A double as text without an exponent, which ``parse_value`` reads back to the same value."""
+    text = value.cast("string")
+    exponent = F.substring_index(text, "E", -1).try_cast("int")
+    digits = F.regexp_replace(text, r"[-.]|0*E.*", "")
+    padded = F.rpad(digits, F.greatest(F.length(digits), exponent + 2), "0")
+    large = F.concat(F.left(padded, exponent + 1), F.lit("."), F.substr(padded, exponent + 2))
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    sign = F.when(value < 0, "-").otherwise("")
+    spelled = F.concat(sign, F.when(exponent > 0, large).otherwise(small))
+    return F.when(text.contains("E"), spelled).otherwise(text)

@@ -1,26 +1,36 @@
 """Ingest: land the payment export as ordered CSV chunks and register each as pending."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import closing
+from functools import partial
+from threading import Event
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.numbers import cents, sum_cents
 from tillwatch.operators.chunking import CHUNK_SIZE, ChunkPlan, in_chunks
+from tillwatch.parallel import concurrently, in_order
 from tillwatch.sources.chunk_files import LOT_SIZE, ChunkFiles
 from tillwatch.store import Store
-from tillwatch.workspace import scratch_scope
+from tillwatch.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# While one lot's files are being committed, others keep the executors busy.
+LOTS_AT_ONCE = 3
+
+_IDENTITY = ["chunk_seq", "first_row_no", "last_row_no", "row_count", "checksum"]
+
 
 class IngestJob:
     """One run of ingest. It carries on where the manifest says the last run stopped.
 
     Chunks go lot by lot: first a lot's files are written, then its manifest rows. Chunk ids and
     contents depend on the export alone, so a file that was landed but never registered is simply
-    taken over.
+    taken over. Whatever a restart finds is first compared with the export by checksum.
 
     Args:
         export: names the export; see ``ChunkFiles``.
@@ -52,50 +62,89 @@ class IngestJob:
         self.chunk_count = self._plan.chunk_count
 
         own = store.manifest.read(details=True).filter(self._files.owns_chunk_id())
-        self.registered, rows, last_run = own.agg(
-            F.count("chunk_seq"), F.sum("row_count"), F.max("registered_by_run")
-        ).first()
+        progress = own.agg(F.count("chunk_seq"), F.max("registered_by_run"))
+        self.registered, last_run = progress.first()
         self._run_no = (last_run or 0) + 1
-        if (rows or 0) != min(self.registered * chunk_size, self._plan.row_count):
-            raise ValueError(f"export {export!r} or its chunk size has changed; give it a new name")
+        if self.registered:
+            done = range(min(self.registered, self.chunk_count))
+            self._require_same(own, self._entries(done, self._plan.rows_of(done)), _IDENTITY)
 
     def run(self, stop: int | None = None) -> int:
         """Land and register the remaining chunks, or those below ``stop``. Returns how many."""
+        return sum(map(len, self.land_lots(stop)))
+
+    def land_lots(self, stop: int | None = None, halt: Event | None = None) -> Iterator[range]:
+        """Like ``run``, yielding each lot once it is registered, until ``halt`` is set."""
         stop = self.chunk_count if stop is None else min(stop, self.chunk_count)
-        remaining = range(self.registered, stop)
-        if not remaining:
-            return 0
+        if not (remaining := range(self.registered, stop)):
+            return
         with scratch_scope():
-            for lot, rows in self._files.deal_into_lots(self._plan.rows_of(remaining), remaining):
-                self._files.write(rows, lot)
-                self._register(lot)
-        return len(remaining)
+            lots = self._files.deal_into_lots(self._plan.rows_of(remaining), remaining)
+            steps = (partial(self._land, lot, rows) for lot, rows in lots)
+            with closing(in_order(self._store.spark, steps, LOTS_AT_ONCE)) as landed:
+                for lot, entries in landed:
+                    self._register(lot, entries)
+                    yield lot
+                    if halt and halt.is_set():
+                        return
 
     def land_next(self) -> None:
         """Write the file of the first unregistered chunk, if there is one, and leave it at that."""
         if following := range(self.registered, self.chunk_count)[:1]:
-            self._files.write(self._plan.rows_of(following), following)
+            with scratch_scope():
+                self._land(following, self._plan.rows_of(following))
+
+    def _entries(self, seqs: range, rows: DataFrame) -> DataFrame:
+        """What the manifest is to say about some chunks, going by their rows in the export."""
+        sums = rows.groupBy("chunk_seq").agg(_checksum())
+        return self._plan.extents().filter(in_chunks(seqs)).join(sums, "chunk_seq")
+
+    def _land(self, lot: range, rows: DataFrame) -> tuple[range, DataFrame]:
+        """Write the files that a lot lacks, after checking those it has. Returns its entries."""
+        entries = self._entries(lot, rows)
+        if landed := self._files.landed(lot):
+            found = self._files.read(lot).groupBy("chunk_seq").agg(_checksum())
+            self._require_same(found, entries, ["chunk_seq", "checksum"])
+        steps = [partial(materialize, entries)]
+        if len(landed) < len(lot):
+            unwritten = rows.filter(~F.col("chunk_seq").isin(landed))
+            steps.append(partial(self._files.write, unwritten, lot))
+        return lot, concurrently(self._store.spark, *steps)[0]
+
+    def _require_same(self, stored: DataFrame, entries: DataFrame, columns: list[str]) -> None:
+        if differing := stored.join(entries, columns, "left_anti").first():
+            raise ValueError(
+                f"chunk {differing.chunk_seq} of export {self._files.export!r} was cut from other "
+                "payments or at another size; give this export a new name"
+            )
 
-    def _register(self, lot: range) -> None:
+    def _register(self, lot: range, entries: DataFrame) -> None:
         """Add the manifest rows of the next lot, all at once. Fails unless every file is whole."""
         if self._read_back:
             rows = self._files.read(lot).withColumn("cents", cents())
             files = rows.groupBy("chunk_seq", "path").agg(
-                F.count("*").alias("rows_read"), sum_cents().alias("total_amount")
+                _checksum(), sum_cents().alias("total_amount")
             )
-            is_whole = F.col("rows_read") == F.col("row_count")
+            found = entries.join(files, ["chunk_seq", "checksum"], "left")
         else:
-            files, is_whole = self._files.listing(lot), F.col("path").isNotNull()
+            found = entries.join(self._files.listing(lot), "chunk_seq", "left")
 
         chunk_id = self._files.chunk_id()
         complaint = F.raise_error(F.concat(chunk_id, F.lit(" was not landed whole")))
-        planned = self._plan.extents().filter(in_chunks(lot))
-        entries = planned.join(files, "chunk_seq", "left").withColumns(
-            {
-                "chunk_id": F.when(is_whole, chunk_id).otherwise(complaint),
-                "registered_by_run": F.lit(self._run_no),
-            }
-        )
-        self._store.manifest.append(entries, f"ingest-{self._files.export}-{lot.start}")
+        stamps = {
+            "chunk_id": F.when(F.col("path").isNotNull(), chunk_id).otherwise(complaint),
+            "registered_by_run": F.lit(self._run_no),
+        }
+        label = f"ingest-{self._files.export}-{lot.start}"
+        self._store.manifest.append(found.withColumns(stamps), label)
         self.registered = lot.stop
         log.info("registered chunks %d to %d of %d", lot.start + 1, lot.stop, self.chunk_count)
+
+
+def _checksum() -> Column:
+    """An aggregate over the values of some payments, the same for the export and for its files."""
+    names = list(schemas.PAYMENT_FILES.columns)
+    # Hashing skips nulls, so it must be told where they are.
+    row_hash = F.xxhash64(*names, *map(F.isnull, names))
+    halves = F.sum(F.shiftright(row_hash, 32)), F.sum(row_hash.bitwiseAND(2**32 - 1))
+    return F.xxhash64(*halves).alias("checksum")

@@ -1,7 +1,7 @@
 """Loading raw input into typed tables, with what can't be used set aside and explained."""
 
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.functions.times import utc_date
 from tillwatch.operators.joins import Lookup
+from tillwatch.operators.ordered import number_all
 from tillwatch.operators.quality import refusal_reasons
 from tillwatch.parallel import concurrently
 from tillwatch.schemas import PAYMENT_FILES, FileLayout
 from tillwatch.sources.landed import parse_files
 from tillwatch.store import Table
-from tillwatch.workspace import scratch_scope
+from tillwatch.workspace import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -71,6 +72,17 @@ def load_files(
     return loaded
 
 
+def load_export(lines: DataFrame, folder: str, strict: bool = False) -> DataFrame:
+    """The payments of a raw CSV export, with a ``row_no`` from 1 by path and place in the file.
+
+    Every file in ``lines`` is a piece of the export and is read by its own header. Refused files
+    and bad lines are set aside in ``folder`` as by ``load_files``, and take no number.
+    """
+    loaded = load_files(lines, replace(PAYMENT_FILES, folder=""), folder, strict)
+    numbered, _ = number_all(loaded.rows.read(), list(LINE_ORIGIN), "row_no")
+    return materialize(numbered.select(*schemas.PAYMENTS))
+
+
 def validate_payments(payments: DataFrame, folder: str) -> ValidatedPayments:
     """Split the export into the rows that the store can hold and a quarantine with reasons.
 

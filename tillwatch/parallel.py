@@ -1,7 +1,8 @@
 """Submitting independent Spark jobs at the same time."""
 
-from collections.abc import Callable
-from concurrent.futures import ThreadPoolExecutor
+from collections import deque
+from collections.abc import Callable, Generator, Iterable
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextvars import copy_context
 from typing import Any
 
@@ -15,9 +16,18 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     The steps keep the caller's job group and scratch scope. All of them have ended by the time
     their results are returned, in order, or the first error is raised.
     """
-    with ThreadPoolExecutor(len(steps)) as pool:
-        running = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(step))
-            for step in steps
-        ]
-    return [step.result() for step in running]
+    return list(in_order(spark, steps, len(steps)))
+
+
+def in_order(
+    spark: SparkSession, steps: Iterable[Callable[[], Any]], at_once: int
+) -> Generator[Any, None, None]:
+    """Like ``concurrently``, a few steps at a time, yielding each result as soon as it is due."""
+    with ThreadPoolExecutor(at_once) as pool:
+        running: deque[Future] = deque()
+        for step in steps:
+            running.append(pool.submit(copy_context().run, inheritable_thread_target(spark)(step)))
+            if len(running) == at_once:
+                yield running.popleft().result()
+        while running:
+            yield running.popleft().result()

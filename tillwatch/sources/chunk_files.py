@@ -8,11 +8,12 @@ import hashlib
 import uuid
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.filesystem import Location
+from tillwatch.functions.csv_fields import plain_number
 from tillwatch.functions.numbers import floor_div
 from tillwatch.operators.chunking import in_chunks
 from tillwatch.schemas import PAYMENT_FILES
@@ -37,11 +38,7 @@ LOSSLESS_CSV = {
 
 # Null is written as nothing and empty text as "". The reader takes both for null unless its
 # nullValue is a text that no field holds.
-_READ_OPTIONS = LOSSLESS_CSV | {
-    "nullValue": uuid.uuid4().hex,
-    "mode": "FAILFAST",
-    "recursiveFileLookup": "true",
-}
+_READ_OPTIONS = LOSSLESS_CSV | {"nullValue": uuid.uuid4().hex, "recursiveFileLookup": "true"}
 _PATH_DEPTH = 5
 
 
@@ -86,20 +83,17 @@ class ChunkFiles:
             yield lot, self.spark.read.schema(rows.schema).parquet(folder)
 
     def write(self, rows: DataFrame, lot: range) -> None:
-        """Write the file of each chunk of one lot that has none yet, in ``row_no`` order.
+        """Write a file for each chunk in ``rows``, which are of one lot, in ``row_no`` order.
 
         The chunks are dealt out to the tasks in turn, so the files are finished nearly in chunk
         order. Spark's commit protocol keeps a file out of sight until it is complete.
         """
-        landed = self._landed(lot)
-        if len(landed) == len(lot):
-            return
         tasks = min(len(lot), shuffle_partitions(self.spark))
         (
-            rows.filter(~F.col("chunk_seq").isin(landed))
-            .repartitionById(tasks, (F.col("chunk_seq") % tasks).cast("int"))
+            rows.repartitionById(tasks, (F.col("chunk_seq") % tasks).cast("int"))
             .withColumn("chunk_id", self.chunk_id())
             .sortWithinPartitions("chunk_id", "row_no")
+            .withColumn("amount", plain_number(F.col("amount")))
             .select("chunk_id", *[F.col(name.lower()).alias(name) for name in PAYMENT_FILES.header])
             .write.mode("append")
             .partitionBy("chunk_id")
@@ -107,10 +101,17 @@ class ChunkFiles:
             .csv(self._lot_folder(lot))
         )
 
-    def read(self, lot: range) -> DataFrame:
-        """The rows of a lot's files, with their ``path`` and ``chunk_seq``."""
-        rows = read_chunk_files(self.spark, [self._lot_folder(lot)])
-        return _with_chunk_seq(rows).filter(in_chunks(lot))
+    def read(self, seqs: range) -> DataFrame:
+        """The rows of the files of some chunks, with their ``path`` and ``chunk_seq``."""
+        rows = read_chunk_files(self.spark, [self._lot_folder(lot) for lot in self._lots(seqs)])
+        return _with_chunk_seq(rows).filter(in_chunks(seqs))
+
+    def read_numbered(self, seqs: range, chunk_size: int) -> DataFrame:
+        """Like ``read``, with each row's ``position`` in the export, from 0."""
+        # One task reads a whole file in order, so these numbers rise within each chunk.
+        rows = self.read(seqs).withColumn("position", F.monotonically_increasing_id())
+        in_file = F.row_number().over(Window.partitionBy("chunk_seq").orderBy("position")) - 1
+        return rows.withColumn("position", F.col("chunk_seq") * chunk_size + in_file)
 
     def listing(self, seqs: range) -> DataFrame:
         """The ``path`` and ``chunk_seq`` of the files of some chunks, without opening them."""
@@ -118,14 +119,8 @@ class ChunkFiles:
         files = _with_path(reader.load([self._lot_folder(lot) for lot in self._lots(seqs)]))
         return _with_chunk_seq(files).filter(in_chunks(seqs)).select("path", "chunk_seq")
 
-    def stream(self, chunks_per_batch: int) -> DataFrame:
-        """The rows of all present and future files as a stream, oldest file first."""
-        Location(self.spark, self._folder).make_folder()
-        reader = self.spark.readStream.schema(schemas.ddl(PAYMENT_FILES.columns))
-        reader = reader.options(**_READ_OPTIONS, maxFilesPerTrigger=chunks_per_batch)
-        return _with_chunk_seq(_with_path(reader.csv(self._folder)))
-
-    def _landed(self, lot: range) -> set[int]:
+    def landed(self, lot: range) -> set[int]:
+        """The chunks of one lot that have a file."""
         paths = Location(self.spark, self._lot_folder(lot)).matches("chunk_id=*/*.csv")
         seqs = (int(path.split("/")[-2].rpartition("_")[2]) for path in paths)
         return {seq for seq in seqs if seq in lot}
@@ -141,15 +136,27 @@ class ChunkFiles:
         return f"{self._folder}lot={lot.start // self._lot_size:06d}"
 
 
-def read_chunk_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """Read files that ingest wrote under the fixed schema. A damaged file fails the read."""
+def read_chunk_files(spark: SparkSession, paths: Sequence[str], strict: bool = True) -> DataFrame:
+    """Read files that ingest wrote, or folders of them, under the fixed schema.
+
+    A damaged row fails the read. Unless ``strict``, it is left out for a row count to reveal.
+    """
     reader = spark.read.schema(schemas.ddl(PAYMENT_FILES.columns)).options(**_READ_OPTIONS)
-    return _with_path(reader.csv(list(paths)))
+    return _with_path(reader.csv(list(paths), mode="FAILFAST" if strict else "DROPMALFORMED"))
+
+
+def manifest_path(uri: Column | str) -> Column:
+    """The path of one of ingest's files from the store's root, as the manifest has it."""
+    return F.substring_index(uri, "/", -_PATH_DEPTH)
+
+
+def lot_of(path: Column | str) -> Column:
+    """The lot's folder, from the store's root, for such a path."""
+    return F.substring_index(path, "/", _PATH_DEPTH - 2)
 
 
 def _with_path(rows: DataFrame) -> DataFrame:
-    """Add the file's path from the store's root, as the manifest has it."""
-    return rows.withColumn("path", F.substring_index("_metadata.file_path", "/", -_PATH_DEPTH))
+    return rows.withColumn("path", manifest_path("_metadata.file_path"))
 
 
 def _with_chunk_seq(rows: DataFrame) -> DataFrame:

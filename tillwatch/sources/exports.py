@@ -16,6 +16,8 @@ def read_payments(spark: SparkSession, path: str, file_format: str = "parquet")
 
     An export without ``row_no`` is numbered in file order: by path, then by place in the file.
     Use ``multiline-csv`` if values may hold line breaks; such a file is read by a single task.
+    A CSV line with a stray quote or the wrong number of fields fails the read. To set such lines
+    aside instead, use ``jobs.loading.load_export``.
 
     Raises:
         MissingColumnsError: naming the required columns that the export lacks.
@@ -38,12 +40,15 @@ def _read(spark: SparkSession, path: str, file_format: str, layout: FileLayout)
     if file_format == "parquet":
         return spark.read.parquet(path)
     # Without enforceSchema=False, a file whose header differs from the first would be misread.
-    texts = spark.read.csv(
+    # With column pruning, Spark wouldn't notice a line that has too many or too few fields.
+    texts = spark.read.option("columnPruning", False).csv(
         path,
         header=True,
         escape=LOSSLESS_CSV["escape"],
         enforceSchema=False,
         multiLine=file_format == "multiline-csv",
+        mode="FAILFAST",
+        unescapedQuoteHandling="RAISE_ERROR",
     )
     # Data frame tools write a column of whole numbers as 34.0 once one of them is missing.
     whole = [name for name in texts.columns if layout.columns.get(name.lower()) == "bigint"]

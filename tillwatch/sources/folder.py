@@ -41,15 +41,32 @@ def number_in_file_order(scan: DataFrame, name: str, per_file: bool = False) ->
 def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """``path``, ``size_bytes`` and ``modified_at`` of the given files or folders below ``root``.
 
-    Paths start at ``root``. As in any Spark scan, hidden files and files of no bytes are left out.
+    Paths start at ``root``. As in any Spark scan, hidden files are left out.
     """
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load(_existing(spark, root, paths))
-    return files.select(
+    scan = reader.load(_existing(spark, root, paths))
+    filled = scan.select(
         _from_root(spark, root, F.col("_metadata.file_path")).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
+    # A scan passes over files of no bytes, so only those have to be asked for their times.
+    named = files_of(scan).select(_from_root(spark, root, F.col("uri")).alias("path"))
+    folder, empty = Location(spark, root), named.join(filled, "path", "left_anti").toLocalIterator()
+    times = [(path, folder.modified_ms(path)) for (path,) in empty]
+    if not times:
+        return filled
+    dated = spark.createDataFrame(times, "path string, ms bigint")
+    return filled.union(dated.select("path", F.lit(0), F.timestamp_millis("ms")))
+
+
+def files_of(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of every file that Spark listed for a scan, empty ones included."""
+    spark = scan.sparkSession
+    as_sequence = getattr(spark._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+    uris = as_sequence(scan._jdf.inputFiles())
+    as_text = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    return DataFrame(spark._jsparkSession.createDataset(uris, as_text).toDF(), spark).toDF("uri")
 
 
 def read_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
