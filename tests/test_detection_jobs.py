@@ -1,10 +1,11 @@
 """Batch and streaming detection on a store, with failures after every write."""
 
 import csv
-import os
 import shutil
 from collections import Counter
 from pathlib import Path
+from threading import Event
+from unittest import mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -23,13 +24,14 @@ from tests.support import (
     side_by_side,
 )
 from tillwatch import schemas
-from tillwatch.jobs import maintenance
-from tillwatch.jobs.detect import DetectionJob
-from tillwatch.jobs.digests import DamagedChunkError
+from tillwatch.jobs import corrections, maintenance
+from tillwatch.jobs.detect import DamagedChunkError, DetectionJob
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.jobs.run import ingest_and_detect
+from tillwatch.jobs.waves import Wave
 from tillwatch.rules import Rules
 from tillwatch.sources.chunk_readers import FolderReader
+from tillwatch.sources.folder import list_files, read_lines
 from tillwatch.store import Store
 from tillwatch.streaming.detection import StreamingDetection
 
@@ -68,8 +70,8 @@ def pending(copy_pending):
 
 @pytest.fixture
 def doomed(copy_pending):
-    """One pending store for each of the five writes of a wave or batch, with that number."""
-    return {copy_pending(f"crashes-after-{writes}"): writes for writes in range(1, 6)}
+    """One pending store for each of the six writes of a wave or batch, with that number."""
+    return {copy_pending(f"crashes-after-{writes}"): writes for writes in range(1, 7)}
 
 
 def batch_job(store, **options):
@@ -77,14 +79,25 @@ def batch_job(store, **options):
 
 
 def stream_job(store, **options):
-    ratings = importance(store.spark, RATINGS)
-    return StreamingDetection(store, ratings, chunk_size=CHUNK_SIZE, rules=RULES, **options)
+    return StreamingDetection(store, importance(store.spark, RATINGS), rules=RULES, **options)
 
 
 def chunk_files(store):
     return sorted(Path(store.root, "input-chunks").rglob("*.csv"))
 
 
+def outcomes(store):
+    return mapping(store.manifest.read(details=True), "chunk_seq", "outcome")
+
+
+def total(store):
+    return mapping(store.merchant_stats.read(), "merchant_id", "total_transactions")["M"]
+
+
+def found(store):
+    return bag(store.detections.read(details=True), "chunk_seq", "action_type")
+
+
 def assert_finished(store):
     detections = store.detections.read(details=True).collect()
     assert Counter((row.chunk_seq, row.action_type) for row in detections) == DETECTIONS
@@ -138,13 +151,24 @@ def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, doomed):
         side_by_side(spark, check, doomed)
 
 
-def test_a_cut_file_keeps_its_wave_pending_until_it_is_mended(pending):
+def test_a_restart_reads_no_finished_portion_again(spark, pending):
+    reader = FolderReader(spark, pending.root, files_per_scan=2)
+    with crash_after_writes({pending: 2}), pytest.raises(Crash):
+        batch_job(pending, reader=reader).run()
+    for file in chunk_files(pending)[:2]:
+        file.unlink()
+    batch_job(pending, reader=reader).run()
+    assert_finished(pending)
+
+
+def test_a_cut_file_holds_back_only_the_chunks_from_it_on_until_it_is_mended(pending):
     file = chunk_files(pending)[1]
     whole = file.read_text()
     file.write_text("".join(whole.splitlines(keepends=True)[:-1]))
     with pytest.raises(DamagedChunkError, match=f"{file.name} holds 4 rows, not 5"):
         batch_job(pending).run()
-    assert bag(pending.manifest.read(), "processed") == {(False,): 3}
+    assert outcomes(pending) == {0: "read", 1: None, 2: None}
+    assert (total(pending), found(pending)) == (7, {(0, "CHILD"): 1})
 
     file.write_text(whole)
     batch_job(pending).run()
@@ -164,6 +188,7 @@ def test_files_that_others_land_are_read_by_their_own_headers(spark, store):
         "good [1] +%20é.csv": [header, *["0,1.5,food,z,M,z,F,30,C,1"] * 3, "cut,short"],
         "header only.csv": [PAYMENT_HEADER],
         "wrong header.csv": ["a,b", "1,2"],
+        "no bytes.csv": [],
         "ignored.tmp": ["x"],
     }
     folder = Path(store.root, "input-chunks")
@@ -173,22 +198,52 @@ def test_files_that_others_land_are_read_by_their_own_headers(spark, store):
     absent = [("lost", "input-chunks/lost.csv", False), ("pathless", None, False)]
     store.manifest.append(frame(spark, schemas.MANIFEST, absent), "absent")
 
-    assert [maintenance.register_new_files(store).count() for _ in range(2)] == [3, 0]
+    listed = mapping(list_files(spark, store.root, ["input-chunks"]), "path", "size_bytes")
+    assert listed == {f"input-chunks/{name}": (folder / name).stat().st_size for name in files}
+    assert [maintenance.register_new_files(store).count() for _ in range(2)] == [4, 0]
     report = batch_job(store).run()
-    assert report == Counter(chunks=5, read=1, empty=1, bad_header=1, missing=2, PatId2=1)
+    assert report == Counter(chunks=6, read=1, empty=2, bad_header=1, missing=2, PatId2=1)
+
+
+def test_damaged_chunks_can_be_set_aside(pending):
+    # The files are corrupted on purpose.
+    emptied, garbled, _ = chunk_files(pending)
+    emptied.write_text("")
+    garbled.write_text(garbled.read_text().replace("rare", "ra,re"))
+    assert batch_job(pending, skip_damaged=True).run()["damaged"] == 2
+    assert outcomes(pending) == {0: "damaged", 1: "damaged", 2: "read"}
+    assert (total(pending), found(pending)) == (7, {(2, "CHILD"): 1})
 
 
-@pytest.mark.parametrize("arrival", [(0, 1, 2), (2, 0, 1)])
-def test_the_stream_equals_the_batch_job_in_any_order_of_arrival(pending, arrival):
-    files = chunk_files(pending)
-    for turn, seq in enumerate(arrival):
-        os.utime(files[seq], (0, files[seq].stat().st_mtime + 60 * turn))
-    query = stream_job(pending, chunks_per_batch=1).watch()
-    query.awaitTermination()
-    assert query.lastProgress.batchId == 2
+@pytest.mark.parametrize(("writes", "judged"), [(2, 0), (3, 2)])
+def test_discarding_the_backlog_settles_an_open_wave(pending, writes, judged):
+    with crash_after_writes({pending: writes}), pytest.raises(Crash):
+        batch_job(pending, wave_size=2).run()
+    maintenance.start_up(pending, skip_backlog=True)
+    assert batch_job(pending).run() == {}
+    assert outcomes(pending) == dict(enumerate(["read"] * judged + ["skipped"] * (3 - judged)))
+    assert total(pending) == 3 + 4 * judged
+
+
+def test_the_stream_equals_the_batch_job_in_batches_of_any_size(pending):
+    stream_job(pending, chunks_per_batch=2).watch().awaitTermination()
+    assert [part.label for part in pending.detections.parts()] == ["wave-1", "wave-2"]
     assert_finished(pending)
 
 
+def test_the_stream_closes_lost_empty_and_foreign_files_like_the_batch_job(copy_pending):
+    streamed, batched = stores = copy_pending("streamed"), copy_pending("batched")
+    for store in stores:
+        chunk_files(store)[1].rename(Path(store.root, "input-chunks", "foreign.csv"))
+        Path(store.root, "input-chunks", "empty.csv").touch()
+        maintenance.register_new_files(store)
+    (job := stream_job(streamed)).watch().awaitTermination()
+    assert job.report == batch_job(batched).run()
+    assert [job.report[outcome] for outcome in ("read", "missing", "empty")] == [3, 1, 1]
+    assert found(streamed) == found(batched)
+    assert bag(streamed.manifest.read(), "processed") == {(True,): 5}
+
+
 def test_a_failed_batch_is_retried_and_doubles_nothing(spark, doomed):
     def check(store):
         with pytest.raises(StreamingQueryException, match="Crash"):
@@ -203,15 +258,73 @@ def test_a_failed_batch_is_retried_and_doubles_nothing(spark, doomed):
 def test_a_polling_stream_keeps_up_with_ingest(spark, store):
     store.merchant_stats.replace(opening(spark, M=3, idle=7))
     ingest = IngestJob(store, payments(spark, ROWS), chunk_size=CHUNK_SIZE)
-    query = stream_job(store).watch(keep_polling=True)
-    try:
-        ingest.land_next()
-        query.processAllAvailable()
+    job = stream_job(store)
+    with job.polling() as query:
+        ingest.run(stop=1)
+        job.catch_up(query)
+        assert job.report["chunks"] == 1
         ingest.run()
-        query.processAllAvailable()
-    finally:
-        query.stop()
+    assert not query.isActive
     assert_finished(store)
     paths = sorted(Path(store.root, path) for (path,) in bag(store.manifest.read(), "path"))
     assert paths == chunk_files(store)
     assert IngestJob(store, payments(spark, ROWS), chunk_size=CHUNK_SIZE).run() == 0
+
+
+def test_the_first_lot_is_judged_before_the_last_lands_and_one_request_stops_both(spark, store):
+    store.merchant_stats.replace(opening(spark, M=3, idle=7))
+    inputs = (store, payments(spark, ROWS), importance(spark, RATINGS), "x", CHUNK_SIZE, RULES, 1)
+    land, close, halt = IngestJob._land, Wave.close, Event()
+
+    def land_after_first_wave(job, lot, rows):
+        assert lot.start == 0 or halt.wait(300)
+        return land(job, lot, rows)
+
+    def close_and_halt(wave, contents):
+        report = close(wave, contents)
+        halt.set()
+        return report
+
+    with mock.patch.object(IngestJob, "_land", land_after_first_wave):
+        with mock.patch.object(Wave, "close", close_and_halt):
+            assert ingest_and_detect(*inputs, halt)["PatId2"] == 1
+    assert outcomes(store) == {0: "read", 1: None}
+    assert ingest_and_detect(*inputs)["chunks"] == 2
+    assert_finished(store)
+
+
+@pytest.mark.parametrize("failing", ["IngestJob._register", "DetectionJob.judge"])
+def test_a_failure_of_either_side_is_raised(spark, store, failing):
+    with mock.patch(f"tillwatch.jobs.run.{failing}", side_effect=Crash), pytest.raises(Crash):
+        ingest_and_detect(store, payments(spark, ROWS), importance(spark))
+
+
+def test_a_backfill_adds_and_removes_upgrades_and_leaves_all_else(spark, pending):
+    batch_job(pending, wave_size=2).run()
+    corrections.acknowledge(pending, pending.detections.read())
+    before = bag(pending.detections.read())
+    for file in chunk_files(pending):
+        file.unlink()
+
+    corrections.backfill_upgrades(pending, importance(spark, RATINGS + RATINGS[:2]), RULES)
+    assert found(pending) == DETECTIONS | {(1, "UPGRADE"): 3, (2, "UPGRADE"): 3}
+    assert before < bag(pending.detections.read())
+    corrections.backfill_upgrades(pending, importance(spark, RATINGS), RULES)
+    assert (bag(pending.detections.read()), total(pending)) == (before, 15)
+
+
+def test_a_withdrawal_takes_later_upgrades_with_it_and_survives_a_crash(spark, pending):
+    batch_job(pending).run()
+    before, entries = bag(pending.detections.read()), pending.manifest.read(details=True)
+    doubled = corrections.doubled_chunks(pending, read_lines(spark, pending.root, ["input-chunks"]))
+    assert bag(doubled) == bag(entries.filter("chunk_seq > 0"), "chunk_id")
+
+    record, first = corrections.Withdrawals(pending, RULES), entries.filter("chunk_seq = 0")
+    with crash_after_writes({pending: 4}), pytest.raises(Crash):
+        record.withdraw(first)
+    record.withdraw(first)
+    assert outcomes(pending) == {0: "withdrawn", 1: "read", 2: "read"}
+    assert total(pending) == 11
+    assert found(pending) == {(1, "CHILD"): 1, (2, "CHILD"): 1, (2, "UPGRADE"): 2}
+    withdrawn = bag(record.detections.read(), *schemas.STORED_DETECTION)
+    assert bag(pending.detections.read()) + withdrawn == before

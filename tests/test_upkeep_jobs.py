@@ -22,7 +22,8 @@ from tests.support import (
     payments,
 )
 from tillwatch import schemas
-from tillwatch.jobs import loading, maintenance, outbox, statistics
+from tillwatch.jobs import corrections, loading, maintenance, outbox, statistics
+from tillwatch.operators.detection_table import open_actions
 from tillwatch.schemas import IMPORTANCE_FILES
 
 PAYMENT_LINE = "1,C,30,F,z,M,z,food,2.50,0"
@@ -178,3 +179,22 @@ def test_a_repair_records_the_removed_ids_and_spares_rightful_repeats(spark, sto
     assert kept == {"early": True, "1st": None, "2nd": None}
     removed = maintenance.removed_detections(store).read()
     assert bag(removed) == Counter([("late", "early"), ("undated", "early")])
+
+
+def test_an_acknowledged_action_leaves_the_to_do_list(spark, store):
+    stored = [
+        ("covered", *detection("C", run=0), False),
+        ("unknown", *detection("C", run=5), None),
+        ("later", *detection("C", run=6), False),
+        ("nameless", *detection(None), False),
+        ("blank", *detection(""), False),
+        ("undated", None, None, "PatId2", "CHILD", "C", "M", False),
+    ]
+    store.detections.replace(frame(spark, schemas.STORED_DETECTION, stored))
+    completed = frame(spark, schemas.DETECTION, [detection("C", run=5), detection(None)] * 2)
+    changed = corrections.acknowledge(store, completed)
+    assert {row.detection_id for row in changed.collect()} == {"covered", "unknown", "nameless"}
+    to_do = open_actions(store.detections.read())
+    assert mapping(to_do, "detection_id", "open_count") == {"later": 1, "blank": 1}
+    assert corrections.acknowledge(store, completed).isEmpty()
+    assert store.detections.read().count() == len(stored)

@@ -3,6 +3,7 @@
 import argparse
 import json
 import logging
+import posixpath
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 from typing import Any
@@ -10,7 +11,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.functions.times import utc_now
-from tillwatch.jobs import loading, maintenance, outbox, statistics
+from tillwatch.jobs import corrections, loading, maintenance, outbox, statistics
 from tillwatch.jobs.detect import DetectionJob
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.jobs.run import ingest_and_detect
@@ -20,6 +21,7 @@ from tillwatch.plans.catalog import PLANS
 from tillwatch.rules import Rules
 from tillwatch.schemas import PAYMENT_FILES
 from tillwatch.session import build_session
+from tillwatch.sources.chunk_files import LOT_SIZE
 from tillwatch.sources.exports import FORMATS, read_importance, read_payments
 from tillwatch.sources.folder import read_lines
 from tillwatch.sources.sample import Sample
@@ -39,36 +41,60 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def _run(spark: SparkSession, args: Arguments) -> None:
-    """Ingest an export, then detect until nothing is pending."""
-    payments = read_payments(spark, args.payments, args.format)
+    """Ingest an export and detect on its chunks while it lands, until nothing is pending."""
     importance = read_importance(spark, args.importance, args.format)
-    store, rules = Store(spark, args.store), _rules(args)
-    report = ingest_and_detect(store, payments, importance, args.export, args.chunk_size, rules)
+    store, payments = Store(spark, args.store), _payments(spark, args)
+    report = ingest_and_detect(
+        store, payments, importance, args.export, args.chunk_size, _rules(args), args.lot_size
+    )
     print(json.dumps(report, sort_keys=True))
 
 
 def _ingest(spark: SparkSession, args: Arguments) -> None:
     """Land an export as chunk files and register them as pending."""
-    payments = read_payments(spark, args.payments, args.format)
-    store = Store(spark, args.store)
-    IngestJob(store, payments, args.export, args.chunk_size, read_back=args.read_back).run()
+    store, payments = Store(spark, args.store), _payments(spark, args)
+    IngestJob(store, payments, args.export, args.chunk_size, args.lot_size, args.read_back).run()
 
 
 def _detect(spark: SparkSession, args: Arguments) -> None:
     """Work off the pending chunks, oldest first."""
     importance = read_importance(spark, args.importance, args.format)
-    report = DetectionJob(Store(spark, args.store), importance, rules=_rules(args)).run()
-    print(json.dumps(report, sort_keys=True))
+    store = Store(spark, args.store)
+    job = DetectionJob(store, importance, None, _rules(args), args.wave_size, args.skip_damaged)
+    print(json.dumps(job.run(), sort_keys=True))
 
 
 def _watch(spark: SparkSession, args: Arguments) -> None:
-    """Detect on an export's chunk files as a stream, while ingest lands them."""
+    """Detect as a standing service on every chunk that is registered."""
     importance = read_importance(spark, args.importance, args.format)
     store = Store(spark, args.store)
     job = StreamingDetection(
-        store, importance, args.export, args.chunk_size, _rules(args), args.chunks_per_batch
+        store, importance, None, _rules(args), args.chunks_per_batch, args.skip_damaged
     )
     job.watch(args.keep_polling).awaitTermination()
+    print(json.dumps(job.report, sort_keys=True))
+
+
+def _acknowledge(spark: SparkSession, args: Arguments) -> None:
+    """Mark the detections that completed actions cover as acted on."""
+    corrections.acknowledge(Store(spark, args.store), spark.read.parquet(args.actions))
+
+
+def _backfill(spark: SparkSession, args: Arguments) -> None:
+    """Bring the stored upgrades up to date with a grown importance export."""
+    importance = read_importance(spark, args.importance, args.format)
+    corrections.backfill_upgrades(Store(spark, args.store), importance, _rules(args))
+
+
+def _withdraw(spark: SparkSession, args: Arguments) -> None:
+    """Take processed chunks out of the totals and detections; by default, those sent twice."""
+    store = Store(spark, args.store)
+    if args.chunk_ids:
+        chunks = spark.createDataFrame(args.chunk_ids, "string").toDF("chunk_id")
+    else:
+        lines = read_lines(spark, store.root, [PAYMENT_FILES.folder])
+        chunks = corrections.doubled_chunks(store, lines)
+    corrections.Withdrawals(store, _rules(args)).withdraw(chunks)
 
 
 def _start_up(spark: SparkSession, args: Arguments) -> None:
@@ -111,8 +137,9 @@ def _repair(spark: SparkSession, args: Arguments) -> None:
 
 
 def _compact(spark: SparkSession, args: Arguments) -> None:
-    """Fold each table into one part, while no other job runs."""
-    maintenance.compact(Store(spark, args.store))
+    """Fold each table into one part, while no other job runs; list the folders that may go."""
+    for path in maintenance.compact(Store(spark, args.store)):
+        print(path)
 
 
 def _snapshot(spark: SparkSession, args: Arguments) -> None:
@@ -160,18 +187,28 @@ def _parser() -> Parser:
     source = _shared("--format", choices=FORMATS, default=FORMATS[0], help="the exports' format")
     export = _shared("--export", default="payments", help="names the export within the store")
     chunking = _shared("--chunk-size", type=int, default=CHUNK_SIZE, metavar="ROWS")
-    judging = _shared("--importance", required=True, help="the customer importance export")
+    chunking.add_argument("--lot-size", type=int, default=LOT_SIZE, metavar="CHUNKS")
+    chunking.add_argument(
+        "--quarantine", action="store_true", help="read raw CSV payments, setting bad lines aside"
+    )
+    damage = _shared("--skip-damaged", action="store_true", help="set damaged chunks aside")
+    importance = _shared("--importance", required=True, help="the customer importance export")
+    judging = Parser(add_help=False)
     for rule in fields(Rules):
         option = f"--{rule.name.replace('_', '-')}"
         judging.add_argument(option, type=int, default=rule.default, help="default: %(default)s")
 
-    add(_run, store, payments, source, export, chunking, judging)
+    add(_run, store, payments, source, export, chunking, importance, judging)
     ingest = add(_ingest, store, payments, source, export, chunking)
     ingest.add_argument("--read-back", action="store_true", help="check each file once written")
-    add(_detect, store, source, judging)
-    watch = add(_watch, store, source, export, chunking, judging)
+    detect = add(_detect, store, source, importance, judging, damage)
+    detect.add_argument("--wave-size", type=int, metavar="CHUNKS", help="default: all pending")
+    watch = add(_watch, store, source, importance, judging, damage)
     watch.add_argument("--chunks-per-batch", type=int, default=CHUNKS_PER_BATCH, metavar="COUNT")
     watch.add_argument("--keep-polling", action="store_true", help="go on once caught up")
+    add(_acknowledge, store).add_argument("actions", help="a Parquet table of completed actions")
+    add(_backfill, store, source, importance, judging)
+    add(_withdraw, store, judging).add_argument("chunk_ids", nargs="*", metavar="chunk_id")
     start_up = add(_start_up, store)
     start_up.add_argument("--skip-backlog", action="store_true", help="discard pending chunks")
     for upkeep in (_register, _export, _repair, _compact):
@@ -200,6 +237,16 @@ def _shared(name: str, **definition: Any) -> Parser:
     return parser
 
 
+def _payments(spark: SparkSession, args: Arguments) -> DataFrame:
+    if not args.quarantine:
+        return read_payments(spark, args.payments, args.format)
+    folder, name = posixpath.split(args.payments.rstrip("/"))
+    lines = read_lines(spark, folder or ".", [name])
+    if lines.isEmpty():
+        raise FileNotFoundError(f"{args.payments} holds no lines")
+    return loading.load_export(lines, f"{args.store}/loads/{args.export}")
+
+
 def _rules(args: Arguments) -> Rules:
     return Rules(**{rule.name: getattr(args, rule.name) for rule in fields(Rules)})
 

@@ -2,35 +2,24 @@
 
 import logging
 from collections import Counter
-from dataclasses import dataclass
+from threading import Event
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from tillwatch import schemas
-from tillwatch.jobs.digests import DigestedFiles, digest_files
-from tillwatch.jobs.recorder import Recorder
-from tillwatch.operators import manifest
-from tillwatch.operators.activity import per_merchant
-from tillwatch.operators.ordered import number_first
+
+from tillwatch.jobs.digests import store_digests
+from tillwatch.jobs.recorder import Recorder, finish_recording
+from tillwatch.jobs.waves import Wave, WaveContents
+from tillwatch.operators.joins import Lookup
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.chunk_readers import ChunkReader, FolderReader
-from tillwatch.store import Store, Table
-from tillwatch.store.layout import MANIFEST_DETAILS
+from tillwatch.store import Store
 from tillwatch.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
 
-WAVE_COLUMNS = schemas.MANIFEST | MANIFEST_DETAILS | {"turn": "bigint"}
-
-
-@dataclass(frozen=True)
-class Wave:
-    """Chunks that are judged in one plan: their manifest rows, each with its ``turn`` from 1."""
 
-    label: str
-    chunks: DataFrame
-    size: int
+class DamagedChunkError(RuntimeError):
+    """A chunk file holds more or fewer sound rows than ingest wrote into it."""
 
 
 class DetectionJob:
@@ -40,16 +29,18 @@ class DetectionJob:
     to it, so the wave size changes nothing but speed. A wave takes three steps:
 
     1. ``claim`` stores which chunks it holds;
-    2. ``judge`` stores its detections and raises the merchant totals;
-    3. ``close`` marks its chunks processed.
+    2. ``judge`` stores their digests and detections, and raises the merchant totals;
+    3. ``Wave.close`` marks them processed.
 
     All of a wave's writes carry its label. After a failure the next run takes up the same wave
     and skips the writes that are there, so no payment is counted twice and nothing is lost.
 
     Args:
-        reader: where chunk contents come from; by default the files below the store's root.
+        reader: where chunk contents come from; by default the files below the store's root. Like
+            the rules, it must stay the same when a failed run is taken up.
         wave_size: the most chunks in a wave. By default a wave takes all that are pending, so the
             importance weights and merchant totals are joined once, however long the backlog is.
+        skip_damaged: close a damaged chunk unjudged, as ``damaged``, instead of stopping at it.
 
     Raises:
         MissingColumnsError: if the importance table lacks a required column.
@@ -62,67 +53,60 @@ class DetectionJob:
         reader: ChunkReader | None = None,
         rules: Rules = DEFAULT_RULES,
         wave_size: int | None = None,
+        skip_damaged: bool = False,
     ):
         self._store = store
-        self._recorder = Recorder(store, importance, rules)
+        self._recorder = Recorder(importance, rules)
         self._reader = reader or FolderReader(store.spark, store.root)
         self._rules = rules
         self._wave_size = wave_size
-        self._claims = Table(store.spark, f"{store.root}/detection_waves", WAVE_COLUMNS)
+        self._skip_damaged = skip_damaged
 
-    def run(self, max_chunks: int | None = None) -> Counter[str]:
-        """Process chunks until none is pending, or until ``max_chunks`` are done.
+    def run(self, max_chunks: int | None = None, halt: Event | None = None) -> Counter[str]:
+        """Process chunks until none is pending, ``max_chunks`` are done, or ``halt`` is set.
 
         Returns counts: of ``chunks``, of chunks per outcome (``read``, ``missing``, ``empty``,
-        ``bad_header``), of ``rows_without_merchant`` and of detections per pattern id.
+        ``bad_header``, ``damaged``), of ``rows_without_merchant`` and of detections per pattern id.
+
+        Raises:
+            DamagedChunkError: once all chunks before the damaged one are processed.
         """
-        report: Counter[str] = Counter()
-        while max_chunks is None or report["chunks"] < max_chunks:
+        report, halt = Counter(), halt or Event()
+        while (max_chunks is None or report["chunks"] < max_chunks) and not halt.is_set():
             with scratch_scope():
                 wave = self.claim(None if max_chunks is None else max_chunks - report["chunks"])
                 if wave is None:
                     break
-                report += self.close(wave, self.judge(wave))
+                contents = self.judge(wave)
+                report += wave.close(contents)
+            if contents.blocker and not self._skip_damaged:
+                raise DamagedChunkError(contents.blocker)
         return report
 
     def claim(self, max_chunks: int | None = None) -> Wave | None:
         """The wave that an earlier run left open, else a new one; None if nothing is pending."""
-        claims = self._claims.parts()
-        if claims and not self._store.manifest.has(claims[-1].label):
-            log.info("taking up %s again", claims[-1].label)
-            chunks = self._claims.read_part(claims[-1].label)
-            return Wave(claims[-1].label, chunks, chunks.count())
-
-        pending = self._store.manifest.read(details=True).filter(manifest.is_pending())
-        size = min([pending.count(), *filter(None, [self._wave_size, max_chunks])])
-        if size == 0:
-            return None
-        label = f"wave-{self._claims.next_number()}"
-        self._claims.append(number_first(pending, manifest.queue_order(), size, "turn"), label)
-        return Wave(label, self._claims.read_part(label), size)
-
-    def judge(self, wave: Wave) -> DigestedFiles:
-        """Run the detectors on a wave, and store its detections and merchant totals.
-
-        Raises:
-            DamagedChunkError: before anything is stored, so the wave stays pending.
-        """
-        contents = digest_files(wave.chunks, wave.size, self._reader, self._rules)
-        names = wave.chunks.select("turn", "chunk_id", "chunk_seq")
-        self._recorder.record(contents.digest, names, wave.label)
+        if wave := Wave.left_open(self._store):
+            log.info("taking up %s again", wave.label)
+            return wave
+        most_chunks = min(filter(None, [self._wave_size, max_chunks]), default=None)
+        return Wave.claim(self._store, most_chunks, self._skip_damaged)
+
+    def judge(self, wave: Wave) -> WaveContents:
+        """Run the detectors on a wave, and store its detections and merchant totals."""
+        store = self._store
+        store_digests(store, wave.number, wave.chunks, wave.size, self._reader, self._rules)
+        contents = wave.contents()
+        opening = self._opening_totals(contents)
+        if not store.detections.has(wave.label):
+            detections = self._recorder.detections(contents.digest, contents.chunks, opening)
+            store.detections.append(detections, wave.label)
+        finish_recording(store, contents.digest, opening, wave.label)
         return contents
 
-    def close(self, wave: Wave, contents: DigestedFiles) -> Counter[str]:
-        """Mark a judged wave's chunks processed, and report on it as ``run`` does."""
-        files = contents.files.withColumn("present", F.lit(True))
-        self._store.manifest.upsert(manifest.closed(wave.chunks, files), wave.label)
-
-        outcomes = self._store.manifest.read_part(wave.label).select("outcome", F.lit(1))
-        detections = self._store.detections.read_part(wave.label).select("pattern_id", F.lit(1))
-        unassigned = per_merchant(contents.digest.rows).filter(F.col("merchant_id").isNull())
-        counted = outcomes.union(detections).union(
-            unassigned.select(F.lit("rows_without_merchant"), "chunk_count")
-        )
-        report = Counter(dict(counted.groupBy("outcome").sum().collect()), chunks=wave.size)
-        log.info("%s: %s", wave.label, dict(sorted(report.items())))
-        return report
+    def _opening_totals(self, contents: WaveContents) -> DataFrame:
+        """The stored totals. A small wave shuffles only those of its own merchants."""
+        totals = self._store.merchant_stats.read()
+        if self._wave_size is None:
+            return totals
+        merchants = contents.digest.rows.select("merchant_id").distinct()
+        return Lookup.of(merchants, ["merchant_id"]).attach(totals, "merchant_id", "left_semi")

@@ -1,77 +1,107 @@
-"""Reducing the files of many chunks to one stored digest, so that they can be judged together."""
+"""Reducing the files of many chunks to their digests, which the store keeps.
+
+Digests are stored portion by portion, so a restart reads no finished portion again. Later
+corrections work from them too, and need no chunk file.
+"""
 
 from dataclasses import dataclass
-from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch import schemas
 from tillwatch.operators.activity import DIGEST, chunk_digest, per_merchant
 from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.joins import Lookup, join_in_tiles
-from tillwatch.parallel import concurrently
 from tillwatch.rules import Rules
 from tillwatch.sources.chunk_readers import ChunkReader
-from tillwatch.workspace import materialize, new_scratch_path
-
-_FILES = {"path": "string", "data_lines": "bigint", "valid": "boolean"}
-
+from tillwatch.store import Store
+from tillwatch.workspace import materialize
 
-class DamagedChunkError(RuntimeError):
-    """A chunk file holds more or fewer rows than ingest wrote into it."""
+# In the order of all judged chunks, a chunk's wave stands above this many bits for its turn.
+_TURN_BITS = 32
 
 
 @dataclass(frozen=True)
-class DigestedFiles:
-    """What some chunk files hold.
+class History:
+    """All chunks that count towards the store's totals, in the order in which they were judged.
 
     Attributes:
-        digest: the ``stored_digest``, in which each chunk's ``turn`` is its ``chunk_seq``.
-        files: ``path``, ``data_lines`` and ``valid`` of the files that exist.
+        chunks: their manifest rows, with a ``turn`` that orders them across waves.
+        digest: their digest, in which each chunk's ``turn`` is its ``chunk_seq``.
+        opening: the merchant totals without them.
     """
 
+    chunks: DataFrame
     digest: Chunks
-    files: DataFrame
-
-
-def digest_files(chunks: DataFrame, count: int, reader: ChunkReader, rules: Rules) -> DigestedFiles:
-    """Read the files of manifest rows, which have their details and a ``turn`` from 1 to ``count``.
-
-    A file is read once, however many chunks name it; only its digest is repeated.
-
-    Raises:
-        DamagedChunkError: naming such a file.
+    opening: DataFrame
+
+    @classmethod
+    def of(cls, store: Store) -> "History":
+        """Gather the history from the store's tables."""
+        stored = store.digests.read()
+        judged = store.manifest.read(details=True).filter("outcome = 'read' AND wave IS NOT NULL")
+        chunks = judged.withColumn("turn", F.shiftleft("wave", _TURN_BITS) + F.col("turn"))
+        digest = as_chunks(for_each_naming(stored, chunks))
+        added = merchant_counts(digest.rows).withColumn("added_count", -F.col("added_count"))
+        totals = store.merchant_stats.read().select("merchant_id", "total_transactions")
+        total = F.sum("total_transactions").alias("total_transactions")
+        return cls(chunks, digest, totals.union(added).groupBy("merchant_id").agg(total))
+
+
+def store_digests(
+    store: Store, wave: int, chunks: DataFrame, count: int, reader: ChunkReader, rules: Rules
+) -> None:
+    """Digest the files of manifest rows, which have their details and a ``turn`` up to ``count``.
+
+    A file is read once, however many chunks name it, and stored under the first one's turn.
     """
-    spark = chunks.sparkSession
     per_path = chunks.groupBy("path").agg(
-        F.min("turn").alias("chunk_seq"),
-        F.max("row_count").alias("row_count"),
-        F.count("*").alias("namings"),
+        F.min("turn").alias("chunk_seq"), F.max("row_count").alias("row_count")
     )
     wanted = Lookup.of(per_path.dropna(subset=["path"]), ["path"])
+    for name, read in reader.portions(wanted, count):
+        if not store.digests.has(label := f"{name}-wave-{wave}"):
+            contents = read()
+            digest = chunk_digest(contents.chunks, rules)
+            both = digest.unionByName(contents.files, allowMissingColumns=True)
+            store.digests.append(both.withColumn("wave", F.lit(wave)), label)
+
+
+def judged_chunks(store: Store) -> DataFrame:
+    """``chunk_id``, ``outcome`` and ``row_count`` of every chunk that detection has closed."""
+    stored, keys = store.digests.read(), ["wave", "chunk_seq"]
+    counts = per_merchant(stored).groupBy(*keys).agg(F.sum("chunk_count").alias("row_count"))
+    sizes = files_in(stored).join(counts, keys).select("wave", "path", "row_count")
+    closed = store.manifest.read(details=True).dropna(subset=["wave"]).drop("row_count")
+    sized = Lookup.of(sizes, ["wave", "path"]).attach(closed, spread_by="chunk_id", how="left")
+    return sized.select("chunk_id", "outcome", F.zeroifnull("row_count").alias("row_count"))
+
+
+def stored_for(store: Store, wave: int) -> DataFrame:
+    """What ``store_digests`` stored for the latest wave, read without the parts of earlier ones."""
+    return store.digests.read_latest(f"-wave-{wave}").filter(F.col("wave") == wave)
+
+
+def files_in(stored: DataFrame) -> DataFrame:
+    """Those of the stored rows that describe a file instead of a customer."""
+    return stored.dropna(subset=["path"]).select("wave", "chunk_seq", "path", "data_lines", "valid")
+
+
+def for_each_naming(stored: DataFrame, chunks: DataFrame) -> DataFrame:
+    """The digest of each chunk's file, with the chunk's ``turn`` as its ``chunk_seq``."""
+    files = Lookup.of(files_in(stored).drop("data_lines", "valid"), ["wave", "path"])
+    turns = materialize(files.attach(chunks.select("wave", "path", "turn"), "turn").drop("path"))
+    repeated = join_in_tiles(stored.dropna(subset=["place"]), turns, ["wave", "chunk_seq"])
+    return materialize(repeated.withColumn("chunk_seq", F.col("turn")).select(*DIGEST))
+
+
+def as_chunks(digest: DataFrame) -> Chunks:
+    """A stored digest, with the most customers that a merchant has in a chunk as its bound."""
+    largest = digest.select("customer_count").orderBy(F.desc("customer_count")).first()
+    return Chunks(digest, max_rows=largest[0] if largest else 0)
+
 
-    folder, max_rows = new_scratch_path(spark), 0
-    for contents in reader.read(wanted, count):
-        outputs = {"digest": chunk_digest(contents.chunks, rules), "files": contents.files}
-        writes = [partial(outputs[to].write.parquet, f"{folder}/{to}", "append") for to in outputs]
-        concurrently(spark, *writes)
-        max_rows = max(max_rows, contents.chunks.max_rows)
-    digest = spark.read.schema(schemas.ddl(DIGEST)).parquet(f"{folder}/digest")
-    files = spark.read.schema(schemas.ddl(_FILES)).parquet(f"{folder}/files")
-
-    own_files, most_namings = wanted.table.agg(F.count("row_count"), F.max("namings")).first()
-    if own_files:
-        _check_row_counts(wanted.table.join(files, "path", "left_semi"), digest)
-    if (most_namings or 0) > 1:
-        turns = wanted.attach(chunks.select("path", "turn"), "turn").select("chunk_seq", "turn")
-        repeated = join_in_tiles(digest, turns, ["chunk_seq"])
-        digest = materialize(repeated.withColumn("chunk_seq", F.col("turn")).select(*DIGEST))
-    return DigestedFiles(Chunks(digest, count, max_rows), files)
-
-
-def _check_row_counts(expected: DataFrame, digest: DataFrame) -> None:
-    found = per_merchant(digest).groupBy("chunk_seq").agg(F.sum("chunk_count").alias("rows_read"))
-    compared = expected.join(found, "chunk_seq", "left").fillna({"rows_read": 0})
-    if file := compared.filter(F.col("rows_read") != F.col("row_count")).first():
-        raise DamagedChunkError(f"{file.path} holds {file.rows_read} rows, not {file.row_count}")
+def merchant_counts(digest: DataFrame) -> DataFrame:
+    """Each merchant's payments in a digest, as ``added_count``."""
+    named = per_merchant(digest).dropna(subset=["merchant_id"])
+    return named.groupBy("merchant_id").agg(F.sum("chunk_count").alias("added_count"))

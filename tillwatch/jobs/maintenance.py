@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import stable_key
+from tillwatch.jobs.waves import settle_open_wave
 from tillwatch.operators import detection_table, manifest
 from tillwatch.schemas import PAYMENT_FILES
 from tillwatch.sources.chunk_files import OWN_FILES
@@ -24,28 +25,36 @@ REMOVED_IDS = {"removed_id": "string", "kept_id": "string"}
 def start_up(store: Store, skip_backlog: bool = False) -> None:
     """Create the missing tables and, only on request, discard the backlog unread."""
     store.create()
+    if not skip_backlog:
+        return
+    settle_open_wave(store)
     pending = _pending(store)
-    if skip_backlog and (count := pending.count()):
+    if count := pending.count():
         skipped = pending.withColumns({"processed": F.lit(True), "outcome": F.lit(SKIPPED)})
         store.manifest.upsert(skipped, f"skip-{store.manifest.next_number()}")
         log.warning("discarded a backlog of %d chunks", count)
 
 
-def register_new_files(store: Store, listing: DataFrame | None = None) -> DataFrame:
+def register_new_files(
+    store: Store, listing: DataFrame | None = None, chunk_id: Column | None = None
+) -> DataFrame:
     """Queue the CSV files that landed without a manifest row, and return their new rows.
 
-    A chunk is dated by when its file was stored. Empty files are passed over, and so are ingest's
-    own, which it registers itself. Without a ``listing`` the store's chunk folder is listed.
+    A chunk is dated by when its file was stored. Ingest's own files are passed over, as it
+    registers them itself. Without a ``listing`` the store's chunk folder is listed.
+
+    Args:
+        chunk_id: the id to give a file's chunk; by default one made from a hash of its ``path``.
     """
     if listing is None:
         listing = list_files(store.spark, store.root, [PAYMENT_FILES.folder])
     path = F.col("path")
-    is_delivery = path.endswith(".csv") & ~path.startswith(OWN_FILES) & (F.col("size_bytes") > 0)
+    if chunk_id is None:
+        chunk_id = F.concat(F.lit("chunk_"), stable_key(path))
+    is_delivery = path.endswith(".csv") & ~path.startswith(OWN_FILES)
     files = manifest.unprocessed_files(listing, store.manifest.read())
     entries = files.filter(is_delivery & ~F.col("registered")).select(
-        F.concat(F.lit("chunk_"), stable_key(path)).alias("chunk_id"),
-        path,
-        F.col("modified_at").alias("created_at"),
+        chunk_id.alias("chunk_id"), path, F.col("modified_at").alias("created_at")
     )
     label = f"register-{store.manifest.next_number()}"
     store.manifest.append(entries, label)
@@ -54,6 +63,7 @@ def register_new_files(store: Store, listing: DataFrame | None = None) -> DataFr
 
 def close_pending(store: Store, listing: DataFrame, lines: DataFrame) -> None:
     """Mark every pending chunk processed without detection, recording the state of its file."""
+    settle_open_wave(store)
     pending = _pending(store)
     if pending.isEmpty():
         return
@@ -86,10 +96,15 @@ def repair_detections(store: Store) -> DataFrame:
     return kept
 
 
-def compact(store: Store) -> None:
-    """Rewrite each table as one part, so that reads have nothing left to merge."""
+def compact(store: Store) -> list[str]:
+    """Rewrite each table as one part, so that reads have nothing left to merge.
+
+    Returns the folders that the store no longer needs. They are left for its owner to delete.
+    """
     for table in store.tables.values():
         table.replace(table.read(details=True).hint("rebalance"))
+    tables = [*store.tables.values(), store.waves, store.digests]
+    return [path for table in tables for path in table.retired_paths()]
 
 
 def _pending(store: Store) -> DataFrame:

@@ -1,10 +1,11 @@
-"""The step that batch and streaming detection share: judge some chunks and store the result."""
+"""Judging some chunks, and storing the detections and merchant totals that result."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.text import stable_key
 from tillwatch.functions.times import utc_now
+from tillwatch.jobs.digests import merchant_counts
 from tillwatch.jobs.outbox import publish
 from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.patterns import DETECTION_COLUMNS, judge_digest
@@ -15,48 +16,44 @@ from tillwatch.store import Store
 
 
 class Recorder:
-    """Stores the detections and merchant totals of one detection run.
+    """Makes the rows of the detection table for one detection run.
 
     Raises:
         MissingColumnsError: if the importance table lacks a required column.
     """
 
-    def __init__(self, store: Store, importance: DataFrame, rules: Rules):
-        self._store = store
+    def __init__(self, importance: DataFrame, rules: Rules):
         self._rules = rules
         self._weights = Weights.of(importance)
         self._started_at = utc_now()
 
-    def record(self, digest: Chunks, chunks: DataFrame, label: str) -> None:
-        """Store what some chunks show. With the same label again, finish what is missing.
-
-        The totals are raised last. As long as they aren't, the stored totals are still those
-        before these chunks, so a retry judges the chunks exactly as the first attempt did.
+    def detections(self, digest: Chunks, chunks: DataFrame, opening: DataFrame) -> DataFrame:
+        """What some chunks show. Judged again, a detection gets the same id.
 
         Args:
-            digest: the ``stored_digest`` of the chunks.
+            digest: the stored digest of the chunks.
             chunks: their ``chunk_id`` and ``chunk_seq``, and the ``turn`` that the digest knows
                 each by.
-            label: names these chunks in every table.
+            opening: the merchant totals before them.
         """
-        store = self._store
-        if store.merchant_stats.has(label):
-            return
-        opening = store.merchant_stats.read()
         findings = judge_digest(digest, self._weights, opening, self._rules)
-        now = utc_now()
-
         identity = [F.col(name) for name in ("chunk_id", *DETECTION_COLUMNS, "pick_no")]
         stamps = {
             "detection_id": stable_key(*identity),
             "y_start_time": F.lit(self._started_at),
-            "detection_time": F.lit(now),
+            "detection_time": F.lit(utc_now()),
         }
-        detections = findings.detections.withColumnRenamed("chunk_seq", "turn").join(chunks, "turn")
-        store.detections.append(detections.withColumns(stamps), label)
-        publish(store)
-
-        added = findings.merchant_counts.groupBy("merchant_id").agg(
-            F.sum("chunk_count").alias("added_count")
-        )
-        store.merchant_stats.upsert(raised_merchant_totals(opening, added, now), label)
+        names = chunks.select("turn", "chunk_id", "chunk_seq")
+        detections = findings.detections.withColumnRenamed("chunk_seq", "turn").join(names, "turn")
+        return detections.withColumns(stamps)
+
+
+def finish_recording(store: Store, digest: Chunks, opening: DataFrame, label: str) -> None:
+    """Once the detections of ``label`` are stored, publish them and raise the merchant totals.
+
+    The totals are raised last. As long as they aren't, the stored totals are still those before
+    these chunks, so a retry judges the chunks exactly as the first attempt did.
+    """
+    publish(store)
+    raised = raised_merchant_totals(opening, merchant_counts(digest.rows), utc_now())
+    store.merchant_stats.upsert(raised, label)

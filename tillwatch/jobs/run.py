@@ -1,6 +1,8 @@
-"""The whole system in one call: ingest an export, then detect until nothing is pending."""
+"""The whole system in one call: ingest an export, and detect on its chunks while it lands."""
 
 from collections import Counter
+from queue import SimpleQueue
+from threading import Event
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +11,7 @@ from tillwatch.jobs.ingest import IngestJob
 from tillwatch.operators.chunking import CHUNK_SIZE
 from tillwatch.parallel import concurrently
 from tillwatch.rules import DEFAULT_RULES, Rules
+from tillwatch.sources.chunk_files import LOT_SIZE
 from tillwatch.store import Store
 
 
@@ -19,17 +22,48 @@ def ingest_and_detect(
     export: str = "payments",
     chunk_size: int = CHUNK_SIZE,
     rules: Rules = DEFAULT_RULES,
+    lot_size: int = LOT_SIZE,
+    halt: Event | None = None,
 ) -> Counter[str]:
     """Land ``payments`` as chunk files, detect from those files, and return detection's report.
 
-    Both inputs are checked before the store is touched. Run again, it finishes whatever an
-    earlier call left undone and otherwise changes nothing.
+    The two sides run at the same time: detection looks at the manifest whenever a lot has been
+    registered. Both inputs are checked before the store is touched. Run again, it finishes whatever
+    an earlier call left undone and otherwise changes nothing.
+
+    Args:
+        halt: set it to stop both sides after the lot or wave in hand. If a side fails, the other
+            stops in the same way and the error is raised.
     """
     ingest, detection = concurrently(
         store.spark,
-        lambda: IngestJob(store, payments, export, chunk_size),
+        lambda: IngestJob(store, payments, export, chunk_size, lot_size),
         lambda: DetectionJob(store, importance, rules=rules),
     )
     store.create()
-    ingest.run()
-    return detection.run()
+    halt, more_will_land = halt or Event(), SimpleQueue()
+
+    def land() -> None:
+        try:
+            for lot in ingest.land_lots(halt=halt):
+                if lot.stop < ingest.chunk_count:
+                    more_will_land.put(True)
+        except BaseException:
+            halt.set()
+            raise
+        finally:
+            more_will_land.put(False)
+
+    def detect() -> Counter[str]:
+        report, is_landing = Counter(), True
+        try:
+            while is_landing:
+                is_landing = more_will_land.get()
+                if more_will_land.empty():
+                    report += detection.run(halt=halt)
+        except BaseException:
+            halt.set()
+            raise
+        return report
+
+    return concurrently(store.spark, land, detect)[1]

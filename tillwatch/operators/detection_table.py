@@ -45,15 +45,28 @@ def removed_ids(stored: DataFrame, kept: DataFrame) -> DataFrame:
     )
 
 
-def open_actions(stored: DataFrame) -> DataFrame:
-    """The actions detected since they were last acted on, or never acted on at all."""
+def covered_by(stored: DataFrame, completed: DataFrame) -> DataFrame:
+    """The detections of the same action as a completed one, made no later than that."""
+    with_done = _latest_per_action(completed).attach(stored, spread_by="detection_id")
+    return with_done.filter(F.col("detection_time") <= F.col("done_at")).drop("done_at")
+
+
+def open_detections(stored: DataFrame) -> DataFrame:
+    """The detections that are not acted on, and later than all of their action that are."""
     dated = stored.dropna(subset=["detection_time", "processed"])
-    done = dated.filter("processed").groupBy(*ACTION).agg(F.max("detection_time").alias("done_at"))
     is_open = F.col("done_at").isNull() | (F.col("detection_time") > F.col("done_at"))
     return (
-        Lookup.of(done, ACTION)
+        _latest_per_action(dated.filter("processed"))
         .attach(dated.filter(~F.col("processed")), spread_by="detection_id", how="left")
         .filter(is_open)
+        .drop("done_at")
+    )
+
+
+def open_actions(stored: DataFrame) -> DataFrame:
+    """The actions detected since they were last acted on, or never acted on at all."""
+    return (
+        open_detections(stored)
         .groupBy(*ACTION, "detection_time")
         .agg(F.min("detection_id").alias("detection_id"))
         .groupBy(*ACTION)
@@ -85,3 +98,8 @@ def run_report(stored: DataFrame) -> DataFrame:
         F.max(F.when(is_median, F.col("delay"))).alias("median_delay_us"),
         F.max("delay").alias("max_delay_us"),
     )
+
+
+def _latest_per_action(detections: DataFrame) -> Lookup:
+    latest = detections.groupBy(*ACTION).agg(F.max("detection_time").alias("done_at"))
+    return Lookup.of(latest, ACTION)

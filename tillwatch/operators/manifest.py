@@ -82,10 +82,11 @@ def disagreements(manifest: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
-def closed(chunks: DataFrame, files: DataFrame) -> DataFrame:
+def closed(chunks: DataFrame, files: DataFrame, *kept: str) -> DataFrame:
     """Manifest rows marked processed, with the ``outcome`` and ``data_lines`` of their files.
 
-    ``files`` has ``path``, ``data_lines``, ``valid`` and ``present`` for every known file.
+    ``files`` has ``path``, ``data_lines``, ``valid`` and ``present`` for every known file, and any
+    further columns that are to be ``kept``.
     """
     outcome = (
         F.when(~F.col("present"), "missing")
@@ -93,7 +94,7 @@ def closed(chunks: DataFrame, files: DataFrame) -> DataFrame:
         .when(~F.col("valid"), "bad_header")
         .otherwise("read")
     )
-    known = Lookup.of(files.select("path", "data_lines", "valid", "present"), ["path"])
+    known = Lookup.of(files.select("path", "data_lines", "valid", "present", *kept), ["path"])
     return (
         known.attach(chunks.drop("data_lines"), spread_by="chunk_id", how="left")
         .fillna({"data_lines": 0, "present": False})

@@ -4,23 +4,23 @@
 number from 1 to ``count``, and its ``row_count`` is set if ingest wrote the file.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from typing import Protocol
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.filesystem import Location
 from tillwatch.operators.chunking import Chunks, in_chunks
 from tillwatch.operators.joins import Lookup
 from tillwatch.schemas import PAYMENT_FILES
-from tillwatch.sources.chunk_files import read_chunk_files
-from tillwatch.sources.folder import read_lines
+from tillwatch.sources.chunk_files import lot_of, manifest_path, read_chunk_files
+from tillwatch.sources.folder import files_of, list_files, read_lines
 from tillwatch.sources.landed import parse_files
 
-# Spark plans a scan from a list of its files, so a scan may name only so many.
+# Spark plans a scan from a list of its files, so a scan may cover only so many.
 FILES_PER_SCAN = 50_000
 
 
@@ -30,29 +30,38 @@ class FileContents:
 
     Attributes:
         chunks: their payments, each with the ``chunk_seq`` of its file.
-        files: ``path``, ``data_lines`` and ``valid`` of those that exist.
+        files: ``chunk_seq``, ``path``, ``data_lines`` and ``valid`` of those that exist.
     """
 
     chunks: Chunks
     files: DataFrame
 
 
+# A name that is the same after a restart, and the step that reads the files.
+Portion = tuple[str, Callable[[], FileContents]]
+
+
 class ChunkReader(Protocol):
     """A source of chunk contents."""
 
-    def read(self, wanted: Lookup, count: int) -> Iterator[FileContents]:
-        """Read each wanted file once, in one portion or several."""
+    def portions(self, wanted: Lookup, count: int) -> Iterator[Portion]:
+        """Divide the wanted files into one portion or several."""
 
 
 @dataclass(frozen=True)
 class LineTableReader:
-    """Reads chunks from a table that holds the lines of the landed files."""
+    """Reads chunks from a table that holds the lines of the landed files.
+
+    Attributes:
+        listing: says which files exist. Without it, a file without lines counts as missing.
+    """
 
     lines: DataFrame
+    listing: DataFrame | None = None
 
-    def read(self, wanted: Lookup, count: int) -> Iterator[FileContents]:
-        """Parse each file by its own header. A file without lines counts as missing."""
-        yield _parse(self.lines, wanted)
+    def portions(self, wanted: Lookup, count: int) -> Iterator[Portion]:
+        """All files at once, each parsed by its own header."""
+        yield "lines", partial(_parse, self.lines, wanted, self.listing)
 
 
 @dataclass(frozen=True)
@@ -63,47 +72,49 @@ class FolderReader:
     root: str
     files_per_scan: int = FILES_PER_SCAN
 
-    def read(self, wanted: Lookup, count: int) -> Iterator[FileContents]:
-        """Read the files that ingest wrote under the fixed schema, and others by their headers."""
+    def portions(self, wanted: Lookup, count: int) -> Iterator[Portion]:
+        """Ingest's files lot by lot under the fixed schema, and others by their headers."""
+        lot = F.when(F.col("row_count").isNotNull(), lot_of("path")).alias("folder")
+        extent = [F.min("path").alias("first"), F.max("path").alias("last")]
         for first in range(1, count + 1, self.files_per_scan):
-            portion = wanted.table.filter(in_chunks(range(first, first + self.files_per_scan)))
-            named = portion.select("path", "row_count").collect()
-            own = {path: row_count for path, row_count in named if row_count is not None}
-            yield self._read_own(portion.dropna(subset=["row_count"]), own)
-            if foreign := [path for path, _ in named if path not in own]:
-                yield self._read_foreign(wanted, foreign)
-
-    def _read_own(self, portion: DataFrame, row_counts: dict[str, int]) -> FileContents:
-        try:
-            rows = read_chunk_files(self.spark, [f"{self.root}/{path}" for path in row_counts])
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            present = self._present(list(row_counts))
-            rows = read_chunk_files(self.spark, [f"{self.root}/{path}" for path in present])
-            portion = portion.join(self._path_table(present), "path", "left_semi")
-        rows = rows.join(F.broadcast(portion.select("path", "chunk_seq")), "path")
+            turns = range(first, first + self.files_per_scan)
+            files = wanted.table.filter(in_chunks(turns))
+            lots = files.groupBy(lot).agg(*extent, F.max("row_count").alias("rows")).collect()
+            if own := [row for row in lots if row.folder]:
+                most_files = min(count, len(turns))
+                yield f"own-{first}", partial(self._read_own, files.dropna(), own, most_files)
+            if len(own) < len(lots):
+                foreign = files.filter(F.col("row_count").isNull())
+                yield f"foreign-{first}", partial(self._read_foreign, wanted, foreign)
+
+    def _read_own(self, files: DataFrame, lots: list[Row], count: int) -> FileContents:
+        """Scan the lots' folders. Spark opens only the files within the wanted range of paths."""
+        present = filter(Location(self.spark, self.root).exists, (lot.folder for lot in lots))
+        scan = read_chunk_files(self.spark, [f"{self.root}/{lot}" for lot in present], strict=False)
+        first, last = min(lot.first for lot in lots), max(lot.last for lot in lots)
+        in_range = scan.filter(F.col("path").between(first, last))
+        bounded = F.broadcast(files)
+        rows = in_range.join(bounded, "path")
+        found = files_of(scan).select(manifest_path("uri").alias("path")).join(bounded, "path")
         return FileContents(
-            chunks=Chunks(rows, len(row_counts), max(row_counts.values(), default=0)),
-            files=portion.selectExpr("path", "row_count AS data_lines", "true AS valid"),
+            chunks=Chunks(rows, count, max(lot.rows for lot in lots)),
+            files=found.selectExpr("chunk_seq", "path", "row_count AS data_lines", "true AS valid"),
         )
 
-    def _read_foreign(self, wanted: Lookup, paths: list[str]) -> FileContents:
-        present = self._present(paths)
-        contents = _parse(read_lines(self.spark, self.root, present), wanted)
-        files = self._path_table(present).join(contents.files, "path", "left")
-        return FileContents(contents.chunks, files)
-
-    def _present(self, paths: list[str]) -> list[str]:
-        root = Location(self.spark, self.root)
-        return [path for path in paths if path and root.exists(path)]
-
-    def _path_table(self, paths: list[str]) -> DataFrame:
-        return self.spark.createDataFrame([(path,) for path in paths], "path string")
+    def _read_foreign(self, wanted: Lookup, files: DataFrame) -> FileContents:
+        paths = [row.path for row in files.filter(F.col("path") != "").select("path").collect()]
+        lines = read_lines(self.spark, self.root, paths)
+        return _parse(lines, wanted, list_files(self.spark, self.root, paths))
 
 
-def _parse(lines: DataFrame, wanted: Lookup) -> FileContents:
+def _parse(lines: DataFrame, wanted: Lookup, listing: DataFrame | None) -> FileContents:
+    if listing is not None:
+        wanted = Lookup.of(wanted.table.join(listing, "path", "left_semi"), ["path"])
     parsed = parse_files(wanted.attach(lines, spread_by="line_no"), PAYMENT_FILES)
-    files = parsed.files.select("path", "data_lines", "valid")
-    longest = files.orderBy(F.desc("data_lines")).first()
-    return FileContents(Chunks(parsed.rows, max_rows=longest.data_lines if longest else 0), files)
+    described = parsed.files.select("path", "data_lines", "valid")
+    longest = described.orderBy(F.desc("data_lines")).first()
+    files = wanted.table.join(described, "path", "inner" if listing is None else "left")
+    return FileContents(
+        chunks=Chunks(parsed.rows, max_rows=longest.data_lines if longest else 0),
+        files=files.drop("row_count").fillna({"data_lines": 0, "valid": False}),
+    )

@@ -1,98 +1,91 @@
-"""The three detectors as a stream over arriving chunk files."""
+"""The standing detection service: a streaming query that polls the manifest for work."""
+
+from collections import Counter
+from collections.abc import Iterator
+from contextlib import contextmanager
+from threading import Event, Lock
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.jobs.recorder import Recorder
-from tillwatch.operators.activity import DIGEST, chunk_digest, per_merchant
-from tillwatch.operators.chunking import CHUNK_SIZE, Chunks
+from tillwatch.jobs.detect import DetectionJob
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.sources.chunk_files import ChunkFiles
-from tillwatch.store import Store, Table
-from tillwatch.streaming.job import StreamJob
+from tillwatch.sources.chunk_readers import ChunkReader
+from tillwatch.store import Store
+from tillwatch.store.parts import Part
+from tillwatch.streaming.job import trigger
 
 CHUNKS_PER_BATCH = 1_000
 
 
-class StreamingDetection(StreamJob):
-    """Detects on one export's chunk files as they land, with the results of the batch job.
-
-    Totals must grow in chunk order, but files that are written in parallel don't land in it. So
-    each batch reduces its files to their digests and adds those to a waiting table, and then
-    judges the chunks that follow on from the processed ones without a gap.
+class StreamingDetection:
+    """Works off every chunk that is or becomes pending, whoever registers it.
 
-    It takes the place of ``DetectionJob`` for its export, and writes to the same tables.
+    The manifest alone says what is to be done, so the landing folder is never searched, and a lost
+    or empty file is closed like any other. Each trigger streams the pending files, oldest first,
+    through the detectors in batches. A batch is a wave of ``DetectionJob``, with its results and
+    its recovery, and either job can take over from the other.
 
     Args:
-        chunk_size: the most rows that a chunk of the export has.
-        chunks_per_batch: the most files that a batch reads. It changes nothing but speed.
+        chunks_per_batch: the most files that a batch reads, if any. It changes nothing but speed.
+
+    Attributes:
+        report: the counts of ``DetectionJob.run``, for all batches so far.
     """
 
     def __init__(
         self,
         store: Store,
         importance: DataFrame,
-        export: str = "payments",
-        chunk_size: int = CHUNK_SIZE,
+        reader: ChunkReader | None = None,
         rules: Rules = DEFAULT_RULES,
-        chunks_per_batch: int = CHUNKS_PER_BATCH,
+        chunks_per_batch: int | None = CHUNKS_PER_BATCH,
+        skip_damaged: bool = False,
     ):
-        super().__init__(store.spark, f"{store.root}/streams/{export}", f"stream-{export}")
-        self.table = store.manifest
-        self._files = ChunkFiles(store.spark, store.root, export)
-        self._recorder = Recorder(store, importance, rules)
-        self._waiting = Table(store.spark, f"{self.folder}/waiting", DIGEST)
-        self._chunk_size = chunk_size
-        self._rules = rules
-        self._chunks_per_batch = chunks_per_batch
+        self.report: Counter[str] = Counter()
+        self._store = store
+        self._job = DetectionJob(store, importance, reader, rules, chunks_per_batch, skip_damaged)
+        self._idle_at: list[Part] | None = None
+        self._polls_begun = self._polls_ended = 0
+        self._working, self._halt = Lock(), Event()
 
     def watch(self, keep_polling: bool = False) -> StreamingQuery:
-        """Start or resume on the export's folder, oldest file first."""
-        return self.start(self._files.stream(self._chunks_per_batch), keep_polling=keep_polling)
-
-    def transform(self, rows: DataFrame) -> DataFrame:
-        return rows.select("chunk_seq", "customer", "merchant", "gender", "amount")
-
-    def store_batch(self, batch: DataFrame, label: str) -> None:
-        manifest = self.table.read(details=True).filter(self._files.owns_chunk_id())
-        last_done, registered = manifest.agg(
-            F.max(F.when(F.col("processed"), F.col("chunk_seq"))), F.count("*")
-        ).first()
-        start = 0 if last_done is None else last_done + 1
-
-        arrived = chunk_digest(Chunks(batch, max_rows=self._chunk_size), self._rules)
-        undone = arrived.unionByName(self._waiting.read()).filter(F.col("chunk_seq") >= start)
-        self._waiting.replace(undone, label)
-        waiting = self._waiting.read()
-        stop = self._first_gap(waiting, start)
-        if stop == start:
-            return
-
-        digest = waiting.filter(F.col("chunk_seq") < stop)
-        ready = self.spark.range(start, stop).toDF("chunk_seq")
-        ready = ready.withColumns({"chunk_id": self._files.chunk_id(), "turn": F.col("chunk_seq")})
-        self._recorder.record(Chunks(digest, stop - start, self._chunk_size), ready, label)
-        if unregistered := range(registered, stop):
-            landed = self._files.listing(unregistered)
-            manifest = manifest.unionByName(landed, allowMissingColumns=True)
-        self.table.upsert(self._processed(digest, manifest), label)
-
-    def _first_gap(self, waiting: DataFrame, start: int) -> int:
-        """The lowest chunk from ``start`` on that has not arrived."""
-        here = per_merchant(waiting).select("chunk_seq").distinct()
-        due = self.spark.range(start, start + 1).union(here.select(F.col("chunk_seq") + 1))
-        return due.exceptAll(here).orderBy("id").first().id
-
-    def _processed(self, digest: DataFrame, manifest: DataFrame) -> DataFrame:
-        """The manifest rows of judged chunks, even of those that ingest has yet to register."""
-        sizes = per_merchant(digest).groupBy("chunk_seq").agg(F.sum("chunk_count").alias("size"))
-        return manifest.join(sizes, "chunk_seq").withColumns(
-            {
-                "chunk_id": self._files.chunk_id(),
-                "processed": F.lit(True),
-                "outcome": F.lit("read"),
-                "row_count": F.col("size"),
-                "data_lines": F.col("size"),
-            }
+        """Start or resume. The query ends once nothing is pending, unless it keeps polling."""
+        self._halt.clear()
+        ticks = self._store.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+        return (
+            ticks.writeStream.option("checkpointLocation", f"{self._store.root}/streams/detection")
+            .trigger(**trigger(keep_polling))
+            .foreachBatch(lambda *_: self._poll())
+            .start()
         )
+
+    @contextmanager
+    def polling(self) -> Iterator[StreamingQuery]:
+        """Keep polling while the block registers chunks, and then until nothing is pending."""
+        query = self.watch(keep_polling=True)
+        try:
+            yield query
+            self.catch_up(query)
+        finally:
+            self._halt.set()
+            # Stopping the query would cancel the Spark jobs of a batch in hand.
+            self._working.acquire()
+            self._working.release()
+            query.stop()
+
+    def catch_up(self, query: StreamingQuery) -> None:
+        """Wait until a polling query has processed all chunks registered so far, or has failed."""
+        awaited = self._polls_begun + 1
+        while self._polls_ended < awaited:
+            if query.awaitTermination(0.1):
+                raise RuntimeError("detection was stopped while chunks may be pending")
+
+    def _poll(self) -> None:
+        with self._working:
+            self._polls_begun += 1
+            # A manifest that nobody has written to since it was last worked off needn't be read.
+            if (writes := self._store.manifest.parts()) != self._idle_at:
+                self.report += self._job.run(halt=self._halt)
+                self._idle_at = None if self._halt.is_set() else writes
+            self._polls_ended = self._polls_begun

@@ -8,7 +8,6 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillwatch.session import is_local, shuffle_partitions
 from tillwatch.store import Table
 from tillwatch.workspace import scratch_scope
 
@@ -55,13 +54,12 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, keep_polling: bool = False) -> StreamingQuery:
         """Start or resume. The query ends once it has caught up, unless it should keep polling."""
-        trigger = {"processingTime": POLL_INTERVAL} if keep_polling else {"availableNow": True}
         with _stream_settings(self.spark):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
                 .option("checkpointLocation", f"{self.folder}/checkpoint")
-                .trigger(**trigger)
+                .trigger(**trigger(keep_polling))
                 .foreachBatch(self._handle)
                 .start()
             )
@@ -76,15 +74,16 @@ class StreamJob(ABC):
             self.store_batch(batch, label)
 
 
+def trigger(keep_polling: bool) -> dict[str, str | bool]:
+    """The trigger of a query that keeps polling, or of one that ends once it has caught up."""
+    return {"processingTime": POLL_INTERVAL} if keep_polling else {"availableNow": True}
+
+
 @contextmanager
 def _stream_settings(spark: SparkSession) -> Iterator[None]:
     """Adjust the session for the block. A query copies the settings when it starts."""
     with _starting:
         changes = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
-        if is_local(spark):
-            # Each partition has state stores of its own, and one machine gains nothing from more.
-            cores = spark.sparkContext.defaultParallelism
-            changes["spark.sql.shuffle.partitions"] = str(min(cores, shuffle_partitions(spark)))
         before = {key: spark.conf.get(key, None) for key in changes}
         _apply(spark, changes)
         try:
