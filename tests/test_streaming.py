@@ -1,5 +1,7 @@
 """The streaming jobs over many batches, with restarts and a failure in mid-batch."""
 
+import re
+from contextlib import suppress
 from decimal import Decimal
 from unittest import mock
 
@@ -19,6 +21,7 @@ from tillwatch.streaming.merchants import GenderBalance, MerchantTotals, Merchan
 from tillwatch.streaming.replay import replay
 from tillwatch.streaming.sessions import CustomerSessions
 from tillwatch.streaming.sightings import DistinctPayments
+from tillwatch.streaming.state import BucketedTable
 
 # Each job over payments: the input tables that it takes, and the SQL for its final state.
 PAYMENT_JOBS = {
@@ -69,26 +72,80 @@ def test_a_replayed_batch_loses_and_doubles_nothing(spark, tables, tmp_path, kin
 
 
 def test_late_chunks_take_their_place_in_the_ledger(spark, tables, tmp_path):
-    inputs = (tables.manifest, tables.file_lines, tables.prior_merchant_stats)
-    newest_first = tables.stored_files.selectExpr("path", "-unix_seconds(modified_at) AS turn")
-    job = LateChunkLedger(spark, str(tmp_path), *inputs)
+    lines = tables.file_lines.join(tables.stored_files, "path")
+    newest_first = lines.selectExpr("*", "-unix_seconds(modified_at) AS turn")
+    job = LateChunkLedger(spark, str(tmp_path), tables.manifest, tables.prior_merchant_stats)
     result = replay_with_a_crash(job, [(newest_first, "turn")])
     assert_matches_sql(result.toArrow(), tables.folder, streams_sql.STREAM_LATE_CHUNKS)
 
 
-def test_a_chunk_without_its_file_is_exposed_once_both_streams_pass_it(spark, tmp_path):
-    times = {"stored": 0, "lost": 1, "later": 50_000, "latest": 100_000, "newest lost": 100_001}
+@pytest.mark.parametrize("backwards", ["created_at", "modified_at"])
+def test_verdicts_are_the_same_however_late_rows_come(spark, tables, tmp_path, backwards):
+    inputs = {"created_at": tables.manifest.dropna(subset=["created_at"])}
+    inputs["modified_at"] = tables.stored_files
+    sources = [
+        (rows.selectExpr("*", f"{'-' * (time == backwards)}unix_seconds({time}) AS turn"), "turn")
+        for time, rows in inputs.items()
+    ]
+    job = ChunkConfirmations(spark, str(tmp_path))
+    streamed = replay_with_a_crash(job, sources)
+    job.settle()
+    verdicts = job.table.read()
+    assert bag(streamed.filter("confirmed")) == bag(verdicts.filter("confirmed"))
+    sql = streams_sql.STREAM_MATCH_FILES_TO_MANIFEST
+    assert_matches_sql(verdicts.toArrow(), tables.folder, sql)
+
+
+def test_a_chunk_without_its_file_is_exposed_once_the_files_are_complete_past_it(spark, tmp_path):
+    times = {"stored": 0, "lost": 1, "newest lost": 2}
     chunks = [(name, name, False, at(second)) for name, second in times.items()]
-    files = [(name, 1, at(second - 600)) for name, second in times.items() if "lost" not in name]
     manifest = frame(spark, schemas.MANIFEST, chunks)
-    listing = frame(spark, schemas.STORED_FILES, files)
-    verdicts = {(name, "lost" not in name): 1 for name in times}
-
+    listing = frame(spark, schemas.STORED_FILES, [("stored", 1, at(-600))])
     job = ChunkConfirmations(spark, str(tmp_path))
-    streamed = replay_with_a_crash(job, [(manifest, "created_at"), (listing, "modified_at")])
-    assert verdicts.keys() - bag(streamed, "chunk_id", "confirmed") == {("newest lost", False)}
-    job.settle(manifest, listing)
-    assert bag(job.table.read(), "chunk_id", "confirmed") == verdicts
+    replay(job, [(manifest, "created_at"), (listing, "modified_at")], deliveries=1)
+    job.settle(complete_until=at(61))
+    verdicts = bag(job.table.read(), "chunk_id", "confirmed")
+    assert verdicts == {("stored", True): 1, ("lost", False): 1}
+    assert list(bag(job.waiting(), "chunk_id")) == [("newest lost",)]
+
+
+@pytest.mark.parametrize("kind", [DistinctPayments, GenderBalance])
+def test_a_clock_that_steps_back_makes_nothing_new_again(spark, tmp_path, kind):
+    job = kind(spark, str(tmp_path))
+    store_batch = job.store_batch
+
+    def turn_back_and_crash(batch, label):
+        offsets = tmp_path / "checkpoint" / "offsets"
+        log = (offsets / label.removeprefix("batch-")).read_text()
+        if label == "batch-1" and '"batchTimestampMs":1,' not in log:
+            (offsets / "1").write_text(re.sub(r'(?<="batchTimestampMs":)\d+', "1", log))
+            (offsets / ".1.crc").unlink()
+            raise Crash
+        store_batch(batch, label)
+
+    job.store_batch = turn_back_and_crash
+    feed = str(tmp_path / "feed")
+    for first_row_no in (0, 10):
+        rows = payments(spark, paid(2, gender="F"))
+        rows.withColumn("row_no", rows.row_no + first_row_no).write.parquet(feed, "append")
+        with suppress(StreamingQueryException):
+            job.start(spark.readStream.schema(rows.schema).parquet(feed)).awaitTermination()
+    assert not job.table.has("batch-1")
+    before = bag(job.table.read())
+    job.start(spark.readStream.schema(rows.schema).parquet(feed)).awaitTermination()
+    assert job.table.has("batch-1") and bag(job.table.read()) == before and before.total() == 1
+
+
+def test_state_is_read_only_from_the_buckets_that_a_batch_touches(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path), {"id": "bigint", "n": "bigint"}, ["id", "n"])
+    table.upsert(spark.range(100).selectExpr("id", "1 AS n"), "first")
+    table.upsert(spark.range(100).selectExpr("id", "2 AS n"), "second")
+    own = f"bucket={table.read(details=True).filter('id = 7').first().bucket}"
+    # The other buckets are corrupted on purpose, so that reading them would fail.
+    for file in tmp_path.rglob("*.parquet"):
+        if file.parent.name != own:
+            file.write_text("unreadable")
+    assert set(bag(table.read_for(spark.range(7, 8)))) == {(7, 1), (7, 2)}
 
 
 def test_an_alert_comes_with_its_batch_and_is_never_repeated(spark, tmp_path):
@@ -115,14 +172,14 @@ def test_a_late_payment_joins_two_sessions(spark, tmp_path):
 
 def test_a_stream_leaves_the_sessions_settings_as_they_were(spark, tables, tmp_path):
     session = spark.newSession()
-    session.conf.set("spark.sql.shuffle.partitions", "200")
+    session.conf.set("spark.sql.shuffle.partitions", "7")
     before = session.conf.getAll
     stream = InputTables(session, tables.folder).payment_stream()
     query = MerchantWindows(session, str(tmp_path)).start(stream)
     query.awaitTermination()
     assert session.conf.getAll == before
     (state,) = query.lastProgress.stateOperators
-    assert state.numShufflePartitions == spark.sparkContext.defaultParallelism
+    assert state.numShufflePartitions == 7
 
 
 def test_a_growing_export_folder_is_picked_up_where_it_was_left(spark, tmp_path):

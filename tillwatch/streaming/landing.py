@@ -1,17 +1,19 @@
 """Streams over the landing folder: late chunk files, and chunks whose file never came."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from datetime import datetime, timedelta
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.functions.numbers import floor_div
 from tillwatch.operators.joins import Lookup, join_in_tiles
 from tillwatch.operators.ledger import with_running_totals
 from tillwatch.operators.manifest import is_pending
 from tillwatch.rules import DEFAULT_RULES, Rules
-from tillwatch.schemas import PAYMENT_FILES
+from tillwatch.schemas import FILE_LINES, PAYMENT_FILES, STORED_FILES
 from tillwatch.sources.landed import parse_files
 from tillwatch.store import Table
 from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.state import BUCKETS, BucketedTable
 from tillwatch.workspace import materialize
 
 LEDGER = {
@@ -22,6 +24,8 @@ LEDGER = {
     "eligible": "boolean",
 }
 
+LEDGER_KEY = ["merchant_id", "chunk_id"]
+
 # What puts the ledger's rows in the manifest's order, together with chunk_id.
 LEDGER_ORDER = {"undated": "boolean", "created_at": "timestamp"}
 
@@ -34,17 +38,19 @@ VERDICTS = {
     "size_bytes": "bigint",
 }
 
+_CHUNK = ("chunk_id", "path", "created_at")
+
 # A file confirms a chunk if it was stored within this span around the chunk's registration.
-SECONDS_BEFORE = 600
-SECONDS_AFTER = 60
+MOST_BEFORE = timedelta(seconds=600)
+MOST_AFTER = timedelta(seconds=60)
 
 
 class LateChunkLedger(StreamJob):
     """Keeps the merchant ledger in manifest order while chunk files arrive in any order.
 
-    The stream announces each ``path`` as its file is stored, and the file is then read from
-    ``lines``. A late chunk takes its true place, and only the rows whose total changes because of
-    it are written again.
+    The stream holds the lines of the files, each file whole within one batch. A late chunk takes
+    its true place. Only the ledger of the batch's merchants is read, and only the rows whose total
+    changes are written again.
     """
 
     def __init__(
@@ -52,94 +58,91 @@ class LateChunkLedger(StreamJob):
         spark: SparkSession,
         folder: str,
         manifest: DataFrame,
-        lines: DataFrame,
         opening: DataFrame,
         rules: Rules = DEFAULT_RULES,
+        buckets: int = BUCKETS,
     ):
         super().__init__(spark, folder)
         pending = manifest.filter(is_pending()).select("chunk_id", "path", "created_at")
         self._chunks = pending.withColumn("undated", F.col("created_at").isNull())
-        self._lines = lines
         self._opening = opening
         self._rules = rules
-        self.table = Table(
-            spark, f"{folder}/ledger", LEDGER, key=["chunk_id", "merchant_id"], details=LEDGER_ORDER
+        self.table = BucketedTable(
+            spark, f"{folder}/ledger", LEDGER, LEDGER_KEY, LEDGER_ORDER, buckets
         )
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        paths = batch.select("path").intersect(self._chunks.select("path").distinct())
-        lines = Lookup.of(paths, ["path"]).attach(self._lines, "line_no", "left_semi")
         per_file = (
-            parse_files(lines, PAYMENT_FILES)
+            parse_files(batch.select(*FILE_LINES), PAYMENT_FILES)
             .rows.groupBy("path", F.col("merchant").alias("merchant_id"))
             .agg(F.count("*").alias("chunk_count"))
         )
-        arrived = join_in_tiles(materialize(per_file), self._chunks, ["path"]).drop("path")
-        stored = (
-            self.table.read(details=True)
-            .join(arrived.select("merchant_id").distinct(), "merchant_id", "left_semi")
-            .withColumnRenamed("running_total", "stored_total")
-        )
-        new = arrived.join(stored, self.table.key, "left_anti")
+        counts = join_in_tiles(materialize(per_file), self._chunks, ["path"])
+        arrived = materialize(counts.drop("path"))
+        merchants = arrived.select("merchant_id").distinct()
+        stored = self.table.read_for(merchants).withColumnRenamed("running_total", "stored_total")
+        new = arrived.join(stored, LEDGER_KEY, "left_anti")
         entries = new.unionByName(stored, allowMissingColumns=True)
-        order = [*LEDGER_ORDER, "chunk_id"]
-        ledger = with_running_totals(entries, self._opening, self._rules, order)
+        opening = self._opening.join(merchants, "merchant_id", "left_semi")
+        ledger = with_running_totals(entries, opening, self._rules, [*LEDGER_ORDER, "chunk_id"])
         changed = ledger.filter(~F.col("running_total").eqNullSafe(F.col("stored_total")))
         self.table.upsert(changed, label)
 
 
 class ChunkConfirmations(StreamJob):
-    """Joins the stream of manifest rows with the stream of stored files, one verdict per chunk.
+    """Matches the stream of manifest rows with the stream of stored files, one verdict per chunk.
 
-    A chunk is confirmed as soon as its file shows up. It is reported unconfirmed once both
-    streams are ``max_delay`` past its span, which also lets Spark forget it.
+    Neither stream has a watermark, so a row counts however late it comes. A chunk waits in a stored
+    table until the file of its path shows up, which is stored only once, or until ``settle`` says
+    that none will.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_delay: str = "1 hour"):
+    def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._max_delay = max_delay
         self.table = Table(spark, f"{folder}/verdicts", VERDICTS)
+        self._files = Table(spark, f"{folder}/files", STORED_FILES)
+        self._latest = Table(spark, f"{folder}/latest", VERDICTS)
 
     def transform(self, manifest: DataFrame, listing: DataFrame) -> DataFrame:
-        return _verdicts(
-            manifest.dropna(subset=["created_at"]).withWatermark("created_at", self._max_delay),
-            listing.withWatermark("modified_at", self._max_delay),
-        )
+        dated = manifest.dropna(subset=["created_at"]).select(*_CHUNK)
+        return dated.unionByName(listing.select(*STORED_FILES), allowMissingColumns=True)
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        self.table.append(batch, label)
-
-    def settle(self, manifest: DataFrame, listing: DataFrame) -> None:
-        """Once both streams have ended for good, judge the chunks that still lack a verdict.
-
-        No later row will move the watermark past the newest chunks, so they would wait for ever.
+        is_chunk = F.col("created_at").isNotNull()
+        self._files.append(batch.filter(~is_chunk), label)
+        chunks = materialize(self.waiting().union(batch.filter(is_chunk).select(*_CHUNK)))
+        paths = Lookup.of(chunks.select("path").dropna().distinct(), ["path"])
+        files = Lookup.of(paths.attach(self._files.read(), spread_by="path"), ["path"])
+
+        in_time = (F.col("modified_at") - F.col("created_at")).between(-MOST_BEFORE, MOST_AFTER)
+        verdict = {name: F.when(in_time, F.col(name)) for name in ("modified_at", "size_bytes")}
+        verdict["confirmed"] = F.col("path").isNotNull() & in_time
+        self._record(files.attach(chunks, "chunk_id", "left").withColumns(verdict), label)
+
+    def waiting(self) -> DataFrame:
+        """The chunks that have no verdict yet, because their files haven't shown up."""
+        return self._latest.read().filter(F.col("confirmed").isNull()).select(*_CHUNK)
+
+    def settle(self, complete_until: datetime | None = None) -> None:
+        """Report as unconfirmed the waiting chunks that no file can confirm any more.
+
+        Args:
+            complete_until: every file stored up to this time has been streamed. By default, every
+                file has.
         """
-        waiting = manifest.dropna(subset=["created_at"]).join(self.table.read(), "chunk_id", "anti")
-        self.table.append(_verdicts(waiting, listing), "settled")
-
-
-def _verdicts(manifest: DataFrame, listing: DataFrame) -> DataFrame:
-    """Join on the path and a slot of time, which spreads a path that very many chunks name."""
-    stored_at, created_at = F.col("modified_at"), F.col("created_at")
-    first_slot = _slot(F.unix_seconds(stored_at) - SECONDS_AFTER)
-    files = listing.select(
-        F.col("path").alias("file_path"),
-        "modified_at",
-        "size_bytes",
-        F.explode(F.array(first_slot, first_slot + 1)).alias("file_slot"),
-    )
-    confirms = [
-        F.col("path") == F.col("file_path"),
-        F.col("slot") == F.col("file_slot"),
-        stored_at >= created_at - F.expr(f"INTERVAL {SECONDS_BEFORE} SECONDS"),
-        stored_at <= created_at + F.expr(f"INTERVAL {SECONDS_AFTER} SECONDS"),
-    ]
-    return (
-        manifest.withColumn("slot", _slot(F.unix_seconds(created_at)))
-        .join(files, confirms, "left")
-        .withColumn("confirmed", F.col("file_path").isNotNull())
-    )
-
-
-def _slot(seconds: Column) -> Column:
-    return floor_div(seconds, SECONDS_BEFORE + SECONDS_AFTER)
+        is_overdue = F.lit(True)
+        if complete_until:
+            is_overdue = F.col("created_at") <= complete_until - MOST_AFTER
+        judged = self.waiting().withColumn("confirmed", F.when(is_overdue, False))
+        self._record(judged, f"settled-{self._latest.next_number()}")
+
+    def _record(self, judged: DataFrame, label: str) -> None:
+        """Keep the judged chunks, of which the undecided wait on, and append the verdicts."""
+        # The step before may have failed between its two writes.
+        for part in self._latest.parts()[-1:]:
+            self._append_verdicts(part.label)
+        self._latest.replace(judged, label)
+        self._append_verdicts(label)
+
+    def _append_verdicts(self, label: str) -> None:
+        self.table.append(self._latest.read_part(label).dropna(subset=["confirmed"]), label)

@@ -9,8 +9,7 @@ from tillwatch.operators.ordered import over_groups, running_sum
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.store import Table
 from tillwatch.streaming.job import StreamJob
-from tillwatch.streaming.sightings import first_sightings
-from tillwatch.workspace import materialize
+from tillwatch.streaming.sightings import FirstSightings
 
 TOTALS = {
     "merchant_id": "string",
@@ -109,12 +108,13 @@ class GenderBalance(StreamJob):
         super().__init__(spark, folder)
         self._needs_dei = rules.needs_dei(F.col("male_count"), F.col("female_count"))
         self.table = Table(spark, f"{folder}/balance", GENDER_BALANCE, key=["merchant_id"])
+        self._sightings = FirstSightings(spark, folder)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         # Rows that count for neither gender share one key, which only makes the merchant known.
         counts = F.col("customer").isNotNull() & F.col("gender").isin("M", "F")
         keys = [F.when(counts, F.col(name)).alias(name) for name in ("customer", "gender")]
-        return first_sightings(_by_merchant(payments), ["merchant_id", *keys]).select(
+        return self._sightings.track(_by_merchant(payments), ["merchant_id", *keys]).select(
             "merchant_id",
             "row_no",
             one_if(F.col("gender") == "M").alias("males"),
@@ -122,7 +122,7 @@ class GenderBalance(StreamJob):
         )
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        newcomers = materialize(batch)
+        newcomers = self._sightings.new_in(batch, label)
         # A stored row has no row_no, so it sorts first and opens its merchant's running counts.
         stored = (
             self.table.read()

@@ -3,11 +3,12 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.filesystem import Location
 from tillwatch.streaming.job import StreamJob
-from tillwatch.workspace import new_scratch_path, scratch_scope
+from tillwatch.workspace import new_scratch_folder, scratch_scope
 
 MIN_DELIVERIES = 2
 DELIVERED_ROWS_PER_CORE = 5_000_000
@@ -18,32 +19,42 @@ def replay(
 ) -> None:
     """Stream every row of each source to a new job, in the order of the source's named column.
 
-    A table's files hold its rows in no particular order. So the rows are delivered unchanged, in
-    consecutive ranges, to a folder that the job reads as a file stream. The job catches up and
-    stops after each delivery, so each is one micro-batch and all but the first resume from the
-    checkpoint. Unless their number is given, the deliveries are sized to the cluster.
+    A table's files hold its rows in no particular order. So each source is written once, unchanged
+    but split into consecutive ranges, and these are delivered one by one to a folder that the job
+    reads as a file stream. The job catches up and stops after each delivery, so each is one
+    micro-batch and all but the first resume from the checkpoint. Unless their number is given, the
+    deliveries are sized to the cluster.
     """
     if deliveries is None:
         batch_rows = DELIVERED_ROWS_PER_CORE * job.spark.sparkContext.defaultParallelism
         row_count = sum(rows.count() for rows, _ in sources)
         deliveries = max(MIN_DELIVERIES, math.ceil(row_count / batch_rows))
-    cuts = [_cut(rows, column, deliveries) for rows, column in sources]
     with scratch_scope():
-        feeds = [new_scratch_path(job.spark) for _ in sources]
-        for delivery in zip(*cuts):
-            streams = []
-            for rows, feed in zip(delivery, feeds):
-                rows.write.mode("append").parquet(feed)
-                streams.append(job.spark.readStream.schema(rows.schema).parquet(feed))
+        folders = [new_scratch_folder(job.spark) for _ in sources]
+        streams = [_stage(*source, deliveries, folder) for source, folder in zip(sources, folders)]
+        for delivery in range(deliveries):
+            for folder in folders:
+                if folder.exists(waiting := f"waiting/delivery={delivery}"):
+                    folder.move(waiting, f"delivered/{delivery}")
             job.start(*streams).awaitTermination()
 
 
-def _cut(rows: DataFrame, column: str, deliveries: int) -> list[DataFrame]:
-    """Split rows into ranges of a non-null whole number or time, of about equal size."""
-    key = F.col(column).cast("bigint")
+def _stage(rows: DataFrame, column: str, deliveries: int, folder: Location) -> DataFrame:
+    """Write the rows in equal ranges of a non-null whole number or time. Returns their stream."""
+    spark, key = rows.sparkSession, F.col(column).cast("bigint")
     shares = [number / deliveries for number in range(1, deliveries + 1)]
-    found = rows.agg(F.percentile_approx(key, shares, 50 * deliveries)).first()[0]
-    borders = (found or [0] * deliveries)[:-1]
-    above = [F.lit(True), *[key > border for border in borders]]
-    up_to = [*[key <= border for border in borders], F.lit(True)]
-    return [rows.filter(low & high) for low, high in zip(above, up_to)]
+    borders = rows.agg(F.percentile_approx(key, shares, 50 * deliveries)).first()[0] or []
+    numbered = rows.withColumn("delivery", _range_number(key, borders[:-1]))
+    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    Location(spark, feed := f"{folder.path}/delivered").make_folder()
+    return spark.readStream.schema(rows.schema).parquet(feed, recursiveFileLookup=True)
+
+
+def _range_number(key: Column, borders: Sequence[int], first: int = 0) -> Column:
+    """How many of the ascending borders lie below the key, by binary search."""
+    if not borders:
+        return F.lit(first)
+    middle = len(borders) // 2
+    below = _range_number(key, borders[:middle], first)
+    above = _range_number(key, borders[middle + 1 :], first + middle + 1)
+    return F.when(key > borders[middle], above).otherwise(below)

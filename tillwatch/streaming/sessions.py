@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import MONEY_TOTAL, cents, one_if, sum_cents
 from tillwatch.functions.text import is_named
 from tillwatch.functions.times import has_plausible_step
-from tillwatch.store import Table
 from tillwatch.store.table import REMOVED
 from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.state import BUCKETS, BucketedTable
 
 SESSIONS = {
     "customer": "string",
@@ -23,14 +23,15 @@ class CustomerSessions(StreamJob):
     """Keeps a table of sessions: runs of payments at most ``max_gap`` hours apart.
 
     Spark's session windows can't be emitted as updates, and a watermark would drop the late
-    payments that join two sessions. So each batch is merged with the stored sessions instead.
-    Both are totals per hour at their finest, so the calendar bounds a customer's window.
+    payments that join two sessions. So each batch is merged with the stored sessions within its
+    reach. Both are totals per hour at their finest, so the calendar bounds a customer's window.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, max_gap: int = 2):
+    def __init__(self, spark: SparkSession, folder: str, max_gap: int = 2, buckets: int = BUCKETS):
         super().__init__(spark, folder)
         self._max_gap = max_gap
-        self.table = Table(spark, f"{folder}/sessions", SESSIONS, key=["customer", "first_step"])
+        key = ["customer", "first_step"]
+        self.table = BucketedTable(spark, f"{folder}/sessions", SESSIONS, key, buckets=buckets)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         usable = payments.filter(is_named("customer") & has_plausible_step())
@@ -43,7 +44,12 @@ class CustomerSessions(StreamJob):
             sum_cents().alias("total_amount"),
             F.lit(False).alias("is_stored"),
         )
-        stored = self.table.read().join(batch.select("customer").distinct(), "customer", "semi")
+        reach = batch.groupBy("customer").agg(
+            (F.min("step") - self._max_gap).alias("earliest"),
+            (F.max("step") + self._max_gap).alias("latest"),
+        )
+        nearby = self.table.read_for(reach).filter("last_step >= earliest AND first_step <= latest")
+        stored = nearby.select(*SESSIONS)
         pieces = hours.unionByName(stored.withColumn("is_stored", F.lit(True)))
         self.table.upsert(_changes(self._with_session_start(pieces)), label)
 

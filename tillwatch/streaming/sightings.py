@@ -8,23 +8,37 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.store import Table
 from tillwatch.streaming.job import StreamJob
+from tillwatch.workspace import materialize
 
+# The highest row_no of a first sighting before the latest batch, and through it.
+MARKS = {"before": "bigint", "through": "bigint"}
 
-def first_sightings(stream: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
-    """Each distinct key once, in the batch that first has it, with its lowest ``row_no`` there.
+
+class FirstSightings:
+    """Finds each distinct key of a stream in ``row_no`` order once, in the batch that first has it.
 
     ``dropDuplicates`` would keep an arbitrary row of the batch and send all copies to one task.
     An aggregate combines them before the shuffle. It needs the update output mode, which emits
-    every key of a batch; the new ones are those that were first seen at this batch's time. Spark
-    keeps that time in the checkpoint, so a replayed batch finds the same ones.
+    every key of a batch; the new ones are those whose lowest ``row_no`` lies beyond all earlier
+    batches. That mark is stored with each batch, so a replay finds the same ones.
     """
-    return (
-        stream.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*keys)
-        .agg(F.min("row_no").alias("row_no"), F.min("batch_time").alias("first_seen"), *extra)
-        .filter(F.col("first_seen") == F.current_timestamp())
-        .drop("first_seen")
-    )
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._marks = Table(spark, f"{folder}/marks", MARKS)
+
+    @staticmethod
+    def track(stream: DataFrame, keys: Sequence[Column | str], *extra: Column) -> DataFrame:
+        """The streaming aggregate: each key with its lowest ``row_no`` so far."""
+        return stream.groupBy(*keys).agg(F.min("row_no").alias("row_no"), *extra)
+
+    def new_in(self, batch: DataFrame, label: str) -> DataFrame:
+        """The rows of a batch of that aggregate whose keys no earlier batch had."""
+        seen, latest = materialize(batch), self._marks.read().first()
+        before = latest and latest["before" if self._marks.has(label) else "through"]
+        mark = F.lit(before).cast("bigint")
+        through = F.greatest(F.max("row_no"), mark)
+        self._marks.replace(seen.agg(mark.alias("before"), through.alias("through")), label)
+        return seen if before is None else seen.filter(F.col("row_no") > before)
 
 
 class DistinctPayments(StreamJob):
@@ -35,12 +49,13 @@ class DistinctPayments(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.table = Table(spark, f"{folder}/payments", schemas.PAYMENTS)
+        self._sightings = FirstSightings(spark, folder)
 
     def transform(self, payments: DataFrame) -> DataFrame:
         # Grouping turns -0.0 into 0.0, so the amount is also carried as it was sent.
         others = [name for name in schemas.PAYMENT_FILES.columns if name != "amount"]
         keys = [*others, F.col("amount").alias("amount_key")]
-        return first_sightings(payments, keys, F.min_by("amount", "row_no").alias("amount"))
+        return self._sightings.track(payments, keys, F.min_by("amount", "row_no").alias("amount"))
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        self.table.append(batch, label)
+        self.table.append(self._sightings.new_in(batch, label), label)
