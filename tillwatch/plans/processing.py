@@ -1,14 +1,21 @@
-"""Ingest, detection and their restarts, each run on a new store."""
+"""Ingest, detection, their restarts and corrections, each run on a new store."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillwatch.jobs import corrections, loading
 from tillwatch.jobs.detect import DetectionJob
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.jobs.run import ingest_and_detect
-from tillwatch.operators.chunking import ChunkPlan
+from tillwatch.operators.chunking import CHUNK_SIZE, ChunkPlan
 from tillwatch.operators.findings import count_by_pattern
 from tillwatch.operators.patterns import DETECTION_COLUMNS
+from tillwatch.parallel import concurrently
+from tillwatch.rules import UPGRADE
+from tillwatch.schemas import IMPORTANCE_FILES, PAYMENT_FILES
+from tillwatch.sources.chunk_files import LOT_SIZE, ChunkFiles
 from tillwatch.sources.chunk_readers import LineTableReader
 from tillwatch.sources.tables import InputTables
 from tillwatch.store import Store
@@ -16,16 +23,38 @@ from tillwatch.workspace import new_output_folder
 
 CHUNK_EXTENT = ["first_row_no", "last_row_no", "row_count"]
 
+# Detection can overlap ingest only if even a short export lands in several lots.
+MIN_LOTS = 3
+
 
 def run_ingest_and_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cut the export into chunk files, detect on each file, and return the stored detections."""
     tables = InputTables(spark, data_dir)
-    store = Store(spark, new_output_folder(spark, "store"))
-    store.merchant_stats.replace(tables.prior_merchant_stats)
+    store = _opened_store(tables)
     ingest_and_detect(store, tables.payments, tables.importance)
     return store.detections.read(details=True).select("chunk_seq", *DETECTION_COLUMNS)
 
 
+def run_side_by_side(spark: SparkSession, data_dir: str) -> DataFrame:
+    """From the raw CSV exports to stored detections, judging early chunks while later ones land."""
+    tables = InputTables(spark, data_dir)
+    store = _opened_store(tables)
+    payments, importance = concurrently(
+        spark, lambda: _landed_payments(tables, store), lambda: _landed_importance(tables, store)
+    )
+    lot_size = min(LOT_SIZE, max(1, payments.count() // (MIN_LOTS * CHUNK_SIZE)))
+    ingest_and_detect(store, payments, importance, lot_size=lot_size)
+    return store.detections.read(details=True).select("chunk_seq", *DETECTION_COLUMNS)
+
+
+def ingest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land the sound lines of a raw CSV export as chunks, and return them as read back."""
+    store = Store(spark, new_output_folder(spark, "store"))
+    chunk_count = IngestJob(store, _landed_payments(InputTables(spark, data_dir), store)).run()
+    landed = ChunkFiles(spark, store.root).read_numbered(range(chunk_count), CHUNK_SIZE)
+    return landed.select("position", "chunk_seq", *PAYMENT_FILES.columns)
+
+
 def ingest_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the export as CSV chunks, and return the manifest with what each file holds."""
     store = Store(spark, new_output_folder(spark, "store"))
@@ -42,14 +71,49 @@ def chunk_extents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def detect_pending_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Work off the landed files that the manifest shows as pending, and return the detections."""
-    tables = InputTables(spark, data_dir)
-    store = Store(spark, new_output_folder(spark, "store"))
-    store.manifest.replace(tables.manifest)
-    store.merchant_stats.replace(tables.prior_merchant_stats)
-    DetectionJob(store, tables.importance, LineTableReader(tables.file_lines)).run()
+    store = _worked_off_store(InputTables(spark, data_dir))
     return store.detections.read(details=True).select("chunk_id", *DETECTION_COLUMNS)
 
 
+def backfill_upgrades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add late importance files after a run; return each customer's upgrades before and after."""
+    tables = InputTables(spark, data_dir)
+    store = _opened_store(tables)
+    ingest_and_detect(store, tables.payments, tables.importance)
+    before = store.detections.read(details=True).withColumn("is_old", F.lit(True))
+    corrections.backfill_upgrades(store, tables.importance.union(_landed_importance(tables, store)))
+    after = store.detections.read(details=True).withColumn("is_old", F.lit(False))
+    return (
+        before.union(after)
+        .filter(F.col("pattern_id") == UPGRADE.pattern_id)
+        .groupBy("chunk_seq", "merchant_id", "customer_name")
+        .agg(
+            F.count_if("is_old").alias("old_count"), F.count_if(~F.col("is_old")).alias("new_count")
+        )
+    )
+
+
+def withdraw_doubled_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Undo deliveries that were judged twice; return what each merchant keeps and what it lost."""
+    tables = InputTables(spark, data_dir)
+    store = _worked_off_store(tables)
+    record = corrections.Withdrawals(store)
+    record.withdraw(corrections.doubled_chunks(store, tables.file_lines))
+    figures = {
+        "total_transactions": (store.merchant_stats, F.col("total_transactions")),
+        "removed_payments": (record.chunks, F.col("chunk_count")),
+        "detection_count": (store.detections, F.lit(1)),
+        "removed_detections": (record.detections, F.lit(1)),
+    }
+    columns = (
+        table.read().select("merchant_id", value.alias(name))
+        for name, (table, value) in figures.items()
+    )
+    together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), columns)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in figures]
+    return together.dropna(subset=["merchant_id"]).groupBy("merchant_id").agg(*sums)
+
+
 def resume_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill for ingest. Returns the manifest, with the run that registered each chunk.
 
@@ -74,8 +138,7 @@ def resume_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     chunk is in the totals, but still pending. The second shares only the store's folder with it.
     """
     tables = InputTables(spark, data_dir)
-    store = Store(spark, new_output_folder(spark, "store"))
-    store.merchant_stats.replace(tables.prior_merchant_stats)
+    store = _opened_store(tables)
     chunk_count = IngestJob(store, tables.payments).run()
 
     first = DetectionJob(store, tables.importance)
@@ -89,3 +152,29 @@ def resume_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = count_by_pattern(detections, "merchant_id")
     totals = store.merchant_stats.read().select("merchant_id", "total_transactions")
     return totals.join(counts, "merchant_id", "left").fillna(0)
+
+
+def _opened_store(tables: InputTables) -> Store:
+    """A new store with the opening merchant totals."""
+    store = Store(tables.spark, new_output_folder(tables.spark, "store"))
+    store.merchant_stats.replace(tables.prior_merchant_stats)
+    return store
+
+
+def _worked_off_store(tables: InputTables) -> Store:
+    """A new store in which detection has processed the manifest's pending chunks."""
+    store = _opened_store(tables)
+    store.manifest.replace(tables.manifest)
+    DetectionJob(store, tables.importance, LineTableReader(tables.file_lines)).run()
+    return store
+
+
+def _landed_payments(tables: InputTables, store: Store) -> DataFrame:
+    pieces = tables.file_lines.filter(F.col("path").startswith(PAYMENT_FILES.folder))
+    return loading.load_export(pieces, f"{store.root}/loads/payments")
+
+
+def _landed_importance(tables: InputTables, store: Store) -> DataFrame:
+    folder = f"{store.root}/loads/importance"
+    loaded = loading.load_files(tables.file_lines, IMPORTANCE_FILES, folder)
+    return loaded.rows.read().select(*IMPORTANCE_FILES.columns)

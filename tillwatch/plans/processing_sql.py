@@ -1,6 +1,13 @@
 """The results of the ingest and detection plans, stated in DuckDB SQL."""
 
-from tillwatch.plans.shared_sql import CHUNKED, PATTERNS, queued_chunks
+from tillwatch.plans.shared_sql import (
+    CHUNKED,
+    PATTERNS,
+    chunked_lines,
+    importance_files,
+    queued_chunks,
+)
+from tillwatch.schemas import IMPORTANCE, PAYMENT_FILES
 
 RUN_INGEST_AND_DETECT = f"WITH {CHUNKED}, {PATTERNS} SELECT * FROM detections"
 
@@ -39,3 +46,52 @@ SELECT merchant_id, total_transactions,
     count(*) FILTER (pattern_id = 'PatId3') AS dei_count
 FROM totals LEFT JOIN detections USING (merchant_id) GROUP BY ALL
 """
+
+INGEST_CSV_EXPORT = f"""WITH {chunked_lines()}
+SELECT position, chunk_seq, {", ".join(PAYMENT_FILES.columns)} FROM chunked
+"""
+
+RUN_SIDE_BY_SIDE = f"""
+WITH customer_importance AS {importance_files()}, {chunked_lines()}, {PATTERNS}
+SELECT * FROM detections
+"""
+
+BACKFILL_UPGRADES = f"""
+WITH all_importance AS (
+    SELECT {", ".join(IMPORTANCE)} FROM customer_importance UNION ALL {importance_files()}
+)
+SELECT chunk_seq, merchant_id, customer_name,
+    count(*) FILTER (is_old) AS old_count, count(*) FILTER (NOT is_old) AS new_count
+FROM (
+    SELECT *, true AS is_old FROM ({RUN_INGEST_AND_DETECT})
+    UNION ALL (
+        WITH customer_importance AS (FROM all_importance), {CHUNKED}, {PATTERNS}
+        SELECT *, false FROM detections
+    )
+)
+WHERE pattern_id = 'PatId1' GROUP BY ALL
+"""
+
+_FIGURES_PER_MERCHANT = """
+SELECT merchant AS merchant_id, 1 AS paid, 0 AS found FROM chunked
+UNION ALL SELECT merchant_id, 0, 1 FROM detections
+UNION ALL SELECT merchant_id, coalesce(total_transactions, 0), 0 FROM prior_merchant_stats
+"""
+
+WITHDRAW_DOUBLED_CHUNKS = f"""
+WITH contents AS (SELECT path, list(line ORDER BY line_no) AS lines FROM file_lines GROUP BY path),
+originals AS (
+    SELECT chunk_id FROM chunk_manifest JOIN contents USING (path) WHERE NOT processed
+    QUALIFY row_number() OVER (PARTITION BY lines ORDER BY created_at NULLS LAST, chunk_id) = 1
+),
+with_doubles AS (WITH {queued_chunks()}, {PATTERNS} {_FIGURES_PER_MERCHANT}),
+without_doubles AS (
+    WITH {queued_chunks("chunk_id IN (FROM originals)")}, {PATTERNS} {_FIGURES_PER_MERCHANT}
+)
+SELECT merchant_id, sum(paid * stays)::bigint AS total_transactions,
+    sum(paid * (1 - 2 * stays))::bigint AS removed_payments,
+    sum(found * stays)::bigint AS detection_count,
+    sum(found * (1 - 2 * stays))::bigint AS removed_detections
+FROM (SELECT *, 0 AS stays FROM with_doubles UNION ALL SELECT *, 1 FROM without_doubles)
+WHERE merchant_id IS NOT NULL GROUP BY merchant_id
+"""

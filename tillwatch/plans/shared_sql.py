@@ -109,6 +109,22 @@ loaded AS (
 )"""
 
 
+def importance_files() -> str:
+    """A query for the rows of the importance files."""
+    columns = ", ".join(schemas.IMPORTANCE)
+    return f"(WITH {loaded_rows(schemas.IMPORTANCE_FILES)} SELECT {columns} FROM loaded)"
+
+
+def chunked_lines() -> str:
+    """The rows of the payment files, taken as one export and cut into chunks, as chunked."""
+    return f"""{loaded_rows(schemas.PAYMENT_FILES)},
+chunked AS (
+    SELECT *, {MONEY} AS money, row_number() OVER (ORDER BY path, line_no) - 1 AS position,
+        position // 20000 AS chunk_seq
+    FROM loaded
+)"""
+
+
 def queued_chunks(condition: str = "true") -> str:
     """The pending chunks that meet a condition, as queue, and their rows, as chunked."""
     return f"""{loaded_rows(schemas.PAYMENT_FILES)},

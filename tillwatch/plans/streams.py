@@ -3,9 +3,15 @@
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillwatch.jobs.digests import judged_chunks
 from tillwatch.jobs.ingest import IngestJob
+from tillwatch.jobs.maintenance import register_new_files
+from tillwatch.operators.joins import Lookup
+from tillwatch.operators.manifest import is_pending
 from tillwatch.operators.patterns import DETECTION_COLUMNS
+from tillwatch.sources.chunk_readers import LineTableReader
 from tillwatch.sources.tables import InputTables
 from tillwatch.store import Store
 from tillwatch.streaming.alerts import SmallTicketAlerts
@@ -32,13 +38,30 @@ def stream_detect(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.detections.read(details=True).select("chunk_seq", *DETECTION_COLUMNS)
 
 
+def stream_poll_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poll the manifest while further files are registered; return each chunk's detections."""
+    tables = InputTables(spark, data_dir)
+    store = Store(spark, new_output_folder(spark, "store"))
+    store.manifest.replace(tables.manifest)
+    store.merchant_stats.replace(tables.prior_merchant_stats)
+    # Every batch scans the table of lines, so all that is pending makes one.
+    reader = LineTableReader(tables.file_lines, tables.stored_files)
+    job = StreamingDetection(store, tables.importance, reader, chunks_per_batch=None)
+    with job.polling() as query:
+        job.catch_up(query)
+        register_new_files(Store(spark, store.root), tables.stored_files, chunk_id=F.col("path"))
+
+    detections = store.detections.read(details=True).select("chunk_id", *DETECTION_COLUMNS)
+    return judged_chunks(store).join(detections, "chunk_id", "left")
+
+
 def stream_late_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merchant ledger in manifest order, built from files in the order they were stored."""
     tables = InputTables(spark, data_dir)
-    job = LateChunkLedger(
-        spark, _folder(spark), tables.manifest, tables.file_lines, tables.prior_merchant_stats
-    )
-    replay(job, [(tables.stored_files, "modified_at")])
+    awaited = tables.manifest.filter(is_pending()).select("path").distinct()
+    arrivals = Lookup.of(tables.stored_files.join(awaited, "path").drop("size_bytes"), ["path"])
+    job = LateChunkLedger(spark, _folder(spark), tables.manifest, tables.prior_merchant_stats)
+    replay(job, [(arrivals.attach(tables.file_lines, spread_by="line_no"), "modified_at")])
     return job.table.read()
 
 
@@ -48,7 +71,7 @@ def stream_match_files_to_manifest(spark: SparkSession, data_dir: str) -> DataFr
     dated = tables.manifest.dropna(subset=["created_at"])
     job = ChunkConfirmations(spark, _folder(spark))
     replay(job, [(dated, "created_at"), (tables.stored_files, "modified_at")])
-    job.settle(dated, tables.stored_files)
+    job.settle()
     return job.table.read()
 
 

@@ -1,10 +1,42 @@
 """The final states of the streaming plans, stated in DuckDB SQL."""
 
-from tillwatch.plans.shared_sql import CHUNKED, PATTERNS, PRICED, queued_chunks
+from tillwatch.plans.shared_sql import CHUNKED, MONEY, PATTERNS, PRICED, loaded_rows, queued_chunks
 from tillwatch.schemas import PAYMENT_FILES
 
 STREAM_DETECT = f"WITH {CHUNKED}, {PATTERNS} SELECT * FROM detections"
 
+STREAM_POLL_MANIFEST = f"""WITH {loaded_rows(PAYMENT_FILES)},
+queue AS (
+    SELECT chunk_id, path, size_bytes,
+        row_number() OVER (ORDER BY is_late, created_at NULLS LAST, chunk_id) AS chunk_seq
+    FROM (
+        SELECT chunk_id, path, created_at, false AS is_late FROM chunk_manifest WHERE NOT processed
+        UNION ALL
+        SELECT path, path, modified_at, true FROM stored_files ANTI JOIN chunk_manifest USING (path)
+        WHERE path LIKE 'input-chunks/%.csv' AND path NOT LIKE 'input-chunks/export=%'
+    )
+    LEFT JOIN stored_files USING (path)
+),
+chunked AS (
+    SELECT *, {MONEY} AS money FROM loaded JOIN queue USING (path) WHERE size_bytes IS NOT NULL
+),
+{PATTERNS},
+filled AS (
+    SELECT DISTINCT path, names FROM file_lines JOIN headers USING (path)
+    WHERE line_no > header_no AND line <> ''
+)
+SELECT chunk_id,
+    CASE
+        WHEN size_bytes IS NULL THEN 'missing'
+        WHEN names IS NULL THEN 'empty'
+        WHEN NOT list_has_all(names, {list(PAYMENT_FILES.header)}) THEN 'bad_header'
+        ELSE 'read'
+    END AS outcome,
+    coalesce(size, 0) AS row_count, pattern_id, action_type, customer_name, merchant_id
+FROM queue LEFT JOIN filled USING (path) LEFT JOIN detections USING (chunk_seq)
+LEFT JOIN (SELECT chunk_seq, count(*) AS size FROM chunked GROUP BY ALL) USING (chunk_seq)
+"""
+
 STREAM_LATE_CHUNKS = f"""
 WITH {queued_chunks("path IN (SELECT path FROM stored_files)")}, {PATTERNS}
 SELECT chunk_id, merchant_id, chunk_count, running_total, eligible

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
-from tillwatch.jobs import maintenance, outbox, statistics
+from tillwatch.jobs import corrections, maintenance, outbox, statistics
 from tillwatch.operators import detection_table
 from tillwatch.parallel import concurrently
 from tillwatch.rules import DEFAULT_RULES, UPGRADE
@@ -123,6 +123,19 @@ def open_actions(spark: SparkSession, data_dir: str) -> DataFrame:
     return detection_table.open_actions(InputTables(spark, data_dir).prior_detections)
 
 
+def acknowledge_detections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mark what a list of completed actions covers as acted on, and return the detection table."""
+    tables, store = InputTables(spark, data_dir), _new_store(spark)
+    store.detections.replace(tables.prior_detections)
+    changed = corrections.acknowledge(store, tables.detection_buffer)
+    stored = store.detections.read()
+    flags = {"changed": changed, "still_open": detection_table.open_detections(stored)}
+    for flag, rows in flags.items():
+        flagged = rows.select("detection_id", F.lit(True).alias(flag))
+        stored = stored.join(flagged, "detection_id", "left").fillna({flag: False})
+    return stored
+
+
 def detection_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per earlier run and pattern: what it found, what it stored twice, and how long that took."""
     return detection_table.run_report(InputTables(spark, data_dir).prior_detections)

@@ -16,7 +16,7 @@ FROM chunk_manifest
 UNREGISTERED_DELIVERIES = """
 SELECT path, false AS processed, modified_at AS created_at
 FROM stored_files ANTI JOIN chunk_manifest USING (path)
-WHERE path LIKE 'input-chunks/%.csv' AND path NOT LIKE 'input-chunks/export=%' AND size_bytes > 0
+WHERE path LIKE 'input-chunks/%.csv' AND path NOT LIKE 'input-chunks/export=%'
 """
 
 MARK_CHUNKS_PROCESSED = f"""WITH {SPLIT_LINES},
@@ -135,3 +135,22 @@ SELECT y_start_time, pattern_id, sum(n)::bigint AS stored_rows, count(*) AS dete
     max(delay) AS max_delay_us
 FROM distinct_rows GROUP BY y_start_time, pattern_id
 """
+
+ACKNOWLEDGE_DETECTIONS = f"""
+WITH marked AS (
+    SELECT *, processed IS NOT TRUE AND EXISTS (
+        FROM detection_buffer done
+        WHERE done.action_type IS NOT DISTINCT FROM stored.action_type
+            AND done.customer_name IS NOT DISTINCT FROM stored.customer_name
+            AND done.merchant_id IS NOT DISTINCT FROM stored.merchant_id
+            AND done.detection_time >= stored.detection_time
+    ) AS changed
+    FROM prior_detections stored
+),
+updated AS (SELECT * REPLACE (processed OR changed AS processed) FROM marked)
+SELECT {", ".join(schemas.STORED_DETECTION)}, changed,
+    (NOT processed AND detection_time > coalesce(max(detection_time) FILTER (processed) OVER (
+        PARTITION BY action_type, customer_name, merchant_id
+    ), '-infinity')) IS TRUE AS still_open
+FROM updated
+"""
