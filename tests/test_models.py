@@ -30,9 +30,9 @@ ANSWERS = {
 
 
 @pytest.fixture(scope="module")
-def large_dir():
+def large_dir(data_root):
     """Tables with enough held-out rows to tell a model from its baseline."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    return os.path.join(data_root, "sf0.1")
 
 
 def read_payments(data_dir, *columns):
