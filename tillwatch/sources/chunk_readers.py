@@ -5,7 +5,7 @@ number from 1 to ``count``, and its ``row_count`` is set if ingest wrote the fil
 """
 
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Protocol
 
@@ -108,13 +108,15 @@ class FolderReader:
 
 
 def _parse(lines: DataFrame, wanted: Lookup, listing: DataFrame | None) -> FileContents:
+    """Every wanted file is described, but only those in the chunk folder give payments."""
     if listing is not None:
         wanted = Lookup.of(wanted.table.join(listing, "path", "left_semi"), ["path"])
-    parsed = parse_files(wanted.attach(lines, spread_by="line_no"), PAYMENT_FILES)
+    parsed = parse_files(wanted.attach(lines, "line_no"), replace(PAYMENT_FILES, folder=""))
+    rows = parsed.rows.filter(F.col("path").startswith(PAYMENT_FILES.folder))
     described = parsed.files.select("path", "data_lines", "valid")
     longest = described.orderBy(F.desc("data_lines")).first()
     files = wanted.table.join(described, "path", "inner" if listing is None else "left")
     return FileContents(
-        chunks=Chunks(parsed.rows, max_rows=longest.data_lines if longest else 0),
+        chunks=Chunks(rows, max_rows=longest.data_lines if longest else 0),
         files=files.drop("row_count").fillna({"data_lines": 0, "valid": False}),
     )
