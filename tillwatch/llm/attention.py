@@ -270,6 +270,10 @@ class Trainer:
         self.tokens = 0
         self._mean, self._square = np.zeros((2, len(model.parameters)), np.float32)
         self._steps = 0
+        # A step in a square matrix moves its products by as much as the width times that step.
+        self._pace = np.ones_like(model.parameters)
+        paces = model.split(self._pace)
+        paces.query[:] = paces.value[:] = 1 / model.shape.width
 
     def step(self, windows: Windows, rate: float) -> None:
         """Take one step up the log probability of a batch."""
@@ -283,7 +287,7 @@ class Trainer:
         self._mean += 0.1 * (gradient - self._mean)
         self._square += 0.01 * (gradient * gradient - self._square)
         unbiased_rate = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        parameters += unbiased_rate * self._mean / (np.sqrt(self._square) + 0.1)
+        parameters += unbiased_rate * self._pace * self._mean / (np.sqrt(self._square) + 0.1)
         parameters.clip(-_MAX_WEIGHT, _MAX_WEIGHT, parameters)
 
 

@@ -29,7 +29,7 @@ SMOOTHING = 0.5
 # The counts of at most this many words, 16 bytes each, are broadcast. Rarer words are joined.
 BROADCAST_WORDS = 2**20
 
-_WARM_UP_RATE, _RATE = 0.03, 0.004
+_WARM_UP_RATE, _RATE = 0.1, 0.01
 _WORDS_PER_TALLY = 2**22
 _MODELS_PER_TASK = 64
 
@@ -71,7 +71,7 @@ class LanguageScorer:
         tokenizer_path: str | None = None,
         shape: Shape = Shape(),
         warm_up_bytes: int = 4 * 2**20,
-        warm_up_steps: int = 250,
+        warm_up_steps: int = 600,
     ) -> "LanguageScorer":
         """Learn from every token of every text; null is empty, and repeated rows count each time.
 
