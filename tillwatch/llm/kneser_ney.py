@@ -58,10 +58,9 @@ class Grams:
 
         stream = np.append(np.full(order, _SPACE, np.uint32), folded[is_kept])
         grams = np.lib.stride_tricks.sliding_window_view(stream, order)[1:].T.copy().T
-        for place in range(1, order - 1):
+        for place in range(order - 1):
             near_start = (bounds[:-1] + place)[np.diff(bounds) > place]
             grams[near_start, : order - 1 - place] = _SPACE
-        grams[bounds[:-1][np.diff(bounds) > 0], :-1] = _SPACE
 
         index, hashes = pd.factorize(sequence_hashes(grams), size_hint=2**16)
         example = np.zeros(len(hashes), np.int64)

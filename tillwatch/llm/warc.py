@@ -204,14 +204,14 @@ def _record_of(
     }
     if not original:
         return Record(fields, head + payload)
-    reference = {
+    pointer = {
         "WARC-Profile": _REVISIT_PROFILE,
         "WARC-Refers-To": _record_id(original["page_id"], original["url"], digest, date),
         "WARC-Refers-To-Target-URI": original["url"],
         "WARC-Refers-To-Date": date,
         "Refers-To-Page-ID": _optional(str, original["page_id"]),
     }
-    return Record(fields | reference, head)
+    return Record(fields | pointer, head)
 
 
 def _page_of(record: Record, with_html: bool) -> tuple:
