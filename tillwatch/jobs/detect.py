@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from tillwatch.jobs.digests import store_digests
 from tillwatch.jobs.recorder import Recorder, finish_recording
-from tillwatch.jobs.waves import Wave, WaveContents
+from tillwatch.jobs.waves import Wave, WaveContents, is_wave
 from tillwatch.operators.joins import Lookup
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.sources.chunk_readers import ChunkReader, FolderReader
 from tillwatch.store import Store
+from tillwatch.store.parts import Part
 from tillwatch.workspace import scratch_scope
 
 log = logging.getLogger(__name__)
@@ -61,6 +62,7 @@ class DetectionJob:
         self._rules = rules
         self._wave_size = wave_size
         self._skip_damaged = skip_damaged
+        self._worked_off: set[Part] | None = None
 
     def run(self, max_chunks: int | None = None, halt: Event | None = None) -> Counter[str]:
         """Process chunks until none is pending, ``max_chunks`` are done, or ``halt`` is set.
@@ -73,14 +75,21 @@ class DetectionJob:
         """
         report, halt = Counter(), halt or Event()
         while (max_chunks is None or report["chunks"] < max_chunks) and not halt.is_set():
+            # A queue that was worked off stays empty until someone else writes to the manifest.
+            writes = {part for part in self._store.manifest.parts() if not is_wave(part.label)}
+            if writes == self._worked_off:
+                break
             with scratch_scope():
                 wave = self.claim(None if max_chunks is None else max_chunks - report["chunks"])
                 if wave is None:
+                    self._worked_off = writes
                     break
                 contents = self.judge(wave)
                 report += wave.close(contents)
             if contents.blocker and not self._skip_damaged:
                 raise DamagedChunkError(contents.blocker)
+            if wave.is_whole_queue:
+                self._worked_off = writes
         return report
 
     def claim(self, max_chunks: int | None = None) -> Wave | None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.numbers import cents, sum_cents
-from tillwatch.operators.chunking import CHUNK_SIZE, ChunkPlan, in_chunks
+from tillwatch.operators.chunking import CHUNK_SIZE, ChunkPlan
 from tillwatch.parallel import concurrently, in_order
 from tillwatch.sources.chunk_files import LOT_SIZE, ChunkFiles
 from tillwatch.store import Store
@@ -67,7 +67,7 @@ class IngestJob:
         self._run_no = (last_run or 0) + 1
         if self.registered:
             done = range(min(self.registered, self.chunk_count))
-            self._require_same(own, self._entries(done, self._plan.rows_of(done)), _IDENTITY)
+            self._require_same(own, _entries(self._plan.rows_of(done)), _IDENTITY)
 
     def run(self, stop: int | None = None) -> int:
         """Land and register the remaining chunks, or those below ``stop``. Returns how many."""
@@ -94,14 +94,9 @@ class IngestJob:
             with scratch_scope():
                 self._land(following, self._plan.rows_of(following))
 
-    def _entries(self, seqs: range, rows: DataFrame) -> DataFrame:
-        """What the manifest is to say about some chunks, going by their rows in the export."""
-        sums = rows.groupBy("chunk_seq").agg(_checksum())
-        return self._plan.extents().filter(in_chunks(seqs)).join(sums, "chunk_seq")
-
     def _land(self, lot: range, rows: DataFrame) -> tuple[range, DataFrame]:
         """Write the files that a lot lacks, after checking those it has. Returns its entries."""
-        entries = self._entries(lot, rows)
+        entries = _entries(rows)
         if landed := self._files.landed(lot):
             found = self._files.read(lot).groupBy("chunk_seq").agg(_checksum())
             self._require_same(found, entries, ["chunk_seq", "checksum"])
@@ -141,6 +136,16 @@ class IngestJob:
         log.info("registered chunks %d to %d of %d", lot.start + 1, lot.stop, self.chunk_count)
 
 
+def _entries(rows: DataFrame) -> DataFrame:
+    """What the manifest is to say about some chunks, going by their rows in the export."""
+    return rows.groupBy("chunk_seq").agg(
+        F.min("row_no").alias("first_row_no"),
+        F.max("row_no").alias("last_row_no"),
+        F.count("*").alias("row_count"),
+        _checksum(),
+    )
+
+
 def _checksum() -> Column:
     """An aggregate over the values of some payments, the same for the export and for its files."""
     names = list(schemas.PAYMENT_FILES.columns)

@@ -41,11 +41,16 @@ class WaveContents:
 
 @dataclass(frozen=True)
 class Wave:
-    """A stored claim on pending chunks: their manifest rows, each with its ``turn`` from 1."""
+    """A stored claim on pending chunks: their manifest rows, each with its ``turn`` from 1.
+
+    Attributes:
+        is_whole_queue: whether it is known to hold all that was pending when it was claimed.
+    """
 
     store: Store
     number: int
     size: int
+    is_whole_queue: bool = False
 
     @classmethod
     def left_open(cls, store: Store) -> "Wave | None":
@@ -59,10 +64,10 @@ class Wave:
     def claim(cls, store: Store, most_chunks: int | None, skip_damaged: bool) -> "Wave | None":
         """A new wave of the oldest pending chunks; None if nothing is pending."""
         pending = store.manifest.read(details=True).filter(manifest.is_pending())
-        size = min([pending.count(), *filter(None, [most_chunks])])
-        if size == 0:
+        if (queue_length := pending.count()) == 0:
             return None
-        wave = cls(store, store.waves.next_number(), size)
+        size = min(queue_length, most_chunks or queue_length)
+        wave = cls(store, store.waves.next_number(), size, size == queue_length)
         terms = {"wave": F.lit(wave.number), "skip_damaged": F.lit(skip_damaged)}
         chunks = number_first(pending, manifest.queue_order(), size, "turn")
         store.waves.replace(chunks.withColumns(terms), wave.label)
@@ -121,6 +126,11 @@ class Wave:
         return report
 
 
+def is_wave(label: str) -> bool:
+    """Whether a write belongs to a wave."""
+    return label.startswith("wave-")
+
+
 def settle_open_wave(store: Store) -> None:
     """Finish an open wave whose detections are stored, and else give up its claim."""
     if (wave := Wave.left_open(store)) is None:
