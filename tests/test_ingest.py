@@ -14,7 +14,7 @@ from tillwatch.jobs.ingest import IngestJob
 from tillwatch.schemas import PAYMENT_FILES, MissingColumnsError
 from tillwatch.sources.chunk_files import read_chunk_files
 from tillwatch.sources.exports import read_importance, read_payments
-from tillwatch.sources.folder import read_lines
+from tillwatch.sources.folder import list_files, read_lines
 from tillwatch.sources.sample import Sample
 
 
@@ -129,6 +129,22 @@ def test_a_malformed_export_line_is_refused_or_set_aside(spark, tmp_path, bad_li
     assert list(bag(quarantine, "path", "line")) == [("export.csv", bad_line)]
 
 
+def test_a_listing_can_pass_over_the_folders_of_ingest(spark, tmp_path):
+    def listed():
+        files = list_files(spark, str(tmp_path), ["in/", "absent"], skipped="export=")
+        return {path.removeprefix("in/") for (path,) in bag(files, "path")}
+
+    def land(*names):
+        for name in names:
+            (tmp_path / "in" / name).parent.mkdir(parents=True, exist_ok=True)
+            (tmp_path / "in" / name).write_text("x")
+
+    land("export=a/lot=0/own.csv", "_temporary/half.csv")
+    assert listed() == set()
+    land(*(others := {"a.csv", "e", "export/b.csv", "exports.csv", "sub/export=c.csv"}))
+    assert listed() == others
+
+
 def test_missing_columns_stop_ingest_before_it_writes(spark, store):
     with pytest.raises(MissingColumnsError, match="zipmerchant, fraud"):
         IngestJob(store, numbered(spark, 1).drop("fraud", "zipmerchant"))

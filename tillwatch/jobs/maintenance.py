@@ -47,7 +47,8 @@ def register_new_files(
         chunk_id: the id to give a file's chunk; by default one made from a hash of its ``path``.
     """
     if listing is None:
-        listing = list_files(store.spark, store.root, [PAYMENT_FILES.folder])
+        own = OWN_FILES.removeprefix(PAYMENT_FILES.folder)
+        listing = list_files(store.spark, store.root, [PAYMENT_FILES.folder], skipped=own)
     path = F.col("path")
     if chunk_id is None:
         chunk_id = F.concat(F.lit("chunk_"), stable_key(path))

@@ -3,6 +3,7 @@
 import re
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,13 +39,15 @@ def number_in_file_order(scan: DataFrame, name: str, per_file: bool = False) ->
     return numbered.select(*scan.columns, "_file", number)
 
 
-def list_files(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
+def list_files(
+    spark: SparkSession, root: str, paths: Sequence[str], skipped: str | None = None
+) -> DataFrame:
     """``path``, ``size_bytes`` and ``modified_at`` of the given files or folders below ``root``.
 
-    Paths start at ``root``. As in any Spark scan, hidden files are left out.
+    Paths start at ``root``. As in any Spark scan, hidden files are left out. So is, without
+    being searched, whatever lies directly in one of the folders and starts with ``skipped``.
     """
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    scan = reader.load(_existing(spark, root, paths))
+    scan = _scan(spark, "binaryFile", root, paths, f"/{_not_starting(skipped)}" if skipped else "")
     filled = scan.select(
         _from_root(spark, root, F.col("_metadata.file_path")).alias("path"),
         F.col("length").alias("size_bytes"),
@@ -71,16 +74,36 @@ def files_of(scan: DataFrame) -> DataFrame:
 
 def read_lines(spark: SparkSession, root: str, paths: Sequence[str]) -> DataFrame:
     """``path``, ``line_no`` (from 1) and ``line`` of the given files or folders below ``root``."""
-    text = spark.read.text(_existing(spark, root, paths), recursiveFileLookup=True)
-    numbered = number_in_file_order(text, "line_no", per_file=True)
+    numbered = number_in_file_order(_scan(spark, "text", root, paths), "line_no", per_file=True)
     path = _from_root(spark, root, F.col("_file"))
     return numbered.select(path, "line_no", "value").toDF(*schemas.FILE_LINES)
 
 
-def _existing(spark: SparkSession, root: str, paths: Sequence[str]) -> list[str]:
-    """The paths that exist, in full, and escaped so that Spark doesn't take them for patterns."""
-    present = filter(Location(spark, root).exists, paths)
-    return [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", f"{root}/{path}") for path in present]
+def _scan(
+    spark: SparkSession, file_format: str, root: str, paths: Sequence[str], inside: str = ""
+) -> DataFrame:
+    """Scan those of the paths that exist. They are tried one by one only if some doesn't."""
+    folder, *patterns = (re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in (root, *paths))
+    reader = spark.read.format(file_format).option("recursiveFileLookup", True)
+    try:
+        return reader.load([f"{folder}/{pattern}{inside}" for pattern in patterns])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    there = Location(spark, root)
+    present = (
+        pattern
+        for path, pattern in zip(paths, patterns)
+        if (there.matches(pattern + inside) if inside else there.exists(path))
+    )
+    return reader.load([f"{folder}/{pattern}{inside}" for pattern in present])
+
+
+def _not_starting(prefix: str) -> str:
+    """A glob pattern for the visible names that don't start with a plain prefix."""
+    stems = [(prefix[:length], prefix[length]) for length in range(1, len(prefix))]
+    departures = [f"{stem},{stem}[^{following}]*" for stem, following in stems]
+    return "{" + ",".join([f"[^._{prefix[0]}]*", *departures]) + "}"
 
 
 def _from_root(spark: SparkSession, root: str, uri: Column) -> Column:
