@@ -3,4 +3,6 @@
 The operators take a DataFrame with a ``text`` column. Those that judge each document by itself
 return all of its columns plus their own, which replace input columns of the same names. The others
 return the columns that their docstrings list and ignore any further input columns.
+
+Texts are processed whole, however long they are, and an empty table gives an empty result.
 """

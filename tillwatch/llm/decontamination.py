@@ -41,7 +41,8 @@ def find_contamination(
     one automaton, which reads each document once, without a shuffle.
 
     A null or empty text has no words and is clean. Repeated documents each get their row, and
-    repeated items count once. An item without an id marks words but is not listed.
+    repeated items count once. An item without an id marks words but is not listed, and one without
+    words marks nothing. With no items all is clean, and no documents give no rows.
 
     Args:
         benchmark: ``item_id`` and the ``fields`` to look for, such as a question and its answer.
@@ -51,7 +52,8 @@ def find_contamination(
     Returns:
         The documents with ``n_words``, ``n_hit`` (words inside any window), ``item_ids`` (sorted
         strings), ``contaminated`` and ``spans``. A span is a run of hit words, given in words and
-        in code points of the original text, counted from 0 and without its end.
+        in code points of the original text, counted from 0 and without its end. Input columns
+        of these names are replaced.
     """
     context = documents.sparkSession.sparkContext
     nothing = {"item_ids": F.array().cast("array<string>"), "spans": F.array().cast(_SPANS)}

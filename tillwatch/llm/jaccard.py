@@ -44,7 +44,8 @@ def near_duplicate_groups(
 
     A-Z is lower-cased and ASCII white space separates words. A text with fewer words than a shingle
     is one shingle. A null or blank text has none and is linked to nothing. Every row is a document,
-    so repeated rows are linked to each other.
+    so repeated rows are linked to each other. A similarity of exactly the threshold links. Columns
+    other than ``doc_id`` and ``text`` are ignored, and no rows give none.
 
     Returns:
         Per row: ``doc_id``, ``n_shingles``, ``n_links`` (the other rows it is linked to) and

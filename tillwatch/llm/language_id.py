@@ -101,7 +101,8 @@ class LanguageIdentifier:
             per character (of equals, the first by name); its posterior probability as ``score``;
             and ``rejected``, if the text is too unlike even that language. A null text or one
             without a letter is ``und`` and rejected, with score 0 and no cross-entropy. If no
-            language was learned, other texts are ``und`` too, but not rejected.
+            language was learned, other texts are ``und`` too, but not rejected. Every row stays,
+            and input columns of these names are replaced.
         """
         shared = documents.sparkSession.sparkContext.broadcast(self)
         return annotate(documents, lambda texts: shared.value.predict(texts.to_pylist()), _FOUND)

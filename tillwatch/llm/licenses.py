@@ -33,7 +33,8 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
         The documents with ``license_sentences`` (known identifiers, in order), ``licenses``
         (distinct and sorted; SPDX identifiers where there are any) and ``license_category``, the
         most restrictive of their categories. A null or empty text, like any without a notice, has
-        empty arrays and the category ``unknown``. Repeated rows each get their result.
+        empty arrays and the category ``unknown``. Repeated rows each get their result, no rows give
+        none, and input columns of these names are replaced.
     """
     stated = F.array_sort(F.array_distinct(_apply_rules(F.col("license_sentences"))))
     has_known = F.exists("license_sentences", lambda name: name != UNKNOWN)

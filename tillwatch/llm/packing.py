@@ -26,7 +26,8 @@ def cut_into_pieces(
     """Tokenize each document, append ``end_id``, and cut it if it is longer than ``capacity``.
 
     All pieces of a document but its first are full. A null or empty text is one piece that holds
-    the end id. Every row is a document of its own, also with a repeated or null ``doc_id``.
+    the end id. Every row is a document of its own, also with a repeated or null ``doc_id``. Other
+    columns are ignored.
 
     Returns:
         ``doc_id``, ``piece`` (from 0), ``start`` (the document's ids before it), ``length`` and
@@ -64,7 +65,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     goes where depends on the partitioning, the number of sequences doesn't. No pieces give no rows.
 
     Args:
-        pieces: ``length`` and any other columns, which are kept.
+        pieces: ``length`` and any other columns, which are kept unless they have those names.
 
     Raises:
         ValueError: if a length is null or not between 1 and ``capacity``.

@@ -64,7 +64,8 @@ def write_archives(
 
     Null html is an empty payload. A null id or URL is left out of the record and reads back as
     null. A row that repeats another in all three columns is the same record, written again. No
-    pages give no archives, and too few to learn from give archives without a dictionary.
+    pages give no archives, and too few to learn from give archives without a dictionary. Other
+    columns are ignored.
 
     Args:
         folder: a new folder that executors can write to with PyArrow.

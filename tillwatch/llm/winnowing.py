@@ -96,7 +96,8 @@ class Winnowing:
 def fingerprint_documents(documents: DataFrame, method: Winnowing = Winnowing()) -> DataFrame:
     """Add the ``fingerprints`` of each whole text, row by row and without a shuffle.
 
-    Equal texts have equal fingerprints. A null or blank text has none, any other at least one.
+    Equal texts have equal fingerprints. A null or blank text has none, any other at least one, and
+    a long one as many as it takes. Every row stays, and a column of that name is replaced.
     """
     return documents.withColumn("fingerprints", method.fingerprints(F.col("text")))
 
