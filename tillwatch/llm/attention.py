@@ -168,17 +168,17 @@ class AttentionModel:
 
         If a ``gradient`` of zeros is given, it is filled with that of their sum.
         """
-        weights, width, stride = self.split(self.parameters), self.shape.width, self.shape.stride
-        inputs, batch = windows.symbols[:, :-1], len(windows.symbols)
+        weights, stride = self.split(self.parameters), self.shape.stride
+        inputs = windows.symbols[:, :-1]
         seen = weights.embedding.take(inputs, axis=0)
-        current = weights.embedding.take(inputs[:, -stride:].ravel(), axis=0)
-        queries = (current @ weights.query).reshape(batch, stride, width)
+        current, keys = seen[:, -stride:], seen.mT.copy()
+        queries = current @ weights.query
 
-        attention = queries @ seen.transpose(0, 2, 1)
+        attention = queries @ keys
         np.exp(attention.clip(-_MAX_ATTENTION_LOGIT, _MAX_ATTENTION_LOGIT, attention), attention)
         attention *= np.exp(weights.distance)[self._distances] * (self._distances >= 0)
         attention *= 1 / _last_axis_sums(attention)
-        context = (attention @ seen).reshape(-1, width)
+        context = attention @ seen
         hidden = context @ weights.value
         hidden += current
         np.tanh(hidden, hidden)
@@ -188,24 +188,22 @@ class AttentionModel:
         if slopes is None:
             return log_probabilities
 
-        d_hidden *= 1 - hidden * hidden
-        slopes.value[:] = context.T @ d_hidden
+        hidden *= hidden
+        d_hidden *= np.subtract(1, hidden, hidden)
+        slopes.value[:] = (context.mT @ d_hidden).sum(axis=0)
         d_context = d_hidden @ weights.value.T.copy()
-        baseline = _last_axis_sums(d_context * context).reshape(batch, stride, 1)
-        d_context = d_context.reshape(queries.shape)
-        d_logits = d_context @ seen.transpose(0, 2, 1)
-        d_logits -= baseline
+        d_logits = d_context @ keys
+        d_logits -= _last_axis_sums(np.multiply(context, d_context, context))
         d_logits *= attention
         by_place = d_logits.sum(axis=0).ravel()
         slopes.distance[:] = np.bincount(self._distances.clip(0).ravel(), by_place)
 
-        d_queries = (d_logits @ seen).reshape(-1, width)
-        slopes.query[:] = current.T @ d_queries
-        d_current = d_queries @ weights.query.T.copy()
-        d_current += d_hidden
-        d_seen = attention.transpose(0, 2, 1) @ d_context
-        d_seen += d_logits.transpose(0, 2, 1) @ queries
-        d_seen[:, -stride:] += d_current.reshape(queries.shape)
+        d_queries = d_logits @ seen
+        slopes.query[:] = (current.mT @ d_queries).sum(axis=0)
+        d_hidden += d_queries @ weights.query.T.copy()
+        d_seen = attention.mT @ d_context
+        d_seen += d_logits.mT @ queries
+        d_seen[:, -stride:] += d_hidden
         _add_rows(slopes.embedding, inputs, d_seen)
         return log_probabilities
 
@@ -213,35 +211,38 @@ class AttentionModel:
         self, weights: Weights, hidden: np.ndarray, windows: Windows, slopes: Weights | None
     ) -> tuple[np.ndarray, np.ndarray | None]:
         """The two-level softmax, and with ``slopes`` also the gradient of the hidden states."""
-        vocabulary, learns = self.vocabulary, slopes is not None
+        vocabulary, flat = self.vocabulary, hidden.reshape(-1, self.shape.width)
         targets = windows.symbols[:, -self.shape.stride :].ravel()
         class_count = len(vocabulary.class_frequency)
         classes = np.where(windows.is_scored.ravel(), vocabulary.class_of[targets], class_count)
         order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(class_count + 1)).tolist()
         scored = order[: bounds[-1]]
-        states, targets = hidden.take(scored, axis=0), targets[scored]
-
-        odds = np.ones(len(hidden), hidden.dtype)
-        d_states = np.zeros_like(hidden) if learns else None
-        layers = [("class_output", slice(None), slice(len(scored)), classes[scored])]
-        for members, rows in zip(pairwise(vocabulary.class_bounds.tolist()), pairwise(bounds)):
-            if rows[0] < rows[1]:
-                picks = targets[slice(*rows)] - members[0]
-                layers.append(("symbol_output", slice(*members), slice(*rows), picks))
-        for name, members, rows, picks in layers:
-            output = getattr(weights, name)[members]
-            prior = vocabulary.class_frequency if name == "class_output" else vocabulary.frequency
-            chosen, error = _softmax(output @ states[rows].T, prior[members], picks, learns)
-            odds[rows] *= chosen
-            if learns:
-                getattr(slopes, name)[members] = error @ states[rows]
-                d_states[rows] += error.T @ output
+        states, targets = flat.take(scored, axis=0), targets[scored]
+
+        odds = np.ones(len(flat), flat.dtype)
+        d_states = slopes and np.zeros_like(flat)
+        odds[: len(scored)] = _softmax(
+            weights.class_output,
+            vocabulary.class_frequency,
+            states,
+            classes[scored],
+            slopes and (slopes.class_output, d_states[: len(scored)]),
+        )
+        for (low, high), (start, end) in zip(pairwise(vocabulary.class_bounds), pairwise(bounds)):
+            odds[start:end] *= _softmax(
+                weights.symbol_output[low:high],
+                vocabulary.frequency[low:high],
+                states[start:end],
+                targets[start:end] - low,
+                slopes and (slopes.symbol_output[low:high], d_states[start:end]),
+            )
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
         log_odds = np.log(np.maximum(odds, np.finfo(odds.dtype).tiny))[back]
-        return log_odds.reshape(windows.is_scored.shape), d_states.take(back, 0) if learns else None
+        d_hidden = slopes and d_states.take(back, axis=0).reshape(hidden.shape)
+        return log_odds.reshape(windows.is_scored.shape), d_hidden
 
     @cached_property
     def _layout(self) -> list[tuple[int, ...]]:
@@ -292,19 +293,28 @@ class Trainer:
 
 
 def _softmax(
-    logits: np.ndarray, prior: np.ndarray, picks: np.ndarray, with_gradient: bool
-) -> tuple[np.ndarray, np.ndarray | None]:
-    """Per column, the probability of the picked row, and the gradient of its log by the logits."""
-    odds, columns = np.exp(logits, logits), logits.shape[1]
-    picked = picks.astype(np.intp) * columns + np.arange(columns)
-    scale = 1 / (prior @ odds)
-    chosen = odds.take(picked) * prior.take(picks) * scale
-    if not with_gradient:
-        return chosen, None
-    odds *= prior[:, None]
-    odds *= -scale
-    odds.ravel()[picked] = 1 - chosen
-    return chosen, odds
+    output: np.ndarray,
+    prior: np.ndarray,
+    states: np.ndarray,
+    picks: np.ndarray,
+    gradients: tuple[np.ndarray, np.ndarray] | None,
+) -> np.ndarray:
+    """The probability of each state's pick among the rows of ``output``, weighted by a prior.
+
+    The gradients of the log probabilities, by ``output`` and by ``states``, go into those given.
+    """
+    odds = output @ states.T
+    np.exp(odds, odds)
+    picked = picks.astype(np.intp) * len(states) + np.arange(len(states))
+    own_prior, scale = prior.take(picks), 1 / (prior @ odds)
+    chosen = odds.take(picked) * own_prior * scale
+    if gradients:
+        # The error of each logit over its prior, which is cheaper to apply to the small matrices.
+        odds *= -scale
+        odds.put(picked, (1 - chosen) / own_prior)
+        gradients[0][:] += prior[:, None] * (odds @ states)
+        gradients[1][:] += odds.T @ (prior[:, None] * output)
+    return chosen
 
 
 def _last_axis_sums(values: np.ndarray) -> np.ndarray:

@@ -11,16 +11,16 @@ from functools import cached_property, partial
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import Broadcast
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.llm.arrays import bounds_of, row_sums
 from tillwatch.llm.attention import WINDOWS_PER_BATCH, AttentionModel, Shape, Trainer, Windows
-from tillwatch.llm.batches import Columns, annotate, map_slices, text_or_empty
+from tillwatch.llm.batches import Columns, annotate, map_groups, map_slices, text_or_empty
 from tillwatch.llm.sampling import bounded_sample
 from tillwatch.llm.subwords import SubwordEncoder
-from tillwatch.llm.words import Words
+from tillwatch.llm.words import LETTERS, Words, byte_set
 from tillwatch.operators.joins import HotKeys
 from tillwatch.workspace import materialize
 
@@ -31,9 +31,11 @@ BROADCAST_WORDS = 2**20
 
 _WARM_UP_RATE, _RATE = 0.1, 0.01
 _WORDS_PER_TALLY = 2**22
-_MODELS_PER_TASK = 64
+_PARAMETER_BLOCKS = 64
+_COPIES_PER_TASK = 1024
+_STOPS = byte_set(b".,")
 
-_SUMS = "weight long, total binary"
+_COPIES = "copy long, block int, weight long, mean binary"
 _SCORED = "score double, n_subwords long, words long, known long, gain double, rare array<long>"
 
 
@@ -94,9 +96,9 @@ class LanguageScorer:
         chosen = pa.array(sorted(row.text for row in sample.collect()), pa.string())
         model = _warm_up(model, _windows(model, local_encoder, chosen), warm_up_steps)
 
-        trained = map_slices(texts, partial(_train_copy, context.broadcast(model), encoder), _SUMS)
-        if (average := _weighted_average(trained)) is not None:
-            model = replace(model, parameters=average.astype(np.float32))
+        train_copy = partial(_train_copy, context.broadcast(model), encoder)
+        if (average := _weighted_average(map_slices(texts, train_copy, _COPIES))) is not None:
+            model = replace(model, parameters=average)
         return cls(model, encoder, counts)
 
     def score(self, documents: DataFrame, broadcast_words: int = BROADCAST_WORDS) -> DataFrame:
@@ -153,8 +155,17 @@ def _gain(count: np.ndarray | int) -> np.ndarray:
 
 
 def _subwords(encoder: SubwordEncoder, words: Words) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of the words, each with the space before it, and each text's bounds."""
-    return encoder.encode_words(replace(words, starts=words.starts - 1))
+    """The ids of the words, each with the space before it, and each text's bounds.
+
+    A closing stop or comma is tokenized apart anyway. Cut off, it leaves far fewer distinct words.
+    """
+    codes = np.frombuffer(words.data, np.uint8)
+    closed = np.flatnonzero(_STOPS[codes[words.ends - 1]])
+    closed = closed[LETTERS[codes[words.ends[closed] - 2]]]
+    stops = words.ends[closed] - 1
+    starts = np.insert(words.starts - 1, closed + 1, stops)
+    ends = np.insert(words.ends, closed, stops)
+    return encoder.encode_words(replace(words, starts=starts, ends=ends))
 
 
 def _windows(model: AttentionModel, encoder: SubwordEncoder, texts: pa.Array) -> Windows:
@@ -210,7 +221,7 @@ def _warm_up(model: AttentionModel, windows: Windows, most_steps: int) -> Attent
 def _train_copy(
     start: Broadcast, encoder: Broadcast, slices: Iterator[pa.RecordBatch]
 ) -> Iterator[Columns]:
-    """Train on every window of a partition once, and yield the parameters times the tokens."""
+    """Train on every window of a partition once, and yield the parameters in blocks."""
     trainer, random = Trainer(start.value), np.random.default_rng(0)
     for texts in slices:
         windows = _windows(trainer.model, encoder.value, texts["text"])
@@ -218,26 +229,36 @@ def _train_copy(
         for batch in np.array_split(shuffled, math.ceil(len(shuffled) / WINDOWS_PER_BATCH)):
             trainer.step(windows.take(batch), _RATE)
     if trainer.tokens:
-        total = trainer.model.parameters.astype(np.float64) * trainer.tokens
-        yield {"weight": [trainer.tokens], "total": [total.tobytes()]}
-
-
-def _weighted_average(sums: DataFrame) -> np.ndarray | None:
-    """Add up one vector per partition in a tree, so that no task gets more than a few of them."""
-
-    def add(slices: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        weight, total = 0, 0.0
-        for row in (row for rows in slices for row in rows.to_pylist()):
-            weight, total = weight + row["weight"], total + np.frombuffer(row["total"])
-        if weight:
-            yield {"weight": [weight], "total": [total.tobytes()]}
-
-    sums = materialize(sums)
-    vectors = sums.count()
-    while vectors > 1:
-        vectors = math.ceil(vectors / _MODELS_PER_TASK)
-        sums = map_slices(sums.repartition(vectors), add, _SUMS, "total")
-    return next((np.frombuffer(total) / weight for weight, total in sums.collect()), None)
+        blocks = np.array_split(trainer.model.parameters, _PARAMETER_BLOCKS)
+        yield {
+            "copy": [TaskContext.get().partitionId()] * len(blocks),
+            "block": range(len(blocks)),
+            "weight": [trainer.tokens] * len(blocks),
+            "mean": [block.tobytes() for block in blocks],
+        }
+
+
+def _weighted_average(copies: DataFrame) -> np.ndarray | None:
+    """Average the copies block by block and in a tree, so that every task gets only a few MB."""
+
+    def average(group: pa.Table) -> Columns:
+        group = group.sort_by("copy")
+        means = [np.frombuffer(mean, np.float32) for mean in group["mean"].to_pylist()]
+        weights = group["weight"].to_numpy()
+        mean = np.average(means, axis=0, weights=weights).astype(np.float32)
+        key = {"copy": group["parent"][:1], "block": group["block"][:1]}
+        return key | {"weight": [weights.sum()], "mean": [mean.tobytes()]}
+
+    copies = materialize(copies)
+    last_copy = copies.agg(F.max("copy")).first()[0]
+    if last_copy is None:
+        return None
+    while last_copy > 0:
+        last_copy //= _COPIES_PER_TASK
+        grouped = copies.withColumn("parent", F.expr(f"copy DIV {_COPIES_PER_TASK}"))
+        copies = map_groups(grouped, ["parent", "block"], average, _COPIES)
+    blocks = sorted(copies.select("block", "mean").collect())
+    return np.frombuffer(b"".join(mean for _, mean in blocks), np.float32)
 
 
 def _score(model: Broadcast, encoder: Broadcast, frequent: Broadcast, texts: pa.Array) -> Columns:

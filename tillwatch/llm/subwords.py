@@ -3,7 +3,6 @@
 import json
 import os
 import re
-import string
 from array import array
 from functools import cached_property
 from itertools import chain
@@ -15,12 +14,12 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from tillwatch.llm.arrays import bounds_of, ranges
-from tillwatch.llm.words import SPACE, WordMemo, Words, byte_set, join_texts
+from tillwatch.llm.words import LETTERS, SPACE, WordMemo, Words, byte_set, join_texts
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # A worker forgets the ids of the words it has seen once it holds this many.
-MAX_REMEMBERED_IDS = 2**23
+MAX_REMEMBERED_IDS = 12 * 2**20
 
 # How byte-level tokenizers split a text, and the characters in which their files spell bytes.
 _SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -32,7 +31,6 @@ _BYTE_OF = {chr(byte): byte for byte in _SHOWN} | {
 # Words that hold no special token, and only characters that every Unicode version classes alike.
 _IS_ORDINARY = re.compile(r"[ -;=-~\xa1-\u036f\u0400-\u04ff]{1,100}").fullmatch
 
-_LETTER = byte_set(string.ascii_letters.encode())
 _VISIBLE = bytes(range(0x21, 0x7F))
 
 # In UTF-8, all white space beyond ASCII starts with one of these bytes.
@@ -150,7 +148,7 @@ def _cut_between_tokens(texts: pa.Array) -> Words:
 
     is_cut = np.zeros(len(codes), bool)
     is_cut[spaces[opens_word[codes[spaces + 1]]]] = True
-    is_cut[stops[_LETTER[codes[stops - 1]]]] = True
+    is_cut[stops[LETTERS[codes[stops - 1]]]] = True
     is_cut[feeds] = is_cut[feeds + 1] = is_cut[origins] = True
     cuts = np.flatnonzero(is_cut)
     return Words(data, origins, cuts[:-1], cuts[1:])

@@ -104,7 +104,7 @@ class SentenceSvm:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(np.float32, slot_bits=22)
+        return WordMemo(np.float32)
 
 
 @dataclass(frozen=True)

@@ -33,6 +33,9 @@ def byte_set(members: bytes) -> np.ndarray:
     return np.isin(np.arange(256), list(members))
 
 
+LETTERS = byte_set(string.ascii_letters.encode())
+
+
 def join_texts(texts: pa.Array, gap: bytes) -> tuple[bytes, np.ndarray]:
     """The texts in UTF-8 with ``gap`` before each and spaces at the end, and where each starts."""
     encoded = texts.cast(pa.large_binary()).to_pylist()
@@ -95,7 +98,7 @@ class Words:
 class WordMemo:
     """Remembers one number per word in a fixed amount of memory. New words displace old ones."""
 
-    def __init__(self, dtype: type, slot_bits: int = 21):
+    def __init__(self, dtype: type, slot_bits: int = 22):
         self._shift = 64 - slot_bits
         self._hashes = np.zeros(2**slot_bits, np.uint64)
         self._values = np.zeros(2**slot_bits, dtype)
