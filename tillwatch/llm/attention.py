@@ -9,7 +9,7 @@ gives a proper distribution for the cost of some fifty logits a token.
 from dataclasses import dataclass, replace
 from functools import cached_property
 from itertools import pairwise
-from math import prod
+from math import log, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +18,12 @@ from tillwatch.llm.arrays import bounds_of, ranges, row_sums
 
 WINDOWS_PER_BATCH = 1024
 
+# Attention goes through a batch in blocks whose intermediate arrays fit a core's own cache.
+_WINDOWS_IN_CACHE = 128
+
+# Powers of two are quicker to take than powers of e.
+_LOG2_E = 1 / log(2)
+
 # These keep every exponential within the range of 32-bit floats, without a search for maxima.
 _MAX_WEIGHT = 4.0
 _MAX_ATTENTION_LOGIT = 30.0
@@ -60,8 +66,8 @@ class Windows(NamedTuple):
     is_scored: np.ndarray
 
     def take(self, rows: np.ndarray | slice) -> "Windows":
-        """Some of the windows."""
-        return Windows(self.symbols[rows], self.is_scored[rows])
+        """Some of the windows, with their symbols widened for use as indices."""
+        return Windows(self.symbols[rows].astype(np.intp), self.is_scored[rows])
 
 
 @dataclass(frozen=True)
@@ -87,7 +93,7 @@ class Vocabulary:
         own = np.argsort(-priority, kind="stable")[: min(shape.symbols, len(priority)) - 1]
         own = own[priority[own] > 0]
         own = own[np.argsort(-id_counts[own], kind="stable")]
-        symbol_of = np.full(len(id_counts), len(own), np.int32)
+        symbol_of = np.full(len(id_counts), len(own), np.min_scalar_type(len(own)))
         symbol_of[own] = np.arange(len(own))
 
         smoothed = id_counts + 1 / np.sqrt(len(id_counts))
@@ -146,7 +152,9 @@ class AttentionModel:
         counts = lengths // stride + 1
         origins = bounds_of(counts * stride + lead)
         stream = np.full(origins[-1] + window + 1, self.vocabulary.symbol_of[-1])
-        stream[ranges(origins[:-1] + lead, lengths)] = self.vocabulary.symbol_of.take(ids)
+        symbols = self.vocabulary.symbol_of.take(ids)
+        for origin, (start, end) in zip((origins + lead).tolist(), pairwise(bounds.tolist())):
+            stream[origin : origin + end - start] = symbols[start:end]
 
         done = ranges(0, counts) * stride
         every = np.lib.stride_tricks.sliding_window_view(stream, window + 1)
@@ -168,43 +176,16 @@ class AttentionModel:
 
         If a ``gradient`` of zeros is given, it is filled with that of their sum.
         """
-        weights, stride = self.split(self.parameters), self.shape.stride
-        inputs = windows.symbols[:, :-1]
-        seen = weights.embedding.take(inputs, axis=0)
-        current, keys = seen[:, -stride:], seen.mT.copy()
-        queries = current @ weights.query
-
-        attention = queries @ keys
-        np.exp(attention.clip(-_MAX_ATTENTION_LOGIT, _MAX_ATTENTION_LOGIT, attention), attention)
-        attention *= np.exp(weights.distance)[self._distances] * (self._distances >= 0)
-        attention *= 1 / _last_axis_sums(attention)
-        context = attention @ seen
-        hidden = context @ weights.value
-        hidden += current
-        np.tanh(hidden, hidden)
-
+        weights, inputs = self.split(self.parameters), windows.symbols[:, :-1]
         slopes = None if gradient is None else self.split(gradient)
+        head = _Head(weights, self._distances)
+        hidden = np.empty((len(inputs), self.shape.stride, self.shape.width), self.parameters.dtype)
+        blocks = _blocks(len(inputs), _WINDOWS_IN_CACHE)
+        passes = (head.forward(inputs[block], hidden[block]) for block in blocks)
+        traces = [trace for trace in passes if slopes]
         log_probabilities, d_hidden = self._predict(weights, hidden, windows, slopes)
-        if slopes is None:
-            return log_probabilities
-
-        hidden *= hidden
-        d_hidden *= np.subtract(1, hidden, hidden)
-        slopes.value[:] = (context.mT @ d_hidden).sum(axis=0)
-        d_context = d_hidden @ weights.value.T.copy()
-        d_logits = d_context @ keys
-        d_logits -= _last_axis_sums(np.multiply(context, d_context, context))
-        d_logits *= attention
-        by_place = d_logits.sum(axis=0).ravel()
-        slopes.distance[:] = np.bincount(self._distances.clip(0).ravel(), by_place)
-
-        d_queries = d_logits @ seen
-        slopes.query[:] = (current.mT @ d_queries).sum(axis=0)
-        d_hidden += d_queries @ weights.query.T.copy()
-        d_seen = attention.mT @ d_context
-        d_seen += d_logits.mT @ queries
-        d_seen[:, -stride:] += d_hidden
-        _add_rows(slopes.embedding, inputs, d_seen)
+        for block, trace in zip(blocks, traces):
+            head.backward(trace, d_hidden[block], slopes)
         return log_probabilities
 
     def _predict(
@@ -214,21 +195,23 @@ class AttentionModel:
         vocabulary, flat = self.vocabulary, hidden.reshape(-1, self.shape.width)
         targets = windows.symbols[:, -self.shape.stride :].ravel()
         class_count = len(vocabulary.class_frequency)
-        classes = np.where(windows.is_scored.ravel(), vocabulary.class_of[targets], class_count)
+        classes = vocabulary.class_of.take(targets)
+        classes[~windows.is_scored.ravel()] = class_count
         order = np.argsort(classes, kind="stable")
         bounds = np.searchsorted(classes[order], np.arange(class_count + 1)).tolist()
         scored = order[: bounds[-1]]
-        states, targets = flat.take(scored, axis=0), targets[scored]
+        states, targets = flat.take(scored, axis=0), targets.take(scored)
 
         odds = np.ones(len(flat), flat.dtype)
         d_states = slopes and np.zeros_like(flat)
-        odds[: len(scored)] = _softmax(
-            weights.class_output,
-            vocabulary.class_frequency,
-            states,
-            classes[scored],
-            slopes and (slopes.class_output, d_states[: len(scored)]),
-        )
+        for rows in _blocks(len(scored), _WINDOWS_IN_CACHE * self.shape.stride):
+            odds[rows] = _softmax(
+                weights.class_output,
+                vocabulary.class_frequency,
+                states[rows],
+                classes.take(scored[rows]),
+                slopes and (slopes.class_output, d_states[rows]),
+            )
         for (low, high), (start, end) in zip(pairwise(vocabulary.class_bounds), pairwise(bounds)):
             odds[start:end] *= _softmax(
                 weights.symbol_output[low:high],
@@ -240,7 +223,7 @@ class AttentionModel:
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
-        log_odds = np.log(np.maximum(odds, np.finfo(odds.dtype).tiny))[back]
+        log_odds = np.log(np.maximum(odds, np.finfo(odds.dtype).tiny)).take(back)
         d_hidden = slopes and d_states.take(back, axis=0).reshape(hidden.shape)
         return log_odds.reshape(windows.is_scored.shape), d_hidden
 
@@ -258,6 +241,65 @@ class AttentionModel:
         return places[-self.shape.stride :, None] - places
 
 
+class _Head:
+    """The attention block, from a window's symbols to the hidden states of its last ones."""
+
+    def __init__(self, weights: Weights, distances: np.ndarray):
+        self._weights = weights
+        self._distances = distances.clip(0).ravel()
+        self._prior = np.exp(weights.distance)[distances] * (distances >= 0)
+        self._ones = np.ones((len(weights.distance), len(weights.value)), weights.value.dtype)
+
+    def forward(self, inputs: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Fill ``hidden``, and return what ``backward`` needs."""
+        weights = self._weights
+        seen = weights.embedding.take(inputs, axis=0)
+        current = seen[:, -len(self._prior) :]
+        queries = _column_major_product(current, weights.query * _LOG2_E)
+        odds = queries @ seen.mT
+        if max(odds.max(), -odds.min()) > _MAX_ATTENTION_LOGIT:
+            odds.clip(-_MAX_ATTENTION_LOGIT, _MAX_ATTENTION_LOGIT, odds)
+        np.exp2(odds, odds)
+        odds *= self._prior
+        context, totals = odds @ seen, _product(odds, self._ones)
+        context /= totals
+        attended = _product(context, weights.value)
+        np.tanh(np.add(attended, current, hidden), hidden)
+        return inputs, seen, queries, odds, totals, context, attended, hidden
+
+    def backward(self, trace: tuple, d_hidden: np.ndarray, slopes: Weights) -> None:
+        """Add to ``slopes`` what follows from the gradient of the hidden states."""
+        inputs, seen, queries, odds, totals, context, attended, hidden = trace
+        weights, stride = self._weights, len(self._prior)
+        hidden *= hidden
+        d_hidden *= np.subtract(1, hidden, hidden)
+        slopes.value[:] += _summed_products(context, d_hidden)
+        d_scaled = np.divide(d_hidden, totals, totals)
+        d_sums = _column_major_product(d_scaled, weights.value.T.copy())
+        d_logits = d_sums @ seen.mT
+        attended *= d_scaled
+        d_logits -= _product(attended, self._ones.T.copy())
+        d_logits *= odds
+        slopes.distance[:] += np.bincount(self._distances, d_logits.sum(axis=0).ravel())
+
+        d_queries = d_logits @ seen
+        slopes.query[:] += _summed_products(seen[:, -stride:], d_queries)
+        d_hidden += _product(d_queries, weights.query.T.copy())
+        queries *= 1 / _LOG2_E
+        d_seen = odds.mT @ d_sums
+        d_seen += d_logits.mT @ queries
+        d_seen[:, -stride:] += d_hidden
+        # Flat, and with pairs of floats read as complex numbers, this is many times quicker.
+        pair = np.result_type(d_seen.dtype, np.complex64)
+        cells = self._pair_numbers.take(inputs, axis=0).ravel()
+        np.add.at(slopes.embedding.ravel().view(pair), cells, d_seen.ravel().view(pair))
+
+    @cached_property
+    def _pair_numbers(self) -> np.ndarray:
+        symbols, width = self._weights.embedding.shape
+        return np.arange(symbols * width // 2).reshape(symbols, -1)
+
+
 class Trainer:
     """Improves a copy of a model with Adam.
 
@@ -303,8 +345,8 @@ def _softmax(
 
     The gradients of the log probabilities, by ``output`` and by ``states``, go into those given.
     """
-    odds = output @ states.T
-    np.exp(odds, odds)
+    odds = (output * _LOG2_E) @ states.T
+    np.exp2(odds, odds)
     picked = picks.astype(np.intp) * len(states) + np.arange(len(states))
     own_prior, scale = prior.take(picks), 1 / (prior @ odds)
     chosen = odds.take(picked) * own_prior * scale
@@ -317,14 +359,20 @@ def _softmax(
     return chosen
 
 
-def _last_axis_sums(values: np.ndarray) -> np.ndarray:
-    """``values.sum(-1, keepdims=True)`` as a product, which is far quicker over a short axis."""
-    ones = np.ones(values.shape[-1], values.dtype)
-    return (values.reshape(-1, len(ones)) @ ones).reshape(*values.shape[:-1], 1)
+def _blocks(count: int, size: int) -> list[slice]:
+    return [slice(start, min(start + size, count)) for start in range(0, count, size)]
+
+
+def _product(stacked: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``stacked @ matrix`` as one product instead of one per window."""
+    return (stacked.reshape(-1, len(matrix)) @ matrix).reshape(*stacked.shape[:-1], -1)
+
+
+def _column_major_product(stacked: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``stacked @ matrix``, laid out so that multiplying it with a transposed array is quick."""
+    return (matrix.T @ stacked.mT).mT
 
 
-def _add_rows(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
-    """``np.add.at(table, rows, values)``, far quicker on flat pairs read as complex numbers."""
-    pair = np.result_type(table.dtype, np.complex64)
-    cells = np.arange(table.size // 2).reshape(len(table), -1).take(rows, axis=0)
-    np.add.at(table.ravel().view(pair), cells.ravel(), values.ravel().view(pair))
+def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """The sum of the outer products of all pairs of corresponding vectors."""
+    return left.reshape(-1, left.shape[-1]).T @ right.reshape(-1, right.shape[-1])

@@ -5,7 +5,7 @@ import os
 import re
 from array import array
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
 from pathlib import Path
 
 import numpy as np
@@ -21,15 +21,15 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 # A worker forgets the ids of the words it has seen once it holds this many.
 MAX_REMEMBERED_IDS = 12 * 2**20
 
-# How byte-level tokenizers split a text, and the characters in which their files spell bytes.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# How byte-level tokenizers split lines of one word, and how their files spell bytes.
+_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\n"
 _SHOWN = [byte for byte in range(0x21, 0x100) if chr(byte).isprintable()]
 _BYTE_OF = {chr(byte): byte for byte in _SHOWN} | {
     chr(code): byte for code, byte in enumerate(sorted(set(range(256)) - set(_SHOWN)), 256)
 }
 
 # Words that hold no special token, and only characters that every Unicode version classes alike.
-_IS_ORDINARY = re.compile(r"[ -;=-~\xa1-\u036f\u0400-\u04ff]{1,100}").fullmatch
+_IS_ORDINARY = re.compile(r" ?[!-;=-~\xa1-\u036f\u0400-\u04ff]{1,100}").fullmatch
 
 _VISIBLE = bytes(range(0x21, 0x7F))
 
@@ -89,14 +89,20 @@ class SubwordEncoder:
 
     def _remember(self, words: list[str]) -> np.ndarray:
         """Store the words' ids. Returns where each word's are (high half) and how many (low)."""
-        quick = self._ranked_merges
-        rows = [
-            quick.encode_ordinary(word) if quick and _IS_ORDINARY(word) else self._ids_of(word)
-            for word in words
-        ]
-        first, counts = len(self._remembered), np.array([*map(len, rows)], np.int64)
-        self._remembered.extend(chain.from_iterable(rows))
-        return (first + bounds_of(counts)[:-1]) << 32 | counts
+        is_ordinary = np.array([*map(bool, map(_IS_ORDINARY, words))]) & bool(self._ranked_merges)
+        spans = np.zeros(len(words), np.int64)
+        if is_ordinary.any():
+            lines = "\n".join([*compress(words, is_ordinary.tolist()), ""])
+            ids = self._ranked_merges.encode_to_numpy(lines, disallowed_special=())
+            ends = np.flatnonzero(ids == ids[-1])
+            counts = np.diff(ends, prepend=-1) - 1
+            spans[is_ordinary] = (len(self._remembered) + bounds_of(counts)[:-1]) << 32 | counts
+            self._remembered.frombytes(np.delete(ids, ends).tobytes())
+        for number in np.flatnonzero(~is_ordinary).tolist():
+            ids = self._ids_of(words[number])
+            spans[number] = len(self._remembered) << 32 | len(ids)
+            self._remembered.extend(ids)
+        return spans
 
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
