@@ -61,6 +61,24 @@ def test_held_out_texts_are_identified_and_unknown_languages_rejected(spark, ide
     assert all(row.rejected for row in found if row.lang in ("east", "far"))
 
 
+@pytest.mark.parametrize("lengths", [[1], [60], [1, 1, 2], [60] * 19])
+def test_a_stray_label_changes_no_rejection_of_foreign_texts(spark, lengths):
+    draw = random.Random(3)
+    stray = [(0, prose(draw, words), "stray") for words in lengths]
+    labelled = documents(spark, written_in(["north", "south"], 400, 1) + stray)
+    foreign = documents(spark, written_in(["east", "far"], 100, 2))
+    found = LanguageIdentifier.train(labelled).identify(foreign).collect()
+    assert all(row.rejected for row in found)
+
+
+@pytest.mark.parametrize("others", [0, 100])
+def test_a_rare_language_keeps_its_own_texts_and_no_foreign_ones(spark, others):
+    labelled = documents(spark, written_in(["north"], others, 1) + written_in(["east"], 8, 4))
+    texts = documents(spark, written_in(["east", "south", "far"], 150, 5))
+    found = LanguageIdentifier.train(labelled).identify(texts).collect()
+    assert all(row.rejected == (row.lang != "east") for row in found)
+
+
 def test_texts_without_letters_are_undetermined(identifier, odd):
     rows = identifier.identify(odd).collect()
     found = [(row.lang_pred, row.score, row.cross_entropy, row.rejected) for row in rows]

@@ -31,32 +31,42 @@ _FOUND = "lang_pred string, score double, cross_entropy double, rejected boolean
 
 @dataclass(frozen=True)
 class Language:
-    """A language's model, the usual cross-entropy of its texts, and the excess that it accepts."""
+    """A language's model, the usual cross-entropy of its texts, and the excess that it accepts.
+
+    Attributes:
+        ceiling: a cross-entropy above which no text is accepted, however short.
+    """
 
     name: str
     model: CharacterModel
     usual_bits: float
     tolerance: float
+    ceiling: float = math.inf
 
     @classmethod
     def fit(
         cls, name: str, texts: Sequence[str], order: int, false_rejections: float
     ) -> "Language":
-        """Fit on half of the texts and calibrate on the others; if they are few, fit on all."""
+        """Fit on half of the texts and calibrate on the others.
+
+        If they are few, fit on all and calibrate by leaving out one at a time. So few texts may
+        have nothing in common, and a limit that admits them all would admit anything. Their model
+        must therefore also predict a text better than their letters' frequencies predict them.
+        """
         texts = sorted(texts, key=lambda text: (zlib.crc32(text.encode()), text))
-        if len(texts) < 2 * _MIN_CALIBRATION_TEXTS:
-            return cls(name, CharacterModel.fit(Grams.of(texts, order)), 0.0, math.inf)
-        model = CharacterModel.fit(Grams.of(texts[::2], order))
-        held_back = Grams.of(texts[1::2], order)
-        bits = model.cross_entropies(held_back)
-        usual_bits = float(np.median(bits))
-        excess = (bits - usual_bits) / _leeway(np.diff(held_back.bounds))
-        tolerance = float(np.quantile(excess, 1 - false_rejections, method="higher"))
-        return cls(name, model, usual_bits, max(tolerance, _MIN_TOLERANCE))
+        if len(texts) >= 2 * _MIN_CALIBRATION_TEXTS:
+            model = CharacterModel.fit(Grams.of(texts[::2], order))
+            held_back = Grams.of(texts[1::2], order)
+            bits = model.cross_entropies(held_back)
+            return cls(name, model, *_calibrate(bits, held_back, false_rejections))
+        grams = Grams.of(texts, order)
+        model, ceiling = CharacterModel.fit(grams), _letter_entropy(grams)
+        bits = _left_out_bits(texts, order) if len(texts) > 1 else np.array([ceiling])
+        return cls(name, model, *_calibrate(bits, grams, false_rejections), ceiling)
 
     def limit(self, lengths: np.ndarray) -> np.ndarray:
         """The highest cross-entropy that is accepted for texts of these lengths."""
-        return self.usual_bits + self.tolerance * _leeway(lengths)
+        return np.minimum(self.usual_bits + self.tolerance * _leeway(lengths), self.ceiling)
 
 
 @dataclass(frozen=True)
@@ -78,7 +88,7 @@ class LanguageIdentifier:
         """Learn from the ``text`` and ``lang`` of a sample, with one task per language.
 
         Rows without a language or a letter teach nothing, and repeated texts count once. A language
-        with under twenty texts can't be calibrated, and rejects nothing.
+        with under twenty texts is calibrated on each of them in turn, so it too has a limit.
 
         Args:
             order: characters per n-gram.
@@ -134,6 +144,29 @@ def _fit_language(order: int, false_rejections: float, sample: pa.Table) -> Colu
     return {"lang": [name], "language": [pickle.dumps(language)]}
 
 
+def _calibrate(bits: np.ndarray, texts: Grams, false_rejections: float) -> tuple[float, float]:
+    """The usual cross-entropy and the tolerance, from the ``bits`` of texts that were held back."""
+    usual_bits = float(np.median(bits))
+    excess = (bits - usual_bits) / _leeway(np.diff(texts.bounds))
+    tolerance = float(np.quantile(excess, 1 - false_rejections, method="higher"))
+    return usual_bits, max(tolerance, _MIN_TOLERANCE)
+
+
+def _left_out_bits(texts: Sequence[str], order: int) -> np.ndarray:
+    """The cross-entropy of each text under a model of all the others."""
+    bits = []
+    for at, text in enumerate(texts):
+        model = CharacterModel.fit(Grams.of([*texts[:at], *texts[at + 1 :]], order))
+        bits.append(model.cross_entropies(Grams.of([text], order)))
+    return np.concatenate(bits)
+
+
+def _letter_entropy(grams: Grams) -> float:
+    """Bits per character without context. Each n-gram counts once, so repetition has no weight."""
+    shares = np.unique(grams.distinct[:, -1], return_counts=True)[1] / len(grams.distinct)
+    return float(-shares @ np.log2(shares))
+
+
 def _leeway(lengths: np.ndarray) -> np.ndarray:
     """How much more widely the cross-entropy of texts this long scatters than that of long ones."""
     return np.sqrt(1 + _SHORT_TEXT / np.maximum(lengths, 1))
