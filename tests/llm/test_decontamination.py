@@ -5,8 +5,9 @@ import re
 
 import pytest
 
-from tests.llm.corpus import documents, numbered, odd_rows, with_clashes
+from tests.llm.corpus import documents, numbered, odd_rows, prose, with_clashes
 from tests.support import frame
+from tillwatch.llm import decontamination
 from tillwatch.llm.decontamination import find_contamination
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -58,6 +59,28 @@ def test_hits_equal_a_plain_search_in_one_pass_or_several(spark, automaton_bytes
         assert got == expected_for(row.text, items, 4)
 
 
+@pytest.mark.parametrize("width", [1, 3, 10])
+def test_excerpts_are_found_wherever_they_start_and_end(spark, width):
+    words = [f"w{number}" for number in range(150)]
+    items = [(1, " ".join(words)), (2, " ".join(words[3:20])), (3, " ".join(words[70:75]))]
+    texts = [" ".join(words[at : at + size]) for at in range(150) for size in (width - 1, width)]
+    texts.append(" ".join(words[:5] + words[68:73]))
+    benchmark = frame(spark, ITEMS, items)
+    for row in find_contamination(numbered(spark, texts), benchmark, window_words=width).collect():
+        got = (row.n_words, row.n_hit, row.item_ids, [*map(tuple, row.spans)], row.contaminated)
+        assert got == expected_for(row.text, items, width)
+
+
+def test_a_benchmark_of_megabytes_takes_one_scan(spark, monkeypatch):
+    draw = random.Random(2)
+    items = [(number, prose(draw, 200)) for number in range(2000)]
+    assert sum(len(text) for _, text in items) > 2 * 2**20
+    monkeypatch.setattr(decontamination, "IterationState", lambda _: pytest.fail("a second pass"))
+    texts = numbered(spark, [items[0][1], items[-1][1], prose(draw, 200)])
+    found = find_contamination(texts, frame(spark, ITEMS, items)).collect()
+    assert [(row.n_hit, row.item_ids) for row in found] == [(200, ["0"]), (200, ["1999"]), (0, [])]
+
+
 def test_questions_and_answers_are_found_where_they_stand(spark):
     columns = {"item_id": "string", "question": "string", "answer": "string"}
     quiz = frame(spark, columns, [("q1", "Who wrote it?", "Nobody knows")])

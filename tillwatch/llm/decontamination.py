@@ -1,8 +1,9 @@
 """Finding passages of test sets in a corpus, with an Aho-Corasick automaton."""
 
-from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from functools import cached_property, partial
+from itertools import chain, pairwise
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -11,15 +12,18 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.llm.arrays import bounds_of
-from tillwatch.llm.batches import Columns, annotate
+from tillwatch.llm.arrays import bounds_of, find, ranges, run_bounds
+from tillwatch.llm.batches import Columns, annotate, packed_rows
 from tillwatch.llm.words import BY_PUNCTUATION, SPACE, Words
 from tillwatch.workspace import IterationState
 
 WINDOW_WORDS = 10
 
-# Test text per automaton. With ten-word windows a worker needs about 400 times as much memory.
-AUTOMATON_BYTES = 2**20
+# Test text per automaton. With ten-word windows a worker needs about 20 times as much memory.
+AUTOMATON_BYTES = 16 * 2**20
+
+# The automaton searches a state's edges one by one, so it reads word ids modulo this number.
+_SYMBOLS = 63
 
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 _FOUND = f"n_words long, n_hit long, item_ids array<string>, spans {_SPANS}"
@@ -37,7 +41,7 @@ def find_contamination(
     """Mark the words of each document that repeat a window of words from a test item.
 
     Both sides are normalised alike: A-Z is lower-cased, and any ASCII character but a letter or
-    digit separates words. A field with fewer words than a window is one window. All windows go into
+    digit separates words. A field with fewer words than a window is one window. All items go into
     one automaton, which reads each document once, without a shuffle.
 
     A null or empty text has no words and is clean. Repeated documents each get their row, and
@@ -47,7 +51,7 @@ def find_contamination(
     Args:
         benchmark: ``item_id`` and the ``fields`` to look for, such as a question and its answer.
         automaton_bytes: the most test text to broadcast at once. A larger benchmark gives the same
-            result in several passes.
+            result in several passes, each of which reads and rewrites the documents.
 
     Returns:
         The documents with ``n_words``, ``n_hit`` (words inside any window), ``item_ids`` (sorted
@@ -69,30 +73,114 @@ def find_contamination(
 
 
 class WindowMatcher:
-    """An automaton over the word windows of some test items, built where it is first used."""
+    """An index of the word windows of some test items, built where it is first used."""
 
     def __init__(self, items: Sequence[tuple[str | None, str]], window_words: int):
         self._items = items
         self._window_words = window_words
 
-    def matches(self, normalised: str) -> Iterable[tuple[int, tuple[int, frozenset[str]]]]:
-        """For each occurrence: the index of the space after it, its word count and its items."""
-        return self._automaton.iter(normalised) if len(self._automaton) else ()
-
     @cached_property
-    def _automaton(self) -> ahocorasick.Automaton:
-        owners = defaultdict(set)
-        for item_id, text in self._items:
-            words = text.encode().translate(BY_PUNCTUATION).split()
-            width = min(len(words), self._window_words)
-            for start in range(len(words) - width + 1 if words else 0):
-                owners[b" ".join(words[start : start + width]), width].add(item_id)
-        automaton = ahocorasick.Automaton()
-        for (window, width), item_ids in owners.items():
-            listed = frozenset(item_ids - {None})
-            automaton.add_word(f" {window.decode('latin-1')} ", (width, listed))
-        automaton.make_automaton()
-        return automaton
+    def index(self) -> "_WindowIndex":
+        """The automaton and the windows."""
+        return _WindowIndex(self._items, self._window_words)
+
+
+class _Windows(NamedTuple):
+    """Equally wide windows of word ids, sorted, and the number of the item that each is from."""
+
+    keys: np.ndarray
+    owners: np.ndarray
+
+    @classmethod
+    def of(cls, ids: np.ndarray, bounds: np.ndarray, items: np.ndarray, width: int) -> "_Windows":
+        counts = np.diff(bounds)[items] - width + 1
+        keys = _window_keys(ids, ranges(bounds[items], counts), width)
+        owners = np.repeat(items.astype(np.int32), counts)[keys.argsort()]
+        keys.sort()
+        return cls(keys, owners)
+
+    def owners_at(self, places: np.ndarray) -> list[int]:
+        """The items with any of the windows whose first copies stand at these places."""
+        places = np.unique(places)
+        counts = np.searchsorted(self.keys, self.keys[places], "right") - places
+        return np.unique(self.owners[ranges(places, counts)]).tolist()
+
+
+class _WindowIndex:
+    """An automaton over word ids, with at most one state per word of the test items.
+
+    Items are cut into blocks of half a window, so that every window holds a whole block. An item
+    shorter than a window is one block. The automaton finds the blocks, and the windows around each
+    are then compared with the items' own, id for id.
+    """
+
+    def __init__(self, items: Sequence[tuple[str | None, str]], window_words: int):
+        self._item_ids = [item_id for item_id, _ in items]
+        self._width, self._block = window_words, (window_words + 1) // 2
+        self._vocabulary: dict[bytes, int] = {}
+        self._automaton = ahocorasick.Automaton(ahocorasick.STORE_LENGTH)
+        encoded = [self._add(text) for _, text in items]
+        self._automaton.make_automaton()
+
+        ids = np.concatenate([np.zeros(0, np.uint32), *encoded])
+        bounds = bounds_of(np.array([len(item) for item in encoded], np.int64))
+        widths = np.minimum(np.diff(bounds), window_words)
+        self._windows = {
+            width: _Windows.of(ids, bounds, np.flatnonzero(widths == width), width)
+            for width in np.unique(widths[widths > 0]).tolist()
+        }
+
+    def matches(self, words: Words) -> Iterator[tuple[int, np.ndarray, int, set[str]]]:
+        """Per text and width with hits: its row, the hits' first words, the width and the items."""
+        if not self._windows:
+            return
+        ids, bounds = self._ids_of(words), words.bounds
+        blocks = np.fromiter(chain.from_iterable(self._automaton.iter(_spell(ids))), np.int64)
+        last_words, lengths = blocks.reshape(-1, 2).T
+        for width, windows in self._windows.items():
+            block = self._block if width == self._width else width
+            earliest = last_words[lengths == block] + 1 - width
+            firsts = np.unique((earliest[:, None] + np.arange(width - block + 1)).clip(0))
+            rows = np.searchsorted(bounds, firsts, "right") - 1
+            fits = firsts + width <= bounds[rows + 1]
+            if not fits.any():
+                continue
+            places = find(windows.keys, _window_keys(ids, firsts[fits], width))
+            is_hit = places < len(windows.keys)
+            firsts, rows, places = firsts[fits][is_hit], rows[fits][is_hit], places[is_hit]
+            for start, end in pairwise(run_bounds(rows).tolist()):
+                row, owners = rows[start], windows.owners_at(places[start:end])
+                item_ids = {self._item_ids[owner] for owner in owners} - {None}
+                yield row, firsts[start:end] - bounds[row], width, item_ids
+
+    def _add(self, text: str) -> np.ndarray:
+        """Enter an item's words and blocks, and return its word ids, which start at 1."""
+        words, known = text.encode().translate(BY_PUNCTUATION).split(), self._vocabulary
+        ids = np.array([known.setdefault(word, len(known) + 1) for word in words], np.uint32)
+        if spelled := _spell(ids):
+            block = self._block if len(ids) >= self._width else len(ids)
+            for start in range(0, len(ids) - block + 1, block):
+                self._automaton.add_word(spelled[start : start + block])
+        return ids
+
+    def _ids_of(self, words: Words) -> np.ndarray:
+        """The id of every word, or 0 if no item has it."""
+        codes = np.frombuffer(words.data, np.uint8)
+        spellings = packed_rows(codes[codes != SPACE], bounds_of(words.ends - words.starts))
+        encoded = spellings.dictionary_encode()
+        ids = [self._vocabulary.get(word, 0) for word in encoded.dictionary.to_pylist()]
+        return np.array(ids, np.uint32)[encoded.indices.to_numpy()]
+
+
+def _spell(ids: np.ndarray) -> str:
+    """One character per word. That of unknown words occurs in no block."""
+    return np.where(ids > 0, ids % _SYMBOLS + 2, 1).astype(np.uint8).tobytes().decode()
+
+
+def _window_keys(ids: np.ndarray, firsts: np.ndarray, width: int) -> np.ndarray:
+    """The windows that start at ``firsts``, each as one string of bytes."""
+    windows = np.lib.stride_tricks.sliding_window_view(ids, width)[firsts]
+    return windows.view(f"S{width * ids.itemsize}").ravel()
 
 
 def _portions(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterator[list[tuple]]:
@@ -112,22 +200,12 @@ def _portions(benchmark: DataFrame, fields: Sequence[str], limit: int) -> Iterat
 def _scan(matcher: Broadcast, texts: pa.Array, item_ids: pa.Array, spans: pa.Array) -> Columns:
     """Add one automaton's findings to those of earlier passes."""
     words = Words.split(texts, BY_PUNCTUATION)
-    codes = np.frombuffer(words.data, np.uint8)
-    is_kept = codes != SPACE
-    is_kept[words.ends] = is_kept[0] = True
-    normalised = codes[is_kept].tobytes().decode("latin-1")
-    space_before = bounds_of(words.ends - words.starts + 1)
-
     bounds = words.bounds
     items = [set(earlier) for earlier in item_ids.to_pylist()]
     runs = [[tuple(span.values()) for span in earlier] for earlier in spans.to_pylist()]
-    for row in range(len(texts)):
-        spaces = space_before[bounds[row] : bounds[row + 1] + 1]
-        if hits := list(matcher.value.matches(normalised[spaces[0] : spaces[-1] + 1])):
-            ends = np.searchsorted(spaces - spaces[0], [index for index, _ in hits])
-            firsts = ends - np.array([width for _, (width, _) in hits])
-            items[row].update(*{owners for _, (_, owners) in hits})
-            runs[row] = _merge([*runs[row], *_locate(words, row, bounds[row], firsts, ends)])
+    for row, firsts, width, owners in matcher.value.index.matches(words):
+        items[row].update(owners)
+        runs[row] = _merge([*runs[row], *_locate(words, row, bounds[row], firsts, firsts + width)])
     return {
         "n_words": np.diff(bounds),
         "n_hit": [sum(end - first for first, end, _, _ in row) for row in runs],
