@@ -2,7 +2,9 @@
 
 import csv
 import math
+import os
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -129,6 +131,21 @@ def test_a_malformed_export_line_is_refused_or_set_aside(spark, tmp_path, bad_li
     assert list(bag(quarantine, "path", "line")) == [("export.csv", bad_line)]
 
 
+def test_empty_files_are_listed_without_a_call_for_each(spark, tmp_path, monkeypatch):
+    files = {f"in/a +%{number}.csv": (int(number == 0), 1000 + number) for number in range(1000)}
+    (tmp_path / "in").mkdir()
+    for name, (size, seconds) in files.items():
+        (tmp_path / name).write_text("x" * size)
+        os.utime(tmp_path / name, (seconds, seconds))
+    client = spark.sparkContext._gateway._gateway_client
+    with monkeypatch.context() as patch:
+        patch.setattr(client, "send_command", calls := Mock(wraps=client.send_command))
+        listing = list_files(spark, str(tmp_path), ["in"])
+    assert calls.call_count < len(files)
+    rows = listing.select("path", "size_bytes", F.unix_seconds("modified_at")).collect()
+    assert sorted((path, (size, seconds)) for path, size, seconds in rows) == sorted(files.items())
+
+
 def test_a_listing_can_pass_over_the_folders_of_ingest(spark, tmp_path):
     def listed():
         files = list_files(spark, str(tmp_path), ["in/", "absent"], skipped="export=")

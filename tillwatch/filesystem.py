@@ -24,10 +24,6 @@ class Location:
         """What a subfolder holds, in sorted order; nothing if it doesn't exist."""
         return [path.rpartition("/")[2] for path in self.matches(f"{subfolder}/*")]
 
-    def modified_ms(self, relative_path: str) -> int:
-        """When a file was last written, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._inside(relative_path)).getModificationTime()
-
     def read_text(self, relative_path: str) -> str | None:
         """The content of a small file, or None if it doesn't exist."""
         if not self.exists(relative_path):

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,19 +49,14 @@ def list_files(
     being searched, whatever lies directly in one of the folders and starts with ``skipped``.
     """
     scan = _scan(spark, "binaryFile", root, paths, f"/{_not_starting(skipped)}" if skipped else "")
-    filled = scan.select(
-        _from_root(spark, root, F.col("_metadata.file_path")).alias("path"),
+    filled = scan.select(F.col("_metadata.file_path").alias("uri"), "length", "modificationTime")
+    # A scan passes over files of no bytes, but the listing that Spark made for it has their times.
+    empty = _statuses_of(scan).filter("length = 0").hint("rebalance")
+    return filled.unionByName(empty).select(
+        _from_root(spark, root, F.col("uri")).alias("path"),
         F.col("length").alias("size_bytes"),
         F.col("modificationTime").alias("modified_at"),
     )
-    # A scan passes over files of no bytes, so only those have to be asked for their times.
-    named = files_of(scan).select(_from_root(spark, root, F.col("uri")).alias("path"))
-    folder, empty = Location(spark, root), named.join(filled, "path", "left_anti").toLocalIterator()
-    times = [(path, folder.modified_ms(path)) for (path,) in empty]
-    if not times:
-        return filled
-    dated = spark.createDataFrame(times, "path string, ms bigint")
-    return filled.union(dated.select("path", F.lit(0), F.timestamp_millis("ms")))
 
 
 def files_of(scan: DataFrame) -> DataFrame:
@@ -99,6 +95,38 @@ def _scan(
     return reader.load([f"{folder}/{pattern}{inside}" for pattern in present])
 
 
+def _statuses_of(scan: DataFrame) -> DataFrame:
+    """``uri``, ``length`` and ``modificationTime`` of a scan's files, with no further request."""
+    spark = scan.sparkSession
+    jvm, package = spark._jvm, "org.apache.spark.sql.catalyst.encoders.AgnosticEncoders"
+    encoders, option = getattr(jvm, "org.apache.spark.sql.Encoders"), getattr(jvm, "scala.Option")
+    no_metadata = getattr(jvm, "org.apache.spark.sql.types.Metadata").empty()
+
+    def by_methods(class_name: str, **methods: Any) -> Any:
+        """An encoder that turns an object into a struct of what these methods return."""
+        field = getattr(jvm, f"{package}$EncoderField")
+        fields = [
+            field(name, encoder, True, no_metadata, option.apply(name), option.empty())
+            for name, encoder in methods.items()
+        ]
+        tag = getattr(jvm, "scala.reflect.ClassTag").apply(jvm.java.lang.Class.forName(class_name))
+        return getattr(jvm, f"{package}$JavaBeanEncoder")(tag, jvm.PythonUtils.toSeq(fields))
+
+    uri = by_methods("java.net.URI", toString=encoders.STRING())
+    status = by_methods(
+        "org.apache.hadoop.fs.FileStatus",
+        getPath=by_methods("org.apache.hadoop.fs.Path", toUri=uri),
+        getLen=encoders.scalaLong(),
+        getModificationTime=encoders.scalaLong(),
+    )
+    listed = scan._jdf.queryExecution().analyzed().relation().location().allFiles()
+    return DataFrame(spark._jsparkSession.createDataset(listed, status).toDF(), spark).select(
+        F.col("getPath.toUri.toString").alias("uri"),
+        F.col("getLen").alias("length"),
+        F.timestamp_millis("getModificationTime").alias("modificationTime"),
+    )
+
+
 def _not_starting(prefix: str) -> str:
     """A glob pattern for the visible names that don't start with a plain prefix."""
     stems = [(prefix[:length], prefix[length]) for length in range(1, len(prefix))]
