@@ -63,6 +63,16 @@ def test_gradients_equal_finite_differences(model):
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
+@pytest.mark.parametrize("unseen", [0, 100])
+def test_every_id_seen_in_training_has_its_own_symbol(unseen):
+    counts = np.append(np.zeros(unseen), np.ones(50_258 - unseen))
+    model = AttentionModel.untrained(counts)
+    symbol_of = model.vocabulary.symbol_of
+    assert (np.bincount(symbol_of)[symbol_of[unseen:]] == 1).all()
+    score = model.log_probabilities(np.full(5000, 50_000), np.array([0, 5000]))
+    assert score == pytest.approx([-5001 * math.log(counts.sum())], rel=1e-4)
+
+
 @pytest.mark.parametrize("broadcast_words", [0, 30, 10**6])
 def test_the_baseline_is_exact_however_many_words_are_broadcast(trained, broadcast_words):
     scorer, training, scored = trained

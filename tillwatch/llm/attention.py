@@ -3,7 +3,7 @@
 It is one attention block: embeddings, a masked head with a learned bias per distance, a residual
 path and a tanh layer. With a single head, the key projection folds into the query's. The output is
 a two-level softmax, first a class of similarly frequent symbols and then a symbol in it, which
-gives a proper distribution for the cost of some fifty logits a token.
+gives a proper distribution for far fewer logits a token than there are symbols.
 """
 
 from dataclasses import dataclass, replace
@@ -21,6 +21,9 @@ WINDOWS_PER_BATCH = 1024
 # Attention goes through a batch in blocks whose intermediate arrays fit a core's own cache.
 _WINDOWS_IN_CACHE = 128
 
+# A class of rare symbols can be large, so its logits are computed this many at a time.
+_MAX_LOGITS = 2**22
+
 # Powers of two are quicker to take than powers of e.
 _LOG2_E = 1 / log(2)
 
@@ -37,14 +40,15 @@ class Shape:
         width: the length of embeddings and hidden states, an even number.
         window: the tokens that attend to each other.
         stride: how many of them, the last, a window predicts from. The others are context only.
-        symbols: the most ids with an embedding of their own, counting one for all the rest.
+        symbols: the most ids with an embedding of their own, counting one for all the rest. By
+            default every id that occurs in training has one.
         classes: the most classes at the output.
     """
 
     width: int = 16
     window: int = 24
     stride: int = 16
-    symbols: int = 4096
+    symbols: int | None = None
     classes: int = 24
 
 
@@ -76,7 +80,7 @@ class Vocabulary:
 
     Attributes:
         symbol_of: the symbol of each id. The last id stands for the end of a text.
-        log_share: for each id, the log of its share of its symbol; 0 unless it is a rare one.
+        log_share: for each id, the log of its share of its symbol; 0 if it has its own.
         frequency: each symbol's share of the training tokens, smoothed.
         class_bounds: where each class of symbols starts.
     """
@@ -88,9 +92,10 @@ class Vocabulary:
 
     @classmethod
     def of(cls, id_counts: np.ndarray, shape: Shape) -> "Vocabulary":
-        """Give the end and the most frequent ids their own symbols, and the others one together."""
+        """Give the end and the ids that occur their own symbols, and the others one together."""
         priority = np.append(id_counts[:-1], np.inf)
-        own = np.argsort(-priority, kind="stable")[: min(shape.symbols, len(priority)) - 1]
+        most = len(priority) if shape.symbols is None else shape.symbols - 1
+        own = np.argsort(-priority, kind="stable")[:most]
         own = own[priority[own] > 0]
         own = own[np.argsort(-id_counts[own], kind="stable")]
         symbol_of = np.full(len(id_counts), len(own), np.min_scalar_type(len(own)))
@@ -213,13 +218,14 @@ class AttentionModel:
                 slopes and (slopes.class_output, d_states[rows]),
             )
         for (low, high), (start, end) in zip(pairwise(vocabulary.class_bounds), pairwise(bounds)):
-            odds[start:end] *= _softmax(
-                weights.symbol_output[low:high],
-                vocabulary.frequency[low:high],
-                states[start:end],
-                targets[start:end] - low,
-                slopes and (slopes.symbol_output[low:high], d_states[start:end]),
-            )
+            for rows in _blocks(end, max(_MAX_LOGITS // (high - low), 1), start):
+                odds[rows] *= _softmax(
+                    weights.symbol_output[low:high],
+                    vocabulary.frequency[low:high],
+                    states[rows],
+                    targets[rows] - low,
+                    slopes and (slopes.symbol_output[low:high], d_states[rows]),
+                )
 
         back = np.empty_like(order)
         back[order] = np.arange(len(order))
@@ -359,8 +365,8 @@ def _softmax(
     return chosen
 
 
-def _blocks(count: int, size: int) -> list[slice]:
-    return [slice(start, min(start + size, count)) for start in range(0, count, size)]
+def _blocks(end: int, size: int, first: int = 0) -> list[slice]:
+    return [slice(start, min(start + size, end)) for start in range(first, end, size)]
 
 
 def _product(stacked: np.ndarray, matrix: np.ndarray) -> np.ndarray:

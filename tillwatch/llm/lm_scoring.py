@@ -31,7 +31,7 @@ BROADCAST_WORDS = 2**20
 
 _WARM_UP_RATE, _RATE = 0.1, 0.01
 _WORDS_PER_TALLY = 2**22
-_PARAMETER_BLOCKS = 64
+_MIN_BLOCKS, _MAX_BLOCK_PARAMETERS = 64, 2**11
 _COPIES_PER_TASK = 1024
 _STOPS = byte_set(b".,")
 
@@ -229,7 +229,9 @@ def _train_copy(
         for batch in np.array_split(shuffled, math.ceil(len(shuffled) / WINDOWS_PER_BATCH)):
             trainer.step(windows.take(batch), _RATE)
     if trainer.tokens:
-        blocks = np.array_split(trainer.model.parameters, _PARAMETER_BLOCKS)
+        parameters = trainer.model.parameters
+        block_count = max(_MIN_BLOCKS, math.ceil(len(parameters) / _MAX_BLOCK_PARAMETERS))
+        blocks = np.array_split(parameters, block_count)
         yield {
             "copy": [TaskContext.get().partitionId()] * len(blocks),
             "block": range(len(blocks)),
