@@ -138,6 +138,22 @@ def test_markets_run_until_nobody_would_move(spark):
     assert set(bag(markets.local_markets(payments(spark, rows)), "community_id")) == {("M00",)}
 
 
+def test_customers_who_stay_in_their_market_send_nothing_again(spark, monkeypatch):
+    rows = [row for number in range(200) for row in paid(1, f"settled {number}", "town shop")]
+    for place in range(5):
+        rows += paid(2 * place + 1, f"C{place}", f"M{place}")
+        rows += paid(2 * place + 2, f"C{place}", f"M{place + 1}")
+    apply, sent = markets._Propagation._apply, []
+
+    def count_and_apply(propagation, changes):
+        sent.append(changes.count())
+        return apply(propagation, changes)
+
+    monkeypatch.setattr(markets._Propagation, "_apply", count_and_apply)
+    assert markets.local_markets(payments(spark, rows)).count() == 212
+    assert sent[0] == 210 and 0 < max(sent[1:]) <= 20
+
+
 def customers_by_merchant():
     """Baskets of every width, among them a few that hold all merchants."""
     draw, customers = random.Random(6), defaultdict(set)

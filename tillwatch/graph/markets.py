@@ -1,16 +1,22 @@
 """Local markets: groups of customers and merchants that mostly trade among themselves."""
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.graph.components import connected_components
-from tillwatch.graph.network import Network, both_ways, id_of, is_customer, node_columns, paid_pairs
+from tillwatch.graph.network import both_ways, id_of, is_customer, node_columns, paid_pairs
 from tillwatch.operators.joins import Lookup
+from tillwatch.session import tasks_for
 from tillwatch.workspace import IterationState, materialize
 
 # Ties are whole numbers, which add up alike in any order. This is an undiscounted single payment.
 _FULL_TIE = 10**6
 
+# The changes of at most this many sweeps are kept beside the merchants' summed support.
+_MAX_OPEN_CHANGES = 8
+
 
 def local_markets(payments: DataFrame) -> DataFrame:
     """Every customer and merchant with its market, found by label propagation.
@@ -31,19 +37,15 @@ def local_markets(payments: DataFrame) -> DataFrame:
     links = materialize(paid_pairs(payments).groupBy("customer", "merchant").count())
     sizes = both_ways(links).groupBy("node").agg(F.count("*").alias("link_count"))
     nodes = Lookup.of(sizes, ["node"])
-    start = nodes.table.filter(~is_customer()).selectExpr("node", "node AS market")
-
-    with Network(_with_ties(links, nodes)) as network:
-        merchants = IterationState(start)
-        while True:
-            customers = _settle(network, merchants)
-            if (leanings := _leaning_markets(network, customers, merchants.rows)).isEmpty():
-                break
-            merged = Lookup.of(connected_components(leanings).toDF("market", "leader"), ["market"])
-            moved = merged.attach(merchants.rows, spread_by="node", how="left")
-            merchants.advance(moved.select("node", F.coalesce("leader", "market").alias("market")))
-
-    members = merchants.rows.union(customers)
+    start = nodes.table.filter(~is_customer()).selectExpr("node AS merchant", "node AS market")
+
+    with _Propagation(materialize(_with_ties(links, nodes)), start) as propagation:
+        propagation.settle()
+        while not (leanings := propagation.leaning_markets()).isEmpty():
+            propagation.merge(connected_components(leanings).toDF("market", "leader"))
+            propagation.settle()
+        members = materialize(propagation.members())
+
     namesake = F.struct(is_customer(), F.col("inside_share") < 0.5, "node")
     markets = members.groupBy("market").agg(
         id_of(F.min_by("node", namesake)).alias("community_id"),
@@ -69,46 +71,133 @@ def _with_ties(links: DataFrame, nodes: Lookup) -> DataFrame:
     return tied.withColumn("tie", F.ceil("tie"))
 
 
-def _settle(network: Network, merchants: IterationState) -> DataFrame:
-    """Let both sides move in turn until the merchants stay put. Returns the customers."""
-    before = None
-    while (now := _fingerprint(merchants.rows)) != before:
-        before = now
-        merchants.advance(_vote(network, _vote(network, merchants.rows)))
-    return materialize(_vote(network, merchants.rows))
-
-
-def _leaning_markets(network: Network, customers: DataFrame, merchants: DataFrame) -> DataFrame:
-    """The markets whose ties to another outweigh those within, each with that other market."""
-    sent = network.send(customers.select("node", F.col("market").alias("other")))
-    ties = sent.groupBy("node", "other").agg(F.sum("tie").alias("tie")).join(merchants, "node")
-    is_own = F.col("node") == F.col("neighbour")
-    # A tie within a market appears twice, so the others count double.
-    strength = F.struct(F.when(is_own, 1).otherwise(2) * F.col("tie"), is_own, "neighbour")
-    return materialize(
-        both_ways(ties.select("market", "other", "tie"), ("market", "other"))
-        .groupBy("node", "neighbour")
-        .agg(F.sum("tie").alias("tie"))
-        .groupBy("node")
-        .agg(F.max_by("neighbour", strength).alias("neighbour"))
-        .filter(~is_own)
-    )
+class _Propagation:
+    """The moves of both sides, of which a sweep shuffles only what has changed.
 
+    The links are cached by customer inside the ``with`` block, so customers choose where their
+    links lie. A merchant chooses by its support, the ``votes`` and payments (``paid``) of its
+    customers in each market, to which only customers who move send changes.
+    """
 
-def _vote(network: Network, one_side: DataFrame) -> DataFrame:
-    """The strongest market of each node on the other side."""
-    support = (
-        network.send(one_side.select("node", "market"))
-        .groupBy("node", "market")
-        .agg(F.sum("tie").alias("votes"), F.sum("count").alias("paid"))
-    )
-    strongest = F.struct("votes", F.xxhash64("market"))
-    return support.groupBy("node").agg(
-        F.max_by("market", strongest).alias("market"),
-        (F.max_by("paid", strongest) / F.sum("paid")).alias("inside_share"),
+    def __init__(self, links: DataFrame, start: DataFrame):
+        spark = links.sparkSession
+        tasks = tasks_for(spark, links.count(), at_least=spark.sparkContext.defaultParallelism)
+        self._links = links
+        self._held = links.repartition(tasks, "customer")
+        # ``was`` is the market in which the customers last saw the merchant.
+        unseen = start.selectExpr("*", "string(NULL) AS was", "double(NULL) AS inside_share")
+        self._merchants = Lookup.of(unseen, ["merchant"])
+        self._support = IterationState(start.selectExpr("*", "0L AS votes", "0L AS paid").limit(0))
+        self._changes: list[DataFrame] = []
+        self._sweeps = 0
+
+    def __enter__(self) -> "_Propagation":
+        # The planner knows how a cache is partitioned only once it is filled.
+        self._held.persist().count()
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self._held.unpersist()
+
+    def settle(self) -> None:
+        """Let both sides move in turn until the merchants stay put."""
+        while not (movers := self._merchants.table.filter(_has_moved())).isEmpty():
+            support = self._apply(self._customer_moves(movers.select("merchant")))
+            chosen = _strongest(support, "merchant").toDF("merchant", "choice", "share")
+            placed = self._merchants.table.join(chosen, "merchant", "left")
+            self._move(placed.withColumn("inside_share", F.coalesce("share", "inside_share")))
+
+    def merge(self, leaders: DataFrame) -> None:
+        """Move the merchants of each ``market`` to its ``leader``."""
+        merged = Lookup.of(leaders.withColumnRenamed("leader", "choice"), ["market"])
+        self._move(merged.attach(self._merchants.table, spread_by="merchant", how="left"))
+
+    def leaning_markets(self) -> DataFrame:
+        """The markets whose ties to another outweigh those within, each with that other market."""
+        support = self._all_support().withColumnsRenamed({"market": "other", "votes": "tie"})
+        ties = self._merchants.attach(support, spread_by="other").select("market", "other", "tie")
+        is_own = F.col("node") == F.col("neighbour")
+        # A tie within a market appears twice, so the others count double.
+        strength = F.struct(F.when(is_own, 1).otherwise(2) * F.col("tie"), is_own, "neighbour")
+        return materialize(
+            both_ways(ties, ("market", "other"))
+            .groupBy("node", "neighbour")
+            .agg(F.sum("tie").alias("tie"))
+            .filter(F.col("tie") > 0)
+            .groupBy("node")
+            .agg(F.max_by("neighbour", strength).alias("neighbour"))
+            .filter(~is_own)
+        )
+
+    def members(self) -> DataFrame:
+        """Every ``node`` with its ``market`` and ``inside_share``."""
+        placed = self._merchants.attach(self._held, "customer", like=self._links)
+        support = placed.withColumnsRenamed({"tie": "votes", "count": "paid"})
+        merchants = self._merchants.table.selectExpr("merchant AS node", "market", "inside_share")
+        return merchants.union(_strongest(_summed(support, "customer"), "customer"))
+
+    def _customer_moves(self, movers: DataFrame) -> DataFrame:
+        """Let the customers of these merchants choose again. Returns the changes in support."""
+        near = self._held
+        if self._sweeps:
+            reached = Lookup.of(movers, ["merchant"]).attach(near, "customer", like=self._links)
+            customers = reached.select("customer").distinct().hint("shuffle_hash")
+            near = near.join(customers, "customer", "left_semi")
+        weighed, choices = self._merchants.attach(near, "customer", like=self._links), []
+        for market in ("was", "market"):
+            votes = F.sum("tie").over(Window.partitionBy("customer", market))
+            weighed = weighed.withColumn(f"{market}_votes", votes)
+            choice = F.max_by(market, _strength(f"{market}_votes", market))
+            choices.append(choice.over(Window.partitionBy("customer")).alias(market))
+        return (
+            weighed.select("merchant", "tie", "count", *choices)
+            .filter(_has_moved())
+            .selectExpr("merchant", "stack(2, market, tie, count, was, -tie, -count)")
+            .toDF(*self._support.rows.columns)
+            .dropna(subset=["market"])
+        )
+
+    def _apply(self, changes: DataFrame) -> DataFrame:
+        """Change the support. Returns that of at least the merchants concerned."""
+        # The first sweeps concern nearly every merchant, so they may as well rewrite it all.
+        is_due = len(self._changes) >= min(self._sweeps // 3, _MAX_OPEN_CHANGES)
+        self._sweeps += 1
+        if is_due:
+            self._support.advance(_summed(self._all_support().union(changes), "merchant"))
+            self._changes = []
+            return self._support.rows
+        self._changes.append(materialize(_summed(changes, "merchant")))
+        concerned = Lookup.of(self._changes[-1].select("merchant").distinct(), ["merchant"])
+        return _summed(concerned.attach(self._all_support(), spread_by="market"), "merchant")
+
+    def _all_support(self) -> DataFrame:
+        return reduce(DataFrame.union, self._changes, self._support.rows)
+
+    def _move(self, merchants: DataFrame) -> None:
+        """Move each merchant to its ``choice``, if it has one."""
+        market = F.coalesce("choice", "market").alias("market")
+        moved = merchants.select("merchant", market, F.col("market").alias("was"), "inside_share")
+        self._merchants = Lookup.of(moved, ["merchant"])
+
+
+def _has_moved() -> Column:
+    return ~F.col("was").eqNullSafe(F.col("market"))
+
+
+def _strength(votes: str, market: str) -> Column:
+    return F.struct(votes, F.xxhash64(market))
+
+
+def _summed(support: DataFrame, side: str) -> DataFrame:
+    """One row per node of a side and market, unless its support cancels out."""
+    sums = [F.sum(name).alias(name) for name in ("votes", "paid")]
+    return support.groupBy(side, "market").agg(*sums).filter("votes != 0 OR paid != 0")
+
+
+def _strongest(support: DataFrame, side: str) -> DataFrame:
+    """The strongest ``market`` of each node of a side, and its ``inside_share`` there."""
+    strength = _strength("votes", "market")
+    return support.groupBy(side).agg(
+        F.max_by("market", strength).alias("market"),
+        (F.max_by("paid", strength) / F.sum("paid")).alias("inside_share"),
     )
-
-
-def _fingerprint(merchants: DataFrame) -> int | None:
-    """A hash of which merchant is in which market."""
-    return merchants.agg(F.bit_xor(F.xxhash64("node", "market"))).first()[0]
