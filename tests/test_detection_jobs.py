@@ -31,7 +31,7 @@ from tillwatch.jobs.run import ingest_and_detect
 from tillwatch.jobs.waves import Wave
 from tillwatch.rules import Rules
 from tillwatch.sources.chunk_readers import FolderReader
-from tillwatch.sources.folder import list_files, read_lines
+from tillwatch.sources.folder import files_of, list_files, read_lines
 from tillwatch.store import Store
 from tillwatch.streaming.detection import StreamingDetection
 
@@ -140,6 +140,18 @@ def test_files_read_in_several_scans_are_judged_in_one_wave(spark, pending):
     assert_finished(pending)
 
 
+def test_a_batch_lists_only_its_own_files(pending):
+    listed = []
+
+    def count_files(scan):
+        listed.append(len(scan.inputFiles()))
+        return files_of(scan)
+
+    with mock.patch("tillwatch.sources.chunk_readers.files_of", count_files):
+        batch_job(pending, wave_size=2).run(max_chunks=2)
+    assert listed == [2]
+
+
 def test_a_crash_after_any_write_loses_and_doubles_nothing(spark, doomed):
     def check(store):
         with pytest.raises(Crash):

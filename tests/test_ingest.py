@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import ODD_AMOUNTS, ODD_IDS
 from tests.support import PAYMENT_HEADER, Crash, bag, crash_after_writes, mapping, payments
+from tillwatch.filesystem import Location
 from tillwatch.jobs import loading
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.schemas import PAYMENT_FILES, MissingColumnsError
-from tillwatch.sources.chunk_files import read_chunk_files
+from tillwatch.sources.chunk_files import folders_between, read_chunk_files
 from tillwatch.sources.exports import read_importance, read_payments
 from tillwatch.sources.folder import list_files, read_lines
 from tillwatch.sources.sample import Sample
@@ -49,6 +50,16 @@ def test_each_chunk_is_one_ordered_file_and_one_pending_row(spark, store, lot_si
         assert Path(store.root, entry.path).read_text().startswith(f"{PAYMENT_HEADER}\n")
 
 
+@pytest.mark.parametrize(("first", "last"), [(0, 0), (0, 99), (7, 213), (100, 229)])
+def test_a_pattern_covers_just_a_range_of_chunk_folders(spark, tmp_path, first, last):
+    folders = [f"lot=0/chunk_id=chunk_ab_{seq:012}" for seq in range(230)]
+    for folder in folders:
+        (tmp_path / folder).mkdir(parents=True)
+    pattern = folders_between(f"{folders[first]}/a_b.csv", f"{folders[last]}/c.csv")
+    found = Location(spark, str(tmp_path)).matches(pattern)
+    assert [int(path[-12:]) for path in found] == list(range(first, last + 1))
+
+
 def test_odd_values_survive_the_files(spark, store):
     texts = [*ODD_IDS, "two\nlines", "a\r\nb", "\t", '""', "#", "\\", "\0", PAYMENT_HEADER]
     rows = [{}] + [{"customer": text, "category": text} for text in texts]

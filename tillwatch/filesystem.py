@@ -41,6 +41,10 @@ class Location:
         found = self._files.globStatus(self._to_path(self._path, pattern)) or []
         return sorted(status.getPath().toString() for status in found)
 
+    def has_match(self, pattern: str) -> bool:
+        """Whether anything inside the folder matches a glob pattern."""
+        return bool(self._files.globStatus(self._to_path(self._path, pattern)))
+
     def size_bytes(self) -> int:
         """The size of all files in the folder and below."""
         return self._files.getContentSummary(self._path).getLength()

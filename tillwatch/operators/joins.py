@@ -169,6 +169,12 @@ class Lookup:
         salted, table = hot.spread(rows, [spread_by]), hot.replicate(self.table)
         return join_null_safe(salted, table, [*self._keys, *hot.salts], how).drop(*hot.salts)
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """Leave out the rows without a match, if that takes no shuffle. Otherwise all are kept."""
+        if not self._is_small:
+            return rows
+        return join_null_safe(rows, F.broadcast(self.table), self._keys, "left_semi")
+
 
 def attach_all(rows: DataFrame, lookups: Iterable[Lookup], spread_by: str) -> DataFrame:
     """Left-join several lookups to ``rows``."""

@@ -121,8 +121,9 @@ def _lowest_weights(candidates: Chunks, weights: Weights, rules: Rules) -> DataF
     """Keep the weights in the lowest share, each with the picks that its copies take up."""
     top = candidates.rows.select(*MERCHANT_IN_CHUNK, "customer_name", "transaction_count")
     most_top = None if candidates.max_rows is None else candidates.max_rows // rules.one_in + 1
+    wanted = Lookup.of(top, weights.keys)
     ranked = over_groups(
-        join_in_tiles(materialize(top), weights.counts, weights.keys),
+        join_in_tiles(wanted.table, wanted.narrow(weights.counts), weights.keys),
         by=["merchant_id", "chunk_seq"],
         order=["weight", "customer_name"],
         measures={"rows_through": running_sum("copies"), "weight_count": group_sum("copies")},

@@ -155,6 +155,20 @@ def lot_of(path: Column | str) -> Column:
     return F.substring_index(path, "/", _PATH_DEPTH - 2)
 
 
+def folders_between(first: str, last: str) -> str:
+    """A glob pattern for the chunk folders from one such path to another of the same lot."""
+    ends = [path.rpartition("/")[0].rpartition("_") for path in (first, last)]
+    (stem, _, low), (_, _, high) = ends
+    numbers, seq = [], int(low)
+    while seq <= int(high):
+        free = 0
+        while seq % 10 ** (free + 1) == 0 and seq + 10 ** (free + 1) - 1 <= int(high):
+            free += 1
+        numbers.append(str(seq).zfill(len(low))[: len(low) - free] + "?" * free)
+        seq += 10**free
+    return f"{stem}_{{{','.join(numbers)}}}"
+
+
 def _with_path(rows: DataFrame) -> DataFrame:
     return rows.withColumn("path", manifest_path("_metadata.file_path"))
 

@@ -16,7 +16,7 @@ from tillwatch.filesystem import Location
 from tillwatch.operators.chunking import Chunks, in_chunks
 from tillwatch.operators.joins import Lookup
 from tillwatch.schemas import PAYMENT_FILES
-from tillwatch.sources.chunk_files import lot_of, manifest_path, read_chunk_files
+from tillwatch.sources.chunk_files import folders_between, lot_of, manifest_path, read_chunk_files
 from tillwatch.sources.folder import files_of, list_files, read_lines
 from tillwatch.sources.landed import parse_files
 
@@ -88,13 +88,12 @@ class FolderReader:
                 yield f"foreign-{first}", partial(self._read_foreign, wanted, foreign)
 
     def _read_own(self, files: DataFrame, lots: list[Row], count: int) -> FileContents:
-        """Scan the lots' folders. Spark opens only the files within the wanted range of paths."""
-        present = filter(Location(self.spark, self.root).exists, (lot.folder for lot in lots))
-        scan = read_chunk_files(self.spark, [f"{self.root}/{lot}" for lot in present], strict=False)
-        first, last = min(lot.first for lot in lots), max(lot.last for lot in lots)
-        in_range = scan.filter(F.col("path").between(first, last))
+        """Scan the wanted range of each lot, so a small batch of a long export stays cheap."""
+        ranges = (folders_between(lot.first, lot.last) for lot in lots)
+        present = filter(Location(self.spark, self.root).has_match, ranges)
+        scan = read_chunk_files(self.spark, [f"{self.root}/{one}" for one in present], strict=False)
         bounded = F.broadcast(files)
-        rows = in_range.join(bounded, "path")
+        rows = scan.join(bounded, "path")
         found = files_of(scan).select(manifest_path("uri").alias("path")).join(bounded, "path")
         return FileContents(
             chunks=Chunks(rows, count, max(lot.rows for lot in lots)),
