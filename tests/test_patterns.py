@@ -156,3 +156,15 @@ def brute_force(rows, total, weights, rules):
     males, females = (len({row.customer for row in rows if row.gender == code}) for code in "MF")
     if rules.females_above < females < males:
         yield "DEI-NEEDED", ""
+
+
+def test_running_totals_are_needed_only_for_merchants_that_end_up_busy(spark):
+    rules, counts = Rules(busy_above=4), {"grows": 5, "at the line": 4, "known": 1, "small": 1}
+    rows = [row for name, count in counts.items() for row in shoppers(count, name)]
+    digest = patterns.stored_digest(cut_into_chunks(payments(spark, rows), 3), rules)
+    busy = upgrade.ever_busy(digest, opening(spark, known=4, small=None), rules)
+    assert set(bag(busy.rows, "merchant_id", "chunk_seq")) == {
+        ("grows", 0),
+        ("grows", 1),
+        ("known", 3),
+    }

@@ -97,7 +97,8 @@ def judge_digest(
 ) -> Findings:
     """Derive all findings from a ``stored_digest``."""
     ledger = upgrade.ledger_of(digest, opening, rules)
-    candidates = upgrade.at_busy_merchants(digest, ledger, rules)
+    busy = upgrade.ever_busy(digest, opening, rules)
+    candidates = upgrade.at_busy_merchants(busy, upgrade.ledger_of(busy, opening, rules), rules)
     upgrades = upgrade.picked_customers(candidates, weights, rules).select("*", *UPGRADE.tags())
     children = digest.rows.filter("small_ticket").select("*", *CHILD.tags())
     gaps = _with_gender_gap(activity.per_merchant(digest.rows), rules)

@@ -60,6 +60,21 @@ def ledger_of(ranked: Chunks, opening: DataFrame, rules: Rules) -> DataFrame:
     return with_running_totals(counts, opening, rules, chunk_count=ranked.count)
 
 
+def ever_busy(ranked: Chunks, opening: DataFrame, rules: Rules) -> Chunks:
+    """The ranked customers of at least those merchants that are busy after the last chunk.
+
+    Totals only rise, so no other merchant is eligible anywhere or needs its running totals.
+    """
+    entries = per_merchant(ranked.rows).select("merchant_id", "chunk_count")
+    totals = (
+        entries.union(opening.select("merchant_id", "total_transactions"))
+        .groupBy("merchant_id")
+        .agg(F.sum("chunk_count").alias("total"))
+    )
+    busy = Lookup.of(totals.filter(rules.is_busy(F.col("total"))).drop("total"), ["merchant_id"])
+    return replace(ranked, rows=busy.narrow(ranked.rows))
+
+
 def at_busy_merchants(ranked: Chunks, ledger: DataFrame, rules: Rules) -> Chunks:
     """The top customers of the merchants that the ledger shows as eligible in that chunk."""
     eligible = ledger.filter("eligible").select(*MERCHANT_IN_CHUNK)
