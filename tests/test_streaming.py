@@ -136,6 +136,14 @@ def test_a_clock_that_steps_back_makes_nothing_new_again(spark, tmp_path, kind):
     assert job.table.has("batch-1") and bag(job.table.read()) == before and before.total() == 1
 
 
+def test_distinct_payments_are_written_once_and_outlast_a_batch_of_repeats(spark, tmp_path):
+    rows = payments(spark, [row for name in "ababac" for row in paid(1, name)])
+    job = DistinctPayments(spark, str(tmp_path))
+    with mock.patch("tillwatch.streaming.sightings.materialize", side_effect=Crash):
+        replay(job, [(rows.selectExpr("*", "row_no div 6 AS third"), "third")], deliveries=3)
+    assert bag(job.table.read(), "customer", "row_no") == {("a", 0): 1, ("b", 3): 1, ("c", 15): 1}
+
+
 def test_state_is_read_only_from_the_buckets_that_a_batch_touches(spark, tmp_path):
     table = BucketedTable(spark, str(tmp_path), {"id": "bigint", "n": "bigint"}, ["id", "n"])
     table.upsert(spark.range(100).selectExpr("id", "1 AS n"), "first")

@@ -22,7 +22,11 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_starting = Lock()
+# A task groups all the rows of its split in memory, where they take ten times their Parquet size.
+SPLIT_BYTES = 16 * 2**20
+_SCAN_SETTINGS = {"spark.sql.files.maxPartitionBytes": str(SPLIT_BYTES)}
+
+_adjusting = Lock()
 
 
 class StreamJob(ABC):
@@ -54,7 +58,7 @@ class StreamJob(ABC):
 
     def start(self, *streams: DataFrame, keep_polling: bool = False) -> StreamingQuery:
         """Start or resume. The query ends once it has caught up, unless it should keep polling."""
-        with _stream_settings(self.spark):
+        with default_settings(self.spark, STATE_SETTINGS | _SCAN_SETTINGS):
             return (
                 self.transform(*streams)
                 .writeStream.outputMode(self.output_mode)
@@ -80,10 +84,10 @@ def trigger(keep_polling: bool) -> dict[str, str | bool]:
 
 
 @contextmanager
-def _stream_settings(spark: SparkSession) -> Iterator[None]:
-    """Adjust the session for the block. A query copies the settings when it starts."""
-    with _starting:
-        changes = {key: spark.conf.get(key, value) for key, value in STATE_SETTINGS.items()}
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the block, set what the session leaves open. A query copies that when it starts."""
+    with _adjusting:
+        changes = {key: spark.conf.get(key, value) for key, value in settings.items()}
         before = {key: spark.conf.get(key, None) for key in changes}
         _apply(spark, changes)
         try:

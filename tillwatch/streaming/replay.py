@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.filesystem import Location
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import SPLIT_BYTES, StreamJob, default_settings
 from tillwatch.workspace import new_scratch_folder, scratch_scope
 
 MIN_DELIVERIES = 2
 DELIVERED_ROWS_PER_CORE = 5_000_000
 
+# With a file open per delivery, a task needn't sort its rows by delivery, and so spills none.
+_STAGING_SETTINGS = {"spark.sql.maxConcurrentOutputFileWriters": "16"}
+_STAGED_PARQUET = {"compression": "zstd", "parquet.block.size": str(SPLIT_BYTES // 2)}
+
 
 def replay(
     job: StreamJob, sources: Sequence[tuple[DataFrame, str]], deliveries: int | None = None
@@ -45,7 +49,9 @@ def _stage(rows: DataFrame, column: str, deliveries: int, folder: Location) -> D
     shares = [number / deliveries for number in range(1, deliveries + 1)]
     borders = rows.agg(F.percentile_approx(key, shares, 50 * deliveries)).first()[0] or []
     numbered = rows.withColumn("delivery", _range_number(key, borders[:-1]))
-    numbered.write.partitionBy("delivery").parquet(f"{folder.path}/waiting")
+    writer = numbered.write.options(**_STAGED_PARQUET).partitionBy("delivery")
+    with default_settings(spark, _STAGING_SETTINGS):
+        writer.parquet(f"{folder.path}/waiting")
     Location(spark, feed := f"{folder.path}/delivered").make_folder()
     return spark.readStream.schema(rows.schema).parquet(feed, recursiveFileLookup=True)
 

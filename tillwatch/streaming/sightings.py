@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.store import Table
+from tillwatch.store.table import APPEND
 from tillwatch.streaming.job import StreamJob
 from tillwatch.workspace import materialize
 
@@ -33,12 +34,31 @@ class FirstSightings:
 
     def new_in(self, batch: DataFrame, label: str) -> DataFrame:
         """The rows of a batch of that aggregate whose keys no earlier batch had."""
-        seen, latest = materialize(batch), self._marks.read().first()
-        before = latest and latest["before" if self._marks.has(label) else "through"]
+        seen, before = materialize(batch), self._mark_before(label)
         mark = F.lit(before).cast("bigint")
         through = F.greatest(F.max("row_no"), mark)
         self._marks.replace(seen.agg(mark.alias("before"), through.alias("through")), label)
-        return seen if before is None else seen.filter(F.col("row_no") > before)
+        return _beyond(seen, before)
+
+    def append_new(self, batch: DataFrame, table: Table, label: str) -> None:
+        """Append the rows of ``new_in`` to a table that gets them of every batch, and no others.
+
+        The mark is raised by the table's latest append, so the batch is written only once.
+        """
+        if not self._marks.has(label):
+            appended = [part.label for part in table.parts() if part.kind == APPEND]
+            latest = table.read_part(appended[-1]) if appended else table.read()
+            mark = F.greatest(F.max("row_no"), F.lit(self._mark_before(label)).cast("bigint"))
+            self._marks.replace(latest.agg(*[mark.alias(name) for name in MARKS]), label)
+        table.append(_beyond(batch, self._mark_before(label)), label)
+
+    def _mark_before(self, label: str) -> int | None:
+        latest = self._marks.read().first()
+        return latest and latest["before" if self._marks.has(label) else "through"]
+
+
+def _beyond(rows: DataFrame, mark: int | None) -> DataFrame:
+    return rows if mark is None else rows.filter(F.col("row_no") > mark)
 
 
 class DistinctPayments(StreamJob):
@@ -58,4 +78,4 @@ class DistinctPayments(StreamJob):
         return self._sightings.track(payments, keys, F.min_by("amount", "row_no").alias("amount"))
 
     def store_batch(self, batch: DataFrame, label: str) -> None:
-        self.table.append(self._sightings.new_in(batch, label), label)
+        self._sightings.append_new(batch, self.table, label)
