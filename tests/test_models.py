@@ -4,9 +4,12 @@ import logging
 import math
 import os
 import random
+import re
 import sys
 import zlib
 from functools import partial
+from itertools import pairwise
+from unittest import mock
 
 import numpy as np
 import pandas as pd
@@ -14,7 +17,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_tables import write_odd_tables
-from tests.support import frame, importance, mapping, paid, payments
+from tests.support import frame, importance, mapping, paid, payments, physical_plan
 from tillwatch.models import anomalies, fraud, recommendations, weights
 from tillwatch.parallel import concurrently
 from tillwatch.plans import learning
@@ -57,6 +60,17 @@ def test_fraud_scores_beat_ranking_by_amount(spark, large_dir, caplog):
     assert caplog.records[-1].args == pytest.approx((area,))
 
 
+def test_no_track_record_is_shuffled_with_the_payments(cramped, tmp_path):
+    export = payments(cramped, paid(3, fraud=0, step=1, category="food"))
+    fraud.fit_fraud_model(export, str(tmp_path))
+    model = {"base_rate": 0.5, "intercept": 0.0, "weights": dict.fromkeys(fraud.FEATURES, 1.0)}
+    with mock.patch.object(fraud, "load_parameters", return_value=model):
+        steps = physical_plan(fraud.score_payments(export, str(tmp_path))).splitlines()
+    shuffled = [rows for step, rows in pairwise(steps) if "Exchange" in step and "row_no" in rows]
+    assert len(shuffled) == len(fraud.SUBJECTS)
+    assert not any(re.search(r"_record#\d+[,\]]", columns) for columns in shuffled)
+
+
 def test_a_payments_own_label_does_not_move_its_score(spark, tmp_path):
     rows = [
         {"merchant": f"M{n % 5}", "step": n, "amount": 1.0 + n % 7, "fraud": int(n % 15 == 0)}

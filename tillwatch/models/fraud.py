@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import is_finite
 from tillwatch.functions.times import hour_of_step
 from tillwatch.models.parameters import load_parameters, save_parameters
-from tillwatch.operators.joins import Lookup, attach_all
+from tillwatch.operators.joins import Lookup
 from tillwatch.operators.ordered import accumulate_all
 from tillwatch.parallel import concurrently
 from tillwatch.workspace import materialize, scratch_scope
@@ -24,6 +24,12 @@ from tillwatch.workspace import materialize, scratch_scope
 SUBJECTS = ("merchant", "customer", "category", "hour")
 FEATURES = ["no_amount", *[f"{name}_{kind}" for name in SUBJECTS for kind in ("risk", "excess")]]
 
+# What the track records say of a payment. Unlike features these repeat, and so take little space.
+_FACTS = [f"{name}_{kind}" for name in SUBJECTS for kind in ("risk", "usual")]
+
+# Subjects with many records may need a shuffle, so they are joined while the rows are narrow.
+_JOIN_ORDER = ("customer", "merchant", "category", "hour")
+
 # A short track record is pulled toward the overall fraud rate as if by this many more payments.
 PRIOR_PAYMENTS = 100
 
@@ -46,9 +52,9 @@ def fit_fraud_model(payments: DataFrame, folder: str) -> None:
     weights, intercept = {}, math.log(base_rate / (1 - base_rate))
     if 0 < frauds < total:
         with scratch_scope():
-            features = _with_features(labelled, records, base_rate).select("fraud", *FEATURES)
+            facts = _with_facts(labelled, records, base_rate).select("fraud", "amount", *_FACTS)
             vector = array_to_vector(F.array(*FEATURES)).alias("features")
-            training = materialize(features).select("fraud", vector)
+            training = _with_features(materialize(facts)).select("fraud", vector)
             fitted = LogisticRegression(labelCol="fraud", regParam=1e-5, tol=1e-4).fit(training)
         weights, intercept = dict(zip(FEATURES, fitted.coefficients.tolist())), fitted.intercept
     save_parameters(spark, folder, base_rate=base_rate, weights=weights, intercept=intercept)
@@ -62,7 +68,7 @@ def score_payments(payments: DataFrame, folder: str) -> DataFrame:
     unseen = _prepared(payments).withColumn("fold", F.lit(None).cast("int"))
     terms = [F.col(feature) * weight for feature, weight in model["weights"].items()]
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model["intercept"]))))
-    scored = _with_features(unseen, records, model["base_rate"])
+    scored = _with_features(_with_facts(unseen, records, model["base_rate"]))
     return scored.select(*payments.columns, score.alias("score"))
 
 
@@ -81,8 +87,11 @@ def area_under_curve(scored: DataFrame) -> float | None:
 
 
 def _prepared(payments: DataFrame) -> DataFrame:
-    log_amount = F.when(is_finite("amount") & (F.col("amount") > 0), F.log1p("amount"))
-    return payments.withColumns({"hour": hour_of_step(), "log_amount": log_amount})
+    return payments.withColumn("hour", hour_of_step())
+
+
+def _log_amount() -> Column:
+    return F.when(is_finite("amount") & (F.col("amount") > 0), F.log1p("amount"))
 
 
 def _track_records(labelled: DataFrame, subject: str, folder: str) -> Lookup:
@@ -93,23 +102,35 @@ def _track_records(labelled: DataFrame, subject: str, folder: str) -> Lookup:
         F.count_if(is_fraud).alias("frauds"),
         F.array(*[F.count_if(fold) for fold in in_fold]).alias("payments_by_fold"),
         F.array(*[F.count_if(fold & is_fraud) for fold in in_fold]).alias("frauds_by_fold"),
-        F.avg("log_amount").alias("usual_log_amount"),
+        F.avg(_log_amount()).alias("usual_log_amount"),
     )
     records = labelled.groupBy(subject).agg(record.alias(f"{subject}_record"))
     return Lookup.of(records, [subject], f"{folder}/{subject}")
 
 
-def _with_features(rows: DataFrame, records: Sequence[Lookup], base_rate: float) -> DataFrame:
-    """Add the ``FEATURES``. Whatever is unknown about a payment counts as ordinary."""
-    features = {"no_amount": F.col("log_amount").isNull().cast("double")}
-    for subject in SUBJECTS:
+def _with_facts(rows: DataFrame, records: Sequence[Lookup], base_rate: float) -> DataFrame:
+    """Add the ``_FACTS``. Each record is reduced to its two before the next join."""
+    joined = rows
+    for subject in _JOIN_ORDER:
         record = F.col(f"{subject}_record")
         frauds = _outside_own_fold(record, "frauds") + PRIOR_PAYMENTS * base_rate
         rate = frauds / (_outside_own_fold(record, "payments") + PRIOR_PAYMENTS)
-        excess = F.col("log_amount") - record["usual_log_amount"]
-        features[f"{subject}_risk"] = F.log(rate / base_rate)
+        facts = {
+            f"{subject}_risk": F.log(rate / base_rate),
+            f"{subject}_usual": record["usual_log_amount"],
+        }
+        joined = records[SUBJECTS.index(subject)].attach(joined, "row_no", "left", like=rows)
+        joined = joined.withColumns(facts).drop(f"{subject}_record")
+    return joined
+
+
+def _with_features(facts: DataFrame) -> DataFrame:
+    """Add the ``FEATURES``. Whatever is unknown about a payment counts as ordinary."""
+    features = {"no_amount": F.col("log_amount").isNull().cast("double")}
+    for subject in SUBJECTS:
+        excess = F.col("log_amount") - F.col(f"{subject}_usual")
         features[f"{subject}_excess"] = F.coalesce(excess, F.lit(0.0))
-    return attach_all(rows, records, spread_by="row_no").withColumns(features)
+    return facts.withColumn("log_amount", _log_amount()).withColumns(features)
 
 
 def _outside_own_fold(record: Column, counter: str) -> Column:
