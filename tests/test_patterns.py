@@ -1,13 +1,14 @@
 """The three detectors at their thresholds, and against a brute-force version."""
 
+import random
 from collections import Counter, defaultdict
 from decimal import Decimal
 
 import pytest
 
-from tests.support import bag, importance, mapping, opening, paid, payments
+from tests.support import bag, importance, mapping, opening, paid, payments, physical_plan
 from tillwatch.operators import activity, ledger, patterns, small_ticket, upgrade
-from tillwatch.operators.chunking import as_one_chunk, cut_into_chunks
+from tillwatch.operators.chunking import Chunks, as_one_chunk, cut_into_chunks
 from tillwatch.rules import Rules
 from tillwatch.schemas import MissingColumnsError
 from tillwatch.sources.sample import Sample
@@ -168,3 +169,18 @@ def test_running_totals_are_needed_only_for_merchants_that_end_up_busy(spark):
         ("grows", 1),
         ("known", 3),
     }
+
+
+def test_unbroken_chunks_give_the_same_digest_without_a_shuffle(spark):
+    draw, rules = random.Random(8), Rules(one_in=2, min_payments=3)
+    names, amounts = [None, "", "a", "B", "é", "z"], [None, 0.005, -4.5, 29.99, 9e12, 1e20]
+    choices = {"customer": names, "merchant": names, "amount": amounts, "gender": [*"MFU", None]}
+    rows = [{name: draw.choice(values) for name, values in choices.items()} for _ in range(400)]
+    rows += paid(21_000, "beyond 64 bits", amount=9e12)
+    export = payments(spark, rows).coalesce(1).selectExpr("*", "least(row_no div 450, 3) chunk_seq")
+    shuffled, in_place = (
+        activity.chunk_digest(Chunks(export, 4, len(rows), unbroken), rules)
+        for unbroken in (False, True)
+    )
+    assert bag(in_place) == bag(shuffled) and in_place.dtypes == shuffled.dtypes
+    assert "Exchange" not in physical_plan(in_place)

@@ -13,7 +13,7 @@ MONEY = "decimal(15,2)"
 MONEY_TOTAL = "decimal(25,2)"
 
 _CENT = Decimal("0.01")
-_LOW_BITS = 20
+LOW_BITS = 20
 
 
 def money(name: str = "amount") -> Column:
@@ -44,9 +44,14 @@ def sum_cents(name: str = "cents") -> Column:
     The high and low bits are added apart. Huge amounts would overflow a single bigint, and adding
     wide decimals row by row doubles the cost of an aggregation.
     """
-    high = F.sum(F.shiftright(name, _LOW_BITS))
-    low = F.sum(F.col(name).bitwiseAND(2**_LOW_BITS - 1))
-    return (high * (_CENT * 2**_LOW_BITS) + low * _CENT).cast(MONEY_TOTAL)
+    high = F.sum(F.shiftright(name, LOW_BITS))
+    low = F.sum(F.col(name).bitwiseAND(2**LOW_BITS - 1))
+    return total_of_halves(high, low)
+
+
+def total_of_halves(high: Column, low: Column) -> Column:
+    """``MONEY_TOTAL`` from the sums of the ``LOW_BITS`` of cents and of the bits above them."""
+    return (high * (_CENT * 2**LOW_BITS) + low * _CENT).cast(MONEY_TOTAL)
 
 
 def total_or_zero(total: Column) -> Column:

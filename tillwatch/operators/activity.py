@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.numbers import cents, one_if, sum_cents
 from tillwatch.operators.chunking import Chunks
 from tillwatch.operators.ordered import group_sum, over_groups, place
+from tillwatch.operators.unbroken import rank_in_place
 from tillwatch.rules import DEFAULT_RULES, Rules
 from tillwatch.session import group_row_limit
 
@@ -65,14 +66,8 @@ def pair_activity(chunks: Chunks, *aggregates: Column) -> DataFrame:
     later steps per merchant need no shuffle of their own. Few customers pay a merchant twice
     within a chunk, so combining before that shuffle would gain nothing.
     """
-    rows = chunks.rows.select(
-        "chunk_seq",
-        F.col("merchant").alias("merchant_id"),
-        F.col("customer").alias("customer_name"),
-        cents().alias("cents"),
-        *gender_flags(),
-    )
-    if chunks.max_rows is not None and chunks.max_rows <= group_row_limit(rows.sparkSession):
+    rows = _pair_rows(chunks)
+    if _fit_a_task(chunks):
         sizing = [] if chunks.count is None else [chunks.tasks]
         rows = rows.repartition(*sizing, *_GROUP)
     return rows.groupBy("chunk_seq", "merchant_id", "customer_name").agg(
@@ -95,14 +90,18 @@ def chunk_digest(chunks: Chunks, rules: Rules = DEFAULT_RULES) -> DataFrame:
     These are the ``top_customers`` plus the customers marked ``small_ticket``, and every row
     also has the merchant's ``male_count`` and ``female_count``.
     """
-    activity = pair_activity(chunks, *amount_totals(), *gender_marks())
-    judged = activity.withColumn("small_ticket", is_small_ticket(rules))
-    ranked = _rank_customers(
-        judged.drop("priced_count", "total_amount"),
-        chunks,
-        male_count="is_male",
-        female_count="is_female",
-    )
+    if chunks.unbroken and _fit_a_task(chunks):
+        ranked = rank_in_place(_pair_rows(chunks))
+        ranked = ranked.withColumn("small_ticket", is_small_ticket(rules))
+    else:
+        activity = pair_activity(chunks, *amount_totals(), *gender_marks())
+        judged = activity.withColumn("small_ticket", is_small_ticket(rules))
+        ranked = _rank_customers(
+            judged.drop("priced_count", "total_amount"),
+            chunks,
+            male_count="is_male",
+            female_count="is_female",
+        )
     return ranked.filter(is_top_customer(rules) | F.col("small_ticket")).select(*DIGEST)
 
 
@@ -111,6 +110,21 @@ def per_merchant(ranked: DataFrame) -> DataFrame:
     return ranked.filter(F.col("place") == 1).drop("customer_name")
 
 
+def _pair_rows(chunks: Chunks) -> DataFrame:
+    return chunks.rows.select(
+        "chunk_seq",
+        F.col("merchant").alias("merchant_id"),
+        F.col("customer").alias("customer_name"),
+        cents().alias("cents"),
+        *gender_flags(),
+    )
+
+
+def _fit_a_task(chunks: Chunks) -> bool:
+    limit = group_row_limit(chunks.rows.sparkSession)
+    return chunks.max_rows is not None and chunks.max_rows <= limit
+
+
 def _rank_customers(activity: DataFrame, chunks: Chunks, **merchant_sums: str) -> DataFrame:
     measures = {
         "place": place(),

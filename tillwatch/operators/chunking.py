@@ -29,11 +29,13 @@ class Chunks:
         rows: payments, or totals of them; ``chunk_seq`` names the chunk and orders the chunks.
         count: how many chunks there are, if that is known.
         max_rows: the most payments that one chunk can hold, if that is known.
+        unbroken: whether the rows of each chunk are known to follow each other in one partition.
     """
 
     rows: DataFrame
     count: int | None = None
     max_rows: int | None = None
+    unbroken: bool = False
 
     @property
     def tasks(self) -> int:

@@ -96,7 +96,8 @@ class FolderReader:
         rows = scan.join(bounded, "path")
         found = files_of(scan).select(manifest_path("uri").alias("path")).join(bounded, "path")
         return FileContents(
-            chunks=Chunks(rows, count, max(lot.rows for lot in lots)),
+            # A file whose fields may span lines is never split, so one task reads all of it.
+            chunks=Chunks(rows, count, max(lot.rows for lot in lots), unbroken=True),
             files=found.selectExpr("chunk_seq", "path", "row_count AS data_lines", "true AS valid"),
         )
 
