@@ -25,6 +25,7 @@ from tillwatch import schemas
 from tillwatch.jobs import corrections, loading, maintenance, outbox, statistics
 from tillwatch.operators.detection_table import open_actions
 from tillwatch.schemas import IMPORTANCE_FILES
+from tillwatch.store import Store
 
 PAYMENT_LINE = "1,C,30,F,z,M,z,food,2.50,0"
 
@@ -111,6 +112,15 @@ def test_a_buffer_can_be_flushed_again_after_a_failure(spark, store, writes):
     assert sorted(customer for _, customer in published(store)) == ["", "new"]
 
 
+def test_a_flush_writes_about_one_file_per_run(cramped, tmp_path):
+    store, runs = Store(cramped, str(tmp_path)), 12
+    rows = [detection(f"C{number}", run=run) for number in range(30) for run in range(runs)]
+    assert outbox.flush(store, frame(cramped, schemas.DETECTION, rows), at(99)).count() == len(rows)
+    assert len(published(store)) == len(rows)
+    files = list(Path(store.detection_files.path).rglob("*.csv"))
+    assert runs <= len(files) < runs + cramped.sparkContext.defaultParallelism
+
+
 def test_an_export_has_a_folder_per_run(spark, store):
     rows = [("1", *detection(" a ")), ("2", *detection("b", run=60)), ("3",)]
     outbox.export(store, frame(spark, schemas.STORED_DETECTION, rows))

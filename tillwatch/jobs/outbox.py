@@ -10,7 +10,7 @@ from tillwatch import schemas
 from tillwatch.functions.text import stable_key
 from tillwatch.functions.times import ist_stamp, ist_text
 from tillwatch.operators.joins import join_null_safe
-from tillwatch.session import shuffle_partitions
+from tillwatch.session import shuffle_partitions, tasks_for
 from tillwatch.sources.chunk_files import LOSSLESS_CSV
 from tillwatch.store import Store
 from tillwatch.store.parts import Part
@@ -46,26 +46,30 @@ def flush(store: Store, buffer: DataFrame, flush_time: datetime) -> DataFrame:
     label = f"flush-{store.detections.next_number()}"
     with scratch_scope():
         new = materialize(join_null_safe(buffered, stored, identity, "left_anti"))
-        if new.isEmpty():
+        if (count := new.count()) == 0:
             log.info("no new detections to flush")
         else:
             stamps = {"detection_id": stable_key(*fields), "created_at": F.lit(flush_time)}
-            store.detections.append(new.withColumns(stamps), label)
+            tasks = tasks_for(store.spark, count, store.spark.sparkContext.defaultParallelism)
+            store.detections.append(_by_run(new.withColumns(stamps), tasks), label)
     publish(store)
     return store.detections.read_part(label).select(*schemas.STORED_DETECTION)
 
 
 def export(store: Store, detections: DataFrame) -> DataFrame:
     """Write stored detections as CSV, a folder per run, and return them as read back."""
-    # Ranges keep a small run in one file and spread a large one over many.
-    tasks = shuffle_partitions(store.spark)
-    spread = detections.repartitionByRange(tasks, "y_start_time", "detection_id")
+    spread = _by_run(detections, shuffle_partitions(store.spark))
     part = _write_csv(store, spread, "export", f"table-{store.detection_files.next_number()}")
     columns = dict.fromkeys(["run_stamp", *schemas.DETECTION], "string")
     reader = store.spark.read.schema(schemas.ddl(columns)).options(**LOSSLESS_CSV)
     return reader.csv(store.detection_files.path_of(part)).select(*columns)
 
 
+def _by_run(detections: DataFrame, tasks: int) -> DataFrame:
+    """A task writes a file per run. Ranges keep a small run in one and spread a large one."""
+    return detections.repartitionByRange(tasks, "y_start_time", "detection_id")
+
+
 def _write_csv(store: Store, detections: DataFrame, kind: str, label: str) -> Part:
     run_stamp = F.coalesce(ist_stamp("y_start_time"), F.lit("unknown")).alias("run_stamp")
     shown = detections.select(run_stamp, *schemas.DETECTION).withColumns(
