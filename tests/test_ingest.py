@@ -14,6 +14,7 @@ from tests.support import PAYMENT_HEADER, Crash, bag, crash_after_writes, mappin
 from tillwatch.filesystem import Location
 from tillwatch.jobs import loading
 from tillwatch.jobs.ingest import IngestJob
+from tillwatch.operators.parcels import deal_in_parcels
 from tillwatch.schemas import PAYMENT_FILES, MissingColumnsError
 from tillwatch.sources.chunk_files import folders_between, read_chunk_files
 from tillwatch.sources.exports import read_importance, read_payments
@@ -60,6 +61,18 @@ def test_a_pattern_covers_just_a_range_of_chunk_folders(spark, tmp_path, first,
     assert [int(path[-12:]) for path in found] == list(range(first, last + 1))
 
 
+def test_many_lots_are_staged_and_give_the_same_files(spark, store):
+    assert IngestJob(store, numbered(spark, 8), "x", chunk_size=2, lot_size=1).run() == 4
+    assert steps_per_file(store) == [[0, 1], [2, 3], [4, 5], [6, 7]]
+
+
+def test_rows_reach_their_task_unchanged_in_parcels(spark):
+    export = numbered(spark, 50)
+    dealt = deal_in_parcels(export, 4, F.col("step") % 4)
+    assert bag(dealt, "*", F.spark_partition_id()) == bag(export, "*", F.col("step") % 4)
+    assert deal_in_parcels(export.filter("step < 0"), 4, F.lit(0)).isEmpty()
+
+
 def test_odd_values_survive_the_files(spark, store):
     texts = [*ODD_IDS, "two\nlines", "a\r\nb", "\t", '""', "#", "\\", "\0", PAYMENT_HEADER]
     rows = [{}] + [{"customer": text, "category": text} for text in texts]

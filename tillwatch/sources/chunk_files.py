@@ -16,6 +16,7 @@ from tillwatch.filesystem import Location
 from tillwatch.functions.csv_fields import plain_number
 from tillwatch.functions.numbers import floor_div
 from tillwatch.operators.chunking import in_chunks
+from tillwatch.operators.parcels import deal_in_parcels
 from tillwatch.schemas import PAYMENT_FILES
 from tillwatch.session import shuffle_partitions
 from tillwatch.store.parts import path_safe
@@ -23,6 +24,9 @@ from tillwatch.workspace import new_scratch_path
 
 LOT_SIZE = 10_000
 
+# Up to this many lots, scanning the export for each costs less than a shuffled copy of it.
+_MAX_UNSTAGED_LOTS = 3
+
 # How the path of every file that ingest writes starts, seen from the store's root.
 OWN_FILES = f"{PAYMENT_FILES.folder}export="
 
@@ -69,11 +73,11 @@ class ChunkFiles:
     def deal_into_lots(self, rows: DataFrame, seqs: range) -> Iterator[tuple[range, DataFrame]]:
         """Each lot of a range of chunks, with its share of their ``rows``.
 
-        The rows of several lots are first staged lot by lot, so the export is scanned only once.
+        The rows of many lots are first staged lot by lot, so the export is scanned only once.
         """
         lots = list(self._lots(seqs))
-        if len(lots) == 1:
-            yield seqs, rows
+        if len(lots) <= _MAX_UNSTAGED_LOTS:
+            yield from ((lot, rows.filter(in_chunks(lot))) for lot in lots)
             return
         staged = new_scratch_path(self.spark)
         by_lot = rows.withColumn("lot", floor_div(F.col("chunk_seq"), self._lot_size))
@@ -90,7 +94,7 @@ class ChunkFiles:
         """
         tasks = min(len(lot), shuffle_partitions(self.spark))
         (
-            rows.repartitionById(tasks, (F.col("chunk_seq") % tasks).cast("int"))
+            deal_in_parcels(rows, tasks, F.col("chunk_seq") % tasks)
             .withColumn("chunk_id", self.chunk_id())
             .sortWithinPartitions("chunk_id", "row_no")
             .withColumn("amount", plain_number(F.col("amount")))
