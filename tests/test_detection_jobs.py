@@ -24,7 +24,7 @@ from tests.support import (
     side_by_side,
 )
 from tillwatch import schemas
-from tillwatch.jobs import corrections, maintenance
+from tillwatch.jobs import corrections, digests, maintenance
 from tillwatch.jobs.detect import DamagedChunkError, DetectionJob
 from tillwatch.jobs.ingest import IngestJob
 from tillwatch.jobs.run import ingest_and_detect
@@ -187,6 +187,18 @@ def test_a_cut_file_holds_back_only_the_chunks_from_it_on_until_it_is_mended(pen
     assert_finished(pending)
 
 
+@pytest.mark.parametrize(("namings", "tiled"), [(2, False), (20, True)])
+def test_a_digest_is_shuffled_only_if_many_chunks_name_its_file(spark, store, namings, tiled):
+    origin = {"wave": 1, "chunk_seq": 1}
+    rows = [origin | {"path": "file"}, origin | {"place": 1, "customer_name": "C"}]
+    stored = frame(spark, store.digests.columns, rows)
+    chunks = spark.range(1, namings + 1).selectExpr("1L AS wave", "'file' AS path", "id AS turn")
+    with mock.patch.object(digests, "join_in_tiles", wraps=digests.join_in_tiles) as join:
+        repeated = bag(digests.for_each_naming(stored, chunks), "chunk_seq", "customer_name")
+    assert repeated == {(turn, "C"): 1 for turn in range(1, namings + 1)}
+    assert join.called == tiled
+
+
 def test_a_lost_file_is_reported_and_stops_nothing(pending):
     chunk_files(pending)[0].unlink()
     report = batch_job(pending).run()

@@ -20,6 +20,9 @@ from tillwatch.workspace import materialize
 # In the order of all judged chunks, a chunk's wave stands above this many bits for its turn.
 _TURN_BITS = 32
 
+# A digest is repeated where it lies for this many chunks of one file. More are shared out in tiles.
+_FEW_NAMINGS = 8
+
 
 @dataclass(frozen=True)
 class History:
@@ -90,9 +93,15 @@ def files_in(stored: DataFrame) -> DataFrame:
 def for_each_naming(stored: DataFrame, chunks: DataFrame) -> DataFrame:
     """The digest of each chunk's file, with the chunk's ``turn`` as its ``chunk_seq``."""
     files = Lookup.of(files_in(stored).drop("data_lines", "valid"), ["wave", "path"])
-    turns = materialize(files.attach(chunks.select("wave", "path", "turn"), "turn").drop("path"))
-    repeated = join_in_tiles(stored.dropna(subset=["place"]), turns, ["wave", "chunk_seq"])
-    return materialize(repeated.withColumn("chunk_seq", F.col("turn")).select(*DIGEST))
+    keys, digest = ["wave", "chunk_seq"], stored.dropna(subset=["place"])
+    named = files.attach(chunks.select("wave", "path", "turn"), "turn")
+    turns = Lookup.of(named.drop("path"), keys)
+    namings = turns.table.groupBy(*keys).count()
+    if namings.filter(F.col("count") > _FEW_NAMINGS).isEmpty():
+        repeated = turns.attach(digest, spread_by="customer_name")
+    else:
+        repeated = materialize(join_in_tiles(digest, turns.table, keys).select("turn", *DIGEST))
+    return repeated.withColumn("chunk_seq", F.col("turn")).select(*DIGEST)
 
 
 def as_chunks(digest: DataFrame) -> Chunks:
