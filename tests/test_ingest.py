@@ -20,6 +20,7 @@ from tillwatch.sources.chunk_files import folders_between, read_chunk_files
 from tillwatch.sources.exports import read_importance, read_payments
 from tillwatch.sources.folder import list_files, read_lines
 from tillwatch.sources.sample import Sample
+from tillwatch.store import Store
 
 
 def numbered(spark, count):
@@ -66,6 +67,13 @@ def test_many_lots_are_staged_and_give_the_same_files(spark, store):
     assert steps_per_file(store) == [[0, 1], [2, 3], [4, 5], [6, 7]]
 
 
+def test_a_long_export_gets_more_writers_instead_of_larger_sorts(cramped, tmp_path):
+    store = Store(cramped, str(tmp_path))
+    assert IngestJob(store, numbered(cramped, 1500), chunk_size=250).run() == 6
+    assert sum(steps_per_file(store), []) == list(range(1500))
+    assert len({file.name.split("-")[1] for file in chunk_files(store)}) == 6
+
+
 def test_rows_reach_their_task_unchanged_in_parcels(spark):
     export = numbered(spark, 50)
     dealt = deal_in_parcels(export, 4, F.col("step") % 4)

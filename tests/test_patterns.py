@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from decimal import Decimal
+from unittest import mock
 
 import pytest
 
@@ -94,6 +95,21 @@ def test_upgrade_picks_the_lowest_rows_of_the_top_customers(session):
     ]
 
 
+def test_a_sole_candidate_is_not_ranked_again_in_every_chunk(session):
+    chunks = cut_into_chunks(payments(session, paid(4)), chunk_size=1)
+    candidates = upgrade.upgrade_candidates(chunks, opening(session, M=9_999))
+    ratings = [("C", "M", None)] + [("C", "M", float(number // 5)) for number in range(300)]
+    weights = upgrade.Weights.of(importance(session, ratings))
+    with mock.patch.object(upgrade, "over_groups", wraps=upgrade.over_groups) as rank:
+        picks = upgrade.upgrade_picks(candidates, weights)
+        picked = upgrade.picked_customers(candidates, weights)
+    assert all(call.args[0].isEmpty() for call in rank.call_args_list)
+    assert bag(picks, "chunk_seq", "pick_no", "weight") == Counter(
+        (chunk, *pick) for chunk in (1, 2, 3) for pick in [(1, None), (2, 0.0), (3, 0.0)]
+    )
+    assert bag(picked, "chunk_seq", "rows_taken") == {(1, 3): 1, (2, 3): 1, (3, 3): 1}
+
+
 def test_a_sliding_span_catches_the_burst_that_a_border_splits(spark):
     rows = paid(30, "filler") + paid(52, "split", amount=1.0) + paid(38, "filler")
     rows += paid(50, "whole", amount=1.0)

@@ -58,6 +58,7 @@ class IngestJob:
         self._store = store
         self._files = ChunkFiles(store.spark, store.root, export, lot_size)
         self._plan = ChunkPlan(schemas.conform(payments, schemas.PAYMENTS, export), chunk_size)
+        self._chunk_size = chunk_size
         self._read_back = read_back
         self.chunk_count = self._plan.chunk_count
 
@@ -103,7 +104,7 @@ class IngestJob:
         steps = [partial(materialize, entries)]
         if len(landed) < len(lot):
             unwritten = rows.filter(~F.col("chunk_seq").isin(landed))
-            steps.append(partial(self._files.write, unwritten, lot))
+            steps.append(partial(self._files.write, unwritten, lot, self._chunk_size))
         return lot, concurrently(self._store.spark, *steps)[0]
 
     def _require_same(self, stored: DataFrame, entries: DataFrame, columns: list[str]) -> None:

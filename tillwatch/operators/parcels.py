@@ -18,9 +18,16 @@ def deal_in_parcels(rows: DataFrame, tasks: int, task: Column) -> DataFrame:
     def parcels(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(held).sort_by("_task")
         runs = np.unique(table["_task"].to_numpy(), return_index=True, return_counts=True)
+        table = table.drop_columns("_task")
+        # A dictionary of whole numbers that hardly repeat, such as keys, would only add to them.
+        whole = [field.name for field in table.schema if pa.types.is_integer(field.type)]
+        encodings = {
+            "use_dictionary": [name for name in table.column_names if name not in whole],
+            "column_encoding": dict.fromkeys(whole, "DELTA_BINARY_PACKED"),
+        }
         for number, start, count in zip(*runs):
-            content, sink = table.drop_columns("_task").slice(start, count), pa.BufferOutputStream()
-            pq.write_table(content, sink, compression="zstd", write_statistics=False)
+            content, sink = table.slice(start, count), pa.BufferOutputStream()
+            pq.write_table(content, sink, compression="zstd", write_statistics=False, **encodings)
             parcel = pa.array([sink.getvalue().to_pybytes()], pa.binary())
             yield pa.record_batch({"task": pa.array([number], pa.int32()), "parcel": parcel})
 

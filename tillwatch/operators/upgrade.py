@@ -12,12 +12,17 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.operators.activity import is_top_customer, per_merchant, top_customers
 from tillwatch.operators.chunking import Chunks
-from tillwatch.operators.joins import Lookup, join_in_tiles
+from tillwatch.operators.joins import HotKeys, Lookup, join_in_tiles
 from tillwatch.operators.ledger import MERCHANT_IN_CHUNK, with_running_totals
-from tillwatch.operators.ordered import explode_range, group_sum, over_groups, running_sum
+from tillwatch.operators.ordered import explode_range, group_sum, over_groups, place, running_sum
 from tillwatch.rules import DEFAULT_RULES, UPGRADE, Rules
+from tillwatch.session import group_row_limit
 from tillwatch.workspace import materialize
 
+_CANDIDATE = [*MERCHANT_IN_CHUNK, "customer_name", "transaction_count"]
+_PICKS = ["weight", "first_pick", "last_pick"]
+_RANKS = {"rows_through": running_sum("copies"), "weight_count": group_sum("copies")}
+
 
 @dataclass(frozen=True)
 class Weights:
@@ -27,6 +32,8 @@ class Weights:
     joined to every chunk and merchant where it is a top customer.
 
     Attributes:
+        counts: also has each key's rows up to that weight (``rows_through``) and in all
+            (``weight_count``).
         keys: the columns on which the counts meet the top customers.
         most_per_key: the most distinct weights that any key has.
     """
@@ -43,15 +50,20 @@ class Weights:
             MissingColumnsError: if the table lacks a required column.
         """
         keys = ["customer_name", "merchant_id"] if by_merchant else ["customer_name"]
-        counts = materialize(
+        rated = (
             schemas.conform(importance, schemas.IMPORTANCE, schemas.IMPORTANCE_FILES.name)
             .withColumnsRenamed({"source": "customer_name", "target": "merchant_id"})
+            .select(*keys, "weight")
             .dropna(subset=keys)
-            .groupBy(*keys, "weight")
-            .agg(F.count("*").alias("copies"))
         )
-        largest = counts.groupBy(*keys).count().orderBy(F.desc("count")).first()
-        return cls(counts, keys, largest["count"] if largest else 0)
+        most_rows = None
+        if not HotKeys(rated, keys).sizes:
+            # Every key fits a task, so one shuffle serves both the counting and the ranking.
+            rated, most_rows = rated.repartition(*keys), group_row_limit(rated.sparkSession)
+        tallies = rated.groupBy(*keys, "weight").agg(F.count("*").alias("copies"))
+        measures = _RANKS | {"weight_no": place()}
+        counts = materialize(over_groups(tallies, keys, ["weight"], measures, most_rows))
+        return cls(counts.drop("weight_no"), keys, counts.agg(F.max("weight_no")).first()[0] or 0)
 
 
 def ledger_of(ranked: Chunks, opening: DataFrame, rules: Rules) -> DataFrame:
@@ -76,12 +88,16 @@ def ever_busy(ranked: Chunks, opening: DataFrame, rules: Rules) -> Chunks:
 
 
 def at_busy_merchants(ranked: Chunks, ledger: DataFrame, rules: Rules) -> Chunks:
-    """The top customers of the merchants that the ledger shows as eligible in that chunk."""
-    eligible = ledger.filter("eligible").select(*MERCHANT_IN_CHUNK)
+    """The top customers of the merchants that the ledger shows as eligible in that chunk.
+
+    A merchant stays eligible, so its customers need only look up the chunk in which it became so.
+    """
+    since = ledger.filter("eligible").groupBy("merchant_id").agg(F.min("chunk_seq").alias("since"))
     top = ranked.rows.filter(is_top_customer(rules)).select(
         *MERCHANT_IN_CHUNK, "place", "customer_name", "transaction_count", "customer_count"
     )
-    return replace(ranked, rows=top.join(eligible, MERCHANT_IN_CHUNK, "left_semi"))
+    dated = Lookup.of(since, ["merchant_id"]).attach(top, spread_by="customer_name")
+    return replace(ranked, rows=dated.filter("chunk_seq >= since").drop("since"))
 
 
 def upgrade_candidates(chunks: Chunks, opening: DataFrame, rules: Rules = DEFAULT_RULES) -> Chunks:
@@ -95,7 +111,13 @@ def upgrade_picks(candidates: Chunks, weights: Weights, rules: Rules = DEFAULT_R
 
     A customer can be picked for several of its rows; ``pick_no`` tells the picks apart.
     """
-    lowest = _lowest_weights(candidates, weights, rules).drop("transaction_count")
+    sole, rivals = _sole_and_rivals(candidates, rules)
+    own = _in_lowest_share(weights.counts, rules).select(*weights.keys, *_PICKS)
+    lowest = (
+        _lowest_weights(rivals, weights, rules)
+        .unionByName(join_in_tiles(sole, own, weights.keys))
+        .drop("transaction_count")
+    )
     first, last = F.col("first_pick"), F.col("last_pick")
     picks = explode_range(lowest, first, last, "pick_no", candidates.tasks)
     return picks.select(*MERCHANT_IN_CHUNK, "pick_no", "customer_name", "weight", *UPGRADE.tags())
@@ -105,11 +127,18 @@ def picked_customers(
     candidates: Chunks, weights: Weights, rules: Rules = DEFAULT_RULES
 ) -> DataFrame:
     """The customers of ``upgrade_picks``, each once per chunk and merchant, with its picks."""
-    payment_count = F.col("transaction_count").alias("payment_count")
+    sole, rivals = _sole_and_rivals(candidates, rules)
+    own = (
+        _in_lowest_share(weights.counts, rules)
+        .filter("first_pick = 1")
+        .select(*weights.keys, rules.share_of(F.col("weight_count")).alias("rows_taken"))
+    )
     return (
-        _lowest_weights(candidates, weights, rules)
-        .groupBy(*MERCHANT_IN_CHUNK, "customer_name", payment_count)
+        _lowest_weights(rivals, weights, rules)
+        .groupBy(*_CANDIDATE)
         .agg(F.sum(F.col("last_pick") - F.col("first_pick") + 1).alias("rows_taken"))
+        .unionByName(join_in_tiles(sole, own, weights.keys))
+        .withColumnRenamed("transaction_count", "payment_count")
     )
 
 
@@ -132,20 +161,35 @@ def upgrade_cutoffs(
     )
 
 
+def _sole_and_rivals(candidates: Chunks, rules: Rules) -> tuple[DataFrame, Chunks]:
+    """The candidates who are their merchant's only one in a chunk, and all others.
+
+    A sole candidate's picks are the lowest share of its own weights, wherever it appears. Only
+    rivals are ranked anew per chunk and merchant, and it takes ``one_in`` payments to make each.
+    """
+    is_sole = rules.share_of(F.col("customer_count")) == 1
+    rivals = replace(candidates, rows=candidates.rows.filter(~is_sole))
+    return candidates.rows.filter(is_sole).select(*_CANDIDATE), rivals
+
+
 def _lowest_weights(candidates: Chunks, weights: Weights, rules: Rules) -> DataFrame:
-    """Keep the weights in the lowest share, each with the picks that its copies take up."""
-    top = candidates.rows.select(*MERCHANT_IN_CHUNK, "customer_name", "transaction_count")
+    """Rank the candidates' weights per chunk and merchant, and keep the lowest share."""
     most_top = None if candidates.max_rows is None else candidates.max_rows // rules.one_in + 1
-    wanted = Lookup.of(top, weights.keys)
+    wanted = Lookup.of(candidates.rows.select(*_CANDIDATE), weights.keys)
+    counts = wanted.narrow(weights.counts.drop(*_RANKS))
     ranked = over_groups(
-        join_in_tiles(wanted.table, wanted.narrow(weights.counts), weights.keys),
+        join_in_tiles(wanted.table, counts, weights.keys),
         by=["merchant_id", "chunk_seq"],
         order=["weight", "customer_name"],
-        measures={"rows_through": running_sum("copies"), "weight_count": group_sum("copies")},
+        measures=_RANKS,
         largest_group=None if most_top is None else most_top * weights.most_per_key,
     )
+    return _in_lowest_share(ranked, rules).select(*_CANDIDATE, *_PICKS)
+
+
+def _in_lowest_share(ranked: DataFrame, rules: Rules) -> DataFrame:
+    """Keep the ranked weights in the lowest share, each with the picks that its copies take up."""
     first_pick = F.col("rows_through") - F.col("copies") + 1
     last_pick = F.least(F.col("rows_through"), rules.share_of(F.col("weight_count")))
-    return ranked.filter((first_pick <= last_pick) & (F.col("customer_name") != "")).select(
-        *top.columns, "weight", first_pick.alias("first_pick"), last_pick.alias("last_pick")
-    )
+    kept = ranked.filter((first_pick <= last_pick) & (F.col("customer_name") != ""))
+    return kept.withColumns({"first_pick": first_pick, "last_pick": last_pick})

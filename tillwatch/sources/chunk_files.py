@@ -5,6 +5,7 @@ folder listing bounded, however long the export is.
 """
 
 import hashlib
+import math
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -15,10 +16,10 @@ from tillwatch import schemas
 from tillwatch.filesystem import Location
 from tillwatch.functions.csv_fields import plain_number
 from tillwatch.functions.numbers import floor_div
-from tillwatch.operators.chunking import in_chunks
+from tillwatch.operators.chunking import CHUNK_SIZE, in_chunks
 from tillwatch.operators.parcels import deal_in_parcels
 from tillwatch.schemas import PAYMENT_FILES
-from tillwatch.session import shuffle_partitions
+from tillwatch.session import group_row_limit, shuffle_partitions
 from tillwatch.store.parts import path_safe
 from tillwatch.workspace import new_scratch_path
 
@@ -27,6 +28,9 @@ LOT_SIZE = 10_000
 # Up to this many lots, scanning the export for each costs less than a shuffled copy of it.
 _MAX_UNSTAGED_LOTS = 3
 
+# A task sorts the rows that it writes. This many times the group row limit still fit its memory.
+_GROUPS_PER_WRITER = 5
+
 # How the path of every file that ingest writes starts, seen from the store's root.
 OWN_FILES = f"{PAYMENT_FILES.folder}export="
 
@@ -86,13 +90,15 @@ class ChunkFiles:
             folder = f"{staged}/lot={lot.start // self._lot_size}"
             yield lot, self.spark.read.schema(rows.schema).parquet(folder)
 
-    def write(self, rows: DataFrame, lot: range) -> None:
+    def write(self, rows: DataFrame, lot: range, chunk_size: int = CHUNK_SIZE) -> None:
         """Write a file for each chunk in ``rows``, which are of one lot, in ``row_no`` order.
 
         The chunks are dealt out to the tasks in turn, so the files are finished nearly in chunk
         order. Spark's commit protocol keeps a file out of sight until it is complete.
         """
-        tasks = min(len(lot), shuffle_partitions(self.spark))
+        chunks_per_task = max(1, _GROUPS_PER_WRITER * group_row_limit(self.spark) // chunk_size)
+        needed = math.ceil(len(lot) / chunks_per_task)
+        tasks = max(needed, min(len(lot), shuffle_partitions(self.spark)))
         (
             deal_in_parcels(rows, tasks, F.col("chunk_seq") % tasks)
             .withColumn("chunk_id", self.chunk_id())

@@ -172,5 +172,5 @@ class Table(PartFolder):
         values = {**self._defaults, **given}
         casts = [f"CAST({values.get(name, 'NULL')} AS {written[name]})" for name in written]
         typed = rows.selectExpr(*casts).toDF(*written)
-        writer = typed.write.format("parquet").partitionBy(*self._partition_by)
-        self.add(kind, label, writer, covers)
+        writer = typed.write.format("parquet").option("compression", "zstd")
+        self.add(kind, label, writer.partitionBy(*self._partition_by), covers)
