@@ -4,6 +4,7 @@ import math
 import random
 from collections import Counter
 from dataclasses import replace
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -63,6 +64,22 @@ def test_gradients_equal_finite_differences(model):
     assert gradient == pytest.approx(slopes, abs=1e-5)
 
 
+def test_both_levels_of_the_softmax_share_one_pass_per_class(model):
+    windows, _ = model.windows(np.arange(END), np.array([0, END]))
+    with mock.patch.object(np, "exp2", wraps=np.exp2) as exp2:
+        model.evaluate(windows, np.zeros_like(model.parameters))
+    assert exp2.call_count == 1 + len(model.vocabulary.class_frequency)
+
+
+def test_a_batch_of_several_blocks_equals_its_windows_one_by_one(model):
+    ids = np.random.default_rng(5).integers(END, size=1200)
+    windows, _ = model.windows(ids, np.array([0, 501, 501, 1200]))
+    whole, summed = np.zeros((2, len(model.parameters)))
+    singly = [model.evaluate(windows.take([row]), summed) for row in range(len(windows.symbols))]
+    assert model.evaluate(windows, whole) == pytest.approx(np.concatenate(singly))
+    assert whole == pytest.approx(summed)
+
+
 @pytest.mark.parametrize("unseen", [0, 100])
 def test_every_id_seen_in_training_has_its_own_symbol(unseen):
     counts = np.append(np.zeros(unseen), np.ones(50_258 - unseen))

@@ -8,7 +8,7 @@ gives a proper distribution for far fewer logits a token than there are symbols.
 
 from dataclasses import dataclass, replace
 from functools import cached_property
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from math import log, prod
 from typing import NamedTuple
 
@@ -114,13 +114,28 @@ class Vocabulary:
     def class_of(self) -> np.ndarray:
         """The class of each symbol."""
         sizes = np.diff(self.class_bounds)
-        return np.repeat(np.arange(len(sizes), dtype=np.uint16), sizes)
+        return np.repeat(np.arange(len(sizes), dtype=np.min_scalar_type(len(sizes))), sizes)
 
     @cached_property
     def class_frequency(self) -> np.ndarray:
         """Each class's share of the training tokens."""
         return row_sums(self.frequency, self.class_bounds, np.float32)
 
+    @cached_property
+    def choices(self) -> tuple[np.ndarray, np.ndarray, list[slice]]:
+        """What a symbol of each class competes with: all classes, and the symbols of its own.
+
+        Returns:
+            Their numbers among the classes followed by the symbols; their frequencies, those of
+            classes in one row and those of symbols in another; and the part for each class.
+        """
+        count = len(self.class_frequency)
+        lists = [np.r_[:count, low:high] for low, high in pairwise(self.class_bounds + count)]
+        numbers = np.concatenate(lists)
+        frequency = np.append(self.class_frequency, self.frequency)[numbers]
+        parts = [slice(*ends) for ends in pairwise(accumulate(map(len, lists), initial=0))]
+        return numbers, frequency * np.array([numbers < count, numbers >= count]), parts
+
 
 @dataclass(frozen=True)
 class AttentionModel:
@@ -169,10 +184,9 @@ class AttentionModel:
     def log_probabilities(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The natural logarithm of each text's probability, its end included."""
         windows, window_bounds = self.windows(ids, bounds)
-        totals = np.zeros(len(windows.symbols))
-        for start in range(0, len(totals), WINDOWS_PER_BATCH):
-            batch = slice(start, start + WINDOWS_PER_BATCH)
-            totals[batch] = self.evaluate(windows.take(batch)).sum(axis=1)
+        totals, layers = np.zeros(len(windows.symbols)), self._layers()
+        for batch in _blocks(len(totals), WINDOWS_PER_BATCH):
+            totals[batch] = self._evaluate(*layers, windows.take(batch)).sum(axis=1)
         shares = row_sums(self.vocabulary.log_share.take(ids), bounds)
         return row_sums(totals, window_bounds) + shares
 
@@ -181,57 +195,25 @@ class AttentionModel:
 
         If a ``gradient`` of zeros is given, it is filled with that of their sum.
         """
-        weights, inputs = self.split(self.parameters), windows.symbols[:, :-1]
         slopes = None if gradient is None else self.split(gradient)
-        head = _Head(weights, self._distances)
+        return self._evaluate(*self._layers(), windows, slopes)
+
+    def _layers(self) -> tuple["_Head", "_Output"]:
+        weights = self.split(self.parameters)
+        return _Head(weights, self._distances), _Output(weights, self.vocabulary)
+
+    def _evaluate(
+        self, head: "_Head", output: "_Output", windows: Windows, slopes: Weights | None = None
+    ) -> np.ndarray:
+        inputs = windows.symbols[:, :-1].copy()
         hidden = np.empty((len(inputs), self.shape.stride, self.shape.width), self.parameters.dtype)
         blocks = _blocks(len(inputs), _WINDOWS_IN_CACHE)
         passes = (head.forward(inputs[block], hidden[block]) for block in blocks)
         traces = [trace for trace in passes if slopes]
-        log_probabilities, d_hidden = self._predict(weights, hidden, windows, slopes)
-        for block, trace in zip(blocks, traces):
-            head.backward(trace, d_hidden[block], slopes)
-        return log_probabilities
-
-    def _predict(
-        self, weights: Weights, hidden: np.ndarray, windows: Windows, slopes: Weights | None
-    ) -> tuple[np.ndarray, np.ndarray | None]:
-        """The two-level softmax, and with ``slopes`` also the gradient of the hidden states."""
-        vocabulary, flat = self.vocabulary, hidden.reshape(-1, self.shape.width)
-        targets = windows.symbols[:, -self.shape.stride :].ravel()
-        class_count = len(vocabulary.class_frequency)
-        classes = vocabulary.class_of.take(targets)
-        classes[~windows.is_scored.ravel()] = class_count
-        order = np.argsort(classes, kind="stable")
-        bounds = np.searchsorted(classes[order], np.arange(class_count + 1)).tolist()
-        scored = order[: bounds[-1]]
-        states, targets = flat.take(scored, axis=0), targets.take(scored)
-
-        odds = np.ones(len(flat), flat.dtype)
-        d_states = slopes and np.zeros_like(flat)
-        for rows in _blocks(len(scored), _WINDOWS_IN_CACHE * self.shape.stride):
-            odds[rows] = _softmax(
-                weights.class_output,
-                vocabulary.class_frequency,
-                states[rows],
-                classes.take(scored[rows]),
-                slopes and (slopes.class_output, d_states[rows]),
-            )
-        for (low, high), (start, end) in zip(pairwise(vocabulary.class_bounds), pairwise(bounds)):
-            for rows in _blocks(end, max(_MAX_LOGITS // (high - low), 1), start):
-                odds[rows] *= _softmax(
-                    weights.symbol_output[low:high],
-                    vocabulary.frequency[low:high],
-                    states[rows],
-                    targets[rows] - low,
-                    slopes and (slopes.symbol_output[low:high], d_states[rows]),
-                )
-
-        back = np.empty_like(order)
-        back[order] = np.arange(len(order))
-        log_odds = np.log(np.maximum(odds, np.finfo(odds.dtype).tiny)).take(back)
-        d_hidden = slopes and d_states.take(back, axis=0).reshape(hidden.shape)
-        return log_odds.reshape(windows.is_scored.shape), d_hidden
+        log_odds, d_states, places = output.predict(hidden, windows, slopes)
+        while traces:
+            head.backward(traces.pop(), _rows(d_states, places[blocks.pop()]), slopes)
+        return log_odds[places]
 
     @cached_property
     def _layout(self) -> list[tuple[int, ...]]:
@@ -244,60 +226,65 @@ class AttentionModel:
     def _distances(self) -> np.ndarray:
         """How far back each token of a window lies from each predicting one; negative if ahead."""
         places = np.arange(self.shape.window)
-        return places[-self.shape.stride :, None] - places
+        return places[-self.shape.stride :] - places[:, None]
 
 
 class _Head:
-    """The attention block, from a window's symbols to the hidden states of its last ones."""
+    """The attention block, from a window's symbols to the hidden states of its last ones.
+
+    A window's odds have a row per token seen and a column per predicting token, which is the
+    quicker way round for its small products.
+    """
 
     def __init__(self, weights: Weights, distances: np.ndarray):
         self._weights = weights
         self._distances = distances.clip(0).ravel()
         self._prior = np.exp(weights.distance)[distances] * (distances >= 0)
+        self._stride = distances.shape[1]
+        self._query = weights.query * _LOG2_E
         self._ones = np.ones((len(weights.distance), len(weights.value)), weights.value.dtype)
 
     def forward(self, inputs: np.ndarray, hidden: np.ndarray) -> tuple[np.ndarray, ...]:
         """Fill ``hidden``, and return what ``backward`` needs."""
         weights = self._weights
-        seen = weights.embedding.take(inputs, axis=0)
-        current = seen[:, -len(self._prior) :]
-        queries = _column_major_product(current, weights.query * _LOG2_E)
-        odds = queries @ seen.mT
+        seen = _rows(weights.embedding, inputs)
+        current = seen[:, -self._stride :].copy()
+        odds = seen @ _transposed_product(current, self._query)
         if max(odds.max(), -odds.min()) > _MAX_ATTENTION_LOGIT:
             odds.clip(-_MAX_ATTENTION_LOGIT, _MAX_ATTENTION_LOGIT, odds)
         np.exp2(odds, odds)
         odds *= self._prior
-        context, totals = odds @ seen, _product(odds, self._ones)
+        context, totals = odds.mT @ seen, odds.mT @ self._ones
         context /= totals
-        attended = _product(context, weights.value)
-        np.tanh(np.add(attended, current, hidden), hidden)
-        return inputs, seen, queries, odds, totals, context, attended, hidden
+        current += _product(context, weights.value)
+        np.tanh(current, hidden)
+        return inputs, odds, totals, context, hidden
 
     def backward(self, trace: tuple, d_hidden: np.ndarray, slopes: Weights) -> None:
         """Add to ``slopes`` what follows from the gradient of the hidden states."""
-        inputs, seen, queries, odds, totals, context, attended, hidden = trace
-        weights, stride = self._weights, len(self._prior)
+        inputs, odds, totals, context, hidden = trace
+        weights, value_back = self._weights, self._weights.value.T.copy()
         hidden *= hidden
         d_hidden *= np.subtract(1, hidden, hidden)
         slopes.value[:] += _summed_products(context, d_hidden)
         d_scaled = np.divide(d_hidden, totals, totals)
-        d_sums = _column_major_product(d_scaled, weights.value.T.copy())
-        d_logits = d_sums @ seen.mT
-        attended *= d_scaled
-        d_logits -= _product(attended, self._ones.T.copy())
+        d_sums = _product(d_scaled, value_back)
+        seen = _rows(weights.embedding, inputs)
+        d_logits = seen @ _transposed_product(d_scaled, value_back)
+        context *= d_sums
+        d_logits -= _product(context, self._ones[:1].T).mT.repeat(len(self._ones), axis=1)
         d_logits *= odds
         slopes.distance[:] += np.bincount(self._distances, d_logits.sum(axis=0).ravel())
 
-        d_queries = d_logits @ seen
-        slopes.query[:] += _summed_products(seen[:, -stride:], d_queries)
+        d_seen = odds @ d_sums
+        current, d_queries = seen[:, -self._stride :].copy(), d_logits.mT @ seen
+        d_seen += d_logits @ _product(current, weights.query)
+        slopes.query[:] += _summed_products(current, d_queries)
         d_hidden += _product(d_queries, weights.query.T.copy())
-        queries *= 1 / _LOG2_E
-        d_seen = odds.mT @ d_sums
-        d_seen += d_logits.mT @ queries
-        d_seen[:, -stride:] += d_hidden
+        d_seen[:, -self._stride :] += d_hidden
         # Flat, and with pairs of floats read as complex numbers, this is many times quicker.
         pair = np.result_type(d_seen.dtype, np.complex64)
-        cells = self._pair_numbers.take(inputs, axis=0).ravel()
+        cells = _rows(self._pair_numbers, inputs).ravel()
         np.add.at(slopes.embedding.ravel().view(pair), cells, d_seen.ravel().view(pair))
 
     @cached_property
@@ -306,6 +293,89 @@ class _Head:
         return np.arange(symbols * width // 2).reshape(symbols, -1)
 
 
+class _Output:
+    """The two-level softmax. Sorted by their target's class, states take both in one product."""
+
+    def __init__(self, weights: Weights, vocabulary: Vocabulary):
+        self._vocabulary, self._class_count = vocabulary, len(weights.class_output)
+        self._numbers, self._priors, self._parts = vocabulary.choices
+        both = np.concatenate([weights.class_output, weights.symbol_output])
+        self._output = both.take(self._numbers, axis=0)
+        self._base_two = self._output * _LOG2_E
+
+    def predict(
+        self, hidden: np.ndarray, windows: Windows, slopes: Weights | None
+    ) -> tuple[np.ndarray, np.ndarray | None, np.ndarray]:
+        """Score the windows' targets, and add to ``slopes`` if they are given.
+
+        Returns:
+            The log probabilities and, with ``slopes``, the gradient of the hidden states, both
+            sorted by class; and where each target of each window is in that order.
+        """
+        count, (_, stride, width) = self._class_count, hidden.shape
+        targets = windows.symbols[:, -stride:].ravel()
+        classes = self._vocabulary.class_of.take(targets)
+        classes[~windows.is_scored.ravel()] = count
+        order = np.argsort(classes, kind="stable")
+        bounds = classes.searchsorted(np.arange(count + 1, dtype=classes.dtype), sorter=order)
+        flat, targets = hidden.reshape(-1, width), targets[order]
+
+        odds = np.ones(len(flat), flat.dtype)
+        d_output, d_states = slopes and np.zeros_like(self._output), slopes and np.empty_like(flat)
+        for number, (start, end) in enumerate(pairwise(bounds.tolist())):
+            part = self._parts[number]
+            for rows in _blocks(end, max(_MAX_LOGITS // (part.stop - part.start), 1), start):
+                gradients = slopes and (d_output[part], d_states[rows])
+                states = _rows(flat, order[rows])
+                odds[rows] = self._softmax(number, states, targets[rows], gradients)
+
+        if slopes:
+            d_states[bounds[-1] :] = 0
+            d_output *= self._priors.sum(axis=0)[:, None]
+            is_class = self._numbers < count
+            d_classes = d_output.compress(is_class, 0).reshape(count, count, width)
+            slopes.class_output[:] += d_classes.sum(axis=0)
+            slopes.symbol_output[:] += d_output.compress(~is_class, 0)
+        places = np.empty_like(order)
+        places[order] = np.arange(len(order))
+        log_odds = np.log(np.maximum(odds, np.finfo(odds.dtype).tiny))
+        return log_odds, d_states, places.reshape(-1, stride)
+
+    def _softmax(
+        self,
+        number: int,
+        states: np.ndarray,
+        targets: np.ndarray,
+        gradients: tuple[np.ndarray, np.ndarray] | None,
+    ) -> np.ndarray:
+        """The probability of each state's target, all of which are in class ``number``.
+
+        The gradients of the log probabilities go into those given: by each output row of the
+        class, over that row's prior, and by ``states``.
+        """
+        count, part = self._class_count, self._parts[number]
+        priors, odds = self._priors[:, part], self._base_two[part] @ states.T
+        np.exp2(odds, odds)
+        picks = targets + (count - self._vocabulary.class_bounds[number])
+        picked, cells = picks * len(states) + np.arange(len(states)), odds.ravel()
+        scales, class_prior, own_prior = 1 / (priors @ odds), priors[0, number], priors[1][picks]
+        of_class = odds[number] * class_prior * scales[0]
+        in_class = cells[picked] * own_prior * scales[1]
+        if gradients:
+            # The error of each logit over its prior, which is cheaper to apply to small matrices.
+            odds[:count] *= -scales[0]
+            odds[count:] *= -scales[1]
+            odds[number] = (1 - of_class) / class_prior
+            cells[picked] = (1 - in_class) / own_prior
+            gradients[0][:] += odds @ states
+            np.matmul(odds.T, self._weighted[part], gradients[1])
+        return of_class * in_class
+
+    @cached_property
+    def _weighted(self) -> np.ndarray:
+        return self._priors.sum(axis=0)[:, None] * self._output
+
+
 class Trainer:
     """Improves a copy of a model with Adam.
 
@@ -333,36 +403,21 @@ class Trainer:
         self._steps += 1
         # The offset keeps the moments of idle parameters from decaying into slow subnormal floats.
         gradient += 1e-12
-        self._mean += 0.1 * (gradient - self._mean)
-        self._square += 0.01 * (gradient * gradient - self._square)
+        change = gradient - self._mean
+        self._mean += np.multiply(change, 0.1, change)
+        np.subtract(np.square(gradient, gradient), self._square, change)
+        self._square += np.multiply(change, 0.01, change)
         unbiased_rate = rate * (1 - 0.99**self._steps) ** 0.5 / (1 - 0.9**self._steps)
-        parameters += unbiased_rate * self._pace * self._mean / (np.sqrt(self._square) + 0.1)
+        np.multiply(self._pace, unbiased_rate, change)
+        change *= self._mean
+        change /= np.add(np.sqrt(self._square, gradient), 0.1, gradient)
+        parameters += change
         parameters.clip(-_MAX_WEIGHT, _MAX_WEIGHT, parameters)
 
 
-def _softmax(
-    output: np.ndarray,
-    prior: np.ndarray,
-    states: np.ndarray,
-    picks: np.ndarray,
-    gradients: tuple[np.ndarray, np.ndarray] | None,
-) -> np.ndarray:
-    """The probability of each state's pick among the rows of ``output``, weighted by a prior.
-
-    The gradients of the log probabilities, by ``output`` and by ``states``, go into those given.
-    """
-    odds = (output * _LOG2_E) @ states.T
-    np.exp2(odds, odds)
-    picked = picks.astype(np.intp) * len(states) + np.arange(len(states))
-    own_prior, scale = prior.take(picks), 1 / (prior @ odds)
-    chosen = odds.take(picked) * own_prior * scale
-    if gradients:
-        # The error of each logit over its prior, which is cheaper to apply to the small matrices.
-        odds *= -scale
-        odds.put(picked, (1 - chosen) / own_prior)
-        gradients[0][:] += prior[:, None] * (odds @ states)
-        gradients[1][:] += odds.T @ (prior[:, None] * output)
-    return chosen
+def _rows(table: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """``table[numbers]`` for numbers that are known to be in range."""
+    return table.take(numbers, axis=0, mode="clip")
 
 
 def _blocks(end: int, size: int, first: int = 0) -> list[slice]:
@@ -374,9 +429,9 @@ def _product(stacked: np.ndarray, matrix: np.ndarray) -> np.ndarray:
     return (stacked.reshape(-1, len(matrix)) @ matrix).reshape(*stacked.shape[:-1], -1)
 
 
-def _column_major_product(stacked: np.ndarray, matrix: np.ndarray) -> np.ndarray:
-    """``stacked @ matrix``, laid out so that multiplying it with a transposed array is quick."""
-    return (matrix.T @ stacked.mT).mT
+def _transposed_product(stacked: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``(stacked @ matrix).mT``, laid out so that multiplying an array with it is quick."""
+    return matrix.T @ stacked.mT
 
 
 def _summed_products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
